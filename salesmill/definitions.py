@@ -1,8 +1,8 @@
 """The ready-made queries by name, and the plain SQL that states what the exact ones return.
 
 The SQL lies in a ``sql`` folder beside each query's code. It is written for DuckDB, without regard
-for scale, and the tests hold the Spark jobs to it. A file whose first line is ``-- uses: a, b``
-refers to the results of those other files by name.
+for scale, and the tests hold the Spark jobs to it. A line ``-- uses: a, b as c`` makes the results
+of the files ``a`` and ``b`` available as ``a`` and ``c``.
 """
 
 import inspect
@@ -46,10 +46,11 @@ def standalone_sql(path: Path) -> str:
 
     def read(file: Path) -> str:
         text = file.read_text(encoding="utf-8")
-        declared = re.match(r"-- uses: (.+)\n", text)
-        for name in declared[1].split(", ") if declared else ():
-            if name not in used:
-                used[name] = read(sql_files()[name])
+        declared = re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)
+        for entry in (entry for line in declared for entry in line.split(", ")):
+            name, _, alias = entry.partition(" as ")
+            if (alias or name) not in used:
+                used[alias or name] = read(sql_files()[name])
         return text
 
     statement = read(path)

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins. Every pass is written to shared storage."""
 
-from itertools import count
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup_join
@@ -23,23 +23,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialise(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
         if edges.isEmpty():
             break
-        merged = materialise(_smallest_neighbours(edges, attempt), "merged_nodes")
+        # Each hash serves two passes, within which a star of any size collapses entirely.
+        merged = materialise(_smallest_neighbours(edges, seed=attempt // 2), "merged_nodes")
         merges.append(merged)
         for end, other in (("a", "b"), ("b", "a")):
             edges = lookup_join(edges, merged.withColumnRenamed("node", end), [end], [other])
             edges = edges.select(F.col("component").alias(end), other)
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merged in reversed(merges):
-        later = labels.toDF("component", "_final")
-        labels = lookup_join(merged, later, ["component"], ["node"]).select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+    labels = merges[-1] if merges else edges.toDF("node", "component")
+    for later, merged in pairwise(reversed(merges)):
+        finals = labels.toDF("component", "_final")
+        labels = lookup_join(merged, finals, ["component"], ["node"], sized_like=later)
+        labels = labels.select("node", F.coalesce("_final", "component").alias("component"))
     return labels
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str):
+    def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id"))
 
     ends = edges.select(
@@ -52,7 +52,7 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     steps_per_pass: int = 6,
 ) -> DataFrame:
     """The ``score`` of every ``node``, given edges ``(source, target, weight)`` among the nodes.
@@ -91,12 +91,8 @@ def page_rank(
         scores = start.select("node", F.col("last").alias("score"))
         if moved < tolerance:
             return scores
+        inflow = F.sum(F.col("score") * F.col("share") + F.col("landing") * (jumping / mass / size))
         for _ in range(steps_per_pass):
-            scores = _walk(links, scores, jumping / mass / size)
+            walked = lookup_join(links, scores, ["node"], ["target"], "inner", sized_like=state)
+            scores = walked.groupBy("target").agg(inflow).toDF("node", "score")
         state = start.join(scores, "node")
-
-
-def _walk(links: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    inflow = F.sum(F.col("score") * F.col("share") + F.col("landing") * jump)
-    walked = lookup_join(links, scores, ["node"], ["target"], how="inner")
-    return walked.groupBy(F.col("target").alias("node")).agg(inflow.alias("score"))

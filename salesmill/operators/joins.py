@@ -24,10 +24,11 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     census: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row, or a few rows, per key.
 
-    A dimension within Spark's broadcast threshold is left to Spark. Beyond it, the facts of each
+    A dimension within Spark's broadcast threshold is broadcast. Beyond it, the facts of each
     hot key are salted by ``spread_by`` (columns that tell them apart) into as many slices as the
     key has landmarks, and only those keys' dimension rows are repeated. Adaptive skew handling is
     not enough here: it skips joins whose dimension is already partitioned by the key, as it is
@@ -35,12 +36,14 @@ def lookup_join(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``census`` is a table with
     about the same keys as ``facts`` that is cheaper to scan, such as their raw form.
+    ``sized_like`` is a stored table at least as large as ``dimension``, whose size is checked
+    instead: Spark's estimate for the result of a join is far too high.
     """
     keys = list(keys)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
+    if fits_broadcast(dimension if sized_like is None else sized_like):
+        return facts.join(F.broadcast(dimension), keys, how)
 
     counted = (facts if census is None else census).select(*keys, *spread_by)
     slices = landmarks(counted).groupBy(*keys).agg(F.count("*").alias("_slices"))

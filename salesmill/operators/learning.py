@@ -6,15 +6,17 @@ in them, so the same rows give the same model under any partitioning.
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.sources.workspace import materialise
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: Column) -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], label: str, weight: Column
+) -> Column:
     """Fit a logistic regression and return the probability of ``label`` given the ``features``.
 
     Features should be non-null and vary on a scale of about 1, like logarithms and log-odds do.
@@ -30,10 +32,11 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weigh
     if len(seen) < 2:
         return F.lit((seen.get(1.0, 0) + 0.5) / (sum(seen.values()) + 1))
     # The penalty weighs as much as one example: it only matters if the classes can be separated.
-    regression = LogisticRegression(weightCol="weight", regParam=1 / sum(seen.values()), tol=1e-5)
-    model = regression.fit(
-        VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1 / sum(seen.values())
     )
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+    model = regression.fit(vectors)
     terms = [F.col(name) * round(float(c), 5) for name, c in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 5)))))
 
@@ -49,7 +52,7 @@ def standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
 
 
 def k_means(
-    points: DataFrame, coordinates: Sequence[str], start: str, tolerance: float = 0.01
+    points: DataFrame, coordinates: Sequence[str], start: str, tolerance: float = 0.02
 ) -> Column:
     """Improve the grouping in column ``start`` by Lloyd's steps and return the final one.
 

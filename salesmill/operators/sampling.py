@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import join_with_nulls
+from salesmill.sources.workspace import materialise
 
 _BAND_BITS = 14
 
@@ -16,19 +17,22 @@ def stratified_sample(
     key: str,
     size: Callable[[Column], Column],
     seed: int,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Draw ``size(n)`` of each stratum's n rows, adding ``stratum_rows`` and ``sample_rows``.
 
     The sample is the rows whose unique ``key`` has the smallest hash. Counting rows per band of
     hash values shows which bands it reaches, so only those are shuffled and each is sorted on its
-    own. The same rows and seed give the same sample under any partitioning.
+    own. The same rows and seed give the same sample under any partitioning. ``census`` is a
+    cheaper way to the keys and strata of exactly the same rows.
     """
     draw = F.xxhash64(key, F.lit(seed))
-    banded = rows.withColumn("_band", F.shiftright(draw, 64 - _BAND_BITS))
+    band = F.shiftright(draw, 64 - _BAND_BITS).alias("_band")
     stratum = Window.partitionBy(*strata)
     taken_before = F.sum("count").over(stratum.orderBy("_band")) - F.col("count")
     quotas = (
-        banded.groupBy(*strata, "_band")
+        (rows if census is None else census)
+        .groupBy(*strata, band)
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))
         .withColumn("sample_rows", F.least(size(F.col("stratum_rows")), F.col("stratum_rows")))
@@ -38,7 +42,7 @@ def stratified_sample(
     )
     place = F.row_number().over(Window.partitionBy(*strata, "_band").orderBy(draw, key))
     return (
-        join_with_nulls(banded, quotas, [*strata, "_band"])
+        join_with_nulls(rows.select("*", band), materialise(quotas, "quotas"), [*strata, "_band"])
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_quota"))
         .drop("_band", "_quota", "_place")

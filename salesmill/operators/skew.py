@@ -25,7 +25,11 @@ def landmarks(rows: DataFrame) -> DataFrame:
     return picked.orderBy(draw, *rows.columns).limit(MAX_LANDMARKS)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which for stored rows is that of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

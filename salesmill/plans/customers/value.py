@@ -19,24 +19,28 @@ from salesmill.sources.workspace import materialise
 
 def customer_summary(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One profile per cleaned customer, with the category on which they spent most."""
-    categories = products.select("product_id", "category")
-    spending = (
-        lookup_join(orders, categories, ["product_id"], ["order_id"])
-        .groupBy("customer_id", "category")
-        .agg(
-            *orders_and_revenue(),
-            F.count_distinct("product_id").alias("distinct_products"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    bought = orders.groupBy("customer_id", "product_id").agg(
+        *orders_and_revenue(),
+        F.lit(1).alias("distinct_products"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
-    preference = F.when(F.isnotnull("category"), F.struct(-F.col("total_revenue"), "category"))
-    histories = spending.groupBy("customer_id").agg(
+    rolled_up = [
         *summed_orders_and_revenue(),
         F.sum("distinct_products").alias("distinct_products"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
-        F.min(preference)["category"].alias("top_category"),
+    ]
+    preference = F.when(F.isnotnull("category"), F.struct(-F.col("total_revenue"), "category"))
+    categories = products.select("product_id", "category")
+    # With one row per product no customer is large, and all further steps share one partitioning.
+    histories = (
+        lookup_join(bought, categories, ["product_id"], ["customer_id"])
+        .repartition("customer_id")
+        .groupBy("customer_id", "category")
+        .agg(*rolled_up)
+        .groupBy("customer_id")
+        .agg(*rolled_up, F.min(preference)["category"].alias("top_category"))
     )
     return customers.join(histories, "customer_id", "left").select(
         "customer_id",

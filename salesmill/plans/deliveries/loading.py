@@ -42,4 +42,5 @@ def merge_files(files: DataFrame, orders: StoredTable) -> None:
     newest_first = [F.desc("arrived_at"), F.desc("file_id"), F.desc("line_no")]
     latest = first_per_key(lines, ["order_id"], newest_first)
     latest = ORDERS.normalise(latest.withColumn("is_invalid", ~ORDERS.is_valid(latest)))
-    orders.merge(latest.select(*ORDER_COLUMNS, "file_id", "is_invalid"), removed="is_invalid")
+    latest = latest.select(*ORDER_COLUMNS, ORDERS.stamp, "file_id", "is_invalid")
+    orders.merge(latest, removed="is_invalid")

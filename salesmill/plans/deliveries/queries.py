@@ -36,6 +36,6 @@ def order_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files into the cleaned orders: add new ones, correct and remove others."""
     orders = work_table(spark, "orders", ["order_id"])
-    orders.replace(ORDERS.clean(read_raw(spark, data_dir, ORDERS.table)).drop(ORDERS.stamp))
+    orders.replace(ORDERS.clean(read_raw(spark, data_dir, ORDERS.table)))
     loading.merge_files(read_raw(spark, data_dir, "order_files"), orders)
-    return orders.read()
+    return orders.read().drop(ORDERS.stamp)

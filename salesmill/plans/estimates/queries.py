@@ -31,5 +31,5 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted sample of every shipping state's orders, and estimate revenue from it."""
     sample = work_table(spark, "order_sample")
-    sample.replace(samples.sample_by_state(ORDERS.clean(read_raw(spark, data_dir, ORDERS.table))))
+    sample.replace(samples.sample_by_state(read_raw(spark, data_dir, ORDERS.table)))
     return samples.estimate_revenue(sample.read())

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.money import TOTAL, ratio, total
 from salesmill.operators.sampling import stratified_sample
+from salesmill.plans.shop.rules import ORDERS
 
 
 def sample_by_state(
-    orders: DataFrame, one_in: int = 20, at_least: int = 100, seed: int = 0
+    raw_orders: DataFrame, one_in: int = 20, at_least: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Draw one order in ``one_in`` from every shipping state, and ``at_least`` from small ones.
+    """Draw one cleaned order in ``one_in`` from every shipping state, but ``at_least`` so many.
 
     ``weight`` is the number of orders that each drawn one stands for.
     """
@@ -18,7 +19,9 @@ def sample_by_state(
     def size(orders_in_state: Column) -> Column:
         return F.greatest(F.lit(at_least), F.ceil(orders_in_state / one_in))
 
-    sample = stratified_sample(orders, ["shipping_state"], "order_id", size, seed)
+    strata = ["shipping_state"]
+    census = ORDERS.clean(ORDERS.narrow(raw_orders, strata))
+    sample = stratified_sample(ORDERS.clean(raw_orders), strata, ORDERS.key, size, seed, census)
     return sample.withColumn("weight", ratio("stratum_rows", "sample_rows"))
 
 

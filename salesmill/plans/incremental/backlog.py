@@ -1,15 +1,18 @@
 """Work off a long backlog in day-sized batches that can be resumed."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.money import or_zero
 from salesmill.plans.incremental.loads import IncrementalLoad, slice_tag
 from salesmill.sources.stored import StoredTable
 from salesmill.sources.tables import FrameTable, stamp_literal, zoneless
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch
 
-LOG_KEYS = ("batch_date", "lower_mark")
+# A commit is known by the mark that it starts from, and its log rows replace those of earlier tries.
+LOG_KEYS = ("commit",)
 
 
 def catch_up(
@@ -25,43 +28,40 @@ def catch_up(
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
     stamps, target = load.pending(), load.target
-    # Rows from a stopped attempt still count as appended by their batch.
-    earlier = FrameTable(target.read(before=slice_tag(stamps.after))) if target.exists() else None
+    # What a stopped attempt appended is not appended again, but still counts for its batch.
+    attempt = slice_tag(stamps.after)
+    appended = target.read_tagged(attempt) if target.has(attempt) else None
+    earlier = FrameTable(target.read(before=attempt)) if target.exists() else None
     rows = load.slice_with_novelty(stamps, earlier)
     stamp = zoneless(rows, load.stamp)
-    staged = materialise(
-        rows.withColumn("batch_date", stamp.cast("date")), "backlog", partition_by=["batch_date"]
-    )
-    previous_mark = F.lag("upper_mark").over(Window.orderBy("batch_date"))
-    batches = (
-        staged.groupBy("batch_date")
-        .agg(
-            F.max(stamp).alias("upper_mark"),
-            F.count("*").alias("slice_rows"),
-            F.count_if("_is_new").alias("appended_rows"),
-            or_zero(F.sum(F.when(F.col("_is_new"), F.col(amount)))).alias("appended_amount"),
-        )
-        .select(
-            "batch_date",
-            F.coalesce(previous_mark, stamp_literal(stamps.after)).alias("lower_mark"),
-            "upper_mark",
-            "slice_rows",
-            "appended_rows",
-            "appended_amount",
-        )
-    )
-    batches = materialise(batches, "backlog_batches")
-    log.ensure(batches.limit(0))
 
-    # One row per calendar day of the backlog, however many rows it holds.
-    days = sorted(batches.select("batch_date", "lower_mark", "upper_mark").collect())
-    for start in range(0, len(days), batches_per_commit):
-        commit = days[start : start + batches_per_commit]
-        within = F.col("batch_date").between(commit[0].batch_date, commit[-1].batch_date)
-        tag = slice_tag(commit[0].lower_mark)
-        new_rows = staged.where(within & F.col("_is_new")).drop("batch_date", "_is_new")
-        if target.has(tag):
-            new_rows = new_rows.join(target.read_tagged(tag), [load.key, load.stamp], "left_anti")
-        target.append(new_rows, tag)
-        log.merge(batches.where(within))
-        load.control.advance(load.table_name, commit[-1].upper_mark)
+    with Scratch(target.spark, "backlog") as scratch:
+        dated = rows.withColumn("batch_date", stamp.cast("date"))
+        staged = scratch.materialise(dated, partition_by=["batch_date"])
+        batches = scratch.materialise(_describe_batches(staged, stamp, amount, stamps.after))
+        log.ensure(batches.limit(0))
+        # One row per calendar day of the backlog, however many rows it holds.
+        days = sorted(batches.select("batch_date", "lower_mark", "upper_mark").collect())
+        for start in range(0, len(days), batches_per_commit):
+            first, last = days[start], days[start : start + batches_per_commit][-1]
+            within = F.col("batch_date").between(first.batch_date, last.batch_date)
+            new_rows = staged.where(within & F.col("_is_new")).drop("batch_date", "_is_new")
+            if appended is not None:
+                new_rows = new_rows.join(appended, [load.key, load.stamp], "left_anti")
+            commit = slice_tag(first.lower_mark)
+            target.append(new_rows, commit)
+            log.merge(batches.where(within).withColumn("commit", F.lit(commit)))
+            load.control.advance(load.table_name, last.upper_mark)
+
+
+def _describe_batches(
+    staged: DataFrame, stamp: Column, amount: str, old_mark: datetime | None
+) -> DataFrame:
+    previous_mark = F.lag(F.max(stamp)).over(Window.orderBy("batch_date"))
+    return staged.groupBy("batch_date").agg(
+        F.coalesce(previous_mark, stamp_literal(old_mark)).alias("lower_mark"),
+        F.max(stamp).alias("upper_mark"),
+        F.count("*").alias("slice_rows"),
+        F.count_if("_is_new").alias("appended_rows"),
+        or_zero(F.sum(F.when(F.col("_is_new"), F.col(amount)))).alias("appended_amount"),
+    )

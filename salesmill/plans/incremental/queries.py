@@ -88,7 +88,7 @@ def incremental_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog in resumable day-sized batches, and return their log."""
     log = work_table(spark, "batch_log", backlog.LOG_KEYS)
     backlog.catch_up(_prepare(spark, data_dir), log)
-    return log.read()
+    return log.read().drop(*backlog.LOG_KEYS)
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

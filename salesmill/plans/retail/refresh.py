@@ -9,7 +9,7 @@ from salesmill.operators.accounting import account_for
 from salesmill.plans.retail import reports
 from salesmill.plans.retail.rules import SALES
 from salesmill.sources.catalog import NewTable, ensure_namespace, replace_tables
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch
 
 REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "region_monthly_revenue": reports.region_monthly_revenue,
@@ -34,11 +34,12 @@ def refresh_retail(
     content and the job is simply started again.
     """
     raw = spark.table(source_table)
-    sales = materialise(SALES.clean(raw, processed_at), "clean_sales")
     ensure_namespace(spark, namespace)
-    new_reports = [
-        NewTable(f"{namespace}.{name}", build(sales)) for name, build in report_builders.items()
-    ]
-    replace_tables(new_reports, table_format)
-    saved = {name: spark.table(f"{namespace}.{name}") for name in report_builders}
-    return account_for({SALES.table: raw, "clean_sales": sales, **saved})
+    with Scratch(spark, "cleaned_retail") as scratch:
+        sales = scratch.materialise(SALES.clean(raw, processed_at))
+        new_reports = [
+            NewTable(f"{namespace}.{name}", build(sales)) for name, build in report_builders.items()
+        ]
+        replace_tables(new_reports, table_format)
+        saved = {name: spark.table(f"{namespace}.{name}") for name in report_builders}
+        return account_for({SALES.table: raw, "clean_sales": sales, **saved})

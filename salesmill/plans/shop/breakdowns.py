@@ -26,6 +26,7 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .withColumn("order_year", F.year("order_date"))
         .groupBy("customer_id", *dimensions)
         .agg(*orders_and_revenue())
+        .repartition("customer_id")
         .join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     )
     by_segment = (

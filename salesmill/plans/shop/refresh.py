@@ -16,7 +16,7 @@ from salesmill.session import run_together
 from salesmill.sources import schemas
 from salesmill.sources.catalog import NewTable, ensure_namespace, replace_table, replace_tables
 from salesmill.sources.csv_files import read_csv
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -72,20 +72,21 @@ def refresh_shop(
         "clean_customers": clean_customers(raw[CUSTOMERS.table], at, strict_dates),
         "clean_products": PRODUCTS.clean(raw[PRODUCTS.table], at),
     }
-    # Everything further reads columnar copies, instead of parsing and deduplicating again.
-    copies = [partial(materialise, rows, name) for name, rows in cleaned.items()]
-    cleaned = dict(zip(cleaned, run_together(spark, *copies)))
-    orders, customers, products = cleaned.values()
-
     ensure_namespace(spark, namespace)
-    master = build_master(orders, customers, products)
-    master = replace_table(master, f"{namespace}.{MASTER}", table_format)
-    shop = ShopTables(master, customers, products)
-    new_reports = [
-        NewTable(f"{namespace}.{name}", build(shop), PARTITIONS.get(name, ()))
-        for name, build in report_builders.items()
-    ]
-    replace_tables(new_reports, table_format)
+    with Scratch(spark, "cleaned_shop") as scratch:
+        # Everything further reads columnar copies, instead of parsing and deduplicating again.
+        copies = [partial(scratch.materialise, rows) for rows in cleaned.values()]
+        cleaned = dict(zip(cleaned, run_together(spark, *copies)))
+        orders, customers, products = cleaned.values()
+
+        master = build_master(orders, customers, products)
+        master = replace_table(master, f"{namespace}.{MASTER}", table_format)
+        shop = ShopTables(master, customers, products)
+        new_reports = [
+            NewTable(f"{namespace}.{name}", build(shop), PARTITIONS.get(name, ()))
+            for name, build in report_builders.items()
+        ]
+        replace_tables(new_reports, table_format)
 
-    saved = {name: spark.table(f"{namespace}.{name}") for name in (MASTER, *report_builders)}
-    return account_for({**raw, **cleaned, **saved})
+        saved = {name: spark.table(f"{namespace}.{name}") for name in (MASTER, *report_builders)}
+        return account_for({**raw, **cleaned, **saved})

@@ -1,5 +1,6 @@
+-- uses: exported_orders as shop_orders, exported_customers as shop_customers
+-- uses: exported_products as shop_products
 -- uses: monthly_revenue, segment_ranking, product_ranking, state_running_revenue
--- Holds as long as empty text, which CSV turns into null, decides no cleaning rule.
 SELECT dataset, row_count, revenue::DECIMAL(28, 2) AS revenue
 FROM (
     SELECT 'shop_orders', count(*), sum(net_amount) FROM shop_orders

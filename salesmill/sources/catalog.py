@@ -40,9 +40,17 @@ def replace_tables(tables: Sequence[NewTable], table_format: str = "parquet") ->
     if table_format.lower() in TRANSACTIONAL_FORMATS:
         run_together(spark, *[partial(_overwrite, table, table_format) for table in tables])
         return
-    staged = run_together(spark, *[partial(_stage, table, table_format) for table in tables])
-    for table, (staging_name, folder) in zip(tables, staged):
-        _switch(spark, table, staging_name, folder)
+    versions = [
+        (table, unique_name(table.name), _new_version_folder(spark, table.name)) for table in tables
+    ]
+    try:
+        run_together(spark, *[partial(_stage, *version, table_format) for version in versions])
+        for version in versions:
+            _switch(spark, *version)
+    finally:
+        # Staging tables are external, so dropping one only takes its name out of the catalog.
+        for _, staging_name, _ in versions:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [staging_name])
 
 
 def replace_table(
@@ -82,39 +90,41 @@ def _overwrite(table: NewTable, table_format: str) -> None:
     writer.options(overwriteSchema=True, partitionOverwriteMode="static").saveAsTable(table.name)
 
 
-def _stage(table: NewTable, table_format: str) -> tuple[str, str]:
-    """Write the rows as an external table beside the live one; return its name and folder."""
-    spark = table.rows.sparkSession
-    version = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-    name, folder = f"{table.name}__next", f"{_versions_folder(spark, table.name)}/{version}"
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-    _writer(table, table_format).option("path", folder).saveAsTable(name)
-    return name, folder
+def _stage(table: NewTable, staging_name: str, folder: str, table_format: str) -> None:
+    _writer(table, table_format).option("path", folder).saveAsTable(staging_name)
 
 
 def _switch(spark: SparkSession, table: NewTable, staging_name: str, folder: str) -> None:
-    """Make the staged rows live: in one catalog call if only their location differs."""
-    if not table.partition_by and _same_layout(spark, table.name, staging_name):
+    """Make the staged rows live.
+
+    If only the location differs, that is one catalog call. New partitions, columns or a new format
+    take two, between which the name is briefly absent.
+    """
+    if not spark.catalog.tableExists(table.name):
+        _rename(spark, staging_name, table.name)
+        return
+    live = _details(spark, table.name)
+    same_layout = (
+        not table.partition_by
+        and "# Partition Information" not in live
+        and live.get("Provider") == _details(spark, staging_name)["Provider"]
+        and spark.table(table.name).dtypes == table.rows.dtypes
+    )
+    if same_layout:
         spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table.name, folder])
-        spark.sql("DROP TABLE IDENTIFIER(?)", [staging_name])
     else:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table.name])
-        within_catalog = ".".join(table.name.split(".")[-2:])
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staging_name, within_catalog]
-        )
+        if live.get("Type") == "EXTERNAL":
+            spark.sql("DROP TABLE IDENTIFIER(?)", [table.name])
+        else:
+            # Dropping a managed table would delete files that this library did not write.
+            _rename(spark, table.name, unique_name(f"{table.name}_replaced"))
+        _rename(spark, staging_name, table.name)
     spark.catalog.refreshTable(table.name)
 
 
-def _same_layout(spark: SparkSession, live: str, staged: str) -> bool:
-    if not spark.catalog.tableExists(live):
-        return False
-    details = _details(spark, live)
-    return (
-        "# Partition Information" not in details
-        and details.get("Provider") == _details(spark, staged)["Provider"]
-        and spark.table(live).dtypes == spark.table(staged).dtypes
-    )
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    within_catalog = ".".join(new_name.split(".")[-2:])
+    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, within_catalog])
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
@@ -126,3 +136,8 @@ def _versions_folder(spark: SparkSession, name: str) -> str:
     namespace, _, table = name.rpartition(".")
     location = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
     return f"{location}/{table.lower()}.versions"
+
+
+def _new_version_folder(spark: SparkSession, name: str) -> str:
+    version = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+    return f"{_versions_folder(spark, name)}/{version}"

@@ -75,10 +75,12 @@ class StoredTable(Table):
         The result is a snapshot: later writes do not change it.
         """
         batches = self._batches()
+        if not batches:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         tags = [batch.tag for batch in batches]
         live = _live(batches[: tags.index(before)] if before in tags else batches)
         if not live:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+            return self._no_rows(batches[0])
         schema = self._schema(live[-1])
         rows = self._scan(live, schema)
         merges = [batch for batch in live if batch.kind == _MERGE]
@@ -141,6 +143,9 @@ class StoredTable(Table):
             self._schemas[batch.number] = self.spark.read.parquet(batch.folder).schema
         return StructType([f for f in self._schemas[batch.number] if f.name != "_removed"])
 
+    def _no_rows(self, batch: _Batch) -> DataFrame:
+        return self.spark.read.schema(self._schema(batch)).parquet()
+
     def _scan(self, batches: Sequence[_Batch], schema: StructType) -> DataFrame:
         stored = StructType([*schema]).add("_removed", "boolean").add("_batch", "string")
         reader = self.spark.read.option("basePath", self.path).schema(stored)
@@ -153,8 +158,7 @@ class StoredTable(Table):
         batches = self._batches()
         if batches and kind != _FULL:
             # Every batch holds all columns so far, so the newest one gives the table's schema.
-            known = self.spark.read.schema(self._schema(batches[-1])).parquet(batches[-1].folder)
-            rows = known.limit(0).unionByName(rows, allowMissingColumns=True)
+            rows = self._no_rows(batches[-1]).unionByName(rows, allowMissingColumns=True)
         number = batches[-1].number + 1 if batches else 1
         name = unique_name(f"_batch={number:0{_NUMBER_DIGITS}d}_{kind}_{tag}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

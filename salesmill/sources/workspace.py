@@ -54,10 +54,32 @@ def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     That cuts their lineage in a way that survives the loss of executors, and gives the optimiser
     their true size.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, label)}/rows"
-    partitioned_writer(rows, partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession, label).materialise(rows, partition_by)
+
+
+class Scratch:
+    """A new working folder for copies that are not needed after a ``with`` block.
+
+    Leaving the block removes the folder, so long-running applications do not pile up copies.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = work_folder(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, path = _hadoop_path(self._spark, self._folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    def materialise(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like :func:`materialise`, but within this folder."""
+        path = f"{self._folder}/{unique_name('rows')}"
+        partitioned_writer(rows, partition_by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:

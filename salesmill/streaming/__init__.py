@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Their results are the same for any order of arrival, any split into batches and any restart. A
-repeat or a correction may come at any time, so none of them uses a watermark, and their state
-keeps one entry per key for good. Each job takes a streaming DataFrame and its targets, and returns
-a writer for :func:`salesmill.streaming.runner.start`.
+repeat or a correction may come at any time, so none of them uses a watermark. Where one row per
+key decides, it is kept in Spark's state store. Where whole histories matter, they are kept in
+stored tables. Each job takes a streaming DataFrame and its targets, and returns a writer for
+:func:`salesmill.streaming.runner.start`.
 """

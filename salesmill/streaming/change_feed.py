@@ -9,19 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmill.functions.dates import hour_start
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ranking import first_per_key
-from salesmill.plans.changes.feed import COMMIT_ORDER, store_changes
+from salesmill.plans.changes.feed import COMMIT_ORDER, FEED_COLUMNS, store_changes
 from salesmill.plans.incremental.revenue import REGION_MONTH, counts_as_revenue, region_month
 from salesmill.sources.stored import StoredTable, no_rows
 from salesmill.sources.tables import stamp_literal
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch
 from salesmill.streaming.runner import for_each_batch
 from salesmill.streaming.state import LiveTotals, last_changes_so_far
 
 
-def copy_changes(changes: DataFrame, target_path: str) -> DataStreamWriter:
-    """Append every change to a Parquet folder exactly once, however late it is delivered again."""
-    once = changes.dropDuplicates(["change_id"])
-    return once.writeStream.format("parquet").option("path", target_path)
+def copy_changes(changes: DataFrame, target: StoredTable) -> DataStreamWriter:
+    """Append every change to ``target`` exactly once, however late it is delivered again."""
+    target.ensure(no_rows(changes))
+    return for_each_batch(changes, lambda batch, _: append_unseen(batch, target))
+
+
+def append_unseen(batch: DataFrame, target: StoredTable) -> None:
+    """Append the batch's changes that the target lacks, once each.
+
+    The target itself is the record of what has been seen, so the stream keeps no state. Only its
+    ids within the batch's range are read, and Parquet statistics skip the files outside it.
+    """
+    lowest, highest = batch.agg(F.min("change_id"), F.max("change_id")).first()
+    seen = target.read().where(F.col("change_id").between(lowest, highest))
+    unseen = first_per_key(batch, ["change_id"], ["change_id"]).join(seen, "change_id", "left_anti")
+    target.append(unseen)
 
 
 def replicate_sales(
@@ -49,29 +61,42 @@ def track_region_revenue(
 
 
 def monitor_hours(
-    changes: DataFrame, report: StoredTable, lag: timedelta = timedelta(hours=1)
+    changes: DataFrame, log: StoredTable, report: StoredTable, lag: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
     """Keep the feed's volume and stamp quality per hour in ``report``, keyed by ``hour_start``.
 
-    Streams cannot count distinct values. So the first sight of each sale in an hour becomes an
-    event of its own, and no hour has to hold the set of its sales.
+    An exact count of an hour's sales needs all of them, so the changes are kept in ``log`` and
+    the hours that a batch touches are counted again from there.
     """
-    changes = changes.withColumn("hour_start", hour_start("committed_at"))
-    first_sights = changes.select("hour_start", "sale_id").dropDuplicates()
-    events = changes.dropDuplicates(["change_id"]).unionByName(
-        first_sights, allowMissingColumns=True
+    events = changes.select(
+        *FEED_COLUMNS, "sale_id", "updated_at", hour_start("committed_at").alias("hour_start")
     )
+    report.ensure(hourly_figures(no_rows(events), lag))
+    log.ensure(no_rows(events))
+
+    def update(batch: DataFrame, _: str) -> None:
+        append_unseen(batch, log)
+        first, last = batch.agg(F.min("hour_start"), F.max("hour_start")).first()
+        recent = F.col("hour_start").between(stamp_literal(first), stamp_literal(last))
+        # There is at most one touched row per clock hour.
+        touched = F.broadcast(batch.select("hour_start").distinct())
+        affected = log.read().where(recent).join(touched, "hour_start", "left_semi")
+        report.merge(hourly_figures(affected, lag))
+
+    return for_each_batch(events, update)
+
+
+def hourly_figures(events: DataFrame, lag: timedelta) -> DataFrame:
+    """Per hour of distinct changes: their number, sales, deletes and doubtful stamps."""
     is_write = ~F.col("is_delete")
     is_lagging = F.col("updated_at") < F.col("committed_at") - F.lit(lag)
-    hours = events.groupBy("hour_start").agg(
-        F.count("change_id").alias("total_changes"),
-        F.count_if(F.isnull("change_id")).alias("sales_touched"),
+    return events.groupBy("hour_start").agg(
+        F.count("*").alias("total_changes"),
+        F.count_distinct("sale_id").alias("sales_touched"),
         F.count_if("is_delete").alias("deletes"),
         F.count_if(is_write & F.isnull("updated_at")).alias("unstamped_writes"),
         F.count_if(is_write & is_lagging).alias("lagging_writes"),
     )
-    report.ensure(no_rows(hours))
-    return for_each_batch(hours, lambda updated, _: report.merge(updated))
 
 
 def alert_overdue(
@@ -100,7 +125,8 @@ def alert_overdue(
             log.append(batch, tag)
         touched = log.read_tagged(tag).select("sale_id").distinct()
         histories = lookup_join(log.read(), touched, ["sale_id"], ["change_id"], how="left_semi")
-        spells.merge(pending_spells(materialise(histories, "histories")))
+        with Scratch(log.spark, "histories") as scratch:
+            spells.merge(pending_spells(scratch.materialise(histories)))
         # The feed's own clock decides how long an unsettled sale has waited.
         until = F.coalesce("settled_at", stamp_literal(log.newest("committed_at")))
         alerts.replace(spells.read().where(until > F.col("pending_since") + F.lit(patience)))

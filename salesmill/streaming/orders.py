@@ -12,7 +12,7 @@ from salesmill.plans.retail.rules import SALES
 from salesmill.plans.shop.master import build_master
 from salesmill.plans.shop.rules import ORDERS
 from salesmill.sources.stored import StoredTable, no_rows
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch, materialise
 from salesmill.streaming.runner import for_each_batch
 from salesmill.streaming.state import LiveTotals, survivors_so_far
 
@@ -49,11 +49,8 @@ def maintain_master(
 
     def update(survivors: DataFrame, _: str) -> None:
         # The joins look for hot keys in the batch, which must not run the stream's state twice.
-        survivors.persist()
-        try:
-            master.merge(enriched(survivors), removed="is_invalid")
-        finally:
-            survivors.unpersist()
+        with Scratch(master.spark, "batch") as scratch:
+            master.merge(enriched(scratch.materialise(survivors)), removed="is_invalid")
 
     master.ensure(enriched(no_rows(raw_orders)).drop("is_invalid"))
     return for_each_batch(survivors_so_far(raw_orders, ORDERS.key), update)

@@ -4,19 +4,16 @@ Each replays a whole table in two deliveries. The job handles the first, stops,
 its checkpoint when the second has landed. Targets and checkpoints lie in working folders.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from salesmill.plans.shop.rules import CUSTOMERS, PRODUCTS
+from salesmill.operators.skew import estimated_bytes
 from salesmill.sources.inputs import read_raw
-from salesmill.sources.stored import work_table
 from salesmill.sources.workspace import work_folder
-from salesmill.streaming import change_feed, orders
+from salesmill.streaming.deployments import STREAM_JOBS, Deployment, StreamJob
 from salesmill.streaming.runner import arrivals, run_available
 
+MIN_PARTITION_BYTES = 512 * 1024
 MASTER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -33,80 +30,56 @@ MASTER_COLUMNS = (
 )
 
 
-def replay(rows: DataFrame, job: Callable[..., DataStreamWriter], *arguments: object) -> None:
-    """Run ``job(stream, *arguments)`` over all the rows, as when backfilling from a table."""
-    spark = rows.sparkSession
-    landing, checkpoint = work_folder(spark, "landing"), work_folder(spark, "checkpoint")
-    writer = job(arrivals(spark, landing, rows.schema), *arguments)
+def replay(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    """Stream all rows of the job's input table through it, and return its result as stored."""
+    rows, folder = read_raw(spark, data_dir, job.reads), work_folder(spark, "stream")
+    # Adaptive execution cannot merge state partitions, so a small table is given few of them.
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + estimated_bytes(rows) // MIN_PARTITION_BYTES)
     comes_first = F.xxhash64(*rows.columns) < 0
     for delivery in (comes_first, ~comes_first):
-        rows.where(delivery).write.mode("append").parquet(landing)
-        run_available(spark, writer, checkpoint)
+        rows.where(delivery).write.mode("append").parquet(f"{folder}/landing")
+        stream = arrivals(spark, f"{folder}/landing", rows.schema)
+        writer, result = job.wire(stream, Deployment(spark, folder, data_dir))
+        run_available(spark, writer, f"{folder}/checkpoint", partitions)
+    return result.read()
 
 
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV order files as they arrive, and return the raw table."""
-    raw_orders, quarantine = work_table(spark, "raw_orders"), work_table(spark, "quarantine")
-    files = read_raw(spark, data_dir, "order_files")
-    replay(files, orders.ingest_arriving_files, raw_orders, quarantine)
-    return raw_orders.read()
+    return replay(spark, data_dir, STREAM_JOBS["order-files"])
 
 
 def stream_sales_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich arriving orders, and return the main columns of the master table."""
-    master = work_table(spark, "sales_master", ["order_id"])
-    customers = CUSTOMERS.clean(read_raw(spark, data_dir, CUSTOMERS.table))
-    products = PRODUCTS.clean(read_raw(spark, data_dir, PRODUCTS.table))
-    raw_orders = read_raw(spark, data_dir, "shop_orders")
-    replay(raw_orders, orders.maintain_master, customers, products, master)
-    return master.read().select(*MASTER_COLUMNS)
+    return replay(spark, data_dir, STREAM_JOBS["sales-master"]).select(*MASTER_COLUMNS)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the retail top ten current as raw sales arrive."""
-    ledger = work_table(spark, "sale_ledger", ["sale_id"])
-    totals, top = work_table(spark, "product_totals"), work_table(spark, "top_products")
-    sales = read_raw(spark, data_dir, "retail_sales")
-    replay(sales, orders.track_top_products, ledger, totals, top)
-    return top.read()
+    return replay(spark, data_dir, STREAM_JOBS["top-products"])
 
 
 def stream_change_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every source change exactly once, although the feed repeats and reorders them."""
-    changes, target = read_raw(spark, data_dir, "source_changes"), work_folder(spark, "changes")
-    replay(changes, change_feed.copy_changes, target)
-    return spark.read.schema(changes.schema).parquet(target)
+    return replay(spark, data_dir, STREAM_JOBS["change-copy"])
 
 
 def stream_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live replica of the source table from its inserts, updates and deletes."""
-    replica = work_table(spark, "sales_replica", ["sale_id"])
-    snapshot = read_raw(spark, data_dir, "source_sales")
-    changes = read_raw(spark, data_dir, "source_changes")
-    replay(changes, change_feed.replicate_sales, snapshot, replica)
-    return replica.read()
+    return replay(spark, data_dir, STREAM_JOBS["current-sales"])
 
 
 def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue per region current while sales are corrected, moved and deleted."""
-    ledger, report = work_table(spark, "sale_ledger", ["sale_id"]), work_table(spark, "revenue")
-    snapshot = read_raw(spark, data_dir, "source_sales")
-    changes = read_raw(spark, data_dir, "source_changes")
-    replay(changes, change_feed.track_region_revenue, snapshot, ledger, report)
-    return report.read()
+    return replay(spark, data_dir, STREAM_JOBS["region-revenue"])
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the change feed by the hour: volume, deletes, and missing or lagging stamps."""
-    report = work_table(spark, "hourly_changes", ["hour_start"])
-    replay(read_raw(spark, data_dir, "source_changes"), change_feed.monitor_hours, report)
-    return report.read()
+    return replay(spark, data_dir, STREAM_JOBS["hourly-changes"])
 
 
 def stream_overdue_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on sales that stay pending for over a week and so are missing from revenue."""
-    log, spells = work_table(spark, "status_log"), work_table(spark, "spells", ["sale_id"])
-    alerts = work_table(spark, "overdue_sales")
-    changes = read_raw(spark, data_dir, "source_changes")
-    replay(changes, change_feed.alert_overdue, log, spells, alerts)
-    return alerts.read()
+    return replay(spark, data_dir, STREAM_JOBS["overdue-sales"])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as a change log.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,21 +39,31 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None])
 
 
 def start(
-    spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    job: DataStreamWriter,
+    checkpoint: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a job from its ``checkpoint`` folder on shared storage.
 
     It looks for new files at the interval ``every``, such as ``"5 minutes"``. Without one it
-    handles what has arrived and ends.
+    handles what has arrived and ends. ``partitions`` splits its state, by default as the session
+    splits shuffles; the number that the first run uses stays for the life of the checkpoint.
     """
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    with _while_starting(spark, settings):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_available(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+def run_available(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
     """Handle everything that has arrived since the job's last run, then stop."""
-    query = start(spark, job, checkpoint)
+    query = start(spark, job, checkpoint, partitions=partitions)
     try:
         query.awaitTermination()
     finally:
@@ -61,13 +71,16 @@ def run_available(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself. A starting stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just long enough for a starting stream to take its own copy of it."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

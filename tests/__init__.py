@@ -1,0 +1,5 @@
+"""Tests of salesmill."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesmill.definitions import sql_files, standalone_sql
 from salesmill.sources import schemas
 
 
@@ -52,6 +53,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
     "spark.salesmill.rowsPerLandmark": "7",
 }
 
@@ -61,12 +63,16 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in schemas.BY_TABLE:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(
-                table
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_result(name: str, data_dir: str | Path) -> pa.Table:
+    """What the library's SQL file of that name gives for a data folder."""
+    return run_sql(standalone_sql(sql_files()[name]), data_dir)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Same names, types and rows. Doubles may differ by rounding; processing times are skipped."""
     assert actual.column_names == expected.column_names

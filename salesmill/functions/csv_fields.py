@@ -1,7 +1,7 @@
 """Strict splitting and typing of single CSV lines.
 
 Spark's CSV reader repairs broken quoting without saying so and wants one header for all files.
-These expressions let a job judge every line by its own file's header and give the reason for
+These expressions let a job read every line by its own file's header and give the reason for
 each rejection. All quantifiers are possessive, so long fields neither backtrack nor recurse.
 """
 
@@ -56,9 +56,11 @@ def typed_value(text: Column, data_type: DataType) -> Column:
 def fitting_types(text: Column) -> Column:
     """One bit for each of ``INFERRED_TYPES`` that the text fits, to be merged by ``bit_and``."""
     as_int, as_bigint, as_double, as_date, as_boolean = (1 << bit for bit in range(5))
+    # A failed cast costs an exception, so the 32-bit range is compared rather than tried.
+    number = text.try_cast("bigint")
     integer = (
-        F.when(text.try_cast("int").isNotNull(), as_int | as_bigint | as_double)
-        .when(text.try_cast("bigint").isNotNull(), as_bigint | as_double)
+        F.when(number.between(-(2**31), 2**31 - 1), as_int | as_bigint | as_double)
+        .when(number.isNotNull(), as_bigint | as_double)
         .otherwise(as_double)
     )
     return (

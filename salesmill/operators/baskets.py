@@ -6,7 +6,7 @@ also occurs with one who is not among the ``m - 1`` largest. So the largest are
 they are only probed for the candidates that the others bring up, and no result is lost.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.accounting import union_all
@@ -34,35 +34,46 @@ def frequent_pairs(purchases: DataFrame, min_owners: int) -> DataFrame:
     probes = min_owners - 1
     largest = top_rows(work, [F.desc("work"), "owner"], probes).select("owner", "position")
     largest = F.broadcast(largest)
+    pairs = _counted_pairs(baskets.join(largest, "owner", "left_anti"))
+    if probes:
+        pairs = _with_probed_owners(pairs, baskets.join(largest, "owner"), probes)
+    return pairs.where(F.col("owners") >= min_owners)
+
 
+def _counted_pairs(baskets: DataFrame) -> DataFrame:
+    """Expand the baskets straight into a partial aggregation, a large one strip by strip."""
     strips = (
-        baskets.join(largest, "owner", "left_anti")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items") - 1, F.lit(_STRIP))))
+        baskets.withColumn("last", F.size("items") - 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIP))))
         .repartition("owner", "visit", "start")
         .select("owner", F.slice("items", F.col("start"), F.size("items")).alias("rest"))
     )
-    candidates = (
+    return (
         strips.select("*", F.posexplode(F.slice("rest", 1, _STRIP)).alias("index", "item_a"))
         .select("owner", "item_a", F.explode(_after_index("rest")).alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count_distinct("owner").alias("owners"))
     )
-    if probes:
-        visits = [F.collect_list(F.when(F.col("position") == at + 1, F.col("visit"))) for at in range(probes)]
-        taken = (
-            baskets.join(largest, "owner")
-            .select("position", "visit", F.explode("items").alias("item"))
-            .groupBy("item")
-            .agg(F.array(*visits).alias("visits"))
-        )
-        counted = candidates
-        for item, other in (("item_a", "item_b"), ("item_b", "item_a")):
-            side = taken.toDF(item, f"{item}_visits")
-            candidates = lookup_join(candidates, side, [item], [other], census=counted)
-        met = F.zip_with("item_a_visits", "item_b_visits", F.arrays_overlap)
-        probed = F.coalesce(F.array_size(F.array_remove(met, False)), F.lit(0))
-        candidates = candidates.withColumn("owners", F.col("owners") + probed)
-    return candidates.where(F.col("owners") >= min_owners).select("item_a", "item_b", "owners")
+
+
+def _with_probed_owners(pairs: DataFrame, baskets: DataFrame, probes: int) -> DataFrame:
+    """Count in each probed owner whose visits with the one item and with the other overlap."""
+    visits = [
+        F.collect_list(F.when(F.col("position") == position, F.col("visit")))
+        for position in range(1, probes + 1)
+    ]
+    taken = (
+        baskets.select("position", "visit", F.explode("items").alias("item"))
+        .groupBy("item")
+        .agg(F.array(*visits))
+    )
+    taken, probed = materialise(taken, "probed_visits"), pairs
+    for item, other in (("item_a", "item_b"), ("item_b", "item_a")):
+        side = taken.toDF(item, f"{item}_visits")
+        probed = lookup_join(probed, side, [item], [other], census=pairs)
+    met = F.zip_with("item_a_visits", "item_b_visits", F.arrays_overlap)
+    further = F.coalesce(F.array_size(F.array_remove(met, False)), F.lit(0))
+    return probed.select("item_a", "item_b", (F.col("owners") + further).alias("owners"))
 
 
 def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
@@ -108,7 +119,7 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
         open_sets = _grown(materialise(narrowed.where(F.size("rest") > 1), "open_sets"))
 
 
-def _after_index(items: str):
+def _after_index(items: str) -> Column:
     return F.slice(items, F.col("index") + 2, F.size(items))
 
 
@@ -136,8 +147,7 @@ def _extensions(
     return (
         counted.join(frequent.select("items", "mask"), "items", "left")
         .join(masks, "item", "left")
-        .select(
-            "items", "item", mask.alias("mask"), (F.col("count") + F.bit_count(mask)).alias("owners")
-        )
+        .withColumn("mask", mask)
+        .select("items", "item", "mask", (F.col("count") + F.bit_count("mask")).alias("owners"))
         .where(F.col("owners") >= min_owners)
     )

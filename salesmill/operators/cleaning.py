@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.columns import as_column, first_name_where
+from salesmill.operators.accounting import union_all
 from salesmill.operators.ranking import first_per_key, survivor_order
+from salesmill.operators.skew import hot_keys
 
 KEPT = "kept"
 
@@ -93,17 +95,21 @@ class CleaningRules:
         """Every raw row with an ``outcome``: the first rule that drops it, or ``kept``.
 
         No row may be discarded on the way, so a hot key cannot be thinned before the shuffle.
-        Instead the survivor is found in two steps: the first row of the key in each input
-        partition, then the first of those. Rows that lost the first step stay spread out.
+        Instead its survivor is found in two steps: the first row in each input partition, then the
+        first of those. Rows that lost the first step, and rows without a key, stay spread out.
         """
-        order = survivor_order(raw, [self.key])
-        has_key = F.col(self.key).isNotNull()
-        leads = F.row_number().over(Window.partitionBy(self.key, "_part").orderBy(*order)) == 1
-        ranked = (
-            raw.withColumn("_part", F.spark_partition_id())
-            .withColumn("_part", F.when(~(has_key & leads), F.col("_part")))
-            .withColumn("_survives", F.col("_part").isNull() & leads)
+        has_key, part = F.col(self.key).isNotNull(), F.spark_partition_id()
+        rivals = Window.partitionBy(self.key, "_part").orderBy(*survivor_order(raw, [self.key]))
+        leads = F.row_number().over(rivals) == 1
+        hot = F.broadcast(hot_keys(raw, self.key))
+        common = raw.join(hot, self.key, "left_anti").withColumn("_part", F.when(~has_key, part))
+        crowded = (
+            raw.join(hot, self.key, "left_semi")
+            .withColumn("_part", part)
+            .withColumn("_part", F.when(~leads, F.col("_part")))
         )
+        survives = F.col("_part").isNull() & leads
+        ranked = union_all(rows.withColumn("_survives", survives) for rows in (common, crowded))
         dropped_by = first_name_where(
             {
                 "null_key": ~has_key,
@@ -112,8 +118,8 @@ class CleaningRules:
                 **{check.outcome: ~_passes(check) for check in self.checks},
             }
         )
-        outcome = F.coalesce(dropped_by, F.lit(KEPT))
-        return ranked.withColumn("outcome", outcome).drop("_part", "_survives")
+        outcome = F.coalesce(dropped_by, F.lit(KEPT)).alias("outcome")
+        return ranked.select(*map(as_column, raw.columns), outcome)
 
 
 def _passes(check: Check) -> Column:

@@ -23,7 +23,7 @@ def fit_logistic(
     Examples are counted per cell of a 0.05 grid first, so the optimiser's passes run over the
     cells and not over the rows.
     """
-    on_grid = [(F.round(F.col(name) * 20) / 20).alias(name) for name in features]
+    on_grid = [(F.rint(F.col(name) * 20) / 20).alias(name) for name in features]
     cells = examples.groupBy(*on_grid, F.col(label).cast("double").alias("label")).agg(
         F.sum(weight).cast("double").alias("weight")
     )

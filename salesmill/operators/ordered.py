@@ -115,11 +115,11 @@ def exact_quantiles(
     histogram = (
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     )
-    reached = in_order(histogram, keys, [value], sums={"_reached": "_rows"}, totals={count: "_rows"})
+    reached = in_order(histogram, keys, [value], sums={"_so_far": "_rows"}, totals={count: "_rows"})
 
     def pick(quantile: Fraction) -> Column:
-        is_far_enough = F.col("_reached") * quantile.denominator >= F.col(count) * quantile.numerator
-        return F.min(F.when(is_far_enough, F.col(value)))
+        is_reached = F.col("_so_far") * quantile.denominator >= F.col(count) * quantile.numerator
+        return F.min(F.when(is_reached, F.col(value)))
 
     picks = [pick(quantile).alias(name) for name, quantile in quantiles.items()]
     return reached.groupBy(*keys, count).agg(*picks)

@@ -8,6 +8,8 @@ They only steer the work: results never depend on them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.sources.workspace import materialise
+
 SPACING_SETTING = "spark.salesmill.rowsPerLandmark"
 DEFAULT_SPACING = 20_000
 MAX_LANDMARKS = 100_000
@@ -19,12 +21,26 @@ def landmarks(rows: DataFrame) -> DataFrame:
     On larger tables they simply lie further apart. The choice depends on the values alone, so
     every branch of a plan and every retried task sees the same ones.
     """
-    spacing = int(rows.sparkSession.conf.get(SPACING_SETTING, str(DEFAULT_SPACING)))
     draw = F.xxhash64(*rows.columns)
-    picked = rows.where(draw <= 2**64 // spacing - 2**63 - 1).distinct()
+    picked = rows.where(draw <= 2**64 // _spacing(rows) - 2**63 - 1).distinct()
     return picked.orderBy(draw, *rows.columns).limit(MAX_LANDMARKS)
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most ``MAX_LANDMARKS`` keys that hold very many rows, even if those are exact copies.
+
+    Copies share one hash, so here rows are picked by position. The keys are stored, to be the
+    same wherever they are used.
+    """
+    picked = rows.select(key).sample(fraction=1 / _spacing(rows), seed=0).groupBy(key).count()
+    hottest = picked.where(F.col("count") > 1).orderBy(F.desc("count")).limit(MAX_LANDMARKS)
+    return materialise(hottest.select(key), "hot_keys")
+
+
+def _spacing(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SPACING_SETTING, str(DEFAULT_SPACING)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of the rows' size, which for stored rows is that of their files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

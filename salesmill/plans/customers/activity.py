@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_number, month_start
@@ -76,11 +76,11 @@ def rolling_active_customers(orders: DataFrame, spans: Sequence[int] = (30, 90))
         .agg(F.count("*").alias("customers"), F.count_if("is_new").alias("newcomers"))
     )
 
-    def event(span: int):
+    def event(span: int) -> Column:
         day = F.date_add("order_date", F.least("gap", F.lit(span)))
         return F.struct(day.alias("order_date"), F.lit(span).alias("ends"))
 
-    def summed(column: str, ends: int):
+    def summed(column: str, ends: int) -> Column:
         return F.sum(F.when(F.col("ends") == ends, F.col(column)).otherwise(0))
 
     # The event that "ends" 0 is the start of the stretch.

@@ -7,9 +7,11 @@ WITH files AS (
     FROM files
 )
 SELECT *,
-       CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN list_transform(
-           regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-           lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-       ) END AS fields
+       CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN
+           list_transform(
+               regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
+               lambda cell: nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
+           )
+       END AS fields
 FROM lines
 WHERE line_no > 1 AND line_text <> ''

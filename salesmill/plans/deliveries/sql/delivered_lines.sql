@@ -19,7 +19,8 @@ SELECT *,
        CASE
            WHEN fields IS NULL OR len(fields) <> len(header) THEN NULL
            WHEN order_id IS NOT NULL
-            AND (order_id NOT SIMILAR TO '-?[0-9]+' OR try_cast(order_id AS BIGINT) IS NULL) THEN 'order_id'
+            AND (order_id NOT SIMILAR TO '-?[0-9]+' OR try_cast(order_id AS BIGINT) IS NULL)
+               THEN 'order_id'
            WHEN customer_id IS NOT NULL
             AND (customer_id NOT SIMILAR TO '-?[0-9]+' OR try_cast(customer_id AS BIGINT) IS NULL)
                THEN 'customer_id'
@@ -33,7 +34,8 @@ SELECT *,
             AND (net_amount NOT SIMILAR TO '-?[0-9]+(\.[0-9]{1,2})?'
                  OR try_cast(net_amount AS DECIMAL(18, 2)) IS NULL) THEN 'net_amount'
            WHEN quantity IS NOT NULL
-            AND (quantity NOT SIMILAR TO '-?[0-9]+' OR try_cast(quantity AS INT) IS NULL) THEN 'quantity'
+            AND (quantity NOT SIMILAR TO '-?[0-9]+' OR try_cast(quantity AS INT) IS NULL)
+               THEN 'quantity'
            WHEN discount_pct IS NOT NULL
             AND (discount_pct NOT SIMILAR TO '-?[0-9]+' OR try_cast(discount_pct AS INT) IS NULL)
                THEN 'discount_pct'

@@ -13,8 +13,10 @@ WITH headers AS (
 )
 SELECT file_id, position, column_name,
        CASE
-           WHEN bool_and(cell SIMILAR TO '-?[0-9]+' AND try_cast(cell AS INT) IS NOT NULL) THEN 'int'
-           WHEN bool_and(cell SIMILAR TO '-?[0-9]+' AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+           WHEN bool_and(cell SIMILAR TO '-?[0-9]+' AND try_cast(cell AS INT) IS NOT NULL)
+               THEN 'int'
+           WHEN bool_and(cell SIMILAR TO '-?[0-9]+' AND try_cast(cell AS BIGINT) IS NOT NULL)
+               THEN 'bigint'
            WHEN bool_and(cell SIMILAR TO '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|NaN') THEN 'double'
            WHEN bool_and(cell SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND cell NOT LIKE '0000%'
                          AND try_cast(cell AS DATE) IS NOT NULL) THEN 'date'

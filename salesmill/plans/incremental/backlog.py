@@ -1,6 +1,7 @@
 """Work off a long backlog in day-sized batches that can be resumed."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,21 +12,26 @@ from salesmill.sources.stored import StoredTable
 from salesmill.sources.tables import FrameTable, stamp_literal, zoneless
 from salesmill.sources.workspace import Scratch
 
-# A commit is known by the mark that it starts from, and its log rows replace those of earlier tries.
+# A commit is known by the mark it starts from, and its log rows replace those of earlier tries.
 LOG_KEYS = ("commit",)
+DEFAULT_COMMITS = 5
 
 
 def catch_up(
-    load: IncrementalLoad, log: StoredTable, batches_per_commit: int = 7, amount: str = "net_amount"
+    load: IncrementalLoad,
+    log: StoredTable,
+    batches_per_commit: int | None = None,
+    amount: str = "net_amount",
 ) -> None:
     """Append the pending slice as one batch per calendar date of its stamps, oldest first.
 
     Source and target are scanned once, into a staging folder per date. Then up to
     ``batches_per_commit`` consecutive batches at a time are appended in parallel, entered in
     ``log`` (keyed by ``LOG_KEYS``) and covered by the mark, in that order. A stopped job resumes
-    at the mark and ends with the target and the mark of an undisturbed one.
+    at the mark and ends with the target and the mark of an undisturbed one. By default the backlog
+    takes ``DEFAULT_COMMITS`` commits however long it is, which keeps a large cluster busy.
     """
-    if batches_per_commit < 1:
+    if batches_per_commit is not None and batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
     stamps, target = load.pending(), load.target
     # What a stopped attempt appended is not appended again, but still counts for its batch.
@@ -42,8 +48,9 @@ def catch_up(
         log.ensure(batches.limit(0))
         # One row per calendar day of the backlog, however many rows it holds.
         days = sorted(batches.select("batch_date", "lower_mark", "upper_mark").collect())
-        for start in range(0, len(days), batches_per_commit):
-            first, last = days[start], days[start : start + batches_per_commit][-1]
+        step = batches_per_commit or max(ceil(len(days) / DEFAULT_COMMITS), 1)
+        for start in range(0, len(days), step):
+            first, last = days[start], days[start : start + step][-1]
             within = F.col("batch_date").between(first.batch_date, last.batch_date)
             new_rows = staged.where(within & F.col("_is_new")).drop("batch_date", "_is_new")
             if appended is not None:

@@ -66,7 +66,7 @@ def return_risk_scores(master: DataFrame, cutoff: date) -> DataFrame:
     """
     numbers = {
         "discount": F.coalesce(F.col("discount_pct") / 10, F.lit(0.0)),
-        "amount": F.round(F.log1p(F.greatest(F.col("net_amount"), F.lit(0))) * 2) / 2,
+        "amount": F.rint(F.log1p(F.greatest(F.col("net_amount"), F.lit(0))) * 2) / 2,
     }
     orders = master.select(
         "order_id",

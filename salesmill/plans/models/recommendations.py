@@ -37,29 +37,20 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int =
     history = materialise(lookup_join(history, offered, ["product_id"], ["customer_id"]), "history")
     owned = history.where("is_offered")
     popularity = _popularity(owned)
-    companions = materialise(_companions(owned, popularity), "companions")
+    votes = materialise(_votes(popularity, _companions(owned, popularity)), "votes")
 
     # Who has k products still lacks `count` of the k + count most popular ones.
-    popular = (
-        history.groupBy("customer_id")
-        .agg((F.count("is_offered") + count).alias("depth"))
-        .select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    )
-    votes = (
-        lookup_join(owned, companions, ["product_id"], ["customer_id"], how="inner")
-        .select("customer_id", F.col("companion").alias("product_id"), "share", "pull")
-        .unionByName(
-            lookup_join(popular, popularity, ["rank"], ["customer_id"], how="inner").drop("rank"),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            owned.select("customer_id", "product_id", F.lit(True).alias("is_owned")),
-            allowMissingColumns=True,
-        )
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id"))
+    first_rank = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + count)
+    ranks = F.sequence(first_rank, F.col("place") + count).cast("array<bigint>")
+    cues = (
+        history.withColumn("place", place)
+        .select("customer_id", F.posexplode(F.concat(F.array("product_id"), ranks)))
+        .select("customer_id", (F.col("pos") > 0).alias("is_rank"), F.col("col").alias("cue"))
     )
     score = F.max("share") + F.coalesce(F.sum("pull").cast("double"), F.lit(0.0))
     candidates = (
-        votes.repartition("customer_id")
+        lookup_join(cues, votes, ["is_rank", "cue"], ["customer_id"], how="inner")
         .groupBy("customer_id", "product_id")
         .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
@@ -68,6 +59,24 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int =
     return best.select("customer_id", "position", "product_id", "score")
 
 
+def _votes(popularity: DataFrame, companions: DataFrame) -> DataFrame:
+    """The model as one table, so that scoring is one join and keeps the customers' partitioning.
+
+    A ``cue`` is either a popularity rank, which proposes its product, or a product that the
+    customer has, which proposes its companions and rules out itself.
+    """
+    by_rank = popularity.withColumnRenamed("rank", "cue").withColumn("is_rank", F.lit(True))
+    by_product = companions.withColumnRenamed("product_id", "cue").withColumnRenamed(
+        "companion", "product_id"
+    )
+    vetoes = popularity.select(
+        F.col("product_id").alias("cue"), "product_id", F.lit(True).alias("is_owned")
+    )
+    by_product = by_product.unionByName(vetoes, allowMissingColumns=True)
+    by_product = by_product.withColumn("is_rank", F.lit(False))
+    return by_rank.unionByName(by_product, allowMissingColumns=True)
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each candidate's ``share`` of all purchases and its ``rank`` by it."""
     buyers = owned.groupBy("product_id").count()
@@ -78,9 +87,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _companions(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each product's strongest companions, with their ``share`` and the product's ``pull``."""
-    next_products = (
-        Window.partitionBy("customer_id").orderBy("first_date", "product_id").rowsBetween(1, CONTEXT)
-    )
+    by_first_date = Window.partitionBy("customer_id").orderBy("first_date", "product_id")
+    next_products = by_first_date.rowsBetween(1, CONTEXT)
     followed = (
         owned.select("product_id", F.collect_list("product_id").over(next_products).alias("later"))
         .select("product_id", F.explode("later").alias("companion"))

@@ -37,16 +37,19 @@ def impute_segments(customers: DataFrame, orders: DataFrame) -> DataFrame:
     the model of everybody else, so the predictions for labelled customers measure its accuracy.
     """
     traits = materialise(_traits(customers, orders), "customer_traits")
-    evidence = traits.select(
-        "customer_id", "customer_segment", F.posexplode("bands").alias("trait", "band")
-    )
+    evidence = ["customer_id", "customer_segment", F.posexplode("bands").alias("trait", "band")]
     counts = (
-        evidence.where(is_known("customer_segment"))
+        traits.where(is_known("customer_segment"))
+        .select(*evidence)
         .groupBy("trait", "band", F.col("customer_segment").alias("segment"))
         .count()
     )
+    # Partitioned before they are expanded, the customers' rows need no further shuffle.
     matches = lookup_join(
-        evidence, materialise(counts, "trait_counts"), ["trait", "band"], ["customer_id"]
+        traits.repartition("customer_id").select(*evidence),
+        materialise(counts, "trait_counts"),
+        ["trait", "band"],
+        spread_by=["customer_id"],
     )
 
     others = F.col("count") - (F.col("segment") == F.col("customer_segment")).cast("int")
@@ -56,7 +59,7 @@ def impute_segments(customers: DataFrame, orders: DataFrame) -> DataFrame:
     prior = F.log(others) - observed * F.log(others + BANDS_PER_TRAIT)
     term = F.when(is_prior, prior).otherwise(F.log1p(others))
     # Summing fixed-point terms makes the score independent of their order.
-    score = F.sum(F.round(term * 1e9).cast("bigint"))
+    score = F.sum((term * 1e9).cast("bigint"))
     choice = F.when(F.bool_or(is_prior & (others > 0)), F.struct(-score, "segment"))
     return (
         matches.groupBy("customer_id", "customer_segment", "segment")

@@ -54,8 +54,9 @@ def journey_rank(orders: DataFrame, damping: float = 0.85) -> DataFrame:
     orders = orders.select("customer_id", *ORDER_SEQUENCE, "product_id")
     steps = (
         in_order(orders, ["customer_id"], ORDER_SEQUENCE, previous={"source": "product_id"})
-        .groupBy(F.nullif("source", "product_id").alias("source"), F.col("product_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(F.nullif("source", "product_id"), "product_id")
+        .count()
+        .toDF("source", "target", "weight")
     )
     # Steps without a source are no moves, but through them every product occurs as a target.
     steps = materialise(steps, "journey_steps")

@@ -1,6 +1,6 @@
 """How revenue is spread over the product range and over the two channels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_start
@@ -37,17 +37,18 @@ def abc_classes(
 
 def channel_comparison(orders: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Shop and store revenue side by side, per upper-cased product name and month."""
+    names = products.select("product_id", code("product_name").alias("product_name"))
     shop = (
         orders.groupBy("product_id", month_start("order_date").alias("month_start"))
         .agg(*orders_and_revenue())
-        .join(products.select("product_id", code("product_name").alias("product_name")), "product_id")
+        .join(names, "product_id")
         .drop("product_id")
     )
     stores = sales.groupBy("product_name", month_start("sale_date").alias("month_start")).agg(
         *orders_and_revenue()
     )
 
-    def summed(column: str, channel: str):
+    def summed(column: str, channel: str) -> Column:
         return F.sum(F.when(F.col("channel") == channel, F.col(column)).otherwise(0))
 
     return (

@@ -25,7 +25,7 @@ def sale_period_mismatches(sales: DataFrame) -> DataFrame:
 
 
 def amount_outliers(orders: DataFrame, min_orders: int = 20, spreads: int = 3) -> DataFrame:
-    """Orders whose amount per unit lies over ``spreads`` interquartile ranges outside the quartiles.
+    """Orders whose unit amount lies over ``spreads`` interquartile ranges outside the quartiles.
 
     Quartiles are exact and per product. Products with fewer than ``min_orders`` are not judged.
     """

@@ -1,72 +1,84 @@
 """Profiles of raw columns. Each table is scanned once, however many of its columns are profiled."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.columns import as_column
 from salesmill.functions.text import label
 from salesmill.operators.accounting import union_all
 
-COLUMN = ("table_name", "column_name")
-
-
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of every ``value``, as text, in every column of the tables."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        texts = rows.select(*[as_column(column).cast("string") for column in rows.columns])
-        return texts.unpivot([], None, "column_name", "value").withColumn("table_name", F.lit(name))
-
-    every_cell = union_all(cells(name, rows) for name, rows in tables.items())
-    return every_cell.groupBy(*COLUMN, "value").agg(F.count("*").alias("row_count"))
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column its rows, nulls and exact distinct values; for text also padding and length."""
-    spark = next(iter(tables.values())).sparkSession
-    declared = [
-        F.struct(F.lit(name), F.lit(column), F.lit(kind == "string"))
-        for name, rows in tables.items()
-        for column, kind in rows.dtypes
-    ]
-    # One weightless row per column tells its type and gives empty tables a profile too.
-    columns = spark.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
-    value, is_text = F.col("value"), F.bool_or("is_text")
+    value, is_text = F.col("value"), F.col("is_text")
 
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("row_count")))
 
+    counts = {
+        "row_count": F.sum("row_count"),
+        "null_count": rows_where(value.isNull()),
+        "distinct_count": F.count(value),
+        "padded_count": rows_where(value != F.trim(value)),
+    }
+    measures = {**counts, "max_length": F.max(F.length(value))}
+    figures = (
+        _value_counts(tables)
+        .groupBy("column_no")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
     return (
-        value_counts(tables)
-        .unionByName(columns.toDF(*COLUMN, "is_text"), allowMissingColumns=True)
-        .groupBy(*COLUMN)
-        .agg(
-            rows_where(F.lit(True)).alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.when(is_text, rows_where(value != F.trim(value))).alias("padded_count"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
-        )
+        _columns(tables)
+        .join(figures, "column_no", "left")
+        .fillna(0, list(counts))
+        .withColumn("padded_count", F.when(is_text, F.col("padded_count")))
+        .withColumn("max_length", F.when(is_text, F.col("max_length")))
+        .select("table_name", "column_name", *measures)
     )
 
 
 def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The spellings that differ from another in their column by case or outer blanks only."""
-    spellings = (
-        value_counts(tables)
-        .where(F.col("value").isNotNull())
-        .select(*COLUMN, F.col("value").alias("spelling"), label("value").alias("label"), "row_count")
-    )
     same_label = (
-        Window.partitionBy(*COLUMN, "label")
+        Window.partitionBy("column_no", "label")
         .orderBy(F.desc("row_count"), "spelling")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
-        spellings.withColumn("usual_spelling", F.first("spelling").over(same_label))
-        .withColumn("_spellings", F.count("*").over(same_label))
-        .where(F.col("_spellings") > 1)
-        .drop("_spellings")
+        _value_counts(tables)
+        .where(F.col("value").isNotNull())
+        .withColumns({"spelling": F.col("value"), "label": label("value")})
+        .withColumn("usual_spelling", F.first("spelling").over(same_label))
+        .withColumn("spellings", F.count("*").over(same_label))
+        .where(F.col("spellings") > 1)
+        .join(_columns(tables), "column_no")
+        .select("table_name", "column_name", "spelling", "label", "row_count", "usual_spelling")
     )
+
+
+def _columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of all tables, numbered through. Cells carry the number instead of two names."""
+    described = [
+        F.struct(F.lit(name), F.lit(column), F.lit(kind == "string"))
+        for name, rows in tables.items()
+        for column, kind in rows.dtypes
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*described)))
+    return numbered.select("pos", "col.*").toDF("column_no", "table_name", "column_name", "is_text")
+
+
+def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of every ``value``, as text, in every column."""
+
+    def cells(rows: DataFrame, first_column: int) -> DataFrame:
+        texts = F.array(*[as_column(column).cast("string") for column in rows.columns])
+        numbered = rows.select(F.posexplode(texts)).select(F.col("pos") + first_column, "col")
+        return numbered.toDF("column_no", "value")
+
+    starts = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    every_cell = union_all(map(cells, tables.values(), starts))
+    return every_cell.groupBy("column_no", "value").agg(F.count("*").alias("row_count"))

@@ -1,7 +1,8 @@
 -- uses: clean_sales
 WITH calendar AS (
     SELECT region,
-           unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
+           unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE
+               AS sale_date
     FROM clean_sales
     GROUP BY 1
 ), days AS (

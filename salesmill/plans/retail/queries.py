@@ -10,7 +10,7 @@ from salesmill.sources.inputs import read_clean, read_raw, register_raw
 
 
 def retail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole retail job on the sales as a catalog table; return rows and revenue per stage."""
+    """Run the whole retail job on a catalog table; return rows and revenue per stage."""
     namespace = work_namespace(spark, "retail")
     return refresh_retail(spark, register_raw(spark, data_dir, SALES.table, namespace), namespace)
 

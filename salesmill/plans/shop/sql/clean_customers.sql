@@ -1,7 +1,7 @@
 -- uses: surviving_customers
 SELECT customer_id,
        trim(array_to_string(list_transform(
-           string_split(COLUMNS('^(first_name|last_name|city|state|customer_segment|gender)$'), ' '),
+           string_split(COLUMNS('^(.*_name|city|state|customer_segment|gender)$'), ' '),
            lambda word: upper(word[:1]) || lower(word[2:])
        ), ' '), ' '),
        trim(email, ' ') AS email,

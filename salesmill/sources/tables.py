@@ -44,7 +44,7 @@ class StampRange:
         return self.through is None or (self.after is not None and self.through <= self.after)
 
     def contains(self, rows: DataFrame) -> Column:
-        """The test for the rows, by literals of the column's own type so that it reaches the scan."""
+        """The test for these rows. Bounds have the column's own type, so they reach the scan."""
 
         def bound(value: datetime | None) -> Column:
             if _has_zone(rows, self.column):

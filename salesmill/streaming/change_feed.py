@@ -145,6 +145,7 @@ def pending_spells(events: DataFrame) -> DataFrame:
         .groupBy("sale_id")
         .agg(F.min("committed_at").alias("settled_at"))
     )
+    pending_since = F.col("committed_at").alias("pending_since")
     return opened.join(settled, "sale_id", "left").select(
-        "sale_id", "region", "net_amount", F.col("committed_at").alias("pending_since"), "settled_at"
+        "sale_id", "region", "net_amount", pending_since, "settled_at"
     )

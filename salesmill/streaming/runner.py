@@ -8,18 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as a change log.
+# Counting its rows for the progress report would cost one more lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder. A backlog is taken in several batches."""
+    """The rows of the Parquet files that land in a folder. A backlog takes several batches."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default, files stamped a week before the newest one would be passed over.
     return reader.option("maxFileAge", "36500d").parquet(folder)

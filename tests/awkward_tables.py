@@ -19,7 +19,7 @@ from tests.support import arrow_rows
 MARK = datetime(2024, 3, 10, 2, 30, 0, 250123)
 
 AMOUNTS = [Decimal(text) for text in ("-7.50", "0.00", "0.01", "10.00", "10.00", "10.01", "12.35")]
-STATES = ["North", "north", "North ", "Île/Sud", "St. Ka'l", "007", "a=b%20", "Unknown", "unknown", ""]
+STATES = ["Ur", "ur", "Ur ", "Île/Sud", "St. Ka'l", "007", "a=b%20", "Unknown", "unknown", ""]
 CATEGORIES = ["home", " HOME ", "garden\t", "pet care", "Éco", ""]
 PRODUCT_NAMES = ["Lamp", "lamp ", 'Rug, 12"', "Unknown", "Жук", "Mug", "Vase", ""]
 REGIONS = ["East", " east ", "île", "West\N{NO-BREAK SPACE}", ""]
@@ -97,8 +97,8 @@ class _Draws(Random):
         }
 
     def customer(self, customer_id: int) -> dict:
-        dates = ["2020-02-29", "2021-02-29", "2021-3-4", " 2021-03-04", "2021-03-04\n", "0000-01-01"]
-        contact = self.randrange(40)
+        dates = ["2020-02-29", "2021-02-29", "2021-3-4", " 2021-03-04", "2021-03-04\n"]
+        email = f"user{self.randrange(40)}@example.org"
         return {
             "customer_id": customer_id,
             "first_name": self.maybe([" aLEX ", "mary-jane o'NEIL", " ", "иван\tпётр"]),
@@ -107,8 +107,8 @@ class _Draws(Random):
             "state": self.maybe(STATES),
             "customer_segment": self.maybe(SEGMENTS),
             "gender": self.maybe(["FEMALE", "non-binary "]),
-            "email": self.maybe([f" User{contact}@example.org", f"user{contact}@EXAMPLE.org", "n/a"]),
-            "registration_date": self.maybe([*dates, "2021-03-04", ""]),
+            "email": self.maybe([f" {email}", email.upper(), "n/a"]),
+            "registration_date": self.maybe([*dates, "2021-03-04", "0000-01-01", ""]),
             "is_active": self.maybe(["Yes"] * 6 + ["N", " no "]),
             "age": self.maybe([18, 80, 30, 45] * 3 + [17, 81]),
             "phone": self.maybe([f"(0) {self.randrange(25)}", f"0-{self.randrange(25)}", "-"]),

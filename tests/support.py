@@ -87,7 +87,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
     for name in compared:
         if actual[name].equals(expected[name]):
             continue
-        for at, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        values = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for at, (got, wanted) in enumerate(values):
             close = name in inexact and None not in (got, wanted)
             assert got == wanted or (close and math.isclose(got, wanted, abs_tol=1e-9)), (
                 f"{name}: {actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"

@@ -16,8 +16,11 @@ from salesmill.sources.stored import StoredTable
 from tests.support import frame, tuples
 
 
-def order(order_id, customer=1, product=10, day="2023-01-05", amount="100", status="Delivered", state="TX"):
-    return order_id, customer, product, date.fromisoformat(day), amount and Decimal(amount), status, state
+def order(
+    order_id, customer=1, product=10, day="2023-01-05", amount="100", status="Delivered", state="TX"
+):
+    net_amount = amount and Decimal(amount)
+    return order_id, customer, product, date.fromisoformat(day), net_amount, status, state
 
 
 def customer(customer_id, segment="Budget", age=30, active="Yes", registered=None):
@@ -80,7 +83,7 @@ def lines(report):
     return [" ".join(map(str, row)) for row in report.collect()]
 
 
-def test_master_keeps_orders_whose_customer_and_product_were_removed(raw_orders, customers, products):
+def test_master_keeps_orders_of_removed_customers_and_products(raw_orders, customers, products):
     master = build_master(ORDERS.clean(raw_orders), customers, products)
     assert tuples(master, "order_id", "status", "customer_segment", "product_status") == [
         (1, "DELIVERED", "Premium", "ACTIVE"),
@@ -115,7 +118,7 @@ def test_reports_on_the_hand_checked_example(raw_orders, customers, products):
     ]
 
 
-def test_quarantine_holds_each_dropped_row_with_the_first_rule_it_broke(spark, raw_orders, tmp_path):
+def test_quarantine_holds_each_dropped_row_with_its_first_broken_rule(spark, raw_orders, tmp_path):
     counts = quarantine_rejects([(ORDERS, raw_orders.repartition(3))], str(tmp_path))
     dropped = StoredTable(spark, f"{tmp_path}/{ORDERS.table}").read()
     assert dropped.columns == [*raw_orders.columns, "outcome"]
@@ -139,8 +142,8 @@ def test_further_columns_pass_through_and_decide_last_among_repeats(spark):
 
 
 def test_nan_in_an_inferred_amount_is_a_missing_value(spark):
-    raw = frame(spark, schemas.SHOP_ORDERS, [order(1)]).withColumn("net_amount", F.lit(float("nan")))
-    assert ORDERS.clean(raw).isEmpty()
+    raw = frame(spark, schemas.SHOP_ORDERS, [order(1)])
+    assert ORDERS.clean(raw.withColumn("net_amount", F.lit(float("nan")))).isEmpty()
 
 
 def test_all_rows_carry_the_given_processing_time(raw_orders):
@@ -150,7 +153,8 @@ def test_all_rows_carry_the_given_processing_time(raw_orders):
 
 
 def test_strict_mode_refuses_unreadable_dates_of_kept_customers_only(spark):
-    readable = [customer(1, registered="2021-03-04"), customer(2), customer(3, age=9, registered="?")]
+    dropped = customer(3, age=9, registered="?")
+    readable = [customer(1, registered="2021-03-04"), customer(2), dropped]
     assert clean_customers(frame(spark, schemas.SHOP_CUSTOMERS, readable), strict=True).count() == 2
 
     raw = frame(spark, schemas.SHOP_CUSTOMERS, [customer(4, registered="2021-02-30")])

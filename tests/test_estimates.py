@@ -32,10 +32,12 @@ def test_reach_is_within_five_percent_at_every_grain(spark, data_dir):
             for depth, grain in enumerate(("all", "state", "state_year", "state_month")):
                 group = grain, *place[:depth], *[None] * (3 - depth)
                 exact.setdefault(group, []).append(order["customer_id"])
-    estimates = {row[:4]: row[4:] for row in queries.approx_customer_reach(spark, data_dir).collect()}
+    reach = queries.approx_customer_reach(spark, data_dir)
+    estimates = {row[:4]: row[4:] for row in reach.collect()}
     assert estimates.keys() == exact.keys()
     for group, customers in exact.items():
-        assert estimates[group] == (len(customers), pytest.approx(len(set(customers)), rel=0.05, abs=2))
+        close_enough = pytest.approx(len(set(customers)), rel=0.05, abs=2)
+        assert estimates[group] == (len(customers), close_enough)
 
 
 def test_quantiles_are_amounts_near_the_right_position(spark, data_dir):
@@ -48,7 +50,8 @@ def test_quantiles_are_amounts_near_the_right_position(spark, data_dir):
         assert row.total_orders == len(amounts)
         for quantile, estimate in zip((0.5, 0.9, 0.99), row[4:]):
             positions = [at for at, amount in enumerate(amounts, 1) if amount == estimate]
-            assert min(abs(at - quantile * len(amounts)) for at in positions) <= len(amounts) / 200 + 1
+            distance = min(abs(at - quantile * len(amounts)) for at in positions)
+            assert distance <= len(amounts) / 200 + 1
 
 
 def test_sampled_revenue_is_exact_for_small_states_and_close_for_large_ones(spark, data_dir):

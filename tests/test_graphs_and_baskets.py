@@ -27,7 +27,8 @@ def solved_page_rank(nodes, moves, damping=0.85):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(100), range(1000, 1500), (-1, -2, -3)
-    edges = [*pairwise(chain), *[(leaf, star[-1]) for leaf in star], *pairwise(ring * 2), (77777, 77777)]
+    spokes, loop = [(leaf, star[-1]) for leaf in star], (77777, 77777)
+    edges = [*pairwise(chain), *spokes, *pairwise(ring * 2), loop]
     found = defaultdict(set)
     for node, component in connected_components(frame(spark, "a long, b long", edges)).collect():
         found[component].add(node)
@@ -42,7 +43,8 @@ def test_page_rank_with_dead_ends_an_isolated_node_and_a_cycle(spark):
 
 
 def test_journey_rank_equals_the_solved_walk(spark, awkward_dir):
-    orders = tuples(clean_orders(spark, awkward_dir), "customer_id", "order_date", "order_id", "product_id")
+    cleaned = clean_orders(spark, awkward_dir)
+    orders = tuples(cleaned, "customer_id", "order_date", "order_id", "product_id")
     moves = Counter((a[3], b[3]) for a, b in pairwise(orders) if a[0] == b[0] and a[3] != b[3])
     products = sorted({order[3] for order in orders})
     scores = solved_page_rank(products, moves)
@@ -61,7 +63,8 @@ def test_journey_rank_equals_the_solved_walk(spark, awkward_dir):
 def test_pairs_are_exact_with_more_huge_baskets_than_are_probed(spark, min_owners):
     draw = Random(0)
     baskets = {(owner, 0): draw.sample(range(170), 150) for owner in range(4)}
-    baskets |= {(owner, visit): draw.choices(range(9), k=3) for owner in range(9) for visit in (1, 2)}
+    for visit in (1, 2):
+        baskets |= {(owner, visit): draw.choices(range(9), k=3) for owner in range(9)}
     owners = defaultdict(set)
     for (owner, _), items in baskets.items():
         for pair in combinations(sorted(set(items)), 2):
@@ -78,7 +81,10 @@ def test_sets_are_exact_when_probed_baskets_supply_most_of_their_support(spark):
     small = [set(draw.sample(range(10), draw.randint(1, 5))) for _ in range(25)]
     baskets = [set(range(2000)), set(range(1, 2000, 2)), set(range(3, 1500)), *small]
     subsets = {
-        items for basket in small for size in range(2, 6) for items in combinations(sorted(basket), size)
+        items
+        for basket in small
+        for size in range(2, 6)
+        for items in combinations(sorted(basket), size)
     }
     support = {items: sum(set(items) <= basket for basket in baskets) for items in subsets}
     rows = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]

@@ -81,7 +81,8 @@ def test_return_risk_beats_the_category_rate(spark, data_dir):
     master["returned"] = master.status.str.strip(" ") == "RETURNED"
     is_scored = master.order_date >= queries.HELD_OUT_YEAR
     scored, rates = master[is_scored], master[~is_scored].groupby("category").returned.mean()
-    assert dict(zip(scores.order_id, scores.was_returned)) == dict(zip(scored.order_id, scored.returned))
+    outcomes = dict(zip(scored.order_id, scored.returned))
+    assert dict(zip(scores.order_id, scores.was_returned)) == outcomes
     baseline = area_under_curve(scored.category.map(rates), scored.returned)
     assert area_under_curve(scores.probability, scores.was_returned) > baseline
 

@@ -31,7 +31,8 @@ def largest_share_of_hot_key(rows):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, facts, how):
     dimension = frame(spark, "key int, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    salted, plain = lookup_join(facts, dimension, ["key"], ["id"], how), facts.join(dimension, "key", how)
+    salted = lookup_join(facts, dimension, ["key"], ["id"], how)
+    plain = facts.join(dimension, "key", how)
     assert salted.columns == plain.columns
     assert tuples(salted) == tuples(plain)
 

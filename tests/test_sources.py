@@ -92,7 +92,8 @@ class TestCatalog:
 
     @pytest.mark.parametrize("table_format", ["parquet", "orc"])
     def test_partitions_read_back_exactly_and_stale_ones_go(self, spark, namespace, table_format):
-        name, rows = f"{namespace}.states", list(enumerate(["a", "A ", "007", "Île/Sud", "%20", None]))
+        name = f"{namespace}.states"
+        rows = list(enumerate(["a", "A ", "007", "Île/Sud", "%20", None]))
         catalog.replace_table(pairs(spark, (9, "stale")), name, partition_by=["value"])
         saved = catalog.replace_table(pairs(spark, *rows), name, table_format, ["value"])
         assert tuples(saved) == rows
@@ -101,17 +102,20 @@ class TestCatalog:
 
     def test_a_managed_table_is_set_aside_rather_than_deleted(self, spark, namespace):
         spark.range(3).write.saveAsTable(f"{namespace}.report")
-        assert tuples(catalog.replace_table(pairs(spark, (1, "a")), f"{namespace}.report")) == [(1, "a")]
+        saved = catalog.replace_table(pairs(spark, (1, "a")), f"{namespace}.report")
+        assert tuples(saved) == [(1, "a")]
         (kept,) = spark.catalog.listTables(namespace, "report_replaced*")
         assert spark.table(f"{namespace}.{kept.name}").count() == 3
 
 
 class TestCsv:
     def test_text_survives_the_round_trip(self, spark, tmp_path):
-        texts = [" padded ", "a,b", '""', 'back\\"slash\\', "two\nlines", "crlf\r\n", " ", "#🎁", None]
+        texts = [" padded ", "a,b", '""', 'back\\"slash\\', "two\nlines", "crlf\r\n"]
+        texts += [" ", "#🎁", None]
         rows = pairs(spark, *enumerate([*texts, ""]))
         write_csv(rows, f"{tmp_path}/out")
-        assert tuples(read_csv(spark, f"{tmp_path}/out", rows.schema)) == [*enumerate([*texts, None])]
+        read_back = read_csv(spark, f"{tmp_path}/out", rows.schema)
+        assert tuples(read_back) == [*enumerate([*texts, None])]
 
     def test_columns_are_found_by_name_and_further_ones_kept(self, spark, tmp_path):
         path = tmp_path / "in.csv"
@@ -124,7 +128,8 @@ class TestCsv:
     def test_types_are_inferred_without_a_schema(self, spark, tmp_path):
         path = tmp_path / "in.csv"
         path.write_text("id,amount,day,active\n1,2.50,2024-01-31,Yes\n")
-        assert [kind for _, kind in read_csv(spark, str(path)).dtypes] == ["int", "double", "date", "string"]
+        kinds = [kind for _, kind in read_csv(spark, str(path)).dtypes]
+        assert kinds == ["int", "double", "date", "string"]
 
 
 class TestWorkspace:

@@ -6,8 +6,8 @@ in them, so the same rows give the same model under any partitioning.
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +32,7 @@ def fit_logistic(
     if len(seen) < 2:
         return F.lit((seen.get(1.0, 0) + 0.5) / (sum(seen.values()) + 1))
     # The penalty weighs as much as one example: it only matters if the classes can be separated.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1 / sum(seen.values())
-    )
+    regression = LogisticRegression(weightCol="weight", regParam=1 / sum(seen.values()))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
     model = regression.fit(vectors)
     terms = [F.col(name) * round(float(c), 5) for name, c in zip(features, model.coefficients)]

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from salesmill.operators.learning import fit_logistic
 from salesmill.plans.models import queries
 from salesmill.plans.models.segments import impute_segments
 from salesmill.sources import schemas
@@ -27,6 +28,15 @@ def area_under_curve(scores, outcomes):
     return wins / (positives * (~outcomes).sum())
 
 
+def test_logistic_fit_recovers_the_rates_of_very_heavy_cells(spark):
+    rates = {x: 1 / (1 + np.exp(3 - x)) for x in (-1.0, 0.0, 2.0)}
+    rows = [(x, True, 1e9 * rate) for x, rate in rates.items()]
+    rows += [(x, False, 1e9 * (1 - rate)) for x, rate in rates.items()]
+    examples = frame(spark, "x double, hit boolean, n double", rows)
+    probability = fit_logistic(examples, ["x"], "hit", examples["n"])
+    assert dict(examples.select("x", probability).collect()) == pytest.approx(rates, rel=1e-3)
+
+
 def test_forecast_beats_last_years_mean_month(spark, data_dir):
     forecast = queries.state_revenue_forecast(spark, data_dir).collect()
     revenue = Counter()

@@ -9,14 +9,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.definitions import ready_made_queries
+from salesmill.plans.changes.feed import merge_changes
+from salesmill.plans.deliveries.loading import ingest_files, merge_files
 from salesmill.plans.incremental import backlog
 from salesmill.plans.incremental.loads import IncrementalLoad, compact_versions, database_load
 from salesmill.plans.incremental.marks import StoredMarks
 from salesmill.plans.retail.refresh import refresh_retail
 from salesmill.plans.shop.refresh import refresh_shop
+from salesmill.plans.shop.rules import ORDERS
 from salesmill.session import build_session
 from salesmill.sources import catalog, schemas
+from salesmill.sources.csv_files import read_whole_files
 from salesmill.sources.database import Database
+from salesmill.sources.inputs import read_raw
 from salesmill.sources.stored import StoredTable
 from salesmill.sources.tables import FrameTable
 from salesmill.streaming import runner
@@ -45,7 +50,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _refresh_shop(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the shop's master table and reports from three CSV exports."""
     paths = args.orders, args.customers, args.products
-    options = {"multi_line": not args.single_line, "strict_dates": args.strict_dates}
+    options = {
+        "infer_types": args.infer_types,
+        "multi_line": not args.single_line,
+        "strict_dates": args.strict_dates,
+    }
     _show(refresh_shop(spark, *paths, args.namespace, args.format, **options))
 
 
@@ -80,9 +89,36 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     print(database_load(database, *tables, args.name, args.key, args.stamp).append())
 
 
+def _ingest_files(spark: SparkSession, args: Namespace) -> None:
+    """Append a delivery of CSV order files to a raw table, and malformed lines to a quarantine."""
+    tables = StoredTable(spark, args.target), StoredTable(spark, args.quarantine)
+    ingest_files(read_whole_files(spark, args.files), *tables, args.delivery)
+    accepted, rejected = (table.read_tagged(args.delivery).count() for table in tables)
+    print(f"{accepted} lines accepted, {rejected} rejected")
+
+
+def _merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV order files into stored orders, which start as the data folder's cleaned ones."""
+    orders = StoredTable(spark, args.target, [ORDERS.key])
+    orders.ensure(ORDERS.clean(read_raw(spark, args.data, ORDERS.table)))
+    merge_files(read_whole_files(spark, args.files), orders)
+
+
+def _merge_changes(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet change feed into a stored copy of its source, which starts as a snapshot."""
+    target = StoredTable(spark, args.target, [args.key]).ensure(spark.read.parquet(args.snapshot))
+    merge_changes(target, spark.read.parquet(args.changes), args.key)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Create or replace a catalog table with the current rows of a stored target."""
+    rows = StoredTable(spark, args.target).read()
+    catalog.replace_table(rows, args.table, args.format, args.partition_by)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a stored target to one current row per key."""
-    compact_versions(StoredTable(spark, args.target, [args.key]), args.key, args.stamp)
+    compact_versions(StoredTable(spark, args.target), args.key, args.stamp)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -130,13 +166,16 @@ def _parser() -> ArgumentParser:
 
     exports = "--orders", "--customers", "--products"
     shop = command("refresh-shop", _refresh_shop, *exports, "--namespace")
+    shop.add_argument("--infer-types", action="store_true", help="as for ids that hold letters")
     shop.add_argument("--strict-dates", action="store_true", help="refuse unreadable dates")
     shop.add_argument(
         "--single-line", action="store_true", help="no field holds a line break: split large files"
     )
     retail = command("refresh-retail", _refresh_retail, "--source-table", "--namespace")
-    for refresh in (shop, retail):
-        refresh.add_argument("--format", default="parquet", help="the format of the saved tables")
+    publish = command("publish", _publish, "--target", "--table")
+    publish.add_argument("--partition-by", nargs="+", default=())
+    for saving in (shop, retail, publish):
+        saving.add_argument("--format", default="parquet", help="the format of the saved tables")
 
     load = command("load", _load, "--target", "--control", "--name")
     source = load.add_mutually_exclusive_group(required=True)
@@ -151,7 +190,10 @@ def _parser() -> ArgumentParser:
     database.add_argument("--properties", help="a JSON file of JDBC properties, such as the login")
     database.add_argument("--connections", type=int, default=8)
 
-    for keyed in (load, database, command("compact", _compact, "--target")):
+    command("ingest-files", _ingest_files, "--files", "--delivery", "--target", "--quarantine")
+    command("merge-files", _merge_files, "--files", "--data", "--target")
+    changes = command("merge-changes", _merge_changes, "--snapshot", "--changes", "--target")
+    for keyed in (load, database, changes, command("compact", _compact, "--target")):
         keyed.add_argument("--key", default="sale_id", help="the source's primary key")
         keyed.add_argument("--stamp", default="updated_at", help="its time of last change")
 

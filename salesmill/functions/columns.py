@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL must be given it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """Take a name literally, so that headers holding dots or spaces need no quoting."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    return F.col(quoted(column)) if isinstance(column, str) else column
 
 
 def nulls_last_key(names: Sequence[str]) -> Column:

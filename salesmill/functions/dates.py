@@ -48,3 +48,9 @@ def hour_start(stamp: ColumnOrName) -> Column:
     """The start of a zoneless timestamp's hour. ``date_trunc`` would go through the time zone."""
     midnight = as_column(stamp).cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(stamp))
+
+
+def utc_clock_time(instant: ColumnOrName) -> Column:
+    """A timestamp with a time zone as the zoneless time that a clock in UTC shows for it."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

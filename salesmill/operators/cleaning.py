@@ -49,17 +49,23 @@ class CleaningRules:
 
     def clean(self, raw: DataFrame, at: datetime | None = None) -> DataFrame:
         """One valid, normalised row per key, stamped with ``at`` (by default, now)."""
+        missing = [name for name in self.tested_columns() if name not in raw.columns]
+        if missing:
+            raise ValueError(f"{self.table} lacks the columns {missing}")
         survivors = self.survivors(raw)
         return self.normalise(survivors.where(self.is_valid(survivors)), at)
 
+    def tested_columns(self) -> list[str]:
+        """The columns that decide whether a row is kept."""
+        return [self.key, *self.required, *(check.column for check in self.checks)]
+
     def narrow(self, raw: DataFrame, wanted: Sequence[str]) -> DataFrame:
         """Drop the trailing raw columns that cannot affect the rules or the ``wanted`` columns.
 
         Repeats are compared from left to right, so a later column only decides between rows that
         agree in all earlier ones. The optimiser cannot know that and would shuffle them all.
         """
-        needed = [self.key, *self.required, *(check.column for check in self.checks), *wanted]
-        last = max(raw.columns.index(name) for name in needed)
+        last = max(raw.columns.index(name) for name in (*self.tested_columns(), *wanted))
         return raw.drop(*raw.columns[last + 1 :])
 
     def survivors(self, raw: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """What the change feed did to reported revenue, and what a mark-based load would miss of it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.money import TOTAL, or_zero
-from salesmill.plans.incremental.revenue import REGION_MONTH, region_revenue
+from salesmill.functions.dates import month_start
+from salesmill.functions.money import TOTAL, or_zero, total
+from salesmill.plans.incremental.revenue import (
+    REGION_MONTH,
+    counts_as_revenue,
+    region_month,
+    region_revenue,
+)
 
 
 def revenue_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -22,12 +28,75 @@ def revenue_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.where(differs).withColumn("revenue_change", change)
 
 
+def revenue_as_reported(history: DataFrame) -> DataFrame:
+    """Each region and month's figures at the end of every month in which they changed.
+
+    ``history`` is the version history of the sales. ``reported_month`` is null for the figures of
+    the snapshot. A version adds to its group when it begins and leaves it when it ends, so the
+    state at every month's end follows from one running sum, without a copy of the table for each.
+    """
+
+    def event(time: str, sign: int) -> Column:
+        month = month_start(F.col(time).cast("date")).alias("reported_month")
+        return F.struct(month, F.lit(sign).alias("sign"))
+
+    so_far = Window.partitionBy(*REGION_MONTH).orderBy("reported_month")
+    return (
+        history.where(counts_as_revenue())
+        .select("*", F.inline(F.array(event("valid_from", 1), event("valid_to", -1))))
+        .where((F.col("sign") > 0) | F.col("reported_month").isNotNull())
+        .groupBy(*region_month(), "reported_month")
+        .agg(
+            F.sum("sign").alias("orders_change"),
+            total(F.col("net_amount") * F.col("sign")).alias("revenue_change"),
+        )
+        .where((F.col("orders_change") != 0) | (F.col("revenue_change") != 0))
+        .withColumn("total_orders", F.sum("orders_change").over(so_far))
+        .withColumn("total_revenue", F.sum("revenue_change").over(so_far).cast(TOTAL))
+    )
+
+
 def late_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Per commit date, the changes that a load after the previous night's mark cannot see.
 
     Those are deletes, writes without a stamp and writes stamped at or before the mark. The oldest
     late stamp tells how far back a load would have had to look.
     """
+    late_stamp = F.when(F.col("updated_at") <= F.col("mark"), F.col("updated_at"))
+    return (
+        _with_nightly_mark(snapshot, changes)
+        .groupBy("commit_date", "mark")
+        .agg(
+            F.count("*").alias("total_changes"),
+            F.count_if("is_delete").alias("deletes"),
+            F.count_if(~F.col("is_delete") & F.isnull("updated_at")).alias("unstamped_writes"),
+            F.count(late_stamp).alias("late_writes"),
+            F.min(late_stamp).alias("oldest_late_stamp"),
+        )
+    )
+
+
+def lookback_coverage(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The late writes by the fewest whole days of look-back with which a nightly load sees them.
+
+    ``recovered_share`` is the share of all late writes that so many days recover.
+    """
+    lateness = F.col("mark") - F.col("updated_at")
+    days = F.call_function("div", lateness, F.expr("INTERVAL 1 DAY")) + 1
+    shortest_first = Window.orderBy("lookback_days")
+    every_length = shortest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    late = F.sum("late_writes")
+    return (
+        _with_nightly_mark(snapshot, changes)
+        .where(F.col("updated_at") <= F.col("mark"))
+        .groupBy(days.cast("int").alias("lookback_days"))
+        .agg(F.count("*").alias("late_writes"))
+        .withColumn("recovered_share", late.over(shortest_first) / late.over(every_length))
+    )
+
+
+def _with_nightly_mark(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each change once, with the greatest stamp that was written before its commit date."""
     changes = changes.select(
         "change_id",
         "is_delete",
@@ -41,17 +110,5 @@ def late_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("commit_date")
         .agg(F.max(F.max("updated_at")).over(earlier_days).alias("mark"))
     )
-    late_stamp = F.when(F.col("updated_at") <= F.col("mark"), F.col("updated_at"))
     # There is one mark per calendar day.
-    return (
-        changes.distinct()
-        .join(F.broadcast(marks), "commit_date")
-        .groupBy("commit_date", "mark")
-        .agg(
-            F.count("*").alias("total_changes"),
-            F.count_if("is_delete").alias("deletes"),
-            F.count_if(~F.col("is_delete") & F.isnull("updated_at")).alias("unstamped_writes"),
-            F.count(late_stamp).alias("late_writes"),
-            F.min(late_stamp).alias("oldest_late_stamp"),
-        )
-    )
+    return changes.distinct().join(F.broadcast(marks), "commit_date")

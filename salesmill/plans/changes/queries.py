@@ -29,10 +29,20 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revenue_restatements(snapshot, feed.apply_changes(snapshot, changes))
 
 
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per region as it stood at each month's end, to reproduce earlier reports."""
+    return audits.revenue_as_reported(feed.version_history(*_snapshot_and_changes(spark, data_dir)))
+
+
 def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the changes that a nightly mark-based load cannot see."""
     return audits.late_changes(*_snapshot_and_changes(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of late writes that a nightly load recovers for each length of look-back."""
+    return audits.lookback_coverage(*_snapshot_and_changes(spark, data_dir))
+
+
 def _snapshot_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_raw(spark, data_dir, "source_sales"), read_raw(spark, data_dir, "source_changes")

@@ -10,6 +10,7 @@ from salesmill.plans.deliveries.parsing import ORDER_COLUMNS, accepted, parse_or
 from salesmill.plans.shop.rules import ORDERS
 from salesmill.session import run_together
 from salesmill.sources.stored import StoredTable
+from salesmill.sources.workspace import Scratch
 
 
 def ingest_files(
@@ -20,16 +21,14 @@ def ingest_files(
     ``delivery`` names this set of files. Loading it again, as after a stop, adds only what the
     earlier attempt had not completed.
     """
-    lines = parse_orders(files).persist()
-    try:
+    with Scratch(raw_orders.spark, "parsed_lines") as scratch:
+        lines = scratch.materialise(parse_orders(files))
         writes = [
             partial(table.append, rows, delivery)
             for table, rows in ((raw_orders, accepted(lines)), (quarantine, rejected(lines)))
             if not table.has(delivery)
         ]
-        run_together(files.sparkSession, *writes)
-    finally:
-        lines.unpersist()
+        run_together(raw_orders.spark, *writes)
 
 
 def merge_files(files: DataFrame, orders: StoredTable) -> None:

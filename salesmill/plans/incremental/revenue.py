@@ -44,7 +44,7 @@ def upsert_and_refresh(load: IncrementalLoad, report: StoredTable) -> None:
     target.merge(load.source.read_range(stamps), tag=tag)
 
     new_versions = target.read_tagged(tag)
-    old_versions = target.read(before=tag).join(new_versions, load.key, "left_semi")
+    old_versions = target.lookup(new_versions, load.key, before=tag)
     touched = (
         new_versions.select("sale_date")
         .union(old_versions.select("sale_date"))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.operators.accounting import account_for
 from salesmill.plans.retail import reports
 from salesmill.plans.retail.rules import SALES
+from salesmill.sources import schemas
 from salesmill.sources.catalog import NewTable, ensure_namespace, replace_tables
+from salesmill.sources.naming import conform
 from salesmill.sources.workspace import Scratch
 
+COLUMN_ALIASES = {"year": "sale_year", "month": "sale_month"}
 REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "region_monthly_revenue": reports.region_monthly_revenue,
     "top_products": reports.top_products,
@@ -33,7 +36,7 @@ def refresh_retail(
     The sales are cleaned once for all reports. If a write fails, every report keeps its earlier
     content and the job is simply started again.
     """
-    raw = spark.table(source_table)
+    raw = conform(spark.table(source_table), schemas.RETAIL_SALES, COLUMN_ALIASES)
     ensure_namespace(spark, namespace)
     with Scratch(spark, "cleaned_retail") as scratch:
         sales = scratch.materialise(SALES.clean(raw, processed_at))

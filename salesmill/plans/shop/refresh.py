@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesmill.operators.accounting import account_for
 from salesmill.plans.shop import reports
@@ -16,6 +17,7 @@ from salesmill.session import run_together
 from salesmill.sources import schemas
 from salesmill.sources.catalog import NewTable, ensure_namespace, replace_table, replace_tables
 from salesmill.sources.csv_files import read_csv
+from salesmill.sources.naming import conform
 from salesmill.sources.workspace import Scratch
 
 
@@ -46,6 +48,7 @@ def refresh_shop(
     namespace: str,
     table_format: str = "parquet",
     *,
+    infer_types: bool = False,
     multi_line: bool = True,
     strict_dates: bool = False,
     processed_at: datetime | None = None,
@@ -54,18 +57,23 @@ def refresh_shop(
     """Replace the master and the report tables in ``namespace``.
 
     Returns rows and revenue of each raw, cleaned and saved dataset. The job keeps no state of its
-    own, so after a stop it is simply started again. ``multi_line`` is passed to the CSV reader,
-    and ``strict_dates`` refuses the run if a customer's registration date cannot be read.
+    own, so after a stop it is simply started again.
+
+    ``infer_types`` is for exports whose types are not the declared ones, such as ids with letters.
+    ``multi_line`` is passed to the CSV reader. ``strict_dates`` refuses the run if a customer's
+    registration date cannot be read.
     """
     at = processed_at or datetime.now(timezone.utc)
-    paths = {
-        ORDERS.table: orders_path,
-        CUSTOMERS.table: customers_path,
-        PRODUCTS.table: products_path,
-    }
+
+    def read(path: str, schema: StructType) -> DataFrame:
+        if infer_types:
+            return conform(read_csv(spark, path, multi_line=multi_line), schema)
+        return read_csv(spark, path, schema, multi_line)
+
     raw = {
-        table: read_csv(spark, path, schemas.BY_TABLE[table], multi_line)
-        for table, path in paths.items()
+        ORDERS.table: read(orders_path, schemas.SHOP_ORDERS),
+        CUSTOMERS.table: read(customers_path, schemas.SHOP_CUSTOMERS),
+        PRODUCTS.table: read(products_path, schemas.SHOP_PRODUCTS),
     }
     cleaned = {
         "clean_orders": ORDERS.clean(raw[ORDERS.table], at),

@@ -18,7 +18,12 @@ from salesmill.operators.ranking import rank_descending, running_total
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue, orders and mean order value of every month that has an order."""
-    months = orders.groupBy(*year_and_month("order_date", "order")).agg(*orders_and_revenue())
+    by_month = orders.groupBy(*year_and_month("order_date", "order"))
+    return monthly_report(by_month.agg(*orders_and_revenue()))
+
+
+def monthly_report(months: DataFrame) -> DataFrame:
+    """Lay out orders and revenue per month as the monthly report."""
     months = months.select("order_year", "order_month", "total_revenue", "total_orders")
     return _with_mean(months).orderBy("order_year", "order_month")
 

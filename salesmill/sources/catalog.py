@@ -13,12 +13,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from salesmill.session import run_together
+from salesmill.functions.columns import as_column, quoted
+from salesmill.session import run_together, temporary_settings
 from salesmill.sources.workspace import list_paths, partitioned_writer, unique_name, work_folder
 
 # Formats whose own overwrite is atomic.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
+# Tables find their partitions in their folder rather than in the metastore, which cannot hold two
+# that differ by a trailing space. It also lets all partitions move with the table's location.
+_PARTITIONS_FROM_FOLDER = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
 
 @dataclass(frozen=True)
 class NewTable:
@@ -28,6 +33,15 @@ class NewTable:
     rows: DataFrame
     partition_by: Sequence[str] = ()
 
+    def writer(self, table_format: str) -> DataFrameWriter:
+        """A writer of the rows in this table's layout."""
+        return partitioned_writer(self.rows, self.partition_by).format(table_format)
+
+    def as_saved(self) -> DataFrame:
+        """The rows with the partition columns last, where the catalog puts them."""
+        others = [name for name in self.rows.columns if name not in self.partition_by]
+        return self.rows.select(*map(as_column, (*others, *self.partition_by)))
+
 
 def replace_tables(tables: Sequence[NewTable], table_format: str = "parquet") -> None:
     """Create or replace the tables. If any write fails, all keep their earlier content.
@@ -36,21 +50,16 @@ def replace_tables(tables: Sequence[NewTable], table_format: str = "parquet") ->
     """
     if not tables:
         return
-    spark = tables[0].rows.sparkSession
-    if table_format.lower() in TRANSACTIONAL_FORMATS:
+    spark, table_format = tables[0].rows.sparkSession, table_format.lower()
+    if table_format in TRANSACTIONAL_FORMATS:
         run_together(spark, *[partial(_overwrite, table, table_format) for table in tables])
         return
-    versions = [
-        (table, unique_name(table.name), _new_version_folder(spark, table.name)) for table in tables
-    ]
-    try:
-        run_together(spark, *[partial(_stage, *version, table_format) for version in versions])
-        for version in versions:
-            _switch(spark, *version)
-    finally:
-        # Staging tables are external, so dropping one only takes its name out of the catalog.
-        for _, staging_name, _ in versions:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [staging_name])
+    version = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+    placed = [(table, f"{_versions_folder(spark, table.name)}/{version}") for table in tables]
+    writes = [partial(table.writer(table_format).save, folder) for table, folder in placed]
+    run_together(spark, *writes)
+    for table, folder in placed:
+        _switch(spark, table, table_format, folder)
 
 
 def replace_table(
@@ -81,50 +90,45 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     return [folder for folder in folders if folder.rsplit("/", 1)[-1] < current]
 
 
-def _writer(table: NewTable, table_format: str) -> DataFrameWriter:
-    return partitioned_writer(table.rows, table.partition_by).format(table_format)
-
-
 def _overwrite(table: NewTable, table_format: str) -> None:
-    writer = _writer(table, table_format).mode("overwrite")
+    writer = table.writer(table_format).mode("overwrite")
     writer.options(overwriteSchema=True, partitionOverwriteMode="static").saveAsTable(table.name)
 
 
-def _stage(table: NewTable, staging_name: str, folder: str, table_format: str) -> None:
-    _writer(table, table_format).option("path", folder).saveAsTable(staging_name)
-
+def _switch(spark: SparkSession, table: NewTable, table_format: str, folder: str) -> None:
+    """Point the table's name at the written folder.
 
-def _switch(spark: SparkSession, table: NewTable, staging_name: str, folder: str) -> None:
-    """Make the staged rows live.
-
-    If only the location differs, that is one catalog call. New partitions, columns or a new format
-    take two, between which the name is briefly absent.
+    If only the location differs, that is one catalog call. Other columns or another format take
+    two, between which the name is briefly absent.
     """
-    if not spark.catalog.tableExists(table.name):
-        _rename(spark, staging_name, table.name)
-        return
-    live = _details(spark, table.name)
-    same_layout = (
-        not table.partition_by
-        and "# Partition Information" not in live
-        and live.get("Provider") == _details(spark, staging_name)["Provider"]
-        and spark.table(table.name).dtypes == table.rows.dtypes
-    )
-    if same_layout:
-        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table.name, folder])
-    else:
-        if live.get("Type") == "EXTERNAL":
-            spark.sql("DROP TABLE IDENTIFIER(?)", [table.name])
-        else:
+    if spark.catalog.tableExists(table.name):
+        live = _details(spark, table.name)
+        if live["Type"] != "EXTERNAL":
             # Dropping a managed table would delete files that this library did not write.
-            _rename(spark, table.name, unique_name(f"{table.name}_replaced"))
-        _rename(spark, staging_name, table.name)
-    spark.catalog.refreshTable(table.name)
+            aside = unique_name(".".join(table.name.split(".")[-2:]) + "_replaced")
+            spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [table.name, aside])
+        elif _same_layout(spark, table, table_format, live):
+            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table.name, folder])
+            spark.catalog.refreshTable(table.name)
+            return
+        else:
+            spark.sql("DROP TABLE IDENTIFIER(?)", [table.name])
 
+    layout = f"({table.as_saved().schema.toNullable().toDDL()}) USING {table_format}"
+    if table.partition_by:
+        layout += f" PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})"
+    with temporary_settings(spark, _PARTITIONS_FROM_FOLDER):
+        spark.sql(f"CREATE TABLE IDENTIFIER(?) {layout} LOCATION ?", [table.name, folder])
 
-def _rename(spark: SparkSession, name: str, new_name: str) -> None:
-    within_catalog = ".".join(new_name.split(".")[-2:])
-    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, within_catalog])
+
+def _same_layout(
+    spark: SparkSession, table: NewTable, table_format: str, live: dict[str, str]
+) -> bool:
+    if live.get("Provider") != table_format or "Partition Provider" in live:
+        return False
+    columns = spark.catalog.listColumns(table.name)
+    wanted = [(name, kind, name in table.partition_by) for name, kind in table.as_saved().dtypes]
+    return [(column.name, column.dataType, column.isPartition) for column in columns] == wanted
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
@@ -136,8 +140,3 @@ def _versions_folder(spark: SparkSession, name: str) -> str:
     namespace, _, table = name.rpartition(".")
     location = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
     return f"{location}/{table.lower()}.versions"
-
-
-def _new_version_folder(spark: SparkSession, name: str) -> str:
-    version = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-    return f"{_versions_folder(spark, name)}/{version}"

@@ -1,7 +1,11 @@
 """CSV exports with a header, in the dialect of RFC 4180."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from salesmill.functions.dates import utc_clock_time
+from salesmill.sources.naming import conform, declared_field
 
 _DIALECT = {
     "header": True,
@@ -16,9 +20,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into typed columns.
 
-    Columns of ``schema`` are found by header name and further ones are kept as text. Without a
-    schema the types are inferred, which costs a second pass over the data. Empty fields and
-    unreadable values become null; a file whose header differs from the others fails the read.
+    Columns of ``schema`` are found by header name, however it is cased, and further ones are kept
+    as text. Without a schema the types are inferred, which costs a second pass over the data.
+    Empty fields and unreadable values become null; a file with another header fails the read.
 
     With ``multi_line`` a field may hold line breaks, but a file cannot be split between tasks.
     Turn it off for very large single files that are known to have none.
@@ -27,13 +31,21 @@ def read_csv(
     if schema is None:
         return spark.read.options(**options, inferSchema=True).csv(path)
     header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    fields = [
-        schema[name] if name in schema.names else StructField(name, StringType()) for name in header
-    ]
-    return spark.read.options(**options).schema(StructType(fields)).csv(path)
+    typed = StructType()
+    for name in header:
+        field = declared_field(schema, name)
+        typed.add(name, field.dataType if field else StringType())
+    return conform(spark.read.options(**options).schema(typed).csv(path), schema)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per delivered file, in the shape of ``order_files``. Its id is a hash of its path."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name"),
+        utc_clock_time("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("csv_text"),
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ A table may have one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,19 @@ from pyspark.sql.types import StructType
 
 from salesmill.functions.columns import as_column
 from salesmill.operators.joins import join_with_nulls
-from salesmill.sources.tables import Table
+from salesmill.sources.tables import Table, within_range_of
 from salesmill.sources.workspace import list_paths, unique_name, work_folder
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
 _NUMBER_DIGITS = 9
+# Merge batches have this further column. Its metadata tells readers the keys of the merge.
+_REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
 class _Batch:
+    """One write, in the folder ``_batch=<number>_<kind>_<tag>_<random suffix>``."""
+
     folder: str
     number: int
     kind: str
@@ -34,16 +38,16 @@ class _Batch:
 
     @classmethod
     def at(cls, folder: str) -> "_Batch":
-        number, kind, tag, _ = folder.rsplit("=", 1)[1].split("_")
-        return cls(folder, int(number), kind, tag)
+        number, kind, rest = folder.rsplit("=", 1)[1].split("_", 2)
+        return cls(folder, int(number), kind, rest.rsplit("_", 1)[0])
 
 
 class StoredTable(Table):
-    """A table at ``path`` whose merges replace rows by ``keys``.
+    """A table at ``path``. A writer that merges gives the ``keys`` by which it replaces rows.
 
-    A write may carry a ``tag`` of letters, digits and hyphens that names the unit of work, such
-    as a stream's batch. A restarted job uses it to see what its stopped attempt had written.
-    After ``compact_after`` merges the next one first folds them into a single batch.
+    A write may carry a ``tag`` that names the unit of work, such as a stream's batch. A restarted
+    job uses it to see what its stopped attempt had written. After ``compact_after`` merges the
+    next one first folds them into a single batch.
     """
 
     def __init__(
@@ -63,40 +67,32 @@ class StoredTable(Table):
         """Whether a write with this tag has been completed."""
         return any(batch.tag == tag for batch in self._batches())
 
-    def ensure(self, rows: DataFrame) -> "StoredTable":
-        """Start the table with these rows unless it exists."""
-        if not self.exists():
-            self.replace(rows)
-        return self
-
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that stood before the first write tagged ``before``.
 
         The result is a snapshot: later writes do not change it.
         """
-        batches = self._batches()
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        tags = [batch.tag for batch in batches]
-        live = _live(batches[: tags.index(before)] if before in tags else batches)
-        if not live:
-            return self._no_rows(batches[0])
-        schema = self._schema(live[-1])
-        rows = self._scan(live, schema)
-        merges = [batch for batch in live if batch.kind == _MERGE]
-        if merges:
-            self._require_keys()
-            claims = self._scan(merges, schema).groupBy(*self.keys)
-            claims = claims.agg(F.max("_number").alias("_since"))
-            rows = join_with_nulls(rows.where("_removed IS NOT TRUE"), claims, self.keys, "left")
-            rows = rows.where("_since IS NULL OR _number >= _since")
-        return rows.select(*map(as_column, schema.names))
+        return self._current(before, lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame, key: str, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows whose ``key``, one of the keys, is in ``wanted``.
+
+        Files outside the wanted range are skipped, and the others are thinned where they lie
+        whenever the wanted keys can be broadcast.
+        """
+        in_range = within_range_of(wanted, key)
+        return self._current(before, lambda rows: rows.where(in_range).join(wanted, key, "semi"))
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that all writes with this tag have carried."""
         batches = [batch for batch in self._batches() if batch.tag == tag]
-        schema = self._schema(batches[-1])
-        return self._scan(batches, schema).select(*map(as_column, schema.names))
+        return self._scan(batches, self._columns(batches[-1])).drop(_REMOVED, "_batch")
+
+    def ensure(self, rows: DataFrame) -> "StoredTable":
+        """Start the table with these rows unless it exists."""
+        if not self.exists():
+            self.replace(rows)
+        return self
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
@@ -104,7 +100,7 @@ class StoredTable(Table):
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows. Columns are matched by name, and new ones widen the table."""
-        self._write(rows, _APPEND, tag)
+        self._write(self._with_all_columns(rows), _APPEND, tag)
 
     def merge(self, rows: DataFrame, removed: str | None = None, tag: str = "") -> None:
         """Let the rows replace all stored rows with the same keys.
@@ -112,10 +108,17 @@ class StoredTable(Table):
         ``removed`` names a boolean column that is not part of the table. A row in which it is true
         only clears its key.
         """
-        self._require_keys()
-        if sum(batch.kind == _MERGE for batch in _live(self._batches())) >= self.compact_after:
+        merges = _merges(_live(self._batches()))
+        if not self.keys or (merges and self._merged_by(merges[-1]) != self.keys):
+            raise ValueError(f"{self.path} must be opened with the keys that it is merged by")
+        if len(merges) >= self.compact_after:
             self.compact()
-        self._write(rows.withColumnRenamed(removed, "_removed") if removed else rows, _MERGE, tag)
+        if removed:
+            rows = rows.withColumnRenamed(removed, _REMOVED)
+        else:
+            rows = rows.withColumn(_REMOVED, F.lit(False))
+        rows = self._with_all_columns(rows).withMetadata(_REMOVED, {"keys": self.keys})
+        self._write(rows, _MERGE, tag)
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, which is then read without a join."""
@@ -130,9 +133,23 @@ class StoredTable(Table):
         folders = list_paths(self.spark, f"{self.path}/_batch=*") if live else []
         return [folder for folder in folders if _Batch.at(folder).number < live[0].number]
 
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"{self.path} must be opened with the keys that it is merged by")
+    def _current(self, before: str | None, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        batches = self._batches()
+        if not batches:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        tags = [batch.tag for batch in batches]
+        live = _live(batches[: tags.index(before)] if before in tags else batches)
+        if not live:
+            return self._no_rows(batches[0])
+        columns, merges = self._columns(live[-1]), _merges(live)
+        rows = thin(self._scan(live, columns))
+        if merges:
+            keys = self._merged_by(merges[-1])
+            merged = thin(self._scan(merges, columns))
+            claims = merged.groupBy(*keys).agg(F.max("_batch").alias("_since"))
+            rows = join_with_nulls(rows.where(f"{_REMOVED} IS NOT TRUE"), claims, keys, "left")
+            rows = rows.where("_since IS NULL OR _batch >= _since")
+        return rows.select(*map(as_column, columns.names))
 
     def _batches(self) -> list[_Batch]:
         markers = list_paths(self.spark, f"{self.path}/_batch=*/_SUCCESS")
@@ -141,25 +158,35 @@ class StoredTable(Table):
     def _schema(self, batch: _Batch) -> StructType:
         if batch.number not in self._schemas:
             self._schemas[batch.number] = self.spark.read.parquet(batch.folder).schema
-        return StructType([f for f in self._schemas[batch.number] if f.name != "_removed"])
+        return self._schemas[batch.number]
+
+    def _columns(self, batch: _Batch) -> StructType:
+        return StructType([field for field in self._schema(batch) if field.name != _REMOVED])
+
+    def _merged_by(self, batch: _Batch) -> list[str]:
+        return self._schema(batch)[_REMOVED].metadata["keys"]
 
     def _no_rows(self, batch: _Batch) -> DataFrame:
-        return self.spark.read.schema(self._schema(batch)).parquet()
+        return self.spark.read.schema(self._columns(batch)).parquet()
+
+    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
+        """Every batch holds all columns so far, so that the newest one gives the table's schema."""
+        batches = self._batches()
+        if not batches:
+            return rows
+        return self._no_rows(batches[-1]).unionByName(rows, allowMissingColumns=True)
 
-    def _scan(self, batches: Sequence[_Batch], schema: StructType) -> DataFrame:
-        stored = StructType([*schema]).add("_removed", "boolean").add("_batch", "string")
+    def _scan(self, batches: Sequence[_Batch], columns: StructType) -> DataFrame:
+        """The batches' rows as written, with their batch's number from the folder name."""
+        stored = StructType([*columns]).add(_REMOVED, "boolean").add("_batch", "string")
         reader = self.spark.read.option("basePath", self.path).schema(stored)
         rows = reader.parquet(*[batch.folder for batch in batches])
-        return rows.withColumn("_number", F.substring("_batch", 1, _NUMBER_DIGITS).cast("int"))
+        return rows.withColumn("_batch", F.substring("_batch", 1, _NUMBER_DIGITS).cast("int"))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9-]*", tag):
-            raise ValueError(f"a tag may hold only letters, digits and hyphens: {tag!r}")
-        batches = self._batches()
-        if batches and kind != _FULL:
-            # Every batch holds all columns so far, so the newest one gives the table's schema.
-            rows = self._no_rows(batches[-1]).unionByName(rows, allowMissingColumns=True)
-        number = batches[-1].number + 1 if batches else 1
+        if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
+            raise ValueError(f"a tag may hold only letters, digits, - and _, unlike {tag!r}")
+        number = max((batch.number for batch in self._batches()), default=0) + 1
         name = unique_name(f"_batch={number:0{_NUMBER_DIGITS}d}_{kind}_{tag}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}")
@@ -172,6 +199,10 @@ def _live(batches: list[_Batch]) -> list[_Batch]:
     return batches[start:]
 
 
+def _merges(batches: list[_Batch]) -> list[_Batch]:
+    return [batch for batch in batches if batch.kind == _MERGE]
+
+
 def work_table(spark: SparkSession, label: str, keys: Sequence[str] = ()) -> StoredTable:
     """A table, not yet written, in a new working folder."""
     return StoredTable(spark, work_folder(spark, label), keys)

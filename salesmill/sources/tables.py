@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from salesmill.functions.dates import utc_clock_time
+
 
 def stamp_literal(stamp: datetime | None) -> Column:
     """A zoneless timestamp, exact to the microsecond. ``lit`` would apply a time zone to it."""
@@ -21,11 +23,20 @@ def stamp_literal(stamp: datetime | None) -> Column:
 def zoneless(rows: DataFrame, column: str) -> Column:
     """A stamp column of the rows as a zoneless timestamp."""
     if _has_zone(rows, column):
-        epoch = stamp_literal(datetime(1970, 1, 1))
-        return epoch + F.unix_micros(column) * F.expr("INTERVAL 1 MICROSECOND")
+        return utc_clock_time(column)
     return F.col(column).cast("timestamp_ntz")
 
 
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A test for values from the batch's least to its greatest, which are looked up now.
+
+    As literals they reach the scan, where Parquet statistics skip the files outside the range.
+    """
+    data_type = batch.schema[column].dataType
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*[F.lit(bound).cast(data_type) for bound in bounds])
+
+
 def _has_zone(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.select(column).schema[0].dataType, TimestampType)
 

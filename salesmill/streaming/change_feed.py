@@ -12,7 +12,7 @@ from salesmill.operators.ranking import first_per_key
 from salesmill.plans.changes.feed import COMMIT_ORDER, FEED_COLUMNS, store_changes
 from salesmill.plans.incremental.revenue import REGION_MONTH, counts_as_revenue, region_month
 from salesmill.sources.stored import StoredTable, no_rows
-from salesmill.sources.tables import stamp_literal
+from salesmill.sources.tables import stamp_literal, within_range_of
 from salesmill.sources.workspace import Scratch
 from salesmill.streaming.runner import for_each_batch
 from salesmill.streaming.state import LiveTotals, last_changes_so_far
@@ -28,10 +28,9 @@ def append_unseen(batch: DataFrame, target: StoredTable) -> None:
     """Append the batch's changes that the target lacks, once each.
 
     The target itself is the record of what has been seen, so the stream keeps no state. Only its
-    ids within the batch's range are read, and Parquet statistics skip the files outside it.
+    ids within the batch's range are read.
     """
-    lowest, highest = batch.agg(F.min("change_id"), F.max("change_id")).first()
-    seen = target.read().where(F.col("change_id").between(lowest, highest))
+    seen = target.read().where(within_range_of(batch, "change_id"))
     unseen = first_per_key(batch, ["change_id"], ["change_id"]).join(seen, "change_id", "left_anti")
     target.append(unseen)
 
@@ -76,8 +75,7 @@ def monitor_hours(
 
     def update(batch: DataFrame, _: str) -> None:
         append_unseen(batch, log)
-        first, last = batch.agg(F.min("hour_start"), F.max("hour_start")).first()
-        recent = F.col("hour_start").between(stamp_literal(first), stamp_literal(last))
+        recent = within_range_of(batch, "hour_start")
         # There is at most one touched row per clock hour.
         touched = F.broadcast(batch.select("hour_start").distinct())
         affected = log.read().where(recent).join(touched, "hour_start", "left_semi")
@@ -102,7 +100,7 @@ def hourly_figures(events: DataFrame, lag: timedelta) -> DataFrame:
 def alert_overdue(
     changes: DataFrame,
     log: StoredTable,
-    spells: StoredTable,
+    watchlist: StoredTable,
     alerts: StoredTable,
     patience: timedelta = timedelta(weeks=1),
 ) -> DataStreamWriter:
@@ -110,26 +108,30 @@ def alert_overdue(
 
     A late change can move a spell's start to before any change seen so far, so a sale's whole
     history matters. That has no bound, and is therefore kept in ``log`` rather than in the state
-    of one key. ``spells``, keyed by ``sale_id``, is recomputed only for the sales in a batch.
+    of one key. Spells are recomputed only for the sales in a batch. The ``watchlist``, keyed by
+    ``sale_id``, holds those that were not settled in time or are still open.
     """
     is_pending = ~F.col("is_delete") & F.col("status").eqNullSafe("Pending")
     events = changes.select(
         "sale_id", *COMMIT_ORDER, is_pending.alias("is_pending"), "region", "net_amount"
     )
-    no_spells = pending_spells(log.ensure(no_rows(events)).read().limit(0))
-    spells.ensure(no_spells)
-    alerts.ensure(no_spells)
-
-    def update(batch: DataFrame, tag: str) -> None:
-        if not log.has(tag):
-            log.append(batch, tag)
-        touched = log.read_tagged(tag).select("sale_id").distinct()
-        histories = lookup_join(log.read(), touched, ["sale_id"], ["change_id"], how="left_semi")
+    log.ensure(no_rows(events))
+    for table in (watchlist, alerts):
+        table.ensure(pending_spells(no_rows(events)))
+    deadline = F.col("pending_since") + F.lit(patience)
+
+    def update(batch: DataFrame, _: str) -> None:
+        append_unseen(batch, log)
+        nearby = log.read().where(within_range_of(batch, "sale_id"))
+        touched = batch.select("sale_id").distinct()
+        histories = lookup_join(nearby, touched, ["sale_id"], ["change_id"], how="left_semi")
         with Scratch(log.spark, "histories") as scratch:
-            spells.merge(pending_spells(scratch.materialise(histories)))
+            spells = pending_spells(scratch.materialise(histories))
+            in_time = F.col("settled_at") <= deadline
+            watchlist.merge(spells.withColumn("in_time", in_time), removed="in_time")
         # The feed's own clock decides how long an unsettled sale has waited.
         until = F.coalesce("settled_at", stamp_literal(log.newest("committed_at")))
-        alerts.replace(spells.read().where(until > F.col("pending_since") + F.lit(patience)))
+        alerts.replace(watchlist.read().where(until > deadline))
 
     return for_each_batch(events, update)
 

@@ -50,6 +50,12 @@ def _sales_master(raw_orders: DataFrame, site: Deployment) -> Wired:
     return orders.maintain_master(raw_orders, customers, products, master), master
 
 
+def _monthly_revenue(raw_orders: DataFrame, site: Deployment) -> Wired:
+    ledger, totals = site.table("ledger", "order_id"), site.table("month_totals")
+    report = site.table("monthly_revenue")
+    return orders.track_monthly_revenue(raw_orders, ledger, totals, report), report
+
+
 def _top_products(sales: DataFrame, site: Deployment) -> Wired:
     ledger, totals = site.table("ledger", "sale_id"), site.table("product_totals")
     top = site.table("top_products")
@@ -78,13 +84,14 @@ def _hourly_changes(changes: DataFrame, site: Deployment) -> Wired:
 
 
 def _overdue_sales(changes: DataFrame, site: Deployment) -> Wired:
-    spells, alerts = site.table("spells", "sale_id"), site.table("overdue_sales")
-    return change_feed.alert_overdue(changes, site.table("log"), spells, alerts), alerts
+    watchlist, alerts = site.table("watchlist", "sale_id"), site.table("overdue_sales")
+    return change_feed.alert_overdue(changes, site.table("log"), watchlist, alerts), alerts
 
 
 STREAM_JOBS = {
     "order-files": StreamJob("order_files", _order_files),
     "sales-master": StreamJob("shop_orders", _sales_master),
+    "monthly-revenue": StreamJob("shop_orders", _monthly_revenue),
     "top-products": StreamJob("retail_sales", _top_products),
     "change-copy": StreamJob("source_changes", _change_copy),
     "current-sales": StreamJob("source_changes", _current_sales),

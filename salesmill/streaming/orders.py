@@ -1,15 +1,21 @@
 """Streaming jobs over arriving shop orders, order files and retail sales."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesmill.functions.columns import ColumnOrName
+from salesmill.functions.dates import year_and_month
+from salesmill.operators.cleaning import CleaningRules
 from salesmill.operators.ranking import top_rows
 from salesmill.plans.deliveries import parsing
 from salesmill.plans.deliveries.loading import ingest_files
 from salesmill.plans.retail.reports import PRODUCT, best_products_first
 from salesmill.plans.retail.rules import SALES
 from salesmill.plans.shop.master import build_master
+from salesmill.plans.shop.reports import monthly_report
 from salesmill.plans.shop.rules import ORDERS
 from salesmill.sources.stored import StoredTable, no_rows
 from salesmill.sources.workspace import Scratch, materialise
@@ -24,14 +30,10 @@ def ingest_arriving_files(
     no_lines = parsing.parse_orders(no_rows(files))
     raw_orders.ensure(parsing.accepted(no_lines))
     quarantine.ensure(parsing.rejected(no_lines))
-
-    def ingest(batch: DataFrame, tag: str) -> None:
-        if raw_orders.has(tag) and quarantine.has(tag):
-            # A repeated batch must still be read, for the stream to store its state.
-            batch.count()
-        ingest_files(batch, raw_orders, quarantine, tag)
-
-    return for_each_batch(files.dropDuplicates(["file_id"]), ingest)
+    return for_each_batch(
+        files.dropDuplicates(["file_id"]),
+        lambda batch, tag: ingest_files(batch, raw_orders, quarantine, tag),
+    )
 
 
 def maintain_master(
@@ -67,20 +69,46 @@ def track_top_products(
 
     ``totals`` holds all products, so one that falls out of the list can return.
     """
-    survivors = survivors_so_far(SALES.narrow(raw_sales, PRODUCT), SALES.key)
-    counted = F.when(SALES.is_valid(survivors), F.col("net_amount"))
-    entries = SALES.normalise(survivors.withColumn("net_amount", counted))
-    entries = entries.select(SALES.key, *PRODUCT, "net_amount")
-    live = LiveTotals(ledger, totals, PRODUCT)
-
-    def best() -> DataFrame:
-        products = totals.read().select(*PRODUCT, "total_revenue", "total_orders")
+    entries = _ledger_entries(raw_sales, SALES, PRODUCT, PRODUCT)
+
+    def best(products: DataFrame) -> DataFrame:
+        products = products.select(*PRODUCT, "total_revenue", "total_orders")
         return top_rows(products, best_products_first(), count)
 
+    return _keep_report(entries, LiveTotals(ledger, totals, PRODUCT), best, top)
+
+
+def track_monthly_revenue(
+    raw_orders: DataFrame, ledger: StoredTable, totals: StoredTable, report: StoredTable
+) -> DataStreamWriter:
+    """Keep the shop's monthly revenue in ``report`` current; ``ledger`` is keyed by order id."""
+    entries = _ledger_entries(raw_orders, ORDERS, [], year_and_month("order_date", "order"))
+    live = LiveTotals(ledger, totals, ("order_year", "order_month"))
+    return _keep_report(entries, live, monthly_report, report)
+
+
+def _ledger_entries(
+    raw: DataFrame, rules: CleaningRules, wanted: Sequence[str], groups: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each key's surviving row so far as an entry, which counts only if the row is valid."""
+    survivors = survivors_so_far(rules.narrow(raw, wanted), rules.key)
+    counted = F.when(rules.is_valid(survivors), F.col("net_amount"))
+    entries = rules.normalise(survivors.withColumn("net_amount", counted))
+    return entries.select(rules.key, *groups, "net_amount")
+
+
+def _keep_report(
+    entries: DataFrame,
+    live: LiveTotals,
+    build: Callable[[DataFrame], DataFrame],
+    report: StoredTable,
+) -> DataStreamWriter:
+    """Post every batch of entries, and replace the report with one built from the new totals."""
+
     def update(batch: DataFrame, tag: str) -> None:
         live.post(batch, tag)
-        top.replace(best())
+        report.replace(build(live.totals.read()))
 
     live.open(no_rows(entries))
-    top.ensure(best())
+    report.ensure(build(live.totals.read()))
     return for_each_batch(entries, update)

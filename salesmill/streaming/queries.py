@@ -55,6 +55,11 @@ def stream_sales_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, STREAM_JOBS["sales-master"]).select(*MASTER_COLUMNS)
 
 
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the shop's monthly revenue current between refreshes, as raw orders arrive."""
+    return replay(spark, data_dir, STREAM_JOBS["monthly-revenue"])
+
+
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the retail top ten current as raw sales arrive."""
     return replay(spark, data_dir, STREAM_JOBS["top-products"])

@@ -1,12 +1,13 @@
 """Read a landing folder as a stream, and start streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesmill.session import temporary_settings
+
 # State grows with the number of keys, so it is kept on disk and checkpointed as a change log.
 # Counting its rows for the progress report would cost one more lookup for every write.
 _STATE_DEFAULTS = {
@@ -57,7 +58,8 @@ def start(
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _while_starting(spark, settings):
+    # A stream takes its own copy of the session when it starts.
+    with temporary_settings(spark, settings):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -70,19 +72,3 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session just long enough for a starting stream to take its own copy of it."""
-    former = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in former.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

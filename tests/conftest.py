@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from salesmill.session import build_session
+from salesmill.session import build_session, temporary_settings
 from tests import awkward_tables
-from tests.support import AT_SCALE, settings
+from tests.support import AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths meant for large ones."""
-    with settings(spark, AT_SCALE):
+    with temporary_settings(spark, AT_SCALE):
         yield
 
 

@@ -1,4 +1,4 @@
-"""The cleaning rules, case by case, and the reports on a hand-checked example."""
+"""The cleaning rules, case by case, and the reports on a made-up, hand-checked example."""
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -141,6 +141,11 @@ def test_further_columns_pass_through_and_decide_last_among_repeats(spark):
     assert ORDERS.clean(raw).first()["gift.wrap"] == "blue"
 
 
+def test_a_table_without_a_tested_column_is_refused(raw_orders):
+    with pytest.raises(ValueError, match="shop_orders lacks the columns .'status'"):
+        ORDERS.clean(raw_orders.drop("status"))
+
+
 def test_nan_in_an_inferred_amount_is_a_missing_value(spark):
     raw = frame(spark, schemas.SHOP_ORDERS, [order(1)])
     assert ORDERS.clean(raw.withColumn("net_amount", F.lit(float("nan")))).isEmpty()

@@ -1,4 +1,4 @@
-"""Column expressions."""
+"""Column expressions. The names and the malformed text here are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from salesmill.functions import csv_fields, dates, money, text
-from tests.support import frame, settings
+from salesmill.session import temporary_settings
+from tests.support import frame
 
 
 def evaluate(spark, expression, cases, kind="string"):
@@ -52,7 +53,7 @@ def test_means_are_rounded_once_and_half_away_from_zero(spark):
 def test_iso_date_takes_nothing_but_real_dates_in_the_exact_form(spark, ansi):
     refused = ["2023-02-29", "2021-3-4", " 2021-03-04", "2021-03-04\n", "2021-03-04 10:00", "2021"]
     cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys([*refused, "0000-01-01", "", None])}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, dates.iso_date, cases) == cases
 
 

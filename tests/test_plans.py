@@ -5,11 +5,11 @@ import re
 import pytest
 
 from salesmill.definitions import ready_made_queries
+from salesmill.session import temporary_settings
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.tables import FrameTable, StampRange
 from tests import awkward_tables
 from tests.awkward_tables import MARK
-from tests.support import settings
 
 QUERIES = ready_made_queries()
 
@@ -18,7 +18,7 @@ QUERIES = ready_made_queries()
 def plan_of(spark, awkward_dir, capsys):
     def explain(query):
         rows = QUERIES[query](spark, awkward_dir) if isinstance(query, str) else query
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -38,7 +38,7 @@ def test_the_top_ten_need_no_global_sort(plan_of):
 
 def test_dimensions_are_broadcast_only_while_they_are_small(spark, plan_of):
     assert "SortMergeJoin" not in plan_of("sales_master")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert len(re.findall(r"Join \[\w+_id#\w+, _salt", plan_of("sales_master"))) == 2
 
 

@@ -1,5 +1,7 @@
 """What the two refresh jobs leave in the catalog."""
 
+from decimal import Decimal
+
 import pytest
 
 from salesmill.plans.retail import queries as retail
@@ -7,10 +9,16 @@ from salesmill.plans.retail import refresh as retail_job
 from salesmill.plans.shop import refresh as shop_job
 from salesmill.sources import schemas
 from salesmill.sources.catalog import work_namespace
-from salesmill.sources.inputs import register_raw
+from salesmill.sources.inputs import read_raw
 from tests.support import tuples
 
 
+def written(folder, files):
+    for name, lines in files.items():
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    return [str(folder / f"{name}.csv") for name in files]
+
+
 @pytest.fixture
 def shop_exports(tmp_path):
     """Write the three exports, with one made-up customer, for orders in the given states."""
@@ -22,9 +30,7 @@ def shop_exports(tmp_path):
             "customers": [",".join(schemas.SHOP_CUSTOMERS.names), "1,a,b,,,budget,,,,Yes,30,"],
             "products": [",".join(schemas.SHOP_PRODUCTS.names), '1,"Rug, 12""",home,,Active,'],
         }
-        for name, lines in files.items():
-            (tmp_path / f"{name}.csv").write_text("\n".join(lines))
-        return [str(tmp_path / f"{name}.csv") for name in files]
+        return written(tmp_path, files)
 
     return write
 
@@ -38,15 +44,38 @@ def test_a_later_shop_run_replaces_every_table_in_full(spark, shop_exports):
     assert tuples(master, "product_name", "gift_wrap") == [('Rug, 12"', "yes")] * 2
     stamps = tuples(master, *[name for name in master.columns if name.endswith("processed_at")])
     assert len(stamps[0]) == 3 and len({stamp for row in stamps for stamp in row}) == 1
-    partitions = spark.sql(f"SHOW PARTITIONS {namespace}.state_running_revenue")
-    assert tuples(partitions) == [("shipping_state=North",), ("shipping_state=West",)]
+    files = spark.table(f"{namespace}.state_running_revenue").inputFiles()
+    partitions = {path.split("/")[-2] for path in files}
+    assert partitions == {"shipping_state=North", "shipping_state=West"}
     assert {str(revenue) for (revenue,) in tuples(summary, "revenue")} == {"None", "19.98"}
 
 
 def test_the_retail_job_saves_what_the_queries_return(spark, awkward_dir):
     namespace = work_namespace(spark, "retail")
-    source = register_raw(spark, awkward_dir, "retail_sales", namespace)
-    retail_job.refresh_retail(spark, source, namespace)
+    respelt = {"sale_id": "SaleID", "sale_year": "Year", "discount_pct": "Discount_Pct"}
+    sales = read_raw(spark, awkward_dir, "retail_sales").withColumnsRenamed(respelt)
+    sales.write.saveAsTable(f"{namespace}.sales")
+    retail_job.refresh_retail(spark, f"{namespace}.sales", namespace)
     for name in retail_job.REPORTS:
         direct = getattr(retail, name)(spark, awkward_dir)
         assert tuples(spark.table(f"{namespace}.{name}")) == tuples(direct)
+
+
+def test_exports_may_have_other_spellings_fewer_columns_and_ids_with_letters(spark, tmp_path):
+    files = {
+        "orders": [
+            "OrderID,CustomerID,ProductID,OrderDate,NetAmount,Status,Shipping State",
+            "O1,C1,P1,2024-01-31,0.1,Delivered,North",
+            "O2,C1,P1,2024-01-31,0.2,Delivered,North",
+            "O3,C1,P1,2024-01-31,NaN,Delivered,North",
+        ],
+        "customers": [
+            "CustomerID,FirstName,LastName,CustomerSegment,RegistrationDate,IsActive,Age",
+            "C1,made,up,budget,2020-01-01,Yes,30",
+        ],
+        "products": ["ProductID,ProductName,Category,Status", "P1,Rug,home,Active"],
+    }
+    namespace = work_namespace(spark, "shop")
+    shop_job.refresh_shop(spark, *written(tmp_path, files), namespace, infer_types=True)
+    report = spark.table(f"{namespace}.segment_ranking")
+    assert tuples(report) == [("Budget", 1, 2, Decimal("0.30"), Decimal("0.15"), 1)]

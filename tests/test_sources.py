@@ -1,4 +1,4 @@
-"""Stored tables, catalog tables, CSV files and working folders."""
+"""Stored tables, catalog tables, CSV files and working folders, on made-up rows."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.sources import catalog, schemas, workspace
+from salesmill.sources import catalog, workspace
 from salesmill.sources.csv_files import read_csv, write_csv
 from salesmill.sources.stored import StoredTable
 from tests.support import frame, tuples
@@ -33,7 +33,7 @@ class TestStoredTable:
         changes = pairs(spark, (1, "new"), (2, None), (3, "added"), (None, "e"))
         table.merge(changes.withColumn("gone", F.isnull("value")), removed="gone")
         table.append(pairs(spark, (2, "back")))
-        reopened = StoredTable(spark, table.path, ["key"])
+        reopened = StoredTable(spark, table.path)
         assert tuples(reopened.read()) == [(None, "e"), (1, "new"), (2, "back"), (3, "added")]
 
     def test_a_failed_write_leaves_no_trace(self, spark, table):
@@ -66,10 +66,10 @@ class TestStoredTable:
         rows = StoredTable(spark, table.path).read().where("key >= 2")
         assert tuples(rows) == [(2, "c", None), (5, None, "hello"), (6, "f", None)]
 
-    def test_a_merged_table_cannot_be_read_without_its_keys(self, spark, table):
+    def test_a_table_cannot_be_merged_by_other_keys_than_before(self, spark, table):
         table.merge(pairs(spark, (1, "x")))
         with pytest.raises(ValueError, match="keys"):
-            StoredTable(spark, table.path).read()
+            StoredTable(spark, table.path, ["value"]).merge(pairs(spark, (1, "y")))
 
 
 class TestCatalog:
@@ -97,7 +97,9 @@ class TestCatalog:
         catalog.replace_table(pairs(spark, (9, "stale")), name, partition_by=["value"])
         saved = catalog.replace_table(pairs(spark, *rows), name, table_format, ["value"])
         assert tuples(saved) == rows
-        assert spark.sql(f"SHOW PARTITIONS {name}").count() == len(rows)
+        assert len({Path(path).parent for path in saved.inputFiles()}) == len(rows)
+        assert tuples(saved.where("value = '007'")) == [(2, "007")]
+        assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["value"]
         assert all(path.endswith(table_format) for path in saved.inputFiles())
 
     def test_a_managed_table_is_set_aside_rather_than_deleted(self, spark, namespace):
@@ -119,11 +121,9 @@ class TestCsv:
 
     def test_columns_are_found_by_name_and_further_ones_kept(self, spark, tmp_path):
         path = tmp_path / "in.csv"
-        path.write_text("value,extra,key\na,007,1\nb,,oops\n")
+        path.write_text("VALUE,extra,Key\na,007,1\nb,,oops\n")
         rows = read_csv(spark, str(path), pairs(spark).schema, multi_line=False)
         assert tuples(rows, "key", "value", "extra") == [(None, "b", None), (1, "a", "007")]
-        with pytest.raises(ValueError, match="order_id"):
-            read_csv(spark, str(path), schemas.SHOP_ORDERS)
 
     def test_types_are_inferred_without_a_schema(self, spark, tmp_path):
         path = tmp_path / "in.csv"

@@ -10,13 +10,11 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.columns import as_column, first_name_where
-from salesmill.operators.accounting import union_all
-from salesmill.operators.ranking import first_per_key, survivor_order
-from salesmill.operators.skew import hot_keys
+from salesmill.operators.ranking import first_per_key, flag_first
 
 KEPT = "kept"
 
@@ -98,34 +96,17 @@ class CleaningRules:
         return rows.withColumns(values).withColumnsRenamed(dict(self.renames))
 
     def outcomes(self, raw: DataFrame) -> DataFrame:
-        """Every raw row with an ``outcome``: the first rule that drops it, or ``kept``.
-
-        No row may be discarded on the way, so a hot key cannot be thinned before the shuffle.
-        Instead its survivor is found in two steps: the first row in each input partition, then the
-        first of those. Rows that lost the first step, and rows without a key, stay spread out.
-        """
-        has_key, part = F.col(self.key).isNotNull(), F.spark_partition_id()
-        rivals = Window.partitionBy(self.key, "_part").orderBy(*survivor_order(raw, [self.key]))
-        leads = F.row_number().over(rivals) == 1
-        hot = F.broadcast(hot_keys(raw, self.key))
-        common = raw.join(hot, self.key, "left_anti").withColumn("_part", F.when(~has_key, part))
-        crowded = (
-            raw.join(hot, self.key, "left_semi")
-            .withColumn("_part", part)
-            .withColumn("_part", F.when(~leads, F.col("_part")))
-        )
-        survives = F.col("_part").isNull() & leads
-        ranked = union_all(rows.withColumn("_survives", survives) for rows in (common, crowded))
+        """Every row of a stored table with its ``outcome``: the first rule to drop it, or kept."""
         dropped_by = first_name_where(
             {
-                "null_key": ~has_key,
+                "null_key": F.col(self.key).isNull(),
                 "repeat": ~F.col("_survives"),
                 "missing_value": ~self.is_complete(raw),
                 **{check.outcome: ~_passes(check) for check in self.checks},
             }
         )
         outcome = F.coalesce(dropped_by, F.lit(KEPT)).alias("outcome")
-        return ranked.select(*map(as_column, raw.columns), outcome)
+        return flag_first(raw, self.key, "_survives").select(*map(as_column, raw.columns), outcome)
 
 
 def _passes(check: Check) -> Column:

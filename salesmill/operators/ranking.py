@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.columns import ColumnOrName, as_column
 from salesmill.functions.money import TOTAL
+from salesmill.operators.skew import hot_keys
+
+# A stretch is up to 2**16 consecutive rows of one input partition.
+_STRETCH_BITS = 16
 
 
 def top_per_group(
@@ -42,6 +46,33 @@ def first_per_key(
     return top_per_group(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def flag_first(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Keep all rows of a stored table, flagging the survivor of each non-null key.
+
+    No row may be discarded, so a hot key cannot be thinned before the shuffle. Instead its
+    survivor is found in two steps: the first row in each stretch of the input, then the first of
+    those. Rows that lost the first step, and rows without a key, stay spread out.
+    """
+    stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
+    rivals = Window.partitionBy(key, "_stretch").orderBy(*survivor_order(rows, [key]))
+    leads = F.row_number().over(rivals) == 1
+    # Copies compress so well that adaptive execution would gather them in one task again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    hot = F.broadcast(hot_keys(rows, key))
+    common = rows.join(hot, key, "left_anti").withColumn("_stretch", F.when(F.isnull(key), stretch))
+    crowded = (
+        rows.join(hot, key, "left_semi")
+        .withColumn("_stretch", stretch)
+        .repartition(tasks, key, "_stretch")
+        .withColumn("_stretch", F.when(~leads, F.col("_stretch")))
+        .repartition(tasks, key, "_stretch")
+    )
+    survives = F.col("_stretch").isNull() & leads
+    flagged = common.withColumn(flag, survives).unionByName(crowded.withColumn(flag, survives))
+    return flagged.drop("_stretch")
+
+
 def top_rows(
     rows: DataFrame, order_by: Sequence[ColumnOrName], k: int, position: str = "position"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Demand: its response to discounts, and the coming months' revenue."""
 
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from salesmill.sources.workspace import materialise
 
 # Each year of history counts this much of the year after it towards a state's share.
 YEARLY_DECAY = 0.8
-# One year's growth is carried into the next only within these factors.
+# Growth is measured over this many years, and carried forward only within these yearly factors.
+GROWTH_YEARS = 2
 GROWTH_LIMITS = (0.7, 1.4)
 
 
@@ -79,16 +81,18 @@ def state_revenue_forecast(orders: DataFrame, first_month: date, months: int = 6
 def _overall_forecast(totals: dict[int, float], ahead: int) -> float:
     """All states' revenue ``ahead`` months on, from totals by age (0 is the latest month).
 
-    With less than a full year of history there is no season to learn, and this is the mean month.
+    It is the median of the same calendar month in earlier years, each grown to the present at the
+    median year-on-year rate, so that one freak month moves neither. With less than a year of
+    history there is no season to learn, and it is the mean month.
     """
     span = max(totals, default=0) + 1
-    years = [
-        [totals.get(12 * year + age, 0.0) for age in range(12)] for year in range(span // 12)
+    if span < 12:
+        return sum(totals.values()) / span
+    rates = [
+        revenue / totals[age + 12]
+        for age, revenue in totals.items()
+        if age < 12 * GROWTH_YEARS and totals.get(age + 12, 0) > 0
     ]
-    yearly = [sum(year) for year in years]
-    if not yearly or min(yearly[0], sum(yearly)) <= 0:
-        return sum(totals.get(age, 0.0) for age in range(12)) / min(span, 12)
-    season = sum(year[11 - ahead % 12] for year in years) / sum(yearly)
-    growth = yearly[0] / yearly[1] if len(yearly) > 1 and yearly[1] > 0 else 1.0
-    growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
-    return yearly[0] * season * growth ** (1 + ahead // 12)
+    growth = min(max(median(rates or [1.0]), GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
+    same_month = range(11 - ahead % 12, span, 12)
+    return median(totals.get(age, 0.0) * growth ** ((age + 1 + ahead) // 12) for age in same_month)

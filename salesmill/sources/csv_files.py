@@ -49,5 +49,11 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files in which padding, quotes and line breaks survive."""
+    """Write a new folder of CSV files in which padding, quotes and line breaks survive.
+
+    Readers cannot split such files, so there is at least one for each core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     rows.write.options(**_DIALECT).csv(path)

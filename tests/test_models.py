@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 
 from salesmill.operators.learning import fit_logistic
 from salesmill.plans.models import queries
+from salesmill.plans.models.demand import state_revenue_forecast
 from salesmill.plans.models.segments import impute_segments
 from salesmill.sources import schemas
 from tests import awkward_tables
@@ -54,6 +56,15 @@ def test_forecast_beats_last_years_mean_month(spark, data_dir):
     assert error < sum(abs(actual - last_year[state] / 12) for state, _, actual, _ in forecast)
 
 
+def test_one_freak_month_does_not_move_the_forecast(spark):
+    months = [date(year, month, 1) for year in range(2021, 2025) for month in range(1, 13)]
+    revenue = {month: Decimal(100 + month.month) for month in months} | {months[20]: Decimal(9999)}
+    rows = [("North", *entry) for entry in revenue.items()]
+    orders = frame(spark, "shipping_state string, order_date date, net_amount decimal(18,2)", rows)
+    forecast = tuples(state_revenue_forecast(orders, JULY), "month_start", "forecast_revenue")
+    assert forecast == [(month, pytest.approx(100 + month.month)) for month in months[-6:]]
+
+
 def test_clusters_are_stable_and_tighter_than_revenue_bands(spark, data_dir):
     found = queries.customer_value_clusters(spark, data_dir).toPandas()
     found = found.sort_values(["total_revenue", "customer_id"], ignore_index=True)

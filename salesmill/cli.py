@@ -1,6 +1,7 @@
 """Run the sales jobs from the command line or a scheduler."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -35,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(ready_made_queries().items()):
             print(f"{name:30}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("salesmill").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(f"salesmill {args.command}"), args)
 
 
@@ -117,8 +120,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored target to one current row per key."""
-    compact_versions(StoredTable(spark, args.target), args.key, args.stamp)
+    """Rewrite a stored target as one batch, with one current row per key."""
+    target = StoredTable(spark, args.target)
+    if args.keep_versions:
+        target.compact()
+    else:
+        compact_versions(target, args.key, args.stamp)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +157,7 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="salesmill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(name: str, run: Callable, *required: str) -> ArgumentParser:
@@ -164,6 +171,20 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--output", help="a new Parquet folder; without it the first rows are shown")
 
+    _add_catalog_commands(command)
+    _add_load_commands(command)
+
+    stream = command("stream", _stream, "--landing", "--output", "--data")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    which = command("superseded", _superseded).add_mutually_exclusive_group(required=True)
+    which.add_argument("--table", help="a catalog table")
+    which.add_argument("--target", help="the folder of a stored target")
+    return parser
+
+
+def _add_catalog_commands(command: Callable[..., ArgumentParser]) -> None:
     exports = "--orders", "--customers", "--products"
     shop = command("refresh-shop", _refresh_shop, *exports, "--namespace")
     shop.add_argument("--infer-types", action="store_true", help="as for ids that hold letters")
@@ -177,6 +198,8 @@ def _parser() -> ArgumentParser:
     for saving in (shop, retail, publish):
         saving.add_argument("--format", default="parquet", help="the format of the saved tables")
 
+
+def _add_load_commands(command: Callable[..., ArgumentParser]) -> None:
     load = command("load", _load, "--target", "--control", "--name")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a Parquet file or folder")
@@ -193,15 +216,10 @@ def _parser() -> ArgumentParser:
     command("ingest-files", _ingest_files, "--files", "--delivery", "--target", "--quarantine")
     command("merge-files", _merge_files, "--files", "--data", "--target")
     changes = command("merge-changes", _merge_changes, "--snapshot", "--changes", "--target")
-    for keyed in (load, database, changes, command("compact", _compact, "--target")):
-        keyed.add_argument("--key", default="sale_id", help="the source's primary key")
-        keyed.add_argument("--stamp", default="updated_at", help="its time of last change")
-
-    stream = command("stream", _stream, "--landing", "--output", "--data")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    compact = command("compact", _compact, "--target")
+    compact.add_argument("--keep-versions", action="store_true", help="keep all rows of a key")
 
-    which = command("superseded", _superseded).add_mutually_exclusive_group(required=True)
-    which.add_argument("--table", help="a catalog table")
-    which.add_argument("--target", help="the folder of a stored target")
-    return parser
+    for keyed in (load, database, changes, compact):
+        keyed.add_argument("--key", default="sale_id", help="the source's primary key")
+    for stamped in (load, database, compact):
+        stamped.add_argument("--stamp", default="updated_at", help="its time of last change")

@@ -59,21 +59,11 @@ def page_rank(
 
     A score is the share of time that a walker spends there who follows an edge with probability
     ``damping`` and otherwise, or at a dead end, jumps to any node. Passes are repeated until they
-    move the scores by less than ``tolerance`` in total. Both inputs are read in every step, so
-    they should be stored tables.
+    move the scores by less than ``tolerance`` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("_leaving"))
-    links = lookup_join(edges, leaving, ["source"], ["target"]).select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("_leaving")).alias("share"),
-        F.lit(0.0).alias("landing"),
-    )
-    # A node receives the jumps over a link to itself, which keeps each step to one join.
-    landings = nodes.select("node", F.col("node").alias("target"), F.lit(0.0), F.lit(1.0))
-    links = materialise(links.union(landings), "links")
+    links = materialise(_links(nodes, edges, damping), "links")
     followed = links.groupBy("node").agg(F.sum("share").alias("followed"))
     state = followed.select("node", "followed", F.lit(1.0).alias("score"), F.lit(0.0).alias("last"))
 
@@ -96,3 +86,18 @@ def page_rank(
             walked = lookup_join(links, scores, ["node"], ["target"], "inner", sized_like=state)
             scores = walked.groupBy("target").agg(inflow).toDF("node", "score")
         state = start.join(scores, "node")
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes on to a ``target``.
+
+    Every node also has a ``landing`` link to itself, over which it receives the jumps. That keeps
+    nodes without incoming edges in the result, and each step to one join.
+    """
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("_leaving"))
+    followed = lookup_join(edges, leaving, ["source"], ["target"]).select(
+        "source", "target", damping * F.col("weight") / F.col("_leaving"), F.lit(0.0)
+    )
+    landings = nodes.select("node", "node", F.lit(0.0), F.lit(1.0))
+    names = "node", "target", "share", "landing"
+    return followed.toDF(*names).union(landings.toDF(*names))

@@ -86,18 +86,23 @@ def with_dense_rank(
     spread_by: Sequence[str],
     rank: str,
     cumulative: str | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Rank stored rows within their group from the greatest non-null ``measure`` down.
+    """Rank rows within their group from the greatest non-null ``measure`` down, without gaps.
 
     ``cumulative`` names a further column: the measure summed over all rows of this rank or a
     better one. Ties are collapsed before ranking, and ``spread_by`` tells tied rows apart.
+    The rows are read several times, so they should be stored, or else ``census`` should be a
+    stored table with the keys and measures of exactly the same rows.
     """
+    census = rows if census is None else census
     level = F.struct(*keys, measure).alias("_level")
-    levels = rows.groupBy(*keys, measure).agg(F.sum(measure).alias("_held"))
+    levels = census.groupBy(*keys, measure).agg(F.sum(measure).alias("_held"))
     sums = {rank: F.lit(1), **({cumulative: "_held"} if cumulative else {})}
     ranked = in_order(levels, keys, [-F.col(measure)], sums).select(level, *sums)
     ranked = materialise(ranked, "ranks")
-    return lookup_join(rows.select("*", level), ranked, ["_level"], spread_by).drop("_level")
+    rows, census = rows.select("*", level), census.select(*spread_by, level)
+    return lookup_join(rows, ranked, ["_level"], spread_by, census=census).drop("_level")
 
 
 def exact_quantiles(

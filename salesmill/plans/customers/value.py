@@ -65,13 +65,12 @@ def customer_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     )
     spenders = materialise(spenders, "spenders")
-    overall = with_dense_rank(
-        spenders, [], "total_revenue", ["customer_id"], "revenue_rank", "cumulative_revenue"
+    by_revenue = {"measure": "total_revenue", "spread_by": ["customer_id"], "census": spenders}
+    ranked = with_dense_rank(
+        spenders, [], rank="revenue_rank", cumulative="cumulative_revenue", **by_revenue
     )
-    in_segment = with_dense_rank(
-        spenders, ["customer_segment"], "total_revenue", ["customer_id"], "segment_rank"
-    )
-    return overall.join(in_segment.select("customer_id", "segment_rank"), "customer_id").select(
+    ranked = with_dense_rank(ranked, ["customer_segment"], rank="segment_rank", **by_revenue)
+    return ranked.select(
         "customer_id",
         "customer_segment",
         "total_revenue",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.money import or_zero
 from salesmill.plans.incremental.loads import IncrementalLoad, slice_tag
 from salesmill.sources.stored import StoredTable
-from salesmill.sources.tables import FrameTable, stamp_literal, zoneless
+from salesmill.sources.tables import FrameTable, StampRange, stamp_literal, zoneless
 from salesmill.sources.workspace import Scratch
 
 # A commit is known by the mark it starts from, and its log rows replace those of earlier tries.
@@ -58,7 +58,7 @@ def catch_up(
             commit = slice_tag(first.lower_mark)
             target.append(new_rows, commit)
             log.merge(batches.where(within).withColumn("commit", F.lit(commit)))
-            load.control.advance(load.table_name, last.upper_mark)
+            load.finish(StampRange(load.stamp, first.lower_mark, last.upper_mark))
 
 
 def _describe_batches(

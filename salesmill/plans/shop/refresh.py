@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from salesmill.operators.accounting import account_for
 from salesmill.plans.shop import reports
@@ -65,16 +64,15 @@ def refresh_shop(
     """
     at = processed_at or datetime.now(timezone.utc)
 
-    def read(path: str, schema: StructType) -> DataFrame:
+    def read(table: str, path: str) -> DataFrame:
+        schema = schemas.BY_TABLE[table]
         if infer_types:
             return conform(read_csv(spark, path, multi_line=multi_line), schema)
         return read_csv(spark, path, schema, multi_line)
 
-    raw = {
-        ORDERS.table: read(orders_path, schemas.SHOP_ORDERS),
-        CUSTOMERS.table: read(customers_path, schemas.SHOP_CUSTOMERS),
-        PRODUCTS.table: read(products_path, schemas.SHOP_PRODUCTS),
-    }
+    tables = ORDERS.table, CUSTOMERS.table, PRODUCTS.table
+    exports = zip(tables, (orders_path, customers_path, products_path))
+    raw = dict(zip(tables, run_together(spark, *[partial(read, *export) for export in exports])))
     cleaned = {
         "clean_orders": ORDERS.clean(raw[ORDERS.table], at),
         "clean_customers": clean_customers(raw[CUSTOMERS.table], at, strict_dates),

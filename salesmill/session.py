@@ -19,6 +19,8 @@ def build_session(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # Streams and iterations come back to more generated classes than the default holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the Python call site of every expression costs more than planning it.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

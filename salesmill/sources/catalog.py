@@ -6,6 +6,7 @@ pointed there only when every table of the refresh is complete. Earlier folders
 because running queries may still read them; :func:`superseded_folders` lists them for retention.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -17,6 +18,8 @@ from salesmill.functions.columns import as_column, quoted
 from salesmill.session import run_together, temporary_settings
 from salesmill.sources.workspace import list_paths, partitioned_writer, unique_name, work_folder
 
+logger = logging.getLogger(__name__)
+
 # Formats whose own overwrite is atomic.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
@@ -60,6 +63,7 @@ def replace_tables(tables: Sequence[NewTable], table_format: str = "parquet") ->
     run_together(spark, *writes)
     for table, folder in placed:
         _switch(spark, table, table_format, folder)
+        logger.info("%s now reads %s", table.name, folder)
 
 
 def replace_table(

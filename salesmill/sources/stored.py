@@ -8,6 +8,7 @@ than the table. Reading is one scan of the batches plus one join that hides repl
 A table may have one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from salesmill.operators.joins import join_with_nulls
 from salesmill.sources.tables import Table, within_range_of
 from salesmill.sources.workspace import list_paths, unique_name, work_folder
 
+logger = logging.getLogger(__name__)
+
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
 _NUMBER_DIGITS = 9
 # Merge batches have this further column. Its metadata tells readers the keys of the merge.
@@ -191,6 +194,7 @@ class StoredTable(Table):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}")
         self._schemas[number] = rows.schema
+        logger.info("%s has a new %s batch, number %d", self.path, kind, number)
 
 
 def _live(batches: list[_Batch]) -> list[_Batch]:

@@ -1,12 +1,12 @@
 """Row counts and control totals, with which a job accounts for each of its stages."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.functions.money import TOTAL, total
+from salesmill.functions.money import TOTAL, or_zero, total
 from salesmill.sources.workspace import materialise
 
 REVENUE_COLUMNS = ("net_amount", "total_revenue")
@@ -32,3 +32,21 @@ def account_for(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
     figures = union_all(measure(name, rows) for name, rows in datasets.items())
     return materialise(figures, "run_summary")
+
+
+def restated_groups(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups, by non-null ``keys``, whose orders or revenue differ between two reports.
+
+    A report that lacks a group counts as 0 for it.
+    """
+    both = before.alias("old").join(after.alias("new"), list(keys), "full")
+    compared = both.select(
+        *keys,
+        F.coalesce("old.total_orders", F.lit(0)).alias("orders_before"),
+        F.coalesce("new.total_orders", F.lit(0)).alias("orders_after"),
+        or_zero("old.total_revenue").alias("revenue_before"),
+        or_zero("new.total_revenue").alias("revenue_after"),
+    )
+    change = (F.col("revenue_after") - F.col("revenue_before")).cast(TOTAL)
+    differs = (F.col("orders_before") != F.col("orders_after")) | (change != 0)
+    return compared.where(differs).withColumn("revenue_change", change)

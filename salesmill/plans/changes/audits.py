@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import month_start
-from salesmill.functions.money import TOTAL, or_zero, total
+from salesmill.functions.money import TOTAL, total
+from salesmill.operators.accounting import restated_groups
 from salesmill.plans.incremental.revenue import (
     REGION_MONTH,
     counts_as_revenue,
@@ -15,17 +16,7 @@ from salesmill.plans.incremental.revenue import (
 
 def revenue_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The regions and months whose completed sales or revenue differ between two states."""
-    old, new = region_revenue(before).alias("old"), region_revenue(after).alias("new")
-    compared = old.join(new, list(REGION_MONTH), "full").select(
-        *REGION_MONTH,
-        F.coalesce("old.total_orders", F.lit(0)).alias("orders_before"),
-        F.coalesce("new.total_orders", F.lit(0)).alias("orders_after"),
-        or_zero("old.total_revenue").alias("revenue_before"),
-        or_zero("new.total_revenue").alias("revenue_after"),
-    )
-    change = (F.col("revenue_after") - F.col("revenue_before")).cast(TOTAL)
-    differs = (F.col("orders_before") != F.col("orders_after")) | (change != 0)
-    return compared.where(differs).withColumn("revenue_change", change)
+    return restated_groups(region_revenue(before), region_revenue(after), REGION_MONTH)
 
 
 def revenue_as_reported(history: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.functions.dates import year_and_month
+from salesmill.functions.money import orders_and_revenue
+from salesmill.operators.accounting import restated_groups
 from salesmill.operators.ranking import first_per_key
 from salesmill.plans.deliveries.parsing import ORDER_COLUMNS, accepted, parse_orders, rejected
 from salesmill.plans.shop.rules import ORDERS
 from salesmill.session import run_together
 from salesmill.sources.stored import StoredTable
-from salesmill.sources.workspace import Scratch
+from salesmill.sources.workspace import Scratch, materialise
 
 
 def ingest_files(
@@ -37,9 +40,27 @@ def merge_files(files: DataFrame, orders: StoredTable) -> None:
     A valid line inserts or replaces the order and notes its ``file_id``. A cancelled or incomplete
     one removes it. Malformed lines play no part, and merging the same files again changes nothing.
     """
+    orders.merge(_deciding_lines(files), removed="is_invalid")
+
+
+def revenue_impact(files: DataFrame, orders: DataFrame) -> DataFrame:
+    """The months whose orders or revenue :func:`merge_files` would change, without merging."""
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*year_and_month("order_date", "order")).agg(*orders_and_revenue())
+
+    measured = "order_id", "order_date", "net_amount"
+    lines = materialise(_deciding_lines(files).select(*measured, "is_invalid"), "deciding_lines")
+    orders = materialise(orders.select(*measured), "order_amounts")
+    untouched = orders.join(lines, "order_id", "left_anti")
+    merged = untouched.unionByName(lines.where(~F.col("is_invalid")).select(*measured))
+    return restated_groups(by_month(orders), by_month(merged), ["order_year", "order_month"])
+
+
+def _deciding_lines(files: DataFrame) -> DataFrame:
+    """Each order's last well-formed line, cleaned, and whether it ``is_invalid``."""
     lines = accepted(parse_orders(files), "arrived_at").where(F.col("order_id").isNotNull())
     newest_first = [F.desc("arrived_at"), F.desc("file_id"), F.desc("line_no")]
     latest = first_per_key(lines, ["order_id"], newest_first)
     latest = ORDERS.normalise(latest.withColumn("is_invalid", ~ORDERS.is_valid(latest)))
-    latest = latest.select(*ORDER_COLUMNS, ORDERS.stamp, "file_id", "is_invalid")
-    orders.merge(latest, removed="is_invalid")
+    return latest.select(*ORDER_COLUMNS, ORDERS.stamp, "file_id", "is_invalid")

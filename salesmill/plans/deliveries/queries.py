@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.plans.deliveries import inspection, loading, parsing
 from salesmill.plans.shop.rules import ORDERS
-from salesmill.sources.inputs import read_raw
+from salesmill.sources.inputs import read_clean, read_raw
 from salesmill.sources.stored import work_table
 
 
@@ -39,3 +39,9 @@ def order_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     orders.replace(ORDERS.clean(read_raw(spark, data_dir, ORDERS.table)))
     loading.merge_files(read_raw(spark, data_dir, "order_files"), orders)
     return orders.read().drop(ORDERS.stamp)
+
+
+def order_files_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the files would restate monthly revenue, to review before closed months move."""
+    files = read_raw(spark, data_dir, "order_files")
+    return loading.revenue_impact(files, read_clean(spark, data_dir, ORDERS))

@@ -1,10 +1,14 @@
 """Checks of what incremental loading did and what it missed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.columns import first_name_where, names_where
+from salesmill.functions.money import or_zero, total
 from salesmill.plans.incremental.loads import LoadResult
+from salesmill.sources.tables import stamp_literal
 
 
 def mark_changes(
@@ -26,6 +30,42 @@ def mark_changes(
     )
 
 
+def doubled_loads(
+    target: DataFrame,
+    mark: datetime | None,
+    key: str = "sale_id",
+    stamp: str = "updated_at",
+    amount: str = "net_amount",
+) -> DataFrame:
+    """The stamp dates on which an append-only target holds what sound loads would not have left.
+
+    Those are ``exact_copies`` of rows, with the amount that they add, versions (key and stamp)
+    whose rows disagree, and rows past the ``mark`` from a run that stopped.
+    """
+    copies, is_past_mark = F.col("count") - 1, F.col(stamp) > stamp_literal(mark or datetime.min)
+    versions = (
+        target.groupBy(*target.columns)
+        .count()
+        .groupBy(key, stamp)
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("variants"),
+            total(F.col(amount) * copies).alias("copied"),
+        )
+    )
+    return (
+        versions.groupBy(F.col(stamp).cast("date").alias("stamp_date"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.col("rows") - F.col("variants")).alias("exact_copies"),
+            or_zero(F.sum("copied")).alias("copied_amount"),
+            F.count_if(F.col("variants") > 1).alias("conflicting_versions"),
+            F.sum(F.when(is_past_mark, F.col("rows")).otherwise(0)).alias("rows_past_mark"),
+        )
+        .where(F.greatest("exact_copies", "conflicting_versions", "rows_past_mark") > 0)
+    )
+
+
 def differences(
     source: DataFrame, target: DataFrame, key: str = "sale_id", amount: str = "net_amount"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ The inputs are never changed: each query loads into a copy of the target and of
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.plans.incremental import audits, backlog, loads, revenue
-from salesmill.plans.incremental.marks import StoredMarks
+from salesmill.plans.incremental.marks import StoredMarks, mark_of
 from salesmill.session import run_together
 from salesmill.sources.database import embedded_database
 from salesmill.sources.inputs import read_raw
@@ -105,6 +105,12 @@ def source_target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reporting_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the reporting table that were loaded twice, edited, or left by a stopped run."""
+    mark = mark_of(read_raw(spark, data_dir, "load_marks"), SOURCE_NAME)
+    return audits.doubled_loads(read_raw(spark, data_dir, "reporting_sales"), mark)
+
+
 def _prepare(spark: SparkSession, data_dir: str, compacted: bool = False) -> loads.IncrementalLoad:
     """The load from source_sales into working copies of reporting_sales and load_marks."""
     target = work_table(spark, "reporting_sales", ["sale_id"])

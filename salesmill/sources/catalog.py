@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from salesmill.functions.columns import as_column, quoted
 from salesmill.session import run_together, temporary_settings
+from salesmill.sources.csv_files import CSV_DIALECT
 from salesmill.sources.workspace import list_paths, partitioned_writer, unique_name, work_folder
 
 logger = logging.getLogger(__name__)
 
 # Formats whose own overwrite is atomic.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
+# By default, CSV would lose padding and break rows at line breaks.
+_FORMAT_OPTIONS = {"csv": {**CSV_DIALECT, "multiLine": True}}
 
 # Tables find their partitions in their folder rather than in the metastore, which cannot hold two
 # that differ by a trailing space. It also lets all partitions move with the table's location.
@@ -38,7 +41,8 @@ class NewTable:
 
     def writer(self, table_format: str) -> DataFrameWriter:
         """A writer of the rows in this table's layout."""
-        return partitioned_writer(self.rows, self.partition_by).format(table_format)
+        writer = partitioned_writer(self.rows, self.partition_by).format(table_format)
+        return writer.options(**_FORMAT_OPTIONS.get(table_format, {}))
 
     def as_saved(self) -> DataFrame:
         """The rows with the partition columns last, where the catalog puts them."""
@@ -117,8 +121,14 @@ def _switch(spark: SparkSession, table: NewTable, table_format: str, folder: str
             return
         else:
             spark.sql("DROP TABLE IDENTIFIER(?)", [table.name])
+    _create(spark, table, table_format, folder)
 
+
+def _create(spark: SparkSession, table: NewTable, table_format: str, folder: str) -> None:
     layout = f"({table.as_saved().schema.toNullable().toDDL()}) USING {table_format}"
+    if table_format in _FORMAT_OPTIONS:
+        options = [f"{name} '{value}'" for name, value in _FORMAT_OPTIONS[table_format].items()]
+        layout += f" OPTIONS ({', '.join(options)})"
     if table.partition_by:
         layout += f" PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})"
     with temporary_settings(spark, _PARTITIONS_FROM_FOLDER):

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from salesmill.functions.dates import utc_clock_time
 from salesmill.sources.naming import conform, declared_field
 
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -27,7 +27,7 @@ def read_csv(
     With ``multi_line`` a field may hold line breaks, but a file cannot be split between tasks.
     Turn it off for very large single files that are known to have none.
     """
-    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False}
+    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False}
     if schema is None:
         return spark.read.options(**options, inferSchema=True).csv(path)
     header = spark.read.options(**options).csv(path).columns
@@ -56,4 +56,4 @@ def write_csv(rows: DataFrame, path: str) -> None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores)
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**CSV_DIALECT).csv(path)

@@ -1,4 +1,4 @@
-"""What the two refresh jobs leave in the catalog."""
+"""What the two refresh jobs leave in the catalog. The exports are made up for the tests."""
 
 from decimal import Decimal
 
@@ -7,10 +7,11 @@ import pytest
 from salesmill.plans.retail import queries as retail
 from salesmill.plans.retail import refresh as retail_job
 from salesmill.plans.shop import refresh as shop_job
+from salesmill.plans.shop.master import publish_by_state, read_master
 from salesmill.sources import schemas
 from salesmill.sources.catalog import work_namespace
 from salesmill.sources.inputs import read_raw
-from tests.support import tuples
+from tests.support import assert_same_rows, sql_result, tuples
 
 
 def written(folder, files):
@@ -79,3 +80,10 @@ def test_exports_may_have_other_spellings_fewer_columns_and_ids_with_letters(spa
     shop_job.refresh_shop(spark, *written(tmp_path, files), namespace, infer_types=True)
     report = spark.table(f"{namespace}.segment_ranking")
     assert tuples(report) == [("Budget", 1, 2, Decimal("0.30"), Decimal("0.15"), 1)]
+
+
+@pytest.mark.parametrize("table_format", ["json", "csv"])
+def test_the_format_does_not_change_the_published_master(spark, awkward_dir, table_format):
+    name = f"spark_catalog.{work_namespace(spark, 'shop')}.master"
+    partitions = publish_by_state(read_master(spark, awkward_dir), name, table_format)
+    assert_same_rows(partitions.toArrow(), sql_result("master_by_state", awkward_dir))

@@ -86,9 +86,10 @@ class StoredTable(Table):
         in_range = within_range_of(wanted, key)
         return self._current(before, lambda rows: rows.where(in_range).join(wanted, key, "semi"))
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that all writes with this tag have carried."""
+    def read_tagged(self, tag: str, last_only: bool = False) -> DataFrame:
+        """The rows that all writes with this tag, or only the last of them, have carried."""
         batches = [batch for batch in self._batches() if batch.tag == tag]
+        batches = batches[-1:] if last_only else batches
         return self._scan(batches, self._columns(batches[-1])).drop(_REMOVED, "_batch")
 
     def ensure(self, rows: DataFrame) -> "StoredTable":

@@ -53,9 +53,8 @@ class LiveTotals:
         Both tables are read as they stood before ``tag``, so a repeated batch counts once.
         """
         self.ledger.merge(entries, tag=tag)
-        posted = self.ledger.read_tagged(tag)
-        new = posted.distinct()
-        replaced = self.ledger.lookup(posted, self.ledger.keys[0], before=tag)
+        new = self.ledger.read_tagged(tag, last_only=True)
+        replaced = self.ledger.lookup(new, self.ledger.keys[0], before=tag)
         parts = self.totals.read(before=tag), self._signed(new, 1), self._signed(replaced, -1)
         self.totals.replace(self._summed(*parts), tag)
 

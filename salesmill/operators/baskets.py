@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmill.operators.accounting import union_all
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ranking import top_rows
+from salesmill.operators.skew import spread
 from salesmill.sources.workspace import materialise
 
 # A basket is expanded in strips of this many items, each of which may go to another task.
@@ -42,12 +43,9 @@ def frequent_pairs(purchases: DataFrame, min_owners: int) -> DataFrame:
 
 def _counted_pairs(baskets: DataFrame) -> DataFrame:
     """Expand the baskets straight into a partial aggregation, a large one strip by strip."""
-    strips = (
-        baskets.withColumn("last", F.size("items") - 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIP))))
-        .repartition("owner", "visit", "start")
-        .select("owner", F.slice("items", F.col("start"), F.size("items")).alias("rest"))
-    )
+    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_STRIP))
+    strips = spread(baskets.withColumn("start", F.explode(starts)), "owner", "visit", "start")
+    strips = strips.select("owner", F.slice("items", F.col("start"), F.size("items")).alias("rest"))
     return (
         strips.select("*", F.posexplode(F.slice("rest", 1, _STRIP)).alias("index", "item_a"))
         .select("owner", "item_a", F.explode(_after_index("rest")).alias("item_b"))
@@ -67,7 +65,8 @@ def _with_probed_owners(pairs: DataFrame, baskets: DataFrame, probes: int) -> Da
         .groupBy("item")
         .agg(F.array(*visits))
     )
-    taken, probed = materialise(taken, "probed_visits"), pairs
+    taken = materialise(taken, "probed_visits")
+    probed = pairs
     for item, other in (("item_a", "item_b"), ("item_b", "item_a")):
         side = taken.toDF(item, f"{item}_visits")
         probed = lookup_join(probed, side, [item], [other], census=pairs)
@@ -90,19 +89,9 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
     )
     baskets = materialise(baskets.where(F.size("rest") > 1), "baskets")
-    sizes = baskets.select("owner", F.size("rest").alias("size"))
-    largest = top_rows(sizes, [F.desc("size"), "owner"], min(min_owners - 1, _MASK_BITS))
-    largest = F.broadcast(largest.select("owner", "position"))
-    masks = (
-        baskets.join(largest, "owner")
-        .select(F.explode("rest").alias("item"), "position")
-        .groupBy("item")
-        .agg(F.bit_or(F.expr("shiftleft(1L, position - 1)")).alias("item_mask"))
-    )
-    masks = materialise(masks, "item_masks")
+    ordinary, masks = _set_aside_largest(baskets, min(min_owners - 1, _MASK_BITS))
 
-    no_items = F.slice("rest", 1, 0).alias("items")
-    open_sets = _grown(baskets.join(largest, "owner", "left_anti").select("*", no_items))
+    open_sets = _grown(spread(ordinary, "owner").withColumn("items", F.slice("rest", 1, 0)))
     frequent = masks.select(F.array("item").alias("items"), F.col("item_mask").alias("mask"))
     found = []
     while True:
@@ -119,6 +108,19 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
         open_sets = _grown(materialise(narrowed.where(F.size("rest") > 1), "open_sets"))
 
 
+def _set_aside_largest(baskets: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The other baskets, and per item a bit mask of the ``count`` largest ones that hold it."""
+    sizes = baskets.select("owner", F.size("rest").alias("size"))
+    largest = F.broadcast(top_rows(sizes, [F.desc("size"), "owner"], count).drop("size"))
+    masks = (
+        baskets.join(largest, "owner")
+        .select(F.explode("rest").alias("item"), "position")
+        .groupBy("item")
+        .agg(F.bit_or(F.expr("shiftleft(1L, position - 1)")).alias("item_mask"))
+    )
+    return baskets.join(largest, "owner", "left_anti"), materialise(masks, "item_masks")
+
+
 def _after_index(items: str) -> Column:
     return F.slice(items, F.col("index") + 2, F.size(items))
 

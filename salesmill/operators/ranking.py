@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.columns import ColumnOrName, as_column
 from salesmill.functions.money import TOTAL
-from salesmill.operators.skew import hot_keys
+from salesmill.operators.skew import hot_keys, spread
 
 # A stretch is up to 2**16 consecutive rows of one input partition.
 _STRETCH_BITS = 16
@@ -56,18 +56,14 @@ def flag_first(rows: DataFrame, key: str, flag: str) -> DataFrame:
     stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
     rivals = Window.partitionBy(key, "_stretch").orderBy(*survivor_order(rows, [key]))
     leads = F.row_number().over(rivals) == 1
-    # Copies compress so well that adaptive execution would gather them in one task again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     hot = F.broadcast(hot_keys(rows, key))
     common = rows.join(hot, key, "left_anti").withColumn("_stretch", F.when(F.isnull(key), stretch))
-    crowded = (
-        rows.join(hot, key, "left_semi")
-        .withColumn("_stretch", stretch)
-        .repartition(tasks, key, "_stretch")
-        .withColumn("_stretch", F.when(~leads, F.col("_stretch")))
-        .repartition(tasks, key, "_stretch")
+    crowded = rows.join(hot, key, "left_semi").withColumn("_stretch", stretch)
+    # The leaders of all stretches leave theirs, and so meet in the second step.
+    crowded = spread(crowded, key, "_stretch").withColumn(
+        "_stretch", F.when(~leads, F.col("_stretch"))
     )
+    crowded = spread(crowded, key, "_stretch")
     survives = F.col("_stretch").isNull() & leads
     flagged = common.withColumn(flag, survives).unionByName(crowded.withColumn(flag, survives))
     return flagged.drop("_stretch")

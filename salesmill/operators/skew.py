@@ -37,6 +37,15 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialise(hottest.select(key), "hot_keys")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys into all of the session's shuffle partitions, however small they are.
+
+    Adaptive execution merges partitions by their bytes. That misjudges rows which are about to be
+    expanded many times over, and exact copies, which compress to almost nothing.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _spacing(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SPACING_SETTING, str(DEFAULT_SPACING)))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ordered import in_order
 from salesmill.operators.ranking import top_per_group
+from salesmill.operators.skew import spread
 from salesmill.sources.workspace import materialise
 
 # Two products are close if a customer first bought them within this many products of each other.
@@ -44,7 +45,8 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int =
     first_rank = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + count)
     ranks = F.sequence(first_rank, F.col("place") + count).cast("array<bigint>")
     cues = (
-        history.withColumn("place", place)
+        spread(history, "customer_id")
+        .withColumn("place", place)
         .select("customer_id", F.posexplode(F.concat(F.array("product_id"), ranks)))
         .select("customer_id", (F.col("pos") > 0).alias("is_rank"), F.col("col").alias("cue"))
     )
@@ -90,7 +92,8 @@ def _companions(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     by_first_date = Window.partitionBy("customer_id").orderBy("first_date", "product_id")
     next_products = by_first_date.rowsBetween(1, CONTEXT)
     followed = (
-        owned.select("product_id", F.collect_list("product_id").over(next_products).alias("later"))
+        spread(owned, "customer_id")
+        .select("product_id", F.collect_list("product_id").over(next_products).alias("later"))
         .select("product_id", F.explode("later").alias("companion"))
         .groupBy("product_id", "companion")
         .count()

@@ -7,6 +7,7 @@ from salesmill.functions.text import is_known
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.learning import k_means, standardised
 from salesmill.operators.ordered import in_order
+from salesmill.operators.skew import spread
 from salesmill.plans.customers.value import buying_behaviour
 from salesmill.sources.workspace import materialise
 
@@ -46,7 +47,7 @@ def impute_segments(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     # Partitioned before they are expanded, the customers' rows need no further shuffle.
     matches = lookup_join(
-        traits.repartition("customer_id").select(*evidence),
+        spread(traits, "customer_id").select(*evidence),
         materialise(counts, "trait_counts"),
         ["trait", "band"],
         spread_by=["customer_id"],

@@ -63,16 +63,12 @@ def refresh_shop(
     registration date cannot be read.
     """
     at = processed_at or datetime.now(timezone.utc)
-
-    def read(table: str, path: str) -> DataFrame:
-        schema = schemas.BY_TABLE[table]
-        if infer_types:
-            return conform(read_csv(spark, path, multi_line=multi_line), schema)
-        return read_csv(spark, path, schema, multi_line)
-
-    tables = ORDERS.table, CUSTOMERS.table, PRODUCTS.table
-    exports = zip(tables, (orders_path, customers_path, products_path))
-    raw = dict(zip(tables, run_together(spark, *[partial(read, *export) for export in exports])))
+    paths = {
+        ORDERS.table: orders_path,
+        CUSTOMERS.table: customers_path,
+        PRODUCTS.table: products_path,
+    }
+    raw = _read_exports(spark, paths, infer_types, multi_line)
     cleaned = {
         "clean_orders": ORDERS.clean(raw[ORDERS.table], at),
         "clean_customers": clean_customers(raw[CUSTOMERS.table], at, strict_dates),
@@ -96,3 +92,15 @@ def refresh_shop(
 
         saved = {name: spark.table(f"{namespace}.{name}") for name in (MASTER, *report_builders)}
         return account_for({**raw, **cleaned, **saved})
+
+
+def _read_exports(
+    spark: SparkSession, paths: Mapping[str, str], infer_types: bool, multi_line: bool
+) -> dict[str, DataFrame]:
+    def read(table: str) -> DataFrame:
+        path, schema = paths[table], schemas.BY_TABLE[table]
+        if infer_types:
+            return conform(read_csv(spark, path, multi_line=multi_line), schema)
+        return read_csv(spark, path, schema, multi_line)
+
+    return dict(zip(paths, run_together(spark, *[partial(read, table) for table in paths])))

@@ -1,4 +1,4 @@
-"""Session set-up and a helper for running independent Spark actions side by side."""
+"""Session set-up, temporary settings, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor

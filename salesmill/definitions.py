@@ -15,14 +15,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import salesmill
+from salesmill import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
+SALES_PACKAGES = (plans, streaming)
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` in the packages' ``queries`` modules."""
-    found = pkgutil.walk_packages(salesmill.__path__, f"{salesmill.__name__}.")
+    """Every public function of ``(spark, data_dir)`` in the sales packages' ``queries`` modules."""
+    found = [
+        module
+        for package in SALES_PACKAGES
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function

@@ -89,6 +89,16 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create one small file on any file system that Spark can write. It must not exist yet."""
+    file_system, path = _hadoop_path(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _hadoop_path(spark, location)

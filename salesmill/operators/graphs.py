@@ -1,12 +1,12 @@
 """Graph algorithms as repeated joins. Every pass is written to shared storage."""
 
-from itertools import count, pairwise
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import lookup_join
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch, materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,23 +17,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours has the smallest hash. The graph shrinks by a constant share whatever its shape, so
     even a long chain takes a logarithmic number of ever cheaper passes.
     """
+    with Scratch(edges.sparkSession, "contraction") as scratch:
+        return materialise(_contract(edges, scratch), "components")
+
+
+def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Both sides of every join come from a shuffle, so adaptive execution splits a hub's rows."""
     merges = []
     for attempt in count():
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialise(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+        edges = scratch.materialise(edges.where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             break
         # Each hash serves two passes, within which a star of any size collapses entirely.
-        merged = materialise(_smallest_neighbours(edges, seed=attempt // 2), "merged_nodes")
-        merges.append(merged)
+        merges.append(scratch.materialise(_smallest_neighbours(edges, seed=attempt // 2)))
         for end, other in (("a", "b"), ("b", "a")):
-            edges = lookup_join(edges, merged.withColumnRenamed("node", end), [end], [other])
+            edges = edges.join(merges[-1].withColumnRenamed("node", end), end)
             edges = edges.select(F.col("component").alias(end), other)
 
-    labels = merges[-1] if merges else edges.toDF("node", "component")
-    for later, merged in pairwise(reversed(merges)):
-        finals = labels.toDF("component", "_final")
-        labels = lookup_join(merged, finals, ["component"], ["node"], sized_like=later)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merged in reversed(merges):
+        labels = merged.join(labels.toDF("component", "_final"), "component", "left")
         labels = labels.select("node", F.coalesce("_final", "component").alias("component"))
     return labels
 
@@ -63,12 +67,17 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialise(_links(nodes, edges, damping), "links")
+    with Scratch(nodes.sparkSession, "walk") as scratch:
+        links = scratch.materialise(_links(nodes, edges, damping))
+        return materialise(_walk(links, tolerance, steps_per_pass, scratch), "scores")
+
+
+def _walk(links: DataFrame, tolerance: float, steps_per_pass: int, scratch: Scratch) -> DataFrame:
     followed = links.groupBy("node").agg(F.sum("share").alias("followed"))
     state = followed.select("node", "followed", F.lit(1.0).alias("score"), F.lit(0.0).alias("last"))
 
     while True:
-        state = materialise(state, "scores")
+        state = scratch.materialise(state)
         size, mass, jumping, moved = state.agg(
             F.count("*"),
             F.sum("score"),

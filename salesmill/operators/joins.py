@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.skew import fits_broadcast, landmarks
+from salesmill.operators.skew import fits_broadcast, salt_slices
 
 
 def join_with_nulls(
@@ -46,8 +46,7 @@ def lookup_join(
         return facts.join(F.broadcast(dimension), keys, how)
 
     counted = (facts if census is None else census).select(*keys, *spread_by)
-    slices = landmarks(counted).groupBy(*keys).agg(F.count("*").alias("_slices"))
-    hot = F.broadcast(slices.where(F.col("_slices") > 1))
+    hot = F.broadcast(salt_slices(counted, keys, "_slices"))
     ways = F.coalesce("_slices", F.lit(1))
     salted = join_with_nulls(facts, hot, keys, "left").withColumn(
         "_salt", F.pmod(F.hash(*spread_by), ways)
@@ -62,12 +61,14 @@ def lookup_join(
 def star_join(
     facts: DataFrame,
     dimensions: Sequence[tuple[DataFrame, str]],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Flatten a star: left-join each ``(dimension, key)`` in turn, keeping every fact row.
 
     Each key moves to the front. Clashing column names are refused here, rather than at the write.
+    Without ``spread_by`` the facts are read only once and hot keys are left to adaptive execution,
+    which suffices if the dimensions are stored tables.
     """
     census = facts if census is None else census
     for dimension, key in dimensions:
@@ -75,5 +76,8 @@ def star_join(
         clashes = [name for name in dimension.columns if name.lower() in taken]
         if clashes:
             raise ValueError(f"the table joined on {key} repeats the columns {clashes}")
-        facts = lookup_join(facts, dimension, [key], spread_by, census=census)
+        if spread_by:
+            facts = lookup_join(facts, dimension, [key], spread_by, census=census)
+        else:
+            facts = facts.join(dimension, key, "left")
     return facts

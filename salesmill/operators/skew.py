@@ -5,6 +5,8 @@ holds landmarks in proportion to its rows, so they tell a join how many ways to
 They only steer the work: results never depend on them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,29 +14,32 @@ from salesmill.sources.workspace import materialise
 
 SPACING_SETTING = "spark.salesmill.rowsPerLandmark"
 DEFAULT_SPACING = 20_000
-MAX_LANDMARKS = 100_000
+MAX_HOT_KEYS = 100_000
 
 
-def landmarks(rows: DataFrame) -> DataFrame:
-    """At most ``MAX_LANDMARKS`` distinct rows, which makes them safe to broadcast.
+def salt_slices(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The keys with several landmarks, and under ``name`` how many they have.
 
-    On larger tables they simply lie further apart. The choice depends on the values alone, so
-    every branch of a plan and every retried task sees the same ones.
+    Landmarks are counted per key where they lie. Only the ``MAX_HOT_KEYS`` hottest keys go on,
+    which makes them safe to broadcast, and they are stored, so that they are worked out once.
     """
-    draw = F.xxhash64(*rows.columns)
-    picked = rows.where(draw <= 2**64 // _spacing(rows) - 2**63 - 1).distinct()
-    return picked.orderBy(draw, *rows.columns).limit(MAX_LANDMARKS)
+    picked = rows.where(F.xxhash64(*rows.columns) <= 2**64 // _spacing(rows) - 2**63 - 1)
+    return _hottest(picked.distinct(), keys).withColumnRenamed("count", name)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most ``MAX_LANDMARKS`` keys that hold very many rows, even if those are exact copies.
+    """At most ``MAX_HOT_KEYS`` keys that hold very many rows, even if those are exact copies.
 
     Copies share one hash, so here rows are picked by position. The keys are stored, to be the
     same wherever they are used.
     """
-    picked = rows.select(key).sample(fraction=1 / _spacing(rows), seed=0).groupBy(key).count()
-    hottest = picked.where(F.col("count") > 1).orderBy(F.desc("count")).limit(MAX_LANDMARKS)
-    return materialise(hottest.select(key), "hot_keys")
+    picked = rows.select(key).sample(fraction=1 / _spacing(rows), seed=0)
+    return _hottest(picked, [key]).select(key)
+
+
+def _hottest(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    several = picked.groupBy(*keys).count().where(F.col("count") > 1)
+    return materialise(several.orderBy(F.desc("count")).limit(MAX_HOT_KEYS), "hot_keys")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -59,13 +59,15 @@ class MinHash:
 
         With a uniform prior, m matches among n hashes leave the similarity Beta(m + 1, n - m + 1)
         distributed. Its mass above t is the chance of at most m successes in n + 1 trials of t.
+        The bound leaves a margin, as a pair right at t is lost a few times as often as that.
         """
+        bound = self.miss_probability / (4 * self.batches)
 
         def least(seen: int) -> int:
             t, trials = self._ratio, seen + 1
             terms = (math.comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(trials))
             masses = accumulate(map(float, terms))
-            return min(seen, sum(mass < self.miss_probability / self.batches for mass in masses))
+            return min(seen, sum(mass < bound for mass in masses))
 
         return [least(HASHES_PER_BATCH * (batch + 1)) for batch in range(self.batches)]
 

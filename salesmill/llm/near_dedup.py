@@ -103,13 +103,13 @@ def _link(
 
     visits = members.select(F.col("envoy").alias("node"), "cell")
     links = _compare(residents, visits, scheme, among_residents=True)
-    groups = scratch.materialise(connected_components(links))
+    groups = connected_components(links)
 
     visits = scratch.materialise(_remaining_visits(_labelled(members, groups), scratch))
     if visits.isEmpty():
         return groups
     links = _compare(residents, visits, scheme, among_residents=False)
-    return scratch.materialise(connected_components(links.union(groups)))
+    return connected_components(links.union(groups))
 
 
 def _shared_buckets(texts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -59,8 +59,8 @@ class QualityModel:
         cls,
         statistics: DataFrame,
         labels: DataFrame,
-        pooling: float = 0.5,
-        shrinkage: float = 0.1,
+        pooling: float = 0.6,
+        shrinkage: float = 0.01,
     ) -> "QualityModel":
         """Learn from :func:`document_statistics` and labels ``(doc_id, quality)`` of 0 or 1.
 

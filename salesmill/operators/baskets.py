@@ -6,14 +6,16 @@ also occurs with one who is not among the ``m - 1`` largest. So the largest are
 they are only probed for the candidates that the others bring up, and no result is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from salesmill.operators.accounting import union_all
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ranking import top_rows
 from salesmill.operators.skew import spread
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch, materialise
 
 # A basket is expanded in strips of this many items, each of which may go to another task.
 _STRIP = 64
@@ -35,22 +37,26 @@ def frequent_pairs(purchases: DataFrame, min_owners: int) -> DataFrame:
     probes = min_owners - 1
     largest = top_rows(work, [F.desc("work"), "owner"], probes).select("owner", "position")
     largest = F.broadcast(largest)
-    pairs = _counted_pairs(baskets.join(largest, "owner", "left_anti"))
+    pairs = pairs_within(baskets.join(largest, "owner", "left_anti"), ["owner", "visit"], "owner")
+    pairs = pairs.agg(F.count_distinct("owner").alias("owners"))
     if probes:
         pairs = _with_probed_owners(pairs, baskets.join(largest, "owner"), probes)
     return pairs.where(F.col("owners") >= min_owners)
 
 
-def _counted_pairs(baskets: DataFrame) -> DataFrame:
-    """Expand the baskets straight into a partial aggregation, a large one strip by strip."""
+def pairs_within(baskets: DataFrame, keys: Sequence[str], *carried: str) -> GroupedData:
+    """Group the baskets by each pair ``item_a < item_b`` of their two or more sorted ``items``.
+
+    Baskets are expanded straight into a partial aggregation, a large one strip by strip.
+    """
     starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_STRIP))
-    strips = spread(baskets.withColumn("start", F.explode(starts)), "owner", "visit", "start")
-    strips = strips.select("owner", F.slice("items", F.col("start"), F.size("items")).alias("rest"))
+    strips = spread(baskets.withColumn("start", F.explode(starts)), *keys, "start")
+    rest = F.slice("items", F.col("start"), F.size("items"))
+    strips = strips.select(*carried, rest.alias("rest"))
     return (
         strips.select("*", F.posexplode(F.slice("rest", 1, _STRIP)).alias("index", "item_a"))
-        .select("owner", "item_a", F.explode(_after_index("rest")).alias("item_b"))
+        .select(*carried, "item_a", F.explode(_after_index("rest")).alias("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count_distinct("owner").alias("owners"))
     )
 
 
@@ -82,20 +88,26 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
     pass. A basket is carried along as the frequent sets it contains, each with those of its later
     items that can still extend it, so the work shrinks as fast as the sets become rare.
     """
+    with Scratch(holdings.sparkSession, "growing_sets") as scratch:
+        return materialise(_grow_sets(holdings, min_owners, scratch), "item_sets")
+
+
+def _grow_sets(holdings: DataFrame, min_owners: int, scratch: Scratch) -> DataFrame:
     singles = holdings.groupBy("item").count().where(F.col("count") >= min_owners).select("item")
     baskets = (
         lookup_join(holdings, singles, ["item"], ["owner"], how="left_semi")
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
     )
-    baskets = materialise(baskets.where(F.size("rest") > 1), "baskets")
+    baskets = scratch.materialise(baskets.where(F.size("rest") > 1))
     ordinary, masks = _set_aside_largest(baskets, min(min_owners - 1, _MASK_BITS))
+    masks = scratch.materialise(masks)
 
     open_sets = _grown(spread(ordinary, "owner").withColumn("items", F.slice("rest", 1, 0)))
     frequent = masks.select(F.array("item").alias("items"), F.col("item_mask").alias("mask"))
     found = []
     while True:
-        extended = materialise(_extensions(open_sets, frequent, masks, min_owners), "item_sets")
+        extended = scratch.materialise(_extensions(open_sets, frequent, masks, min_owners))
         frequent = extended.withColumn("items", F.array_append("items", F.col("item")))
         found.append(frequent.select("items", "owners"))
         viable = extended.groupBy("items").agg(F.collect_list("item").alias("viable"))
@@ -105,7 +117,7 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
         narrowed = lookup_join(open_sets, viable, ["items"], ["owner"], how="inner").select(
             "owner", "items", F.array_intersect("rest", "viable").alias("rest")
         )
-        open_sets = _grown(materialise(narrowed.where(F.size("rest") > 1), "open_sets"))
+        open_sets = _grown(scratch.materialise(narrowed.where(F.size("rest") > 1)))
 
 
 def _set_aside_largest(baskets: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
@@ -118,7 +130,7 @@ def _set_aside_largest(baskets: DataFrame, count: int) -> tuple[DataFrame, DataF
         .groupBy("item")
         .agg(F.bit_or(F.expr("shiftleft(1L, position - 1)")).alias("item_mask"))
     )
-    return baskets.join(largest, "owner", "left_anti"), materialise(masks, "item_masks")
+    return baskets.join(largest, "owner", "left_anti"), masks
 
 
 def _after_index(items: str) -> Column:

@@ -1,18 +1,20 @@
 """Summaries of a fixed size that are merged across tasks instead of shuffling the rows."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import year_and_month
+from salesmill.functions.money import AMOUNT
 from salesmill.functions.text import is_known
 from salesmill.plans.retail.reports import REGION_PERIOD
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch and a standard error of about 0.8%.
 REACH_PRECISION = 14
-# The rank of an estimated quantile is off by at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 2000
+# With KLL sketches of this size, 99 of 100 estimated quantiles are off by under 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4000
 
 
 def reach_summaries(orders: DataFrame) -> DataFrame:
@@ -48,13 +50,22 @@ def customer_reach(summaries: DataFrame) -> DataFrame:
 
 
 def sale_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the sale amount per region and booking period."""
-    estimates = F.percentile_approx("net_amount", [k / 100 for k in percentiles], QUANTILE_ACCURACY)
-    return sales.groupBy(*REGION_PERIOD).agg(
+    """Estimated percentiles of the sale amount per region and booking period.
+
+    Whole cents are sketched, as a double could not give back every amount exactly.
+    """
+    cents = (F.col("net_amount") * 100).cast("bigint")
+    sketched = sales.groupBy(*REGION_PERIOD).agg(
         F.count("*").alias("total_orders"),
-        *[estimates[index].alias(f"p{k}") for index, k in enumerate(percentiles)],
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
 
+    def estimate(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (found * F.lit(Decimal("0.01"))).cast(AMOUNT).alias(f"p{percent}")
+
+    return sketched.select(*REGION_PERIOD, "total_orders", *map(estimate, percentiles))
+
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The non-null values of the id ``columns`` that hold at least ``share`` of the rows.

@@ -14,9 +14,6 @@ from salesmill.sources.workspace import materialise
 
 # Each year of history counts this much of the year after it towards a state's share.
 YEARLY_DECAY = 0.8
-# Growth is measured over this many years, and carried forward only within these yearly factors.
-GROWTH_YEARS = 2
-GROWTH_LIMITS = (0.7, 1.4)
 
 
 def discount_response(sales: DataFrame) -> DataFrame:
@@ -91,8 +88,8 @@ def _overall_forecast(totals: dict[int, float], ahead: int) -> float:
     rates = [
         revenue / totals[age + 12]
         for age, revenue in totals.items()
-        if age < 12 * GROWTH_YEARS and totals.get(age + 12, 0) > 0
+        if revenue > 0 and totals.get(age + 12, 0) > 0
     ]
-    growth = min(max(median(rates or [1.0]), GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
+    growth = median(rates or [1.0])
     same_month = range(11 - ahead % 12, span, 12)
     return median(totals.get(age, 0.0) * growth ** ((age + 1 + ahead) // 12) for age in same_month)

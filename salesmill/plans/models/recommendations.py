@@ -1,8 +1,9 @@
 """Item-to-item product recommendations, with popularity as the common base.
 
 A candidate's score is its share of all purchases plus, for each product the customer has, how
-much more often than chance the two are bought close together. The work is linear in the
-purchases: customers are never paired with the catalogue, nor a history with itself.
+much more often than chance the two are in one history. Every history counts whole. Customers are
+never paired with the catalogue: a product is scored only if it is popular enough to make their
+list or something of theirs pulls it up, so the lists are exactly the best under the model.
 """
 
 from datetime import date
@@ -10,18 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.operators.baskets import pairs_within
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ordered import in_order
 from salesmill.operators.ranking import top_per_group
 from salesmill.operators.skew import spread
 from salesmill.sources.workspace import materialise
 
-# Two products are close if a customer first bought them within this many products of each other.
-CONTEXT = 16
-# The model keeps this many companions for every product.
-COMPANIONS = 10
+# Co-occurrences pull by their excess over chance less this many of their standard errors.
+STANDARD_ERRORS = 1.25
 # Added to a product's co-occurrences, so that a few chance ones do not make a strong companion.
-SHRINKAGE = 50
+SHRINKAGE = 20
 
 
 def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
@@ -88,26 +88,27 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each product's strongest companions, with their ``share`` and the product's ``pull``."""
-    by_first_date = Window.partitionBy("customer_id").orderBy("first_date", "product_id")
-    next_products = by_first_date.rowsBetween(1, CONTEXT)
-    followed = (
-        spread(owned, "customer_id")
-        .select("product_id", F.collect_list("product_id").over(next_products).alias("later"))
-        .select("product_id", F.explode("later").alias("companion"))
-        .groupBy("product_id", "companion")
-        .count()
+    """All products that a product pulls up, with their ``share`` and that ``pull``."""
+    histories = owned.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list("product_id")).alias("items")
+    )
+    # A pair says less the longer its history is. Decimal sums do not depend on the rows' order.
+    weight = F.pow(F.size("items") - 1, -0.5).cast("decimal(5,4)")
+    histories = histories.where(F.size("items") > 1).withColumn("weight", weight)
+    histories = histories.withColumn("square", (weight * weight).cast("decimal(8,7)"))
+    pairs = pairs_within(histories, ["customer_id"], "weight", "square").agg(
+        F.sum("weight").alias("together"), F.sum("square").alias("variance")
+    )
+    either_way = F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("companion")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("companion")),
     )
     together = (
-        followed.union(followed.select("companion", "product_id", "count"))
-        .groupBy("product_id", "companion")
-        .agg(F.sum("count").alias("together"))
+        pairs.select(F.inline(either_way), "together", "variance")
         .withColumn("overall", F.sum("together").over(Window.partitionBy("product_id")))
         .join(popularity.select(F.col("product_id").alias("companion"), "share"), "companion")
     )
-    excess = F.col("together") - F.col("overall") * F.col("share")
-    # As a decimal, a customer's sum of pulls does not depend on the order of its terms.
-    pull = (excess / (F.col("overall") + SHRINKAGE)).cast("decimal(8,7)").alias("pull")
-    pulls = together.select("product_id", "companion", "share", pull).where(F.col("pull") > 0)
-    strongest = top_per_group(pulls, ["product_id"], [F.desc("pull"), "companion"], COMPANIONS)
-    return strongest.drop("position")
+    by_chance = F.col("overall") * F.col("share") + STANDARD_ERRORS * F.sqrt("variance")
+    pull = (F.col("together") - by_chance) / (F.col("overall") + SHRINKAGE)
+    pulls = together.withColumn("pull", pull.cast("decimal(8,7)")).where("pull > 0")
+    return pulls.select("product_id", "companion", "share", "pull")

@@ -1,5 +1,6 @@
 """Sketches and samples stay within their stated errors."""
 
+from decimal import Decimal
 from math import ceil, sqrt
 
 import numpy as np
@@ -7,8 +8,10 @@ import pytest
 
 from salesmill.plans.estimates import queries
 from salesmill.plans.estimates.samples import sample_by_state
+from salesmill.plans.estimates.sketches import sale_value_quantiles
+from salesmill.sources import schemas
 from salesmill.sources.inputs import read_raw
-from tests.support import sql_result, tuples
+from tests.support import frame, sql_result, tuples
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +83,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_partitioning(spark, awkward_dir
     assert sample == drawn(raw.repartition(5), seed=1) != drawn(raw, seed=2)
     orders = sql_result("clean_orders", awkward_dir).num_rows
     assert sum(weight for _, weight in sample) == pytest.approx(orders)
+
+
+def test_estimated_quantiles_of_huge_amounts_are_exact_to_the_cent(spark):
+    amounts = [Decimal("1234567890123456.78"), Decimal("9999999999999999.99")]
+    sales = frame(spark, schemas.RETAIL_SALES, [{"net_amount": amount} for amount in amounts])
+    assert tuples(sale_value_quantiles(sales), "p50", "p99") == [tuple(amounts)]

@@ -11,6 +11,7 @@ import pytest
 from salesmill.operators.learning import fit_logistic
 from salesmill.plans.models import queries
 from salesmill.plans.models.demand import state_revenue_forecast
+from salesmill.plans.models.recommendations import recommend
 from salesmill.plans.models.segments import impute_segments
 from salesmill.sources import schemas
 from tests import awkward_tables
@@ -65,6 +66,15 @@ def test_one_freak_month_does_not_move_the_forecast(spark):
     assert forecast == [(month, pytest.approx(100 + month.month)) for month in months[-6:]]
 
 
+@pytest.mark.parametrize("growth", [2, 0.5])
+def test_the_forecast_follows_steep_growth_and_decline(spark, growth):
+    months = [date(year, month, 1) for year in range(2021, 2025) for month in range(1, 13)]
+    rows = [("North", month, Decimal(800 * growth ** (month.year - 2021))) for month in months]
+    orders = frame(spark, "shipping_state string, order_date date, net_amount decimal(18,2)", rows)
+    forecast = tuples(state_revenue_forecast(orders, JULY), "forecast_revenue")
+    assert forecast == [(pytest.approx(800 * growth**3),)] * 6
+
+
 def test_clusters_are_stable_and_tighter_than_revenue_bands(spark, data_dir):
     found = queries.customer_value_clusters(spark, data_dir).toPandas()
     found = found.sort_values(["total_revenue", "customer_id"], ignore_index=True)
@@ -162,6 +172,16 @@ def test_recommendations_hit_more_often_than_popularity(spark, data_dir):
     assert our_hits > popular_hits
 
 
+def test_products_pull_however_many_they_are_and_however_far_apart_they_were_bought(spark):
+    fans = [(fan, item, date(2024, 1, item)) for fan in range(20) for item in range(1, 31)]
+    others = [(at, item, date(2024, 1, 1)) for at in range(20, 40) for item in range(31, 61)]
+    history = [*fans, *others, (99, 1, date(2024, 1, 1))]
+    orders = frame(spark, "customer_id long, product_id long, order_date date", history)
+    lists = recommend(orders, orders.select("product_id").distinct(), JULY, count=59)
+    scores = dict(tuples(lists.where("customer_id = 99"), "product_id", "score"))
+    assert min(scores[item] for item in range(2, 31)) > max(scores[item] for item in range(31, 61))
+
+
 def test_recommendations_run_out_only_when_the_candidates_do(spark, at_scale, awkward_dir):
     ours, _ = checked_recommendations(spark, awkward_dir)
     assert min(map(len, ours.values())) == 0 < max(map(len, ours.values()))
@@ -173,6 +193,7 @@ def test_recommendations_run_out_only_when_the_candidates_do(spark, at_scale, aw
         (queries.state_revenue_forecast, ("shipping_state", "month_start", "forecast_revenue")),
         (queries.repeat_purchase_scores, ("customer_id", "probability")),
         (queries.return_risk_scores, ("order_id", "probability")),
+        (queries.product_recommendations, ("customer_id", "position", "product_id", "score")),
     ],
 )
 def test_held_out_outcomes_do_not_move_any_prediction(spark, awkward_dir, tmp_path, query, columns):

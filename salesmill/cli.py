@@ -5,28 +5,33 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.definitions import ready_made_queries
 from salesmill.plans.changes.feed import merge_changes
+from salesmill.plans.customers.erasure import erase_customers
 from salesmill.plans.deliveries.loading import ingest_files, merge_files
-from salesmill.plans.incremental import backlog
+from salesmill.plans.incremental import backlog, nightly
 from salesmill.plans.incremental.loads import IncrementalLoad, compact_versions, database_load
-from salesmill.plans.incremental.marks import StoredMarks
+from salesmill.plans.incremental.marks import ControlColumns, StoredMarks
 from salesmill.plans.retail.refresh import refresh_retail
+from salesmill.plans.shop.dimensions import update_dimensions
+from salesmill.plans.shop.master import read_master
 from salesmill.plans.shop.refresh import refresh_shop
-from salesmill.plans.shop.rules import ORDERS
+from salesmill.plans.shop.rules import CUSTOMERS, ORDERS, PRODUCTS
 from salesmill.session import build_session
 from salesmill.sources import catalog, schemas
-from salesmill.sources.csv_files import read_whole_files
+from salesmill.sources.csv_files import read_csv, read_whole_files
 from salesmill.sources.database import Database
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.stored import StoredTable
 from salesmill.sources.tables import FrameTable
 from salesmill.streaming import runner
 from salesmill.streaming.deployments import STREAM_JOBS, Deployment
+from salesmill.streaming.landing import follow_landing_folder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,10 +62,18 @@ def _refresh_shop(spark: SparkSession, args: Namespace) -> None:
         "infer_types": args.infer_types,
         "multi_line": not args.single_line,
         "strict_dates": args.strict_dates,
+        "quarantine_dir": args.quarantine,
     }
     _show(refresh_shop(spark, *paths, args.namespace, args.format, **options))
 
 
+def _update_dimensions(spark: SparkSession, args: Namespace) -> None:
+    """Carry new CSV exports of customers and products into the saved master and its reports."""
+    customers = read_csv(spark, args.customers, schemas.SHOP_CUSTOMERS)
+    products = read_csv(spark, args.products, schemas.SHOP_PRODUCTS)
+    _show(update_dimensions(customers, products, args.namespace, args.format))
+
+
 def _refresh_retail(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the retail reports from a catalog table."""
     _show(refresh_retail(spark, args.source_table, args.namespace, args.format))
@@ -70,7 +83,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Load what changed in a source since its mark into a stored target."""
     rows = spark.table(args.source_table) if args.source_table else spark.read.parquet(args.source)
     target = StoredTable(spark, args.target, [args.key])
-    control = StoredMarks(StoredTable(spark, args.control))
+    control = StoredMarks(StoredTable(spark, args.control), ControlColumns(*args.control_columns))
     load = IncrementalLoad(FrameTable(rows), target, control, args.name, args.key, args.stamp)
     log = StoredTable(spark, f"{target.path}_batch_log", backlog.LOG_KEYS)
     modes = {
@@ -84,20 +97,52 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.name} is loaded through {control.lookup(args.name)}")
 
 
+def _load_all(spark: SparkSession, args: Namespace) -> None:
+    """Run the loads of a JSON list of name, source, target, key and stamp, even if some fail."""
+    loads = [
+        nightly.PlannedLoad(
+            entry["name"],
+            partial(spark.read.parquet, entry["source"]),
+            StoredTable(spark, entry["target"]),
+            entry["key"],
+            entry["stamp"],
+        )
+        for entry in json.loads(Path(args.plan).read_text())
+    ]
+    control = StoredTable(spark, args.control)
+    reports = nightly.run_loads(loads, control, ControlColumns(*args.control_columns))
+    for report in reports:
+        print(f"{report.name}: {report.outcome}, {report.result.appended_rows} rows appended")
+    if any(report.error for report in reports):
+        raise SystemExit(1)
+
+
 def _load_database(spark: SparkSession, args: Namespace) -> None:
-    """Append what changed in a SQL table since its mark to another table of the database."""
-    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections)
+    """Load what changed in a SQL table since its mark into another SQL table."""
+
+    def connect(url: str, file: str | None) -> Database:
+        properties = json.loads(Path(file).read_text()) if file else {}
+        return Database(spark, url, properties, args.connections)
+
     tables = args.source_table, args.target_table, args.control_table
-    print(database_load(database, *tables, args.name, args.key, args.stamp).append())
+    load = database_load(
+        connect(args.url, args.properties),
+        *tables,
+        args.name,
+        args.key,
+        args.stamp,
+        args.target_url and connect(args.target_url, args.target_properties),
+        ControlColumns(*args.control_columns),
+    )
+    print(load.upsert() if args.mode == "upsert" else load.append())
 
 
 def _ingest_files(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery of CSV order files to a raw table, and malformed lines to a quarantine."""
     tables = StoredTable(spark, args.target), StoredTable(spark, args.quarantine)
     ingest_files(read_whole_files(spark, args.files), *tables, args.delivery)
-    accepted, rejected = (table.read_tagged(args.delivery).count() for table in tables)
-    print(f"{accepted} lines accepted, {rejected} rejected")
+    accepted, rejected = (table.read().count() for table in tables)
+    print(f"the tables now hold {accepted} accepted and {rejected} rejected lines")
 
 
 def _merge_files(spark: SparkSession, args: Namespace) -> None:
@@ -129,14 +174,35 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a streaming job's tables current from the Parquet files in a landing folder."""
+    """Keep a streaming job's tables current from the files in a landing folder."""
     job = STREAM_JOBS[args.job]
-    stream = runner.arrivals(spark, args.landing, schemas.BY_TABLE[job.reads])
+    if job.reads == "order_files" and not args.parquet:
+        stream = runner.arriving_csv_files(spark, args.landing)
+    else:
+        stream = runner.arrivals(spark, args.landing, schemas.BY_TABLE[job.reads])
     writer, result = job.wire(stream, Deployment(spark, args.output, args.data))
     runner.start(spark, writer, f"{args.output}/checkpoint", args.every).awaitTermination()
     print(f"{result.path} is current")
 
 
+def _follow_orders(spark: SparkSession, args: Namespace) -> None:
+    """Apply newly landed CSV order files to a stored master, and replace the shop's reports."""
+    site = Deployment(spark, args.output, args.data)
+    master = site.table("sales_master", ORDERS.key)
+    if not master.exists():
+        master.replace(read_master(spark, args.data))
+    dimensions = [rules.clean(site.fixed(rules.table)) for rules in (CUSTOMERS, PRODUCTS)]
+    stores = master, site.table("quarantine"), f"{args.output}/checkpoint"
+    follow_landing_folder(args.landing, *dimensions, *stores, args.namespace, args.format)
+
+
+def _erase_customers(spark: SparkSession, args: Namespace) -> None:
+    """Erase the requested customers from stored tables, and list the folders still to delete."""
+    tables = [StoredTable(spark, path) for path in (args.customers, args.orders, args.master)]
+    for folder in erase_customers(spark.read.parquet(args.requests), *tables):
+        print(folder)
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a table's earlier versions, which retention may delete."""
     if args.table:
@@ -177,6 +243,10 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "--landing", "--output", "--data")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--parquet", action="store_true", help="order files land as table rows")
+
+    personal = "--customers", "--orders", "--master"
+    command("erase-customers", _erase_customers, "--requests", *personal)
 
     which = command("superseded", _superseded).add_mutually_exclusive_group(required=True)
     which.add_argument("--table", help="a catalog table")
@@ -192,10 +262,14 @@ def _add_catalog_commands(command: Callable[..., ArgumentParser]) -> None:
     shop.add_argument(
         "--single-line", action="store_true", help="no field holds a line break: split large files"
     )
+    shop.add_argument("--quarantine", help="a folder for the rows that refuse a run")
+    dimensions = command("update-dimensions", _update_dimensions, *exports[1:], "--namespace")
+    folders = "--landing", "--output", "--data"
+    follow = command("follow-orders", _follow_orders, *folders, "--namespace")
     retail = command("refresh-retail", _refresh_retail, "--source-table", "--namespace")
     publish = command("publish", _publish, "--target", "--table")
     publish.add_argument("--partition-by", nargs="+", default=())
-    for saving in (shop, retail, publish):
+    for saving in (shop, dimensions, follow, retail, publish):
         saving.add_argument("--format", default="parquet", help="the format of the saved tables")
 
 
@@ -212,6 +286,15 @@ def _add_load_commands(command: Callable[..., ArgumentParser]) -> None:
     database = command("load-database", _load_database, "--url", *tables, "--name")
     database.add_argument("--properties", help="a JSON file of JDBC properties, such as the login")
     database.add_argument("--connections", type=int, default=8)
+    database.add_argument("--target-url", help="if the target lies in another database")
+    database.add_argument("--target-properties", help="a JSON file like --properties, for that one")
+    database.add_argument("--mode", choices=("append", "upsert"), default="append")
+
+    load_all = command("load-all", _load_all, "--plan", "--control")
+    for marked in (load, database, load_all):
+        marked.add_argument(
+            "--control-columns", nargs=2, default=ControlColumns(), metavar=("NAME", "MARK")
+        )
 
     command("ingest-files", _ingest_files, "--files", "--delivery", "--target", "--quarantine")
     command("merge-files", _merge_files, "--files", "--data", "--target")

@@ -55,7 +55,7 @@ def standalone_sql(path: Path) -> str:
         for entry in (entry for line in declared for entry in line.split(", ")):
             name, _, alias = entry.partition(" as ")
             if (alias or name) not in used:
-                used[alias or name] = read(sql_files()[name])
+                used[alias or name] = read(sql_files().get(name) or file.with_stem(name))
         return text
 
     statement = read(path)

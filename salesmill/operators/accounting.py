@@ -1,37 +1,79 @@
 """Row counts and control totals, with which a job accounts for each of its stages."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.money import TOTAL, or_zero, total
+from salesmill.session import temporary_settings
 from salesmill.sources.workspace import materialise
 
 REVENUE_COLUMNS = ("net_amount", "total_revenue")
 
+# When a stage gives no rows, this rule takes it out of the plan, and its measurements with it.
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_DROPS_EMPTY_STAGES = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def account_for(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per dataset with its ``row_count`` and ``revenue``, null if it has none.
+class Tally(ExitStack):
+    """Rows and revenue of datasets, taken as they pass on their way to a write in a ``with`` block.
+
+    A map stage that is run again after a lost executor may be counted again, so these figures are
+    for reporting. They are never too low.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+        self.observations: dict[str, Observation] = {}
+
+    def __enter__(self) -> "Tally":
+        excluded = [self._spark.conf.get(_EXCLUDED_RULES, None), _DROPS_EMPTY_STAGES]
+        settings = {_EXCLUDED_RULES: ",".join(filter(None, excluded))}
+        self.enter_context(temporary_settings(self._spark, settings))
+        return self
+
+    def count(self, name: str, rows: DataFrame, *further: Column) -> DataFrame:
+        """The same rows, measured under this name together with any ``further`` aggregates."""
+        self.observations[name] = Observation()
+        return rows.observe(self.observations[name], *_measures(rows), *further)
+
+    def figures(self, name: str) -> dict:
+        """What was measured under a name, once those rows have been written."""
+        return self.observations[name].get
+
+
+def account_for(datasets: Mapping[str, DataFrame], tally: Tally | None = None) -> DataFrame:
+    """One row per dataset, given or tallied, with its ``row_count`` and ``revenue``, if it has any.
 
     The figures are taken now, in one job, so they still describe this run after the next one.
     """
+    figures = [
+        rows.agg(F.lit(name).alias("dataset"), *_measures(rows)) for name, rows in datasets.items()
+    ]
+    if tally:
+        found = {name: tally.figures(name) for name in tally.observations}
+        entries = [
+            F.struct(F.lit(name), F.lit(seen["row_count"]), F.lit(seen["revenue"]))
+            for name, seen in found.items()
+        ]
+        listed = F.array(*[entry.cast(figures[0].schema.toNullable()) for entry in entries])
+        figures.append(figures[0].sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+    return materialise(union_all(figures), "run_summary")
 
-    def measure(name: str, rows: DataFrame) -> DataFrame:
-        amounts = [column for column in REVENUE_COLUMNS if column in rows.columns]
-        revenue = total(amounts[0]) if amounts else F.lit(None).cast(TOTAL)
-        return rows.agg(
-            F.lit(name).alias("dataset"), F.count("*").alias("row_count"), revenue.alias("revenue")
-        )
 
-    figures = union_all(measure(name, rows) for name, rows in datasets.items())
-    return materialise(figures, "run_summary")
+def _measures(rows: DataFrame) -> list[Column]:
+    amounts = [column for column in REVENUE_COLUMNS if column in rows.columns]
+    revenue = total(amounts[0]) if amounts else F.lit(None).cast(TOTAL)
+    return [F.count(F.lit(1)).alias("row_count"), revenue.alias("revenue")]
 
 
 def restated_groups(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,8 +33,13 @@ def store_changes(target: StoredTable, last: DataFrame) -> None:
 
 
 def merge_changes(target: StoredTable, changes: DataFrame, key: str = "sale_id") -> None:
-    """Apply the changes to a stored copy of the source. Only the changed rows are written."""
-    store_changes(target, last_changes(changes, key))
+    """Apply the changes to a stored copy of the source. Only the changed rows are written.
+
+    The table remembers each key's last commit, deletes included, so parts of the feed may be
+    merged in any order and any number of times.
+    """
+    last = last_changes(changes, key).withColumn("_commit", F.struct(*COMMIT_ORDER))
+    target.merge(last.drop(*COMMIT_ORDER), removed="is_delete", version="_commit")
 
 
 def version_history(snapshot: DataFrame, changes: DataFrame, key: str = "sale_id") -> DataFrame:

@@ -15,6 +15,8 @@ from salesmill.session import run_together
 from salesmill.sources.stored import StoredTable
 from salesmill.sources.workspace import Scratch, materialise
 
+ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
+
 
 def ingest_files(
     files: DataFrame, raw_orders: StoredTable, quarantine: StoredTable, delivery: str
@@ -22,14 +24,27 @@ def ingest_files(
     """Append the files' well-formed lines to ``raw_orders`` and all others to ``quarantine``.
 
     ``delivery`` names this set of files. Loading it again, as after a stop, adds only what the
-    earlier attempt had not completed.
+    earlier attempt had not completed. Finished deliveries are listed in a small table of their
+    own, so that neither compaction nor retention lets one load twice.
     """
+    spark = raw_orders.spark
+    finished = StoredTable(spark, f"{raw_orders.path}/_deliveries")
+    if finished.exists() and not finished.read().where(F.col("delivery") == delivery).isEmpty():
+        return
+    append_lines(files, raw_orders, quarantine, delivery)
+    finished.append(spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery")))
+
+
+def append_lines(
+    files: DataFrame, raw_orders: StoredTable, quarantine: StoredTable, tag: str
+) -> None:
+    """Append the files' lines to each of the two tables whose recent writes lack the tag."""
     with Scratch(raw_orders.spark, "parsed_lines") as scratch:
         lines = scratch.materialise(parse_orders(files))
         writes = [
-            partial(table.append, rows, delivery)
+            partial(table.append, rows, tag)
             for table, rows in ((raw_orders, accepted(lines)), (quarantine, rejected(lines)))
-            if not table.has(delivery)
+            if tag not in table.tags()
         ]
         run_together(raw_orders.spark, *writes)
 
@@ -38,9 +53,10 @@ def merge_files(files: DataFrame, orders: StoredTable) -> None:
     """Apply each order's last delivered line to the cleaned ``orders``, keyed by ``order_id``.
 
     A valid line inserts or replaces the order and notes its ``file_id``. A cancelled or incomplete
-    one removes it. Malformed lines play no part, and merging the same files again changes nothing.
+    one removes it. Malformed lines play no part. Files may be merged in any order and any number
+    of times, as the table remembers which line decided each order.
     """
-    orders.merge(_deciding_lines(files), removed="is_invalid")
+    orders.merge(deciding_lines(parse_orders(files)), removed="is_invalid", version="place")
 
 
 def revenue_impact(files: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,17 +66,18 @@ def revenue_impact(files: DataFrame, orders: DataFrame) -> DataFrame:
         return rows.groupBy(*year_and_month("order_date", "order")).agg(*orders_and_revenue())
 
     measured = "order_id", "order_date", "net_amount"
-    lines = materialise(_deciding_lines(files).select(*measured, "is_invalid"), "deciding_lines")
+    lines = deciding_lines(parse_orders(files)).select(*measured, "is_invalid")
+    lines = materialise(lines, "deciding_lines")
     orders = materialise(orders.select(*measured), "order_amounts")
     untouched = orders.join(lines, "order_id", "left_anti")
     merged = untouched.unionByName(lines.where(~F.col("is_invalid")).select(*measured))
     return restated_groups(by_month(orders), by_month(merged), ["order_year", "order_month"])
 
 
-def _deciding_lines(files: DataFrame) -> DataFrame:
-    """Each order's last well-formed line, cleaned, and whether it ``is_invalid``."""
-    lines = accepted(parse_orders(files), "arrived_at").where(F.col("order_id").isNotNull())
-    newest_first = [F.desc("arrived_at"), F.desc("file_id"), F.desc("line_no")]
-    latest = first_per_key(lines, ["order_id"], newest_first)
+def deciding_lines(parsed: DataFrame) -> DataFrame:
+    """Each order's last well-formed line, cleaned, with its ``place`` and if it ``is_invalid``."""
+    lines = accepted(parsed, "arrived_at").where(F.col("order_id").isNotNull())
+    latest = first_per_key(lines, ["order_id"], [F.desc(name) for name in ARRIVAL_ORDER])
     latest = ORDERS.normalise(latest.withColumn("is_invalid", ~ORDERS.is_valid(latest)))
-    return latest.select(*ORDER_COLUMNS, ORDERS.stamp, "file_id", "is_invalid")
+    place = F.struct(*ARRIVAL_ORDER).alias("place")
+    return latest.select(*ORDER_COLUMNS, ORDERS.stamp, "file_id", "is_invalid", place)

@@ -12,6 +12,8 @@ from salesmill.functions.columns import first_name_where
 from salesmill.sources.schemas import SHOP_ORDERS
 
 ORDER_COLUMNS = SHOP_ORDERS.names
+OVERSIZED_BYTES = 16 << 20
+LINES_PER_RUN = 50_000
 
 
 def header_names() -> Column:
@@ -23,17 +25,23 @@ def header_names() -> Column:
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by one row per data line: ``line_no``, ``line_text`` and ``fields``.
 
-    ``fields`` is null where the quoting is broken. Lines are redistributed before they are parsed,
-    so that one very large file does not keep a single task busy.
+    ``fields`` is null where the quoting is broken. Lines are parsed where their file lies. Only an
+    oversized file is dealt out, in runs of consecutive lines, lest it keep a single task busy.
     """
     carried = [name for name in files.columns if name != "csv_text"]
     texts = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    lines = (
-        files.select(*carried, F.posexplode(texts).alias("_index", "line_text"))
-        .where((F.col("_index") > 0) & (F.col("line_text") != ""))
-        .select(*carried, (F.col("_index") + 1).alias("line_no"), "line_text")
-        .repartition("file_id", "line_no")
-    )
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return (
+            some.select(*carried, F.posexplode(texts).alias("_index", "line_text"))
+            .where((F.col("_index") > 0) & (F.col("line_text") != ""))
+            .select(*carried, (F.col("_index") + 1).alias("line_no"), "line_text")
+        )
+
+    is_oversized = F.octet_length("csv_text") > OVERSIZED_BYTES
+    run = F.floor(F.col("line_no") / LINES_PER_RUN)
+    dealt_out = lines_of(files.where(is_oversized)).repartition("file_id", run)
+    lines = lines_of(files.where(~is_oversized)).union(dealt_out)
     return _computed_once(lines, fields=csv_fields.split_fields(F.col("line_text")))
 
 

@@ -1,44 +1,32 @@
 """Work off a long backlog in day-sized batches that can be resumed."""
 
 from datetime import datetime
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.money import or_zero
-from salesmill.plans.incremental.loads import IncrementalLoad, slice_tag
+from salesmill.operators.accounting import union_all
+from salesmill.plans.incremental.loads import IncrementalLoad
 from salesmill.sources.stored import StoredTable
-from salesmill.sources.tables import FrameTable, StampRange, stamp_literal, zoneless
+from salesmill.sources.tables import StampRange, stamp_literal, zoneless
 from salesmill.sources.workspace import Scratch
 
-# A commit is known by the mark it starts from, and its log rows replace those of earlier tries.
-LOG_KEYS = ("commit",)
-DEFAULT_COMMITS = 5
+# A batch is known by the mark it starts from, and its log row replaces that of an earlier try.
+LOG_KEYS = ("lower_mark",)
+MARKS = ("lower_mark", "upper_mark")
+TAG_PREFIX = "catch-up-"
 
 
-def catch_up(
-    load: IncrementalLoad,
-    log: StoredTable,
-    batches_per_commit: int | None = None,
-    amount: str = "net_amount",
-) -> None:
+def catch_up(load: IncrementalLoad, log: StoredTable, amount: str = "net_amount") -> None:
     """Append the pending slice as one batch per calendar date of its stamps, oldest first.
 
-    Source and target are scanned once, into a staging folder per date. Then up to
-    ``batches_per_commit`` consecutive batches at a time are appended in parallel, entered in
-    ``log`` (keyed by ``LOG_KEYS``) and covered by the mark, in that order. A stopped job resumes
-    at the mark and ends with the target and the mark of an undisturbed one. By default the backlog
-    takes ``DEFAULT_COMMITS`` commits however long it is, which keeps a large cluster busy.
+    Source and target are scanned once, into a staging folder per date. Then each date is appended,
+    entered in ``log`` (keyed by ``LOG_KEYS``) and covered by the mark, in that order. A stopped job
+    resumes at the mark and ends with the target, the log and the mark of an undisturbed one.
     """
-    if batches_per_commit is not None and batches_per_commit < 1:
-        raise ValueError("batches_per_commit must be at least 1")
     stamps, target = load.pending(), load.target
-    # What a stopped attempt appended is not appended again, but still counts for its batch.
-    attempt = slice_tag(stamps.after)
-    appended = target.read_tagged(attempt) if target.has(attempt) else None
-    earlier = FrameTable(target.read(before=attempt)) if target.exists() else None
-    rows = load.slice_with_novelty(stamps, earlier)
+    rows = _with_credit(load, stamps)
     stamp = zoneless(rows, load.stamp)
 
     with Scratch(target.spark, "backlog") as scratch:
@@ -47,18 +35,25 @@ def catch_up(
         batches = scratch.materialise(_describe_batches(staged, stamp, amount, stamps.after))
         log.ensure(batches.limit(0))
         # One row per calendar day of the backlog, however many rows it holds.
-        days = sorted(batches.select("batch_date", "lower_mark", "upper_mark").collect())
-        step = batches_per_commit or max(ceil(len(days) / DEFAULT_COMMITS), 1)
-        for start in range(0, len(days), step):
-            first, last = days[start], days[start : start + step][-1]
-            within = F.col("batch_date").between(first.batch_date, last.batch_date)
-            new_rows = staged.where(within & F.col("_is_new")).drop("batch_date", "_is_new")
-            if appended is not None:
-                new_rows = new_rows.join(appended, [load.key, load.stamp], "left_anti")
-            commit = slice_tag(first.lower_mark)
-            target.append(new_rows, commit)
-            log.merge(batches.where(within).withColumn("commit", F.lit(commit)))
-            load.finish(StampRange(load.stamp, first.lower_mark, last.upper_mark))
+        for day, *marks in sorted(batches.select("batch_date", *MARKS).collect()):
+            on_day = F.col("batch_date") == day
+            new_rows = staged.where(on_day & F.col("_is_new"))
+            target.append(new_rows.drop("batch_date", "_is_new", "_counts"), f"{TAG_PREFIX}{day}")
+            log.merge(batches.where(on_day))
+            load.finish(StampRange(load.stamp, *marks))
+
+
+def _with_credit(load: IncrementalLoad, stamps: StampRange) -> DataFrame:
+    """The slice. What a stopped attempt appended is not ``_is_new``, but still ``_counts``."""
+    target, version = load.target, [load.key, load.stamp]
+    rows = load.slice_with_novelty(stamps, target if target.exists() else None)
+    first = f"{TAG_PREFIX}{stamps.after.date() if stamps.after else ''}"
+    attempts = [tag for tag in target.tags() if tag.startswith(TAG_PREFIX) and tag >= first]
+    if not attempts:
+        return rows.withColumn("_counts", F.col("_is_new"))
+    appended = union_all(target.read_tagged(tag).select(*version) for tag in attempts)
+    joined = rows.join(appended.distinct().withColumn("_own", F.lit(True)), version, "left")
+    return joined.select(rows["*"], F.coalesce("_own", "_is_new").alias("_counts"))
 
 
 def _describe_batches(
@@ -69,6 +64,6 @@ def _describe_batches(
         F.coalesce(previous_mark, stamp_literal(old_mark)).alias("lower_mark"),
         F.max(stamp).alias("upper_mark"),
         F.count("*").alias("slice_rows"),
-        F.count_if("_is_new").alias("appended_rows"),
-        or_zero(F.sum(F.when(F.col("_is_new"), F.col(amount)))).alias("appended_amount"),
+        F.count_if("_counts").alias("appended_rows"),
+        or_zero(F.sum(F.when(F.col("_counts"), F.col(amount)))).alias("appended_amount"),
     )

@@ -4,14 +4,15 @@ The inputs are never changed: each query loads into a copy of the target and of
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill.plans.incremental import audits, backlog, loads, revenue
-from salesmill.plans.incremental.marks import StoredMarks, mark_of
+from salesmill.plans.incremental.marks import ControlColumns, StoredMarks, mark_of
 from salesmill.session import run_together
 from salesmill.sources.database import embedded_database
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.stored import work_table
-from salesmill.sources.tables import FrameTable, StampRange
+from salesmill.sources.tables import FrameTable, StampRange, stamp_literal
 from salesmill.sources.workspace import materialise
 
 # The name under which the control table knows source_sales.
@@ -57,6 +58,37 @@ def incremental_load_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialise(load.target.read_range(recent), "recent_sales")
 
 
+def reporting_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the changed sales into a second SQL database, and return its reporting table.
+
+    Both databases are embedded ones, which only a local session can reach. On a cluster, call
+    :func:`salesmill.plans.incremental.loads.database_load` with real ones.
+    """
+    tables = "source_sales", "reporting_sales", "load_marks"
+    columns = ControlColumns("TableName", "LastLoadedAt")
+    sales, reported, marks = (read_raw(spark, data_dir, table) for table in tables)
+    with embedded_database(spark) as source, embedded_database(spark) as target:
+        name_type = f"{columns.name} VARCHAR(32672)"
+        run_together(
+            spark,
+            lambda: source.write(sales, tables[0]),
+            lambda: target.write(loads.current_versions(reported), tables[1]),
+            lambda: source.write(marks.toDF(*columns), tables[2], createTableColumnTypes=name_type),
+        )
+        target.execute('ALTER TABLE reporting_sales ALTER COLUMN "sale_id" NOT NULL')
+        target.execute('ALTER TABLE reporting_sales ADD PRIMARY KEY ("sale_id")')
+        load = loads.database_load(
+            source, *tables, SOURCE_NAME, target_database=target, control_columns=columns
+        )
+        held = materialise(load.target.read().select(load.key, F.lit(True).alias("held")), "held")
+        changed = load.source.read_range(load.upsert()).join(held, load.key, "left")
+        action = F.when(F.col("held"), "update").otherwise("insert").alias("action")
+        synced = load.target.read().join(changed.select(load.key, action), load.key, "left")
+        mark = stamp_literal(load.control.lookup(SOURCE_NAME))
+        synced = synced.fillna({"action": "kept"}).withColumn("stored_mark", mark)
+        return materialise(synced, "synced")
+
+
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the reporting table with the entire source and set the mark for later loads."""
     load = _prepare(spark, data_dir)
@@ -88,7 +120,7 @@ def incremental_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog in resumable day-sized batches, and return their log."""
     log = work_table(spark, "batch_log", backlog.LOG_KEYS)
     backlog.catch_up(_prepare(spark, data_dir), log)
-    return log.read().drop(*backlog.LOG_KEYS)
+    return log.read()
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +145,7 @@ def reporting_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepare(spark: SparkSession, data_dir: str, compacted: bool = False) -> loads.IncrementalLoad:
     """The load from source_sales into working copies of reporting_sales and load_marks."""
-    target = work_table(spark, "reporting_sales", ["sale_id"])
+    target = work_table(spark, "reporting_sales", ["sale_id"], "sale_id" if compacted else None)
     control = work_table(spark, "load_marks")
     rows = read_raw(spark, data_dir, "reporting_sales")
     run_together(

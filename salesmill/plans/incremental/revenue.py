@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.dates import year_and_month
-from salesmill.functions.money import orders_and_revenue
+from salesmill.functions.money import orders_and_revenue, summed_orders_and_revenue
 from salesmill.functions.text import code
 from salesmill.plans.incremental.loads import IncrementalLoad, slice_tag
 from salesmill.sources.stored import StoredTable
+from salesmill.sources.workspace import Scratch
 
 MONTH = ("sale_year", "sale_month")
 REGION_MONTH = ("region", *MONTH)
@@ -33,28 +34,32 @@ def upsert_and_refresh(load: IncrementalLoad, report: StoredTable) -> None:
     """Upsert the pending slice and rewrite the months that it touches in ``report``.
 
     ``report`` is keyed by ``MONTH`` and is built from the target if it does not exist yet. A month
-    is touched if a changed sale lies in it now or lay in it before. Touched months are computed
-    afresh rather than adjusted, so applying a slice twice cannot count it twice.
+    is touched if a changed sale counts in it now or did before. The changed sales alone are looked
+    up, so a target in buckets of their key is read only in part. Their old values are taken from
+    the report as it stood before this slice, so applying a slice twice cannot count it twice.
     """
     stamps, target = load.pending(), load.target
-    report.ensure(region_revenue(target.ensure(load.source.read().limit(0)).read()))
+    tag = slice_tag(stamps.after)
+    report.ensure(region_revenue(target.ensure(load.source.read().limit(0)).read(before=tag)))
     if stamps.is_empty:
         return
-    tag = slice_tag(stamps.after)
     target.merge(load.source.read_range(stamps), tag=tag)
 
-    new_versions = target.read_tagged(tag)
-    old_versions = target.lookup(new_versions, load.key, before=tag)
-    touched = (
-        new_versions.select("sale_date")
-        .union(old_versions.select("sale_date"))
-        .select(*year_and_month("sale_date", "sale"))
-        .distinct()
-    )
-    sales = target.read().select("*", *year_and_month("sale_date", "sale"))
-    # There is at most one touched row per calendar month.
-    fresh = region_revenue(sales.join(F.broadcast(touched), list(MONTH), "left_semi"))
-    # The bare month rows clear months that are left without any sale.
-    cleared = touched.withColumn("is_cleared", F.lit(True))
-    report.merge(fresh.unionByName(cleared, allowMissingColumns=True), removed="is_cleared")
+    changed = target.read_tagged(tag)
+    added = region_revenue(target.lookup(changed, load.key))
+    taken_back = _scaled(region_revenue(target.lookup(changed, load.key, before=tag)), -1)
+    # A stopped attempt may have written months that its sales have since left again.
+    attempted = _scaled(region_revenue(changed), 0)
+    with Scratch(report.spark, "differences") as scratch:
+        differences = scratch.materialise(added.union(taken_back).union(attempted))
+        touched = report.read(before=tag).join(differences, list(MONTH), "left_semi")
+        groups = touched.unionByName(differences).groupBy(*REGION_MONTH)
+        revised = groups.agg(*summed_orders_and_revenue())
+        revised = revised.withColumn("is_empty", F.col("total_orders") == 0)
+        report.merge(revised, removed="is_empty", tag=tag)
     load.finish(stamps)
+
+
+def _scaled(report: DataFrame, factor: int) -> DataFrame:
+    measures = "total_orders", "total_revenue"
+    return report.withColumns({name: F.col(name) * factor for name in measures})

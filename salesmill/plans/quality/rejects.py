@@ -15,6 +15,7 @@ from salesmill.operators.cleaning import KEPT, CleaningRules
 from salesmill.operators.joins import lookup_join
 from salesmill.session import run_together
 from salesmill.sources.stored import StoredTable
+from salesmill.sources.workspace import materialise
 
 
 def quarantine_rejects(
@@ -49,14 +50,16 @@ def conflicting_repeats(rules: CleaningRules, raw: DataFrame) -> DataFrame:
     ``lost_valid_row`` marks a key that cleaning drops although one of its rows was valid.
     """
     key, others = rules.key, [name for name in raw.columns if name != rules.key]
+    # Few keys repeat, and finding them takes one column. Only their rows are compared in full.
+    keyed = raw.where(F.col(key).isNotNull())
+    repeated = materialise(keyed.groupBy(key).count().where("count > 1").select(key), "repeated")
+    # Exact copies differ in nothing but their place, so that is what spreads a hot key.
+    placed = keyed.withColumn("_place", F.monotonically_increasing_id())
     variants = (
-        raw.where(F.col(key).isNotNull())
+        lookup_join(placed, repeated, [key], ["_place"], how="left_semi")
         .groupBy(key, *map(as_column, others))
         .agg(F.count("*").alias("_copies"))
     )
-    # Few keys repeat, and finding them takes one column. Only their rows are compared in full.
-    repeated = raw.groupBy(key).count().where(F.col("count") > 1).select(key)
-    variants = lookup_join(variants, repeated, [key], others, how="left_semi", census=raw)
 
     def varies(column: Column) -> Column:
         some_null = F.count(column).between(1, F.count("*") - 1)

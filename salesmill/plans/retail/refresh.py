@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.operators.accounting import account_for
+from salesmill.operators.accounting import Tally, account_for
 from salesmill.plans.retail import reports
 from salesmill.plans.retail.rules import SALES
 from salesmill.sources import schemas
@@ -38,11 +38,11 @@ def refresh_retail(
     """
     raw = conform(spark.table(source_table), schemas.RETAIL_SALES, COLUMN_ALIASES)
     ensure_namespace(spark, namespace)
-    with Scratch(spark, "cleaned_retail") as scratch:
-        sales = scratch.materialise(SALES.clean(raw, processed_at))
+    with Tally(spark) as tally, Scratch(spark, "cleaned_retail") as scratch:
+        sales = scratch.materialise(SALES.clean(tally.count(SALES.table, raw), processed_at))
         new_reports = [
             NewTable(f"{namespace}.{name}", build(sales)) for name, build in report_builders.items()
         ]
         replace_tables(new_reports, table_format)
         saved = {name: spark.table(f"{namespace}.{name}") for name in report_builders}
-        return account_for({SALES.table: raw, "clean_sales": sales, **saved})
+        return account_for({"clean_sales": sales, **saved}, tally)

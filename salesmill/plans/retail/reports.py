@@ -59,7 +59,8 @@ def segment_summary(sales: DataFrame) -> DataFrame:
 def top_products_by_region_month(sales: DataFrame, count: int = 10) -> DataFrame:
     """The best products of every region and booking period, with their share of its revenue."""
     products = sales.groupBy(*REGION_PERIOD, *PRODUCT).agg(*orders_and_revenue())
-    periods = sales.groupBy(*REGION_PERIOD).agg(total("net_amount").alias("period_revenue"))
+    products = materialise(products, "product_periods")
+    periods = products.groupBy(*REGION_PERIOD).agg(total("total_revenue").alias("period_revenue"))
     best = top_per_group(products, REGION_PERIOD, best_products_first(), count)
     return join_with_nulls(best, periods, REGION_PERIOD).select(
         *REGION_PERIOD,

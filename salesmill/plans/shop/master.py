@@ -36,6 +36,19 @@ def build_master(
     return star_join(orders, dimensions, ["order_id"], census)
 
 
+def with_matching_ids(
+    orders: DataFrame, customers: DataFrame, products: DataFrame
+) -> tuple[DataFrame, list[tuple[DataFrame, str]]]:
+    """The facts and dimensions of the master. Ids of different types are matched as written."""
+    dimensions = []
+    for dimension, key in ((customers, CUSTOMERS.key), (products, PRODUCTS.key)):
+        if dimension.schema[key].dataType != orders.schema[key].dataType:
+            written = F.col(key).cast("string")
+            orders, dimension = orders.withColumn(key, written), dimension.withColumn(key, written)
+        dimensions.append((dimension, key))
+    return orders, dimensions
+
+
 def read_master(spark: SparkSession, data_dir: str, *order_columns: str) -> DataFrame:
     """Build the master from a data folder, with all columns or at least these of the orders."""
     at = datetime.now(timezone.utc)

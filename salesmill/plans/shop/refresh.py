@@ -1,42 +1,54 @@
 """The shop job: from three CSV exports to the saved master table and its four reports."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from salesmill.operators.accounting import account_for
+from salesmill.operators.accounting import Tally, account_for
+from salesmill.operators.joins import star_join
 from salesmill.plans.shop import reports
-from salesmill.plans.shop.master import build_master
+from salesmill.plans.shop.master import with_matching_ids
 from salesmill.plans.shop.rules import CUSTOMERS, ORDERS, PRODUCTS
 from salesmill.plans.shop.validation import clean_customers
 from salesmill.session import run_together
 from salesmill.sources import schemas
-from salesmill.sources.catalog import NewTable, ensure_namespace, replace_table, replace_tables
-from salesmill.sources.csv_files import read_csv
-from salesmill.sources.naming import conform
+from salesmill.sources.catalog import NewTable, ensure_namespace, replace_tables
+from salesmill.sources.csv_files import read_fields
+from salesmill.sources.exports import Export
+from salesmill.sources.stored import StoredTable
 from salesmill.sources.workspace import Scratch
 
-
-@dataclass(frozen=True)
-class ShopTables:
-    """What a report is built from: the saved master and the cleaned dimensions."""
-
-    master: DataFrame
-    customers: DataFrame
-    products: DataFrame
-
+Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 MASTER = "sales_master"
-REPORTS: Mapping[str, Callable[[ShopTables], DataFrame]] = {
-    "monthly_revenue": lambda shop: reports.monthly_revenue(shop.master),
-    "segment_ranking": lambda shop: reports.segment_ranking(shop.master, shop.customers),
-    "product_ranking": lambda shop: reports.product_ranking(shop.master, shop.products),
-    "state_running_revenue": lambda shop: reports.state_running_revenue(shop.master),
+REPORTS: Reports = {
+    "monthly_revenue": reports.monthly_revenue,
+    "segment_ranking": reports.segment_ranking,
+    "product_ranking": reports.product_ranking,
+    "state_running_revenue": reports.state_running_revenue,
 }
 PARTITIONS = {"state_running_revenue": ("shipping_state",)}
+# The job computes with these, so they must be what they are declared to be, as texts must.
+COMPUTED_WITH = ("order_date", "net_amount", "age")
+
+
+class UnreadableExportsError(ValueError):
+    """A delivery was refused, and no table has changed.
+
+    ``figures`` has the ``row_count``, ``unreadable_rows`` and ``bad_columns`` of each export.
+    """
+
+    def __init__(self, figures: Mapping[str, Mapping]):
+        faults = [
+            f"{found['unreadable_rows']} rows of {table} in {found['bad_columns']}"
+            for table, found in figures.items()
+            if found["unreadable_rows"]
+        ]
+        super().__init__(f"cannot read {'; '.join(faults)}. If ids hold letters, infer the types")
+        self.figures = figures
 
 
 def refresh_shop(
@@ -50,17 +62,20 @@ def refresh_shop(
     infer_types: bool = False,
     multi_line: bool = True,
     strict_dates: bool = False,
+    quarantine_dir: str | None = None,
     processed_at: datetime | None = None,
-    report_builders: Mapping[str, Callable[[ShopTables], DataFrame]] = REPORTS,
+    report_builders: Reports = REPORTS,
 ) -> DataFrame:
     """Replace the master and the report tables in ``namespace``.
 
-    Returns rows and revenue of each raw, cleaned and saved dataset. The job keeps no state of its
-    own, so after a stop it is simply started again.
+    Returns rows and revenue of each raw, cleaned and saved dataset. Each export is parsed once,
+    and is counted and checked in that pass. One value that does not fit its type refuses the run
+    before any table is replaced; such rows then go to a table per export in ``quarantine_dir``.
+    The job keeps no state of its own, so after a stop it is simply started again.
 
-    ``infer_types`` is for exports whose types are not the declared ones, such as ids with letters.
-    ``multi_line`` is passed to the CSV reader. ``strict_dates`` refuses the run if a customer's
-    registration date cannot be read.
+    ``infer_types`` is for exports whose types are not the declared ones, such as ids with letters,
+    and costs a pass. ``multi_line`` is passed to the CSV reader. ``strict_dates`` refuses the run
+    if a customer's registration date cannot be read.
     """
     at = processed_at or datetime.now(timezone.utc)
     paths = {
@@ -68,39 +83,57 @@ def refresh_shop(
         CUSTOMERS.table: customers_path,
         PRODUCTS.table: products_path,
     }
-    raw = _read_exports(spark, paths, infer_types, multi_line)
-    cleaned = {
-        "clean_orders": ORDERS.clean(raw[ORDERS.table], at),
-        "clean_customers": clean_customers(raw[CUSTOMERS.table], at, strict_dates),
-        "clean_products": PRODUCTS.clean(raw[PRODUCTS.table], at),
-    }
+    opening = [partial(_open, spark, *entry, infer_types, multi_line) for entry in paths.items()]
+    exports = dict(zip(paths, run_together(spark, *opening)))
     ensure_namespace(spark, namespace)
-    with Scratch(spark, "cleaned_shop") as scratch:
-        # Everything further reads columnar copies, instead of parsing and deduplicating again.
-        copies = [partial(scratch.materialise, rows) for rows in cleaned.values()]
-        cleaned = dict(zip(cleaned, run_together(spark, *copies)))
-        orders, customers, products = cleaned.values()
-
-        master = build_master(orders, customers, products)
-        master = replace_table(master, f"{namespace}.{MASTER}", table_format)
-        shop = ShopTables(master, customers, products)
-        new_reports = [
-            NewTable(f"{namespace}.{name}", build(shop), PARTITIONS.get(name, ()))
-            for name, build in report_builders.items()
-        ]
-        replace_tables(new_reports, table_format)
-
-        saved = {name: spark.table(f"{namespace}.{name}") for name in (MASTER, *report_builders)}
-        return account_for({**raw, **cleaned, **saved})
-
-
-def _read_exports(
-    spark: SparkSession, paths: Mapping[str, str], infer_types: bool, multi_line: bool
-) -> dict[str, DataFrame]:
-    def read(table: str) -> DataFrame:
-        path, schema = paths[table], schemas.BY_TABLE[table]
-        if infer_types:
-            return conform(read_csv(spark, path, multi_line=multi_line), schema)
-        return read_csv(spark, path, schema, multi_line)
 
-    return dict(zip(paths, run_together(spark, *[partial(read, table) for table in paths])))
+    with Tally(spark) as tally, Scratch(spark, "shop_dimensions") as scratch:
+
+        def raw(table: str) -> DataFrame:
+            export = exports[table]
+            return tally.count(table, export.checked(), *export.faults()).drop("bad_columns")
+
+        def stored(name: str, cleaned: DataFrame) -> DataFrame:
+            return scratch.materialise(tally.count(name, cleaned))
+
+        orders, customers, products = run_together(
+            spark,
+            lambda: tally.count("clean_orders", ORDERS.clean(raw(ORDERS.table), at)),
+            lambda: stored(
+                "clean_customers", clean_customers(raw(CUSTOMERS.table), at, strict_dates)
+            ),
+            lambda: stored("clean_products", PRODUCTS.clean(raw(PRODUCTS.table), at)),
+        )
+        master = star_join(*with_matching_ids(orders, customers, products))
+        approve = partial(_refuse_unreadable, exports, tally, quarantine_dir)
+        replace_tables([NewTable(f"{namespace}.{MASTER}", master)], table_format, approve)
+
+    master = spark.table(f"{namespace}.{MASTER}")
+    replace_tables(report_tables(master, namespace, report_builders), table_format)
+    saved = {name: spark.table(f"{namespace}.{name}") for name in (MASTER, *report_builders)}
+    return account_for(saved, tally)
+
+
+def report_tables(master: DataFrame, namespace: str, builders: Reports = REPORTS) -> list[NewTable]:
+    """The reports of a master table, as they are to be saved."""
+    return [
+        NewTable(f"{namespace}.{name}", build(master), PARTITIONS.get(name, ()))
+        for name, build in builders.items()
+    ]
+
+
+def _open(spark: SparkSession, table: str, path: str, infer: bool, multi_line: bool) -> Export:
+    schema = schemas.BY_TABLE[table]
+    export = Export.declared(read_fields(spark, path, multi_line), schema)
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    return export.inferred([*COMPUTED_WITH, *texts]) if infer else export
+
+
+def _refuse_unreadable(exports: Mapping[str, Export], tally: Tally, quarantine: str | None) -> None:
+    figures = {table: tally.figures(table) for table in exports}
+    faulty = [table for table in exports if figures[table]["unreadable_rows"]]
+    for table in faulty if quarantine else ():
+        rows = exports[table].unreadable_rows()
+        StoredTable(rows.sparkSession, f"{quarantine}/{table}").replace(rows)
+    if faulty:
+        raise UnreadableExportsError(figures)

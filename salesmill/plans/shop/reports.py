@@ -1,8 +1,9 @@
 """The shop's four standard reports.
 
-``orders`` is the cleaned orders or the master table. Each report aggregates before it joins, so
-no customer or product, however many orders it has, weighs on one task. Windows run over report
-rows only: one per segment, product, or state and month.
+``orders`` is the master table, or the cleaned orders together with the dimension that a report
+needs. Each report aggregates before it joins, so no customer or product, however many orders it
+has, weighs on one task. Windows run over report rows only: one per segment, product, or state and
+month.
 """
 
 from pyspark.sql import DataFrame
@@ -28,12 +29,14 @@ def monthly_report(months: DataFrame) -> DataFrame:
     return _with_mean(months).orderBy("order_year", "order_month")
 
 
-def segment_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_ranking(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Known customer segments ranked by revenue. Orders without a cleaned customer are left out."""
-    segments = customers.where(is_known("customer_segment")).select(
-        "customer_id", "customer_segment"
-    )
-    buyers = orders.groupBy("customer_id").agg(*orders_and_revenue()).join(segments, "customer_id")
+    is_ranked = is_known("customer_segment")
+    if customers is None:
+        buyers = _per_customer(orders.where(is_ranked), "customer_segment")
+    else:
+        segments = customers.where(is_ranked).select("customer_id", "customer_segment")
+        buyers = _per_customer(orders).join(segments, "customer_id")
     return (
         _roll_up(buyers, "customer_segment")
         .withColumn("revenue_rank", rank_descending("total_revenue"))
@@ -41,17 +44,19 @@ def segment_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
+def product_totals(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Customers, orders and revenue per known product name and category; namesakes merge."""
-    names = products.where(is_known("product_name")).select(
-        "product_id", "product_name", "category"
-    )
-    sold = orders.select("order_id", "customer_id", "product_id", "net_amount")
-    sold = lookup_join(sold, names, ["product_id"], ["order_id"], how="inner")
+    is_ranked = is_known("product_name")
+    if products is None:
+        sold = orders.where(is_ranked)
+    else:
+        names = products.where(is_ranked).select("product_id", "product_name", "category")
+        sold = orders.select("order_id", "customer_id", "product_id", "net_amount")
+        sold = lookup_join(sold, names, ["product_id"], ["order_id"], how="inner")
     return _roll_up(_per_customer(sold, "product_name", "category"), "product_name", "category")
 
 
-def product_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
+def product_ranking(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """:func:`product_totals` ranked by revenue within each category."""
     return (
         product_totals(orders, products)

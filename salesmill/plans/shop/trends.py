@@ -8,6 +8,7 @@ from salesmill.functions.money import TOTAL, or_zero, orders_and_revenue, ratio,
 from salesmill.functions.text import code, is_known
 from salesmill.operators.ranking import running_total
 from salesmill.plans.shop.rules import ORDERS
+from salesmill.sources.workspace import materialise
 
 
 def state_months(orders: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def state_months(orders: DataFrame) -> DataFrame:
 
 def state_revenue_growth(orders: DataFrame) -> DataFrame:
     """Growth on the month and the year before, from each state's first month to the last of all."""
-    months = state_months(orders)
+    months = materialise(state_months(orders), "state_months")
     last_month = months.agg(F.max("month_start")).scalar()
     calendar = (
         months.groupBy("shipping_state")

@@ -7,8 +7,8 @@ because running queries may still read them; :func:`superseded_folders` lists th
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from salesmill.functions.columns import as_column, quoted
 from salesmill.session import run_together, temporary_settings
 from salesmill.sources.csv_files import CSV_DIALECT
-from salesmill.sources.workspace import list_paths, partitioned_writer, unique_name, work_folder
+from salesmill.sources.workspace import (
+    Scratch,
+    list_paths,
+    partitioned_writer,
+    unique_name,
+    work_folder,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -50,21 +56,33 @@ class NewTable:
         return self.rows.select(*map(as_column, (*others, *self.partition_by)))
 
 
-def replace_tables(tables: Sequence[NewTable], table_format: str = "parquet") -> None:
+def replace_tables(
+    tables: Sequence[NewTable],
+    table_format: str = "parquet",
+    approve: Callable[[], None] | None = None,
+) -> None:
     """Create or replace the tables. If any write fails, all keep their earlier content.
 
-    Transactional formats replace each table on its own, as their connector does it.
+    ``approve`` is called when all rows have been computed and no table has changed yet, and may
+    raise to leave it so. Transactional formats replace each table on its own, as their connector
+    does it, and so need a copy of the rows to approve.
     """
     if not tables:
         return
     spark, table_format = tables[0].rows.sparkSession, table_format.lower()
     if table_format in TRANSACTIONAL_FORMATS:
-        run_together(spark, *[partial(_overwrite, table, table_format) for table in tables])
+        with Scratch(spark, "unapproved") as scratch:
+            if approve:
+                tables = [replace(table, rows=scratch.materialise(table.rows)) for table in tables]
+                approve()
+            run_together(spark, *[partial(_overwrite, table, table_format) for table in tables])
         return
     version = unique_name(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     placed = [(table, f"{_versions_folder(spark, table.name)}/{version}") for table in tables]
     writes = [partial(table.writer(table_format).save, folder) for table, folder in placed]
     run_together(spark, *writes)
+    if approve:
+        approve()
     for table, folder in placed:
         _switch(spark, table, table_format, folder)
         logger.info("%s now reads %s", table.name, folder)

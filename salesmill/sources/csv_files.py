@@ -1,11 +1,20 @@
 """CSV exports with a header, in the dialect of RFC 4180."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from salesmill.functions.dates import utc_clock_time
-from salesmill.sources.naming import conform, declared_field
+from salesmill.operators.skew import estimated_bytes
+from salesmill.sources.exports import Export
+
+logger = logging.getLogger(__name__)
+
+# A delivered file may carry its arrival and its id in its name: 20250131T235959.000000_17.csv
+_STAMPED_NAME = r"([0-9]{8}T[0-9]{6}\.[0-9]{6})_(-?[0-9]+)\.csv\z"
+NAME_STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 CSV_DIALECT = {
     "header": True,
@@ -22,28 +31,49 @@ def read_csv(
 
     Columns of ``schema`` are found by header name, however it is cased, and further ones are kept
     as text. Without a schema the types are inferred, which costs a second pass over the data.
-    Empty fields and unreadable values become null; a file with another header fails the read.
+    Empty fields are null. A value that does not fit its declared type fails the read and names its
+    column; :class:`salesmill.sources.exports.Export` counts such values instead.
+    """
+    if schema is None:
+        return read_fields(spark, path, multi_line, inferSchema=True)
+    rows = Export.declared(read_fields(spark, path, multi_line), schema).checked()
+    refusal = F.concat(F.lit(f"{path} has an unreadable value in "), "bad_columns")
+    return rows.where(F.assert_true(F.isnull("bad_columns"), refusal).isNull()).drop("bad_columns")
+
+
+def read_fields(spark: SparkSession, path: str, multi_line: bool = True, **more: bool) -> DataFrame:
+    """The fields of a CSV file or folder as text. A file with another header fails the read.
 
     With ``multi_line`` a field may hold line breaks, but a file cannot be split between tasks.
-    Turn it off for very large single files that are known to have none.
+    Turn it off for very large files that are known to have none; a warning says when it matters.
     """
-    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False}
-    if schema is None:
-        return spark.read.options(**options, inferSchema=True).csv(path)
-    header = spark.read.options(**options).csv(path).columns
-    typed = StructType()
-    for name in header:
-        field = declared_field(schema, name)
-        typed.add(name, field.dataType if field else StringType())
-    return conform(spark.read.options(**options).schema(typed).csv(path), schema)
+    options = {**CSV_DIALECT, "multiLine": multi_line, "enforceSchema": False, **more}
+    rows = spark.read.options(**options).csv(path)
+    task_bytes, size = spark._jconf.filesMaxPartitionBytes(), estimated_bytes(rows)
+    if multi_line and size > task_bytes and size > task_bytes * len(rows.inputFiles()):
+        logger.warning("each file of %s is large and is parsed by one task; see multi_line", path)
+    return rows
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, in the shape of ``order_files``. Its id is a hash of its path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name"),
-        utc_clock_time("_metadata.file_modification_time").alias("arrived_at"),
+    """One row per delivered file, in the shape of ``order_files``."""
+    return as_delivered_files(spark.read.text(path, wholetext=True))
+
+
+def as_delivered_files(whole_texts: DataFrame) -> DataFrame:
+    """Files read as whole texts, in a batch or a stream, in the shape of ``order_files``.
+
+    Where a file's name lacks them, its id is a hash of its path and its arrival its last change.
+    """
+    name = F.col("_metadata.file_name")
+    stamp, number = (F.regexp_extract(name, _STAMPED_NAME, group) for group in (1, 2))
+    arrival = F.to_timestamp_ntz(F.nullif(stamp, F.lit("")), F.lit(NAME_STAMP_FORMAT))
+    return whole_texts.select(
+        F.coalesce(number.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("file_id"),
+        name,
+        F.coalesce(arrival, utc_clock_time(F.col("_metadata.file_modification_time"))).alias(
+            "arrived_at"
+        ),
         F.col("value").alias("csv_text"),
     )
 

@@ -1,216 +1,248 @@
 """A job's target, kept as a folder of Parquet batches that are never changed once written.
 
 Plain Parquet has no ``MERGE`` and cannot be overwritten by a query that reads it. So every write
-goes to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` marker there.
-A stopped job therefore leaves the table as it was, and a merge writes the changed rows rather
-than the table. Reading is one scan of the batches plus one join that hides replaced rows.
+goes to a new numbered subfolder and counts only once it is complete. A stopped job therefore
+leaves the table as it was, and a merge writes the changed rows rather than the table. Reading is
+one scan of the batches plus one join that hides replaced rows.
 
 A table may have one writer at a time.
 """
 
 import logging
-import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmill.functions.columns import as_column
 from salesmill.operators.joins import join_with_nulls
-from salesmill.sources.tables import Table, within_range_of
-from salesmill.sources.workspace import list_paths, unique_name, work_folder
+from salesmill.sources import batches
+from salesmill.sources.batches import APPEND, FOLD, FULL, MERGE, Batch, Shape
+from salesmill.sources.tables import Table
+from salesmill.sources.workspace import OwnFolders, work_folder
 
 logger = logging.getLogger(__name__)
 
-_FULL, _APPEND, _MERGE = "full", "append", "merge"
-_NUMBER_DIGITS = 9
-# Merge batches have this further column. Its metadata tells readers the keys of the merge.
-_REMOVED = "_removed"
+# Columns that merges add to the stored rows and that readers never see.
+_REMOVED, _VERSION = _HIDDEN = "_removed", "_version"
 
+Step = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class _Batch:
-    """One write, in the folder ``_batch=<number>_<kind>_<tag>_<random suffix>``."""
 
-    folder: str
-    number: int
-    kind: str
-    tag: str
-
-    @classmethod
-    def at(cls, folder: str) -> "_Batch":
-        number, kind, rest = folder.rsplit("=", 1)[1].split("_", 2)
-        return cls(folder, int(number), kind, rest.rsplit("_", 1)[0])
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class StoredTable(Table):
     """A table at ``path``. A writer that merges gives the ``keys`` by which it replaces rows.
 
+    With ``bucket_by`` the rows are from then on laid out by that column, for :meth:`lookup`.
     A write may carry a ``tag`` that names the unit of work, such as a stream's batch. A restarted
-    job uses it to see what its stopped attempt had written. After ``compact_after`` merges the
-    next one first folds them into a single batch.
+    job uses it to see what its stopped attempt had written; tags of older work are forgotten.
+    After ``compact_after`` merges the next one first folds them into a single batch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
+        compact_after: int = 100,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.bucket_by = bucket_by
         self.compact_after = compact_after
-        self._schemas: dict[int, StructType] = {}
+        self._shapes: dict[int, Shape] = {}
+        self._own = OwnFolders(spark)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._batches())
+        return bool(self._history())
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has been completed."""
-        return any(batch.tag == tag for batch in self._batches())
+    def tags(self) -> set[str]:
+        """The tags of the completed writes that make up the table."""
+        return {batch.tag for batch in self._history()}
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that stood before the first write tagged ``before``.
 
         The result is a snapshot: later writes do not change it.
         """
-        return self._current(before, lambda rows: rows)
+        return _visible(self._current(self._history(before), before))
 
     def lookup(self, wanted: DataFrame, key: str, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows whose ``key``, one of the keys, is in ``wanted``.
+        """Like :meth:`read`, but only the rows whose ``key`` is in ``wanted``.
 
-        Files outside the wanted range are skipped, and the others are thinned where they lie
-        whenever the wanted keys can be broadcast.
+        In a merged table it must be one of the keys. Only the buckets of the wanted keys are read,
+        and within those only the files and pages of their range.
         """
-        in_range = within_range_of(wanted, key)
-        return self._current(before, lambda rows: rows.where(in_range).join(wanted, key, "semi"))
+        history, wanted = self._history(before), wanted.select(key)
+        slots, *bounds = wanted.agg(
+            F.collect_set(batches.key_slot(wanted, key)),
+            F.min(key).cast("string"),
+            F.max(key).cast("string"),
+        ).first()
+        near = F.col(key).between(*[F.lit(at).cast(wanted.schema[0].dataType) for at in bounds])
+        if history and self._shape(history[-1]).bucket_by == key and slots:
+            near &= F.expr(f"_bucket IN ({', '.join(map(str, batches.buckets_of(slots)))})")
+
+        def thin(rows: DataFrame) -> DataFrame:
+            return rows.where(near).join(wanted, key, "left_semi")
+
+        return _visible(self._current(history, before, thin))
 
     def read_tagged(self, tag: str, last_only: bool = False) -> DataFrame:
         """The rows that all writes with this tag, or only the last of them, have carried."""
-        batches = [batch for batch in self._batches() if batch.tag == tag]
-        batches = batches[-1:] if last_only else batches
-        return self._scan(batches, self._columns(batches[-1])).drop(_REMOVED, "_batch")
+        tagged = [batch for batch in self._history(tag) if batch.tag == tag and batch.kind != FOLD]
+        rows = self._scan(tagged[-1:] if last_only else tagged, tagged[-1])
+        return rows.drop("_batch", "_bucket", *_HIDDEN)
 
     def ensure(self, rows: DataFrame) -> "StoredTable":
         """Start the table with these rows unless it exists."""
         if not self.exists():
-            self.replace(rows)
+            self._write([], rows, FULL)
         return self
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        self._write(rows, _FULL, tag)
+        self._write(self._history(), rows, FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows. Columns are matched by name, and new ones widen the table."""
-        self._write(self._with_all_columns(rows), _APPEND, tag)
-
-    def merge(self, rows: DataFrame, removed: str | None = None, tag: str = "") -> None:
+        self._write(self._history(), rows, APPEND, tag)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        removed: str | None = None,
+        tag: str = "",
+        version: str | None = None,
+    ) -> None:
         """Let the rows replace all stored rows with the same keys.
 
-        ``removed`` names a boolean column that is not part of the table. A row in which it is true
-        only clears its key.
+        ``removed`` and ``version`` name columns that are not part of the table. A row in which the
+        first is true only clears its key. With the second, a row counts only if its version is
+        greater than any that its key was merged with before, removals included.
         """
-        merges = _merges(_live(self._batches()))
-        if not self.keys or (merges and self._merged_by(merges[-1]) != self.keys):
+        history = self._history()
+        if not self.keys or (history and self._shape(history[-1]).keys not in ([], self.keys)):
             raise ValueError(f"{self.path} must be opened with the keys that it is merged by")
-        if len(merges) >= self.compact_after:
-            self.compact()
-        if removed:
-            rows = rows.withColumnRenamed(removed, _REMOVED)
-        else:
-            rows = rows.withColumn(_REMOVED, F.lit(False))
-        rows = self._with_all_columns(rows).withMetadata(_REMOVED, {"keys": self.keys})
-        self._write(rows, _MERGE, tag)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, which is then read without a join."""
-        self.replace(self.read())
+        if sum(batch.kind == MERGE for batch in history) >= self.compact_after:
+            history = [self._fold(history)]
+        rows = rows.withColumn(_REMOVED, F.col(removed) if removed else F.lit(False))
+        if version:
+            rows = self._only_newer(rows.withColumnRenamed(version, _VERSION), history)
+        self._write(history, rows.drop(removed) if removed else rows, MERGE, tag)
+
+    def compact(self, revise: Step = _unchanged) -> None:
+        """Rewrite the current rows as one batch, which is then read without a join.
+
+        ``revise`` may drop rows or change values on the way, and must hand all columns on.
+        """
+        self._fold(self._history(), revise)
 
     def superseded_folders(self) -> list[str]:
         """The folders, finished or not, that come before the latest full write.
 
-        Nothing is removed here. Retention may delete them once no job or reader is under way.
+        Retention may delete them once no job or reader is under way or waiting to be restarted.
         """
-        live = _live(self._batches())
-        folders = list_paths(self.spark, f"{self.path}/_batch=*") if live else []
-        return [folder for folder in folders if _Batch.at(folder).number < live[0].number]
-
-    def _current(self, before: str | None, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        batches = self._batches()
-        if not batches:
+        live = self._history()
+        attempts = batches.all_attempts(self.spark, self.path) if live else []
+        return [batch.folder for batch in attempts if batch.number < live[0].number]
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the superseded folders that this very object wrote, and return the others."""
+        return [folder for folder in self.superseded_folders() if not self._own.remove(folder)]
+
+    def _history(self, tag: str | None = None) -> list[Batch]:
+        """The batches, oldest first, from the latest full write that does not carry the tag."""
+        found = []
+        for batch in batches.newest_first(self.spark, self.path):
+            found.append(batch)
+            if batch.is_whole and batch.tag != tag:
+                break
+        return found[::-1]
+
+    def _current(
+        self, history: list[Batch], before: str | None = None, thin: Step = _unchanged
+    ) -> DataFrame:
+        """The rows that no later merge has replaced, with removals and hidden columns."""
+        if not history:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        tags = [batch.tag for batch in batches]
-        live = _live(batches[: tags.index(before)] if before in tags else batches)
-        if not live:
-            return self._no_rows(batches[0])
-        columns, merges = self._columns(live[-1]), _merges(live)
-        rows = thin(self._scan(live, columns))
+        tags = [batch.tag for batch in history]
+        live = history[: tags.index(before)] if before in tags else history
+        newest = live[-1] if live else history[0]
+        rows, merges = thin(self._scan(live, newest)), [at for at in live if at.kind == MERGE]
         if merges:
-            keys = self._merged_by(merges[-1])
-            merged = thin(self._scan(merges, columns))
+            keys = self._shape(newest).keys
+            merged = thin(self._scan(merges, newest))
             claims = merged.groupBy(*keys).agg(F.max("_batch").alias("_since"))
-            rows = join_with_nulls(rows.where(f"{_REMOVED} IS NOT TRUE"), claims, keys, "left")
+            rows = join_with_nulls(rows, claims, keys, "left")
             rows = rows.where("_since IS NULL OR _batch >= _since")
-        return rows.select(*map(as_column, columns.names))
-
-    def _batches(self) -> list[_Batch]:
-        markers = list_paths(self.spark, f"{self.path}/_batch=*/_SUCCESS")
-        return [_Batch.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-    def _schema(self, batch: _Batch) -> StructType:
-        if batch.number not in self._schemas:
-            self._schemas[batch.number] = self.spark.read.parquet(batch.folder).schema
-        return self._schemas[batch.number]
-
-    def _columns(self, batch: _Batch) -> StructType:
-        return StructType([field for field in self._schema(batch) if field.name != _REMOVED])
+        return rows.select(*map(as_column, self._shape(newest).schema.names))
 
-    def _merged_by(self, batch: _Batch) -> list[str]:
-        return self._schema(batch)[_REMOVED].metadata["keys"]
-
-    def _no_rows(self, batch: _Batch) -> DataFrame:
-        return self.spark.read.schema(self._columns(batch)).parquet()
-
-    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
-        """Every batch holds all columns so far, so that the newest one gives the table's schema."""
-        batches = self._batches()
-        if not batches:
+    def _only_newer(self, rows: DataFrame, history: list[Batch]) -> DataFrame:
+        if not history or _VERSION not in self._shape(history[-1]).schema.names:
             return rows
-        return self._no_rows(batches[-1]).unionByName(rows, allowMissingColumns=True)
-
-    def _scan(self, batches: Sequence[_Batch], columns: StructType) -> DataFrame:
+        versioned = self._scan(history, history[-1]).where(F.isnotnull(_VERSION))
+        held = versioned.groupBy(*self.keys).agg(F.max(_VERSION).alias("_held"))
+        rows = join_with_nulls(rows, held, self.keys, "left")
+        return rows.where(f"_held IS NULL OR {_VERSION} > _held").drop("_held")
+
+    def _fold(self, history: list[Batch], revise: Step = _unchanged) -> Batch:
+        """Removals with a version stay. The newest tag is handed on, as its work may be retried."""
+        rows = self._current(history)
+        remembered = F.isnotnull(_VERSION) if _VERSION in rows.columns else F.lit(False)
+        rows = revise(rows.where(~_is_removal(rows) | remembered))
+        return self._write(history, rows, FOLD, history[-1].tag)
+
+    def _shape(self, batch: Batch) -> Shape:
+        if batch.number not in self._shapes:
+            self._shapes[batch.number] = batch.read_shape(self.spark)
+        return self._shapes[batch.number]
+
+    def _scan(self, written: Sequence[Batch], shaped_like: Batch) -> DataFrame:
         """The batches' rows as written, with their batch's number from the folder name."""
-        stored = StructType([*columns]).add(_REMOVED, "boolean").add("_batch", "string")
+        stored = StructType([*self._shape(shaped_like).schema])
+        stored = stored.add("_shelf", "string").add("_batch", "string").add("_bucket", "integer")
         reader = self.spark.read.option("basePath", self.path).schema(stored)
-        rows = reader.parquet(*[batch.folder for batch in batches])
-        return rows.withColumn("_batch", F.substring("_batch", 1, _NUMBER_DIGITS).cast("int"))
+        rows = reader.parquet(*[batch.folder for batch in written]).drop("_shelf")
+        number = F.substring("_batch", 1, batches.NUMBER_DIGITS).cast("int")
+        return rows.withColumn("_batch", number)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
-            raise ValueError(f"a tag may hold only letters, digits, - and _, unlike {tag!r}")
-        number = max((batch.number for batch in self._batches()), default=0) + 1
-        name = unique_name(f"_batch={number:0{_NUMBER_DIGITS}d}_{kind}_{tag}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}")
-        self._schemas[number] = rows.schema
-        logger.info("%s has a new %s batch, number %d", self.path, kind, number)
+    def _write(self, history: list[Batch], rows: DataFrame, kind: str, tag: str = "") -> Batch:
+        last = self._shape(history[-1]) if history else Shape(rows.schema, [], None)
+        if kind != FULL:
+            # Every batch holds all columns so far, so that the newest gives the table's schema.
+            nothing = self.spark.read.schema(last.schema).parquet()
+            rows = nothing.unionByName(rows, allowMissingColumns=True)
+        keys = {FULL: [], MERGE: self.keys}.get(kind, last.keys)
+        shape = Shape(rows.schema, keys, last.bucket_by or self.bucket_by)
+        batch = Batch.new(self.path, history[-1].number + 1 if history else 1, kind, tag)
+        self._own.claim(batch.folder)
+        batch.write(rows, shape)
+        self._shapes[batch.number] = shape
+        logger.info("%s has a new %s batch, number %d", self.path, kind, batch.number)
+        return batch
 
 
-def _live(batches: list[_Batch]) -> list[_Batch]:
-    """The batches from the latest full write on."""
-    start = max((at for at, batch in enumerate(batches) if batch.kind == _FULL), default=0)
-    return batches[start:]
+def _is_removal(rows: DataFrame) -> Column:
+    return F.col(_REMOVED).eqNullSafe(True) if _REMOVED in rows.columns else F.lit(False)
 
 
-def _merges(batches: list[_Batch]) -> list[_Batch]:
-    return [batch for batch in batches if batch.kind == _MERGE]
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~_is_removal(rows)).drop(*_HIDDEN)
 
 
-def work_table(spark: SparkSession, label: str, keys: Sequence[str] = ()) -> StoredTable:
+def work_table(
+    spark: SparkSession, label: str, keys: Sequence[str] = (), bucket_by: str | None = None
+) -> StoredTable:
     """A table, not yet written, in a new working folder."""
-    return StoredTable(spark, work_folder(spark, label), keys)
+    return StoredTable(spark, work_folder(spark, label), keys, bucket_by)
 
 
 def no_rows(like: DataFrame) -> DataFrame:

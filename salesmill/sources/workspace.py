@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -83,6 +84,26 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+class OwnFolders:
+    """Folders that this object saw come into being, and which it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def claim(self, folder: str) -> None:
+        """Note a folder that the caller is about to write. It must not exist yet."""
+        file_system, path = _hadoop_path(self._spark, folder)
+        if file_system.exists(path):
+            raise FileExistsError(folder)
+        self._folders.add(file_system.makeQualified(path).toString())
+
+    def remove(self, folder: str) -> bool:
+        """Remove the folder if it was claimed here, and say whether it is gone."""
+        file_system, path = _hadoop_path(self._spark, folder)
+        return qualified(self._spark, folder) in self._folders and file_system.delete(path, True)
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted, on any file system that Spark can read."""
     file_system, path = _hadoop_path(spark, pattern)
@@ -92,11 +113,15 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create one small file on any file system that Spark can write. It must not exist yet."""
     file_system, path = _hadoop_path(spark, location)
-    stream = file_system.create(path, False)
-    try:
+    with closing(file_system.create(path, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of one small file."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -106,5 +131,5 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

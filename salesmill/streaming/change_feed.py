@@ -100,6 +100,7 @@ def hourly_figures(events: DataFrame, lag: timedelta) -> DataFrame:
 def alert_overdue(
     changes: DataFrame,
     log: StoredTable,
+    clock: StoredTable,
     watchlist: StoredTable,
     alerts: StoredTable,
     patience: timedelta = timedelta(weeks=1),
@@ -108,29 +109,33 @@ def alert_overdue(
 
     A late change can move a spell's start to before any change seen so far, so a sale's whole
     history matters. That has no bound, and is therefore kept in ``log`` rather than in the state
-    of one key. Spells are recomputed only for the sales in a batch. The ``watchlist``, keyed by
-    ``sale_id``, holds those that were not settled in time or are still open.
+    of one key. Spells are recomputed only for the sales in a batch, from their buckets of the log.
+    The ``watchlist``, keyed by ``sale_id``, holds those that were not settled in time or are still
+    open, and ``clock`` holds the latest commit time.
     """
     is_pending = ~F.col("is_delete") & F.col("status").eqNullSafe("Pending")
     events = changes.select(
         "sale_id", *COMMIT_ORDER, is_pending.alias("is_pending"), "region", "net_amount"
     )
     log.ensure(no_rows(events))
+    clock.ensure(no_rows(events).select("committed_at"))
     for table in (watchlist, alerts):
         table.ensure(pending_spells(no_rows(events)))
     deadline = F.col("pending_since") + F.lit(patience)
 
     def update(batch: DataFrame, _: str) -> None:
-        append_unseen(batch, log)
-        nearby = log.read().where(within_range_of(batch, "sale_id"))
-        touched = batch.select("sale_id").distinct()
-        histories = lookup_join(nearby, touched, ["sale_id"], ["change_id"], how="left_semi")
         with Scratch(log.spark, "histories") as scratch:
-            spells = pending_spells(scratch.materialise(histories))
+            batch = scratch.materialise(first_per_key(batch, ["change_id"], ["change_id"]))
+            earlier = scratch.materialise(log.lookup(batch.select("sale_id").distinct(), "sale_id"))
+            unseen = scratch.materialise(batch.join(earlier, "change_id", "left_anti"))
+            log.append(unseen)
+            spells = pending_spells(earlier.unionByName(unseen))
             in_time = F.col("settled_at") <= deadline
             watchlist.merge(spells.withColumn("in_time", in_time), removed="in_time")
+            times = clock.read().union(batch.select("committed_at"))
+            clock.replace(times.agg(F.max("committed_at").alias("committed_at")))
         # The feed's own clock decides how long an unsettled sale has waited.
-        until = F.coalesce("settled_at", stamp_literal(log.newest("committed_at")))
+        until = F.coalesce("settled_at", stamp_literal(clock.newest("committed_at")))
         alerts.replace(watchlist.read().where(until > deadline))
 
     return for_each_batch(events, update)

@@ -22,9 +22,13 @@ class Deployment:
     folder: str
     data_dir: str
 
-    def table(self, name: str, *keys: str) -> StoredTable:
+    def table(self, name: str, *keys: str, bucket_by: str | None = None) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+        return StoredTable(self.spark, f"{self.folder}/{name}", keys, bucket_by)
+
+    def ledger(self, key: str) -> StoredTable:
+        """The table in which every batch looks up what its keys held before."""
+        return self.table("ledger", key, bucket_by=key)
 
     def fixed(self, table: str) -> DataFrame:
         """An input that is not streamed, such as the snapshot that the change feed follows."""
@@ -40,8 +44,8 @@ class StreamJob:
 
 
 def _order_files(files: DataFrame, site: Deployment) -> Wired:
-    raw_orders = site.table("raw_orders")
-    return orders.ingest_arriving_files(files, raw_orders, site.table("quarantine")), raw_orders
+    raw_orders, quarantine, taken = map(site.table, ("raw_orders", "quarantine", "taken_files"))
+    return orders.ingest_arriving_files(files, raw_orders, quarantine, taken), raw_orders
 
 
 def _sales_master(raw_orders: DataFrame, site: Deployment) -> Wired:
@@ -51,13 +55,13 @@ def _sales_master(raw_orders: DataFrame, site: Deployment) -> Wired:
 
 
 def _monthly_revenue(raw_orders: DataFrame, site: Deployment) -> Wired:
-    ledger, totals = site.table("ledger", "order_id"), site.table("month_totals")
+    ledger, totals = site.ledger("order_id"), site.table("month_totals")
     report = site.table("monthly_revenue")
     return orders.track_monthly_revenue(raw_orders, ledger, totals, report), report
 
 
 def _top_products(sales: DataFrame, site: Deployment) -> Wired:
-    ledger, totals = site.table("ledger", "sale_id"), site.table("product_totals")
+    ledger, totals = site.ledger("sale_id"), site.table("product_totals")
     top = site.table("top_products")
     return orders.track_top_products(sales, ledger, totals, top), top
 
@@ -74,7 +78,7 @@ def _current_sales(changes: DataFrame, site: Deployment) -> Wired:
 
 def _region_revenue(changes: DataFrame, site: Deployment) -> Wired:
     snapshot = site.fixed("source_sales")
-    ledger, report = site.table("ledger", "sale_id"), site.table("region_revenue")
+    ledger, report = site.ledger("sale_id"), site.table("region_revenue")
     return change_feed.track_region_revenue(changes, snapshot, ledger, report), report
 
 
@@ -85,7 +89,8 @@ def _hourly_changes(changes: DataFrame, site: Deployment) -> Wired:
 
 def _overdue_sales(changes: DataFrame, site: Deployment) -> Wired:
     watchlist, alerts = site.table("watchlist", "sale_id"), site.table("overdue_sales")
-    return change_feed.alert_overdue(changes, site.table("log"), watchlist, alerts), alerts
+    log, clock = site.table("log", bucket_by="sale_id"), site.table("clock")
+    return change_feed.alert_overdue(changes, log, clock, watchlist, alerts), alerts
 
 
 STREAM_JOBS = {

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmill.functions.columns import ColumnOrName
 from salesmill.functions.dates import year_and_month
 from salesmill.operators.cleaning import CleaningRules
-from salesmill.operators.ranking import top_rows
+from salesmill.operators.ranking import first_per_key, top_rows
 from salesmill.plans.deliveries import parsing
-from salesmill.plans.deliveries.loading import ingest_files
+from salesmill.plans.deliveries.loading import append_lines
 from salesmill.plans.retail.reports import PRODUCT, best_products_first
 from salesmill.plans.retail.rules import SALES
 from salesmill.plans.shop.master import build_master
@@ -24,16 +24,33 @@ from salesmill.streaming.state import LiveTotals, survivors_so_far
 
 
 def ingest_arriving_files(
-    files: DataFrame, raw_orders: StoredTable, quarantine: StoredTable
+    files: DataFrame, raw_orders: StoredTable, quarantine: StoredTable, taken: StoredTable
 ) -> DataStreamWriter:
-    """Append the lines of each new ``file_id`` to the raw table or the quarantine, exactly once."""
+    """Append the lines of each new ``file_id`` to the raw table or the quarantine, exactly once.
+
+    Repeats are found by the ids alone, which are kept in ``taken``. So only the text of a new file
+    that comes twice within one batch is ever shuffled.
+    """
     no_lines = parsing.parse_orders(no_rows(files))
     raw_orders.ensure(parsing.accepted(no_lines))
     quarantine.ensure(parsing.rejected(no_lines))
-    return for_each_batch(
-        files.dropDuplicates(["file_id"]),
-        lambda batch, tag: ingest_files(batch, raw_orders, quarantine, tag),
-    )
+
+    def update(batch: DataFrame, tag: str) -> None:
+        if tag not in taken.tags():
+            taken.append(batch.groupBy("file_id").count(), tag)
+        ids = taken.read_tagged(tag)
+        earlier = taken.lookup(ids, "file_id", before=tag).withColumn("is_known", F.lit(True))
+        doubled = ids.where("count > 1").withColumn("is_known", F.lit(False))
+        repeats = earlier.union(doubled).groupBy("file_id").agg(F.max("is_known").alias("is_known"))
+        with Scratch(taken.spark, "repeats") as scratch:
+            repeats = scratch.materialise(repeats)
+            if not repeats.isEmpty():
+                once = batch.join(repeats.where("NOT is_known"), "file_id", "left_semi")
+                batch = batch.join(repeats, "file_id", "left_anti")
+                batch = batch.union(first_per_key(once, ["file_id"]))
+            append_lines(batch, raw_orders, quarantine, tag)
+
+    return for_each_batch(files, update)
 
 
 def maintain_master(

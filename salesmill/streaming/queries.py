@@ -7,13 +7,11 @@ its checkpoint when the second has landed. Targets and checkpoints lie in workin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.operators.skew import estimated_bytes
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.workspace import work_folder
 from salesmill.streaming.deployments import STREAM_JOBS, Deployment, StreamJob
 from salesmill.streaming.runner import arrivals, run_available
 
-MIN_PARTITION_BYTES = 512 * 1024
 MASTER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -33,15 +31,12 @@ MASTER_COLUMNS = (
 def replay(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     """Stream all rows of the job's input table through it, and return its result as stored."""
     rows, folder = read_raw(spark, data_dir, job.reads), work_folder(spark, "stream")
-    # Adaptive execution cannot merge state partitions, so a small table is given few of them.
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, 1 + estimated_bytes(rows) // MIN_PARTITION_BYTES)
     comes_first = F.xxhash64(*rows.columns) < 0
     for delivery in (comes_first, ~comes_first):
         rows.where(delivery).write.mode("append").parquet(f"{folder}/landing")
         stream = arrivals(spark, f"{folder}/landing", rows.schema)
         writer, result = job.wire(stream, Deployment(spark, folder, data_dir))
-        run_available(spark, writer, f"{folder}/checkpoint", partitions)
+        run_available(spark, writer, f"{folder}/checkpoint")
     return result.read()
 
 

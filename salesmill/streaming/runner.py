@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmill.session import temporary_settings
+from salesmill.sources.csv_files import as_delivered_files
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as a change log.
 # Counting its rows for the progress report would cost one more lookup for every write.
@@ -23,9 +24,19 @@ def arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder. A backlog takes several batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return _follow(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def arriving_csv_files(
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The CSV files that land in a folder, as one row each in the shape of ``order_files``."""
+    return as_delivered_files(_follow(spark, files_per_batch).text(folder, wholetext=True))
+
+
+def _follow(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default, files stamped a week before the newest one would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:

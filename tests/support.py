@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from salesmill.definitions import sql_files, standalone_sql
 from salesmill.sources import schemas
+from salesmill.sources.stored import StoredTable
 
 
 def arrow_rows(schema: StructType, rows: Sequence[Mapping]) -> pa.Table:
@@ -32,6 +33,27 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans of a plan open, after partition pruning."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    scans = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
+def shares_looked_up(monkeypatch) -> list[float]:
+    """A list that gets, for each lookup in a stored table, the share of its files that it opens."""
+    shares, lookup = [], StoredTable.lookup
+
+    def recorded(table, *arguments, **options):
+        found = lookup(table, *arguments, **options)
+        shares.append(files_read(found) / len(table.read().inputFiles() or [None]))
+        return found
+
+    monkeypatch.setattr(StoredTable, "lookup", recorded)
+    return shares
+
+
 # Makes small tables take the paths meant for large ones: no broadcasts, and many cuts and salts.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

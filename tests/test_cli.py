@@ -1,8 +1,37 @@
-"""The command line, run inside the tests' Spark session."""
+"""The command line, run inside the tests' Spark session on made-up rows."""
+
+import json
+from pathlib import Path
+
+import pytest
 
 from salesmill.cli import main
+from salesmill.plans.shop.master import read_master
+from salesmill.sources.catalog import work_namespace
+from salesmill.sources.csv_files import write_csv
+from salesmill.sources.database import DatabaseTable, embedded_database
+from salesmill.sources.inputs import read_raw, register_raw
 from salesmill.sources.stored import StoredTable
-from tests.support import assert_same_rows, run_sql, sql_result
+from tests.support import assert_same_rows, frame, run_sql, sql_result, tuples
+
+
+def run(command, *further, **options):
+    named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    main([*command.split(), *named, *further])
+
+
+def land(awkward_dir, folder, parity):
+    """Write every other delivered file under a name that carries its arrival and its id."""
+    folder.mkdir(exist_ok=True)
+    for file in run_sql(f"FROM order_files WHERE file_id % 2 = {parity}", awkward_dir).to_pylist():
+        name = f"{file['arrived_at']:%Y%m%dT%H%M%S.%f}_{file['file_id']}.csv"
+        (folder / name).write_bytes(file["csv_text"].encode())
+    return folder
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    return lambda name: StoredTable(spark, str(tmp_path / name))
 
 
 def test_list_describes_every_query(capsys):
@@ -25,3 +54,116 @@ def test_load_starts_a_target_and_a_second_run_adds_nothing(spark, awkward_dir,
     stamped = run_sql("FROM source_sales WHERE updated_at IS NOT NULL", awkward_dir)
     assert_same_rows(StoredTable(spark, f"{tmp_path}/target").read().toArrow(), stamped)
     assert f"through {max(stamped['updated_at'].to_pylist())}" in capsys.readouterr().out
+
+
+def test_load_all_goes_on_after_a_failure_and_then_says_so(awkward_dir, tmp_path, stored):
+    columns = {"key": "change_id", "stamp": "committed_at", "target": stored("changes").path}
+    sources = {"Lost": f"{tmp_path}/nowhere", "Feed": f"{awkward_dir}/source_changes.parquet"}
+    plan = [{"name": name, "source": source, **columns} for name, source in sources.items()]
+    (tmp_path / "plan.json").write_text(json.dumps(plan))
+    names = "--control-columns", "Name", "Loaded At"
+    with pytest.raises(SystemExit):
+        run("load-all", *names, plan=tmp_path / "plan.json", control=tmp_path / "marks")
+    assert tuples(stored("marks").read(), "Name") == [("Feed",)]
+    copied = stored("changes").read().toArrow()
+    assert_same_rows(copied, sql_result("stream_change_copy", awkward_dir))
+
+
+def test_load_database_upserts_into_a_second_database(spark, awkward_dir):
+    sales, names = read_raw(spark, awkward_dir, "source_sales"), ("Name", "Mark")
+    with embedded_database(spark) as source, embedded_database(spark) as target:
+        source.write(sales, "sales")
+        marks = frame(spark, "Name string, Mark timestamp_ntz", [])
+        source.write(marks, "marks", createTableColumnTypes="Name VARCHAR(99)")
+        target.write(sales.where("sale_id < 30 OR updated_at IS NULL").fillna("old"), "sales")
+        tables = {"source_table": "sales", "target_table": "sales", "control_table": "marks"}
+        options = {"url": source.url, "target_url": target.url, "name": "Sales", "mode": "upsert"}
+        run("load-database", "--control-columns", *names, **tables, **options)
+        stamped = DatabaseTable(target, "sales").read().where("updated_at IS NOT NULL")
+        assert tuples(stamped) == tuples(sales.where("updated_at IS NOT NULL"))
+        assert tuples(DatabaseTable(source, "marks").read(), "Name") == [("Sales",)]
+
+
+def test_parts_of_a_feed_merge_in_any_order_and_twice(spark, awkward_dir, tmp_path, stored):
+    changes = read_raw(spark, awkward_dir, "source_changes")
+    for part in (0, 1):
+        changes.where(f"change_id % 2 = {part}").write.parquet(f"{tmp_path}/{part}")
+    tables = {"snapshot": f"{awkward_dir}/source_sales.parquet", "target": tmp_path / "sales"}
+    for part in (1, 0):
+        run("merge-changes", changes=f"{tmp_path}/{part}", **tables)
+    run("compact", target=tables["target"])
+    run("merge-changes", changes=f"{tmp_path}/1", **tables)
+
+    name = f"{work_namespace(spark, 'reporting')}.sales"
+    run("publish", target=tables["target"], table=name)
+    assert_same_rows(spark.table(name).toArrow(), sql_result("merge_source_changes", awkward_dir))
+
+
+def test_files_merge_in_any_order_and_twice(awkward_dir, tmp_path, stored):
+    for parity in (1, 0, 1):
+        files = land(awkward_dir, tmp_path / str(parity), parity)
+        run("merge-files", files=files, data=awkward_dir, target=tmp_path / "orders")
+    merged = stored("orders").read().drop("orders_processed_at")
+    assert_same_rows(merged.toArrow(), sql_result("order_files_merge", awkward_dir))
+
+
+def test_a_delivery_loads_once_even_after_compaction(awkward_dir, tmp_path, stored, capsys):
+    tables = {"target": tmp_path / "raw", "quarantine": tmp_path / "rejected", "delivery": "monday"}
+    run("ingest-files", files=land(awkward_dir, tmp_path / "in", 0), **tables)
+    lines = stored("raw").read().count()
+    stored("raw").append(stored("raw").read().limit(0), "tuesday")
+    run("compact --keep-versions", target=tables["target"])
+    run("ingest-files", files=tmp_path / "in", **tables)
+    assert stored("raw").read().count() == lines > 0
+    run("superseded", target=tables["target"])
+    assert "_append_monday_" in capsys.readouterr().out
+
+
+def test_streams_follow_csv_files_across_a_restart(spark, awkward_dir, tmp_path, stored):
+    namespace = work_namespace(spark, "shop")
+    for parity in (1, 0):
+        folders = {"landing": land(awkward_dir, tmp_path / "in", parity), "data": awkward_dir}
+        run("stream order-files", output=tmp_path / "raw", **folders)
+        run("follow-orders", output=tmp_path / "shop", namespace=namespace, **folders)
+    raw_orders = stored("raw/raw_orders").read().toArrow()
+    assert_same_rows(raw_orders, sql_result("order_files_ingest", awkward_dir))
+    assert tuples(stored("shop/quarantine").read()) == tuples(stored("raw/quarantine").read())
+    reported = spark.table(f"{namespace}.monthly_revenue").groupBy().sum("total_orders").first()[0]
+    assert reported == sql_result("order_files_merge", awkward_dir).num_rows
+
+
+def test_the_refreshes_run_and_the_same_dimensions_change_nothing(spark, awkward_dir, tmp_path):
+    namespace = work_namespace(spark, "sales")
+    exports = {name: f"{tmp_path}/{name}" for name in ("orders", "customers", "products")}
+    for name, path in exports.items():
+        write_csv(read_raw(spark, awkward_dir, f"shop_{name}"), path)
+    run("refresh-shop", namespace=namespace, **exports)
+    master = tuples(spark.table(f"{namespace}.sales_master"))
+    del exports["orders"]
+    run("update-dimensions", namespace=namespace, **exports)
+    assert tuples(spark.table(f"{namespace}.sales_master")) == master
+
+    source = register_raw(spark, awkward_dir, "retail_sales", namespace)
+    run("refresh-retail", source_table=source, namespace=namespace)
+    saved = spark.table(f"{namespace}.top_products").toArrow()
+    assert_same_rows(saved, sql_result("top_products", awkward_dir))
+
+
+def test_an_erasure_lists_the_folders_of_earlier_runs(spark, awkward_dir, tmp_path, stored, capsys):
+    exports = "customers", "orders"
+    tables = {name: read_raw(spark, awkward_dir, f"shop_{name}") for name in exports}
+    tables["master"] = read_master(spark, awkward_dir)
+    paths = {name: stored(name).ensure(rows).path for name, rows in tables.items()}
+    frame(spark, "customer_id long", [(1,), (1,), (None,)]).write.parquet(f"{tmp_path}/requests")
+    run("erase-customers", requests=tmp_path / "requests", **paths)
+
+    listed = capsys.readouterr().out.split()
+    assert len(listed) == 3
+    assert all(Path(folder.removeprefix("file:")).exists() for folder in listed)
+    others = "customer_id IS DISTINCT FROM 1"
+    for name, rows in tables.items():
+        assert tuples(stored(name).read().where(others)) == tuples(rows.where(others))
+    erased = {name: stored(name).read().where("customer_id = 1") for name in tables}
+    assert erased["customers"].isEmpty()
+    assert set(tuples(erased["orders"], "order_note")) == {(None,)}
+    assert set(tuples(erased["master"], "order_note", "last_name")) == {(None, None)}

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from salesmill.definitions import ready_made_queries
+from salesmill.plans.deliveries import parsing
 from salesmill.session import temporary_settings
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.tables import FrameTable, StampRange
 from tests import awkward_tables
 from tests.awkward_tables import MARK
+from tests.support import assert_same_rows, sql_result
 
 QUERIES = ready_made_queries()
 
@@ -53,6 +55,25 @@ def test_delivered_lines_are_split_once_however_often_they_are_tested(plan_of):
     assert plan_of("order_files_audit").count("regexp_extract_all") == 1
 
 
+def test_only_the_lines_of_oversized_files_are_shuffled(spark, awkward_dir, plan_of, monkeypatch):
+    files = read_raw(spark, awkward_dir, "order_files")
+    in_place, dealt_out = plan_of(parsing.parse_orders(files)).split("Exchange")
+    assert "Union" in in_place and re.search(rf"> {parsing.OVERSIZED_BYTES}", dealt_out)
+    monkeypatch.setattr(parsing, "OVERSIZED_BYTES", 2000)
+    lines = parsing.accepted(parsing.parse_orders(files))
+    assert_same_rows(lines.toArrow(), sql_result("order_files_ingest", awkward_dir))
+
+
+def test_conflicts_scan_whole_rows_once_and_thin_them_before_grouping(at_scale, plan_of):
+    grouping, joined = plan_of("duplicate_order_conflicts").split("LeftSemi")
+    assert len(re.findall("FileScan.*order_note", joined)) == 1
+    assert "Aggregate" in grouping and "Aggregate" not in joined
+
+
+def test_a_salted_join_reads_its_hot_keys_as_stored(at_scale, plan_of):
+    assert "TakeOrdered" not in plan_of("sales_master")
+
+
 @pytest.mark.parametrize(
     "name",
     [

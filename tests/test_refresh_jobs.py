@@ -1,8 +1,10 @@
 """What the two refresh jobs leave in the catalog. The exports are made up for the tests."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmill.plans.retail import queries as retail
 from salesmill.plans.retail import refresh as retail_job
@@ -11,6 +13,7 @@ from salesmill.plans.shop.master import publish_by_state, read_master
 from salesmill.sources import schemas
 from salesmill.sources.catalog import work_namespace
 from salesmill.sources.inputs import read_raw
+from salesmill.sources.stored import StoredTable
 from tests.support import assert_same_rows, sql_result, tuples
 
 
@@ -51,6 +54,38 @@ def test_a_later_shop_run_replaces_every_table_in_full(spark, shop_exports):
     assert {str(revenue) for (revenue,) in tuples(summary, "revenue")} == {"None", "19.98"}
 
 
+def test_unreadable_ids_refuse_the_run_and_leave_the_tables_whole(spark, shop_exports, tmp_path):
+    namespace, paths = work_namespace(spark, "shop"), shop_exports("North", "South")
+    names = [f"{namespace}.{name}" for name in (shop_job.MASTER, *shop_job.REPORTS)]
+    shop_job.refresh_shop(spark, *paths, namespace)
+    before = [tuples(spark.table(name)) for name in names]
+
+    Path(paths[0]).write_text(Path(paths[0]).read_text().replace("\n", "\nORD"))
+    with pytest.raises(shop_job.UnreadableExportsError, match="2 rows of shop_orders in order_id"):
+        shop_job.refresh_shop(spark, *paths, namespace, quarantine_dir=f"{tmp_path}/refused")
+    assert [tuples(spark.table(name)) for name in names] == before
+    refused = StoredTable(spark, f"{tmp_path}/refused/shop_orders").read()
+    assert tuples(refused, "order_id", "bad_columns") == [(f"ORD{n}", "order_id") for n in (0, 1)]
+
+
+def test_each_export_is_parsed_once_and_reports_need_no_join(
+    spark, at_scale, shop_exports, monkeypatch
+):
+    def recorded(write):
+        def record(writer, path):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            write(writer, path)
+
+        return record
+
+    plans = []
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recorded(getattr(DataFrameWriter, method)))
+    shop_job.refresh_shop(spark, *shop_exports("North"), work_namespace(spark, "shop"))
+    assert "".join(plans).count("FileScan csv") == 3
+    assert sum("Join" in plan for plan in plans) == 1
+
+
 def test_the_retail_job_saves_what_the_queries_return(spark, awkward_dir):
     namespace = work_namespace(spark, "retail")
     respelt = {"sale_id": "SaleID", "sale_year": "Year", "discount_pct": "Discount_Pct"}

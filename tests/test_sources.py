@@ -1,15 +1,19 @@
 """Stored tables, catalog tables, CSV files and working folders, on made-up rows."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.sources import catalog, workspace
-from salesmill.sources.csv_files import read_csv, write_csv
+from salesmill.session import temporary_settings
+from salesmill.sources import batches, catalog, workspace
+from salesmill.sources.csv_files import read_csv, read_fields, read_whole_files, write_csv
+from salesmill.sources.exports import Export
 from salesmill.sources.stored import StoredTable
-from tests.support import frame, tuples
+from tests.support import files_read, frame, tuples
 
 
 def pairs(spark, *rows):
@@ -48,7 +52,8 @@ class TestStoredTable:
         before = tuples(table.read())
         table.merge(pairs(spark, (1, "first try")), tag="run-7")
         table.merge(pairs(spark, (1, "second try")), tag="run-7")
-        assert table.has("run-7") and not table.has("run-8")
+        assert table.tags() == {"", "run-7"}
+        table.compact()
         assert tuples(table.read(before="run-7")) == before
         assert tuples(table.read_tagged("run-7")) == [(1, "first try"), (1, "second try")]
 
@@ -58,7 +63,7 @@ class TestStoredTable:
             table.merge(pairs(spark, (1, value)))
         assert tuples(table.read()) == [(None, "d"), (1, "z"), (2, "c")]
         assert len(table.superseded_folders()) == 3
-        assert len(list(Path(table.path).iterdir())) == 5
+        assert len(list(Path(table.path).glob("*/_batch=*"))) == 5
 
     def test_new_columns_widen_the_table(self, spark, table):
         table.append(frame(spark, "note string, key int", [("hello", 5)]))
@@ -66,6 +71,43 @@ class TestStoredTable:
         rows = StoredTable(spark, table.path).read().where("key >= 2")
         assert tuples(rows) == [(2, "c", None), (5, None, "hello"), (6, "f", None)]
 
+    def test_older_versions_never_win_even_over_a_compacted_removal(self, spark, table):
+        def merge(*rows):
+            changes = frame(spark, "key int, value string, age int", rows)
+            table.merge(changes.withColumn("gone", F.isnull("value")), "gone", version="age")
+
+        merge((1, "new", 5), (2, None, 5))
+        table.compact()
+        merge((1, "old", 4), (2, "revived", 5), (3, "added", 1))
+        reopened = StoredTable(spark, table.path)
+        assert tuples(reopened.read()) == [(None, "d"), (1, "new"), (3, "added")]
+
+    def test_a_lookup_reads_only_the_buckets_of_its_keys(self, spark, tmp_path):
+        ledger = StoredTable(spark, str(tmp_path), ["id"], bucket_by="id")
+        ledger.replace(spark.range(50_000).withColumn("value", F.lit("old")))
+        with temporary_settings(spark, {batches.BUCKETS_SETTING: "4"}):
+            ledger.merge(spark.range(40_000, 50_000).withColumn("value", F.lit("new")))
+        found = ledger.lookup(frame(spark, "id int", [(3,), (49_999,)]), "id")
+        assert tuples(found) == [(3, "old"), (49_999, "new")]
+        assert files_read(found) <= 6 and len(ledger.read().inputFiles()) == 20
+
+    def test_a_write_lists_only_the_shelves_in_use_and_those_once(self, spark, table, monkeypatch):
+        monkeypatch.setattr(batches, "SHELF_SIZE", 2)
+        for value in "wxyz":
+            table.replace(pairs(spark, (1, value)))
+        listing = Mock(wraps=batches.list_paths)
+        monkeypatch.setattr(batches, "list_paths", listing)
+        table.merge(pairs(spark, (2, "merged")))
+        assert listing.call_count == 2
+        assert tuples(table.read()) == [(1, "z"), (2, "merged")]
+
+    def test_only_the_object_that_wrote_a_folder_discards_it(self, spark, table):
+        reopened = StoredTable(spark, table.path)
+        reopened.compact()
+        assert reopened.discard_superseded() == table.superseded_folders() != []
+        assert table.discard_superseded() == table.superseded_folders() == []
+        assert table.read().count() == 4
+
     def test_a_table_cannot_be_merged_by_other_keys_than_before(self, spark, table):
         table.merge(pairs(spark, (1, "x")))
         with pytest.raises(ValueError, match="keys"):
@@ -102,6 +144,17 @@ class TestCatalog:
         assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["value"]
         assert all(path.endswith(table_format) for path in saved.inputFiles())
 
+    def test_a_transactional_format_overwrites_once_approved(self, spark, namespace, monkeypatch):
+        monkeypatch.setattr(catalog, "TRANSACTIONAL_FORMATS", ("parquet",))
+        name = f"{namespace}.states"
+        catalog.replace_table(pairs(spark, (1, "old")), name, partition_by=["value"])
+        new = [catalog.NewTable(name, pairs(spark, (2, "new")), ["value"])]
+        with pytest.raises(ValueError):
+            catalog.replace_tables(new, approve=Mock(side_effect=ValueError))
+        assert tuples(spark.table(name)) == [(1, "old")]
+        catalog.replace_tables(new, approve=Mock())
+        assert tuples(spark.table(name)) == [(2, "new")]
+
     def test_a_managed_table_is_set_aside_rather_than_deleted(self, spark, namespace):
         spark.range(3).write.saveAsTable(f"{namespace}.report")
         saved = catalog.replace_table(pairs(spark, (1, "a")), f"{namespace}.report")
@@ -121,10 +174,36 @@ class TestCsv:
 
     def test_columns_are_found_by_name_and_further_ones_kept(self, spark, tmp_path):
         path = tmp_path / "in.csv"
-        path.write_text("VALUE,extra,Key\na,007,1\nb,,oops\n")
+        path.write_text("VALUE,extra,Key\na,007,1\nb,,\n")
         rows = read_csv(spark, str(path), pairs(spark).schema, multi_line=False)
         assert tuples(rows, "key", "value", "extra") == [(None, "b", None), (1, "a", "007")]
 
+    def test_an_unreadable_value_fails_the_read_and_names_its_column(self, spark, tmp_path):
+        (tmp_path / "in.csv").write_text("value,key\na,1\nb,oops\n")
+        with pytest.raises(Exception, match="unreadable value in key"):
+            read_csv(spark, str(tmp_path), pairs(spark).schema).select("value").collect()
+
+    def test_inferred_types_hold_every_value_as_written(self, spark, tmp_path):
+        lines = ["id,code,padded,price,day,none", "1,2,007,0.125,2024-02-29,", "-5,x,8,12,,"]
+        (tmp_path / "in.csv").write_text("\n".join(lines))
+        rows = Export(read_fields(spark, str(tmp_path)), pairs(spark).schema).inferred().checked()
+        kinds = ["bigint", "string", "string", "decimal(18,3)", "date", "string"]
+        assert [kind for _, kind in rows.dtypes[:-1]] == kinds
+        assert tuples(rows, "padded", "bad_columns") == [("007", None), ("8", None)]
+
+    def test_a_large_file_for_one_task_is_announced(self, spark, tmp_path, caplog):
+        (tmp_path / "in.csv").write_text("key\n" + "1\n" * 600)
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+            read_fields(spark, str(tmp_path))
+        assert "parsed by one task" in caplog.text
+
+    def test_whole_files_take_id_and_arrival_from_their_name_if_it_has_them(self, spark, tmp_path):
+        (tmp_path / "20240310T023000.250123_-7.csv").write_bytes(b"a\r\nb")
+        (tmp_path / "orders.csv").write_text("c")
+        stamped, plain = read_whole_files(spark, str(tmp_path)).orderBy("file_name").collect()
+        assert stamped.file_id == -7 and stamped.csv_text == "a\r\nb"
+        assert stamped.arrived_at == datetime(2024, 3, 10, 2, 30, 0, 250123) < plain.arrived_at
+
     def test_types_are_inferred_without_a_schema(self, spark, tmp_path):
         path = tmp_path / "in.csv"
         path.write_text("id,amount,day,active\n1,2.50,2024-01-31,Yes\n")

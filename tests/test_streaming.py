@@ -10,7 +10,7 @@ import pytest
 from salesmill.sources import schemas
 from salesmill.streaming.deployments import STREAM_JOBS, Deployment
 from salesmill.streaming.runner import arrivals, run_available
-from tests.support import assert_same_rows, sql_result
+from tests.support import arrow_rows, assert_same_rows, shares_looked_up, sql_result
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -43,6 +43,30 @@ def test_overlapping_deliveries_and_a_crash_before_the_commit(spark, awkward_dir
         assert_same_rows(quarantine, sql_result("order_files_quarantine", awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["monthly-revenue", "top-products", "region-revenue", "overdue-sales"]
+)
+def test_one_old_and_one_new_id_read_only_part_of_what_is_stored(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    job, landing = STREAM_JOBS[name], tmp_path / "landing"
+    schema = schemas.BY_TABLE[job.reads]
+    row = pq.read_table(Path(awkward_dir) / f"{job.reads}.parquet").to_pylist()[0]
+    landing.mkdir()
+
+    def deliver(ids, first_change):
+        rows = [row | {"order_id": at, "sale_id": at, "change_id": first_change + at} for at in ids]
+        pq.write_table(arrow_rows(schema, rows), landing / f"{first_change}.parquet")
+        site = Deployment(spark, str(tmp_path), awkward_dir)
+        writer, _ = job.wire(arrivals(spark, str(landing), schema), site)
+        run_available(spark, writer, str(tmp_path / "checkpoint"), partitions=1)
+
+    deliver(range(0, 50_000, 100), first_change=0)
+    shares = shares_looked_up(monkeypatch)
+    deliver([100, 50_000], first_change=10**6)
+    assert shares and max(shares) < 0.6
+
+
 def test_a_run_without_arrivals_leaves_an_empty_table_and_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     (tmp_path / "landing").mkdir()

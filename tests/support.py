@@ -38,7 +38,8 @@ def files_read(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = [leaves.apply(at) for at in range(leaves.size())]
     scans = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
-    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+    files = [file for scan in scans for file in scan.selectedPartitions().toPartitionArray()]
+    return len({file.urlEncodedPath() for file in files})
 
 
 def shares_looked_up(monkeypatch) -> list[float]:

@@ -75,7 +75,7 @@ def test_load_database_upserts_into_a_second_database(spark, awkward_dir):
         source.write(sales, "sales")
         marks = frame(spark, "Name string, Mark timestamp_ntz", [])
         source.write(marks, "marks", createTableColumnTypes="Name VARCHAR(99)")
-        target.write(sales.where("sale_id < 30 OR updated_at IS NULL").fillna("old"), "sales")
+        target.write(sales.where("sale_id < 30").replace("Completed", "Outdated"), "sales")
         tables = {"source_table": "sales", "target_table": "sales", "control_table": "marks"}
         options = {"url": source.url, "target_url": target.url, "name": "Sales", "mode": "upsert"}
         run("load-database", "--control-columns", *names, **tables, **options)

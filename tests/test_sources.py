@@ -89,7 +89,7 @@ class TestStoredTable:
             ledger.merge(spark.range(40_000, 50_000).withColumn("value", F.lit("new")))
         found = ledger.lookup(frame(spark, "id int", [(3,), (49_999,)]), "id")
         assert tuples(found) == [(3, "old"), (49_999, "new")]
-        assert files_read(found) <= 6 and len(ledger.read().inputFiles()) == 20
+        assert files_read(found) <= 4 and len(ledger.read().inputFiles()) == 20
 
     def test_a_write_lists_only_the_shelves_in_use_and_those_once(self, spark, table, monkeypatch):
         monkeypatch.setattr(batches, "SHELF_SIZE", 2)

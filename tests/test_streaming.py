@@ -64,7 +64,7 @@ def test_one_old_and_one_new_id_read_only_part_of_what_is_stored(
     deliver(range(0, 50_000, 100), first_change=0)
     shares = shares_looked_up(monkeypatch)
     deliver([100, 50_000], first_change=10**6)
-    assert shares and max(shares) < 0.6
+    assert shares and max(shares) < 0.3
 
 
 def test_a_run_without_arrivals_leaves_an_empty_table_and_the_session_as_it_was(spark, tmp_path):

@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 ``documents`` and ``labels``. All but the last return the columns of the documents they are given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.llm.corpus import read_table
@@ -12,6 +14,7 @@ from salesmill.llm.near_dedup import drop_near_copies
 from salesmill.llm.quality import QualityModel, document_statistics
 from salesmill.llm.queries import pack_documents, training_labels
 from salesmill.llm.secret_ledger import SecretLedger
+from salesmill.session import build_session
 from salesmill.sources.workspace import Scratch, materialise, work_folder
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.materialise(stage(spark, docs, sf_dir))
         return materialise(final(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline over a data folder and write the pieces to a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

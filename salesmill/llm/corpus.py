@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from salesmill.functions.columns import as_column
 from salesmill.session import temporary_settings
 from salesmill.sources.inputs import input_path
-from salesmill.sources.workspace import Scratch
+from salesmill.sources.workspace import Scratch, list_paths, unique_name, write_file
 
+FINISHED = "_FINISHED"
 SPARE_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,6 +62,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def write_finished(rows: DataFrame, stem: str) -> None:
+    """Write the rows to a new folder whose path begins with ``stem``, and then mark it finished."""
+    folder = unique_name(stem)
+    with temporary_settings(rows.sparkSession, SPARE_DISK):
+        rows.write.parquet(folder)
+    write_file(rows.sparkSession, f"{folder}/{FINISHED}", b"")
+
+
+def finished_folders(spark: SparkSession, stem: str) -> list[str]:
+    """The folders that :func:`write_finished` has completed."""
+    marks = list_paths(spark, f"{stem}_*/{FINISHED}")
+    return [mark.removesuffix(f"/{FINISHED}") for mark in marks]
+
+
 @contextmanager
 def working_copies(spark: SparkSession, label: str) -> Iterator[Scratch]:
     """A scratch folder for a job of several steps, each of which is as large as the corpus.

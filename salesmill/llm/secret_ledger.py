@@ -12,15 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.llm.corpus import SPARE_DISK, content_address, valid_text, whole_row
+from salesmill.llm.corpus import (
+    content_address,
+    finished_folders,
+    valid_text,
+    whole_row,
+    write_finished,
+)
 from salesmill.llm.secret_rules import RULES, SPANS, Rule, redact
 from salesmill.operators.joins import lookup_join
-from salesmill.session import temporary_settings
-from salesmill.sources.workspace import list_paths, materialise, unique_name, write_file
+from salesmill.sources.workspace import materialise
 
 ENTRIES = f"blob binary, rule_version string, spans {SPANS}"
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
-FINISHED = "_FINISHED"
 
 
 class SecretLedger:
@@ -38,8 +42,7 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """The ``spans`` of every ``blob`` and ``rule_version`` scanned so far."""
-        marks = list_paths(self._spark, f"{self._location}/scan_*/{FINISHED}")
-        folders = [mark.removesuffix(f"/{FINISHED}") for mark in marks]
+        folders = finished_folders(self._spark, f"{self._location}/scan")
         return self._spark.read.schema(ENTRIES).parquet(*folders)
 
     def update(self, versions: DataFrame) -> None:
@@ -59,10 +62,7 @@ class SecretLedger:
         ]
         new = blobs.join(seen, "blob", "left")
         new = new.select("blob", F.inline(F.array_compact(F.array(*results))))
-        folder = f"{self._location}/{unique_name('scan')}"
-        with temporary_settings(self._spark, SPARE_DISK):
-            new.write.parquet(folder)
-        write_file(self._spark, f"{folder}/{FINISHED}", b"")
+        write_finished(new, f"{self._location}/scan")
 
     def scan(self, versions: DataFrame, path: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Update the ledger, and give each row's ``path`` columns, ``blob`` and ``findings``.

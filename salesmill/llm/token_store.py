@@ -8,13 +8,14 @@ shared by all documents, supplies the context that it lacks. A store is a folder
 ``frames-*.zst``
     One zstandard frame per document, in corpus order. A frame holds the ids as little-endian
     unsigned numbers of ``id_bytes``, which is 2 where the vocabulary allows, and a checksum.
-``index/``
+``index_*/``
     A Parquet row per document: ``doc_id``, ``start`` (the ids of all documents before it),
     ``n_tokens``, the frame's ``file``, ``offset`` and ``size``, ``id_bytes`` and
     ``dictionary_sha256``.
 
 Each attempt of a task writes a file of its own, and the index, which comes last, names only those
-of finished attempts. So lost executors and speculation cannot damage a store.
+of finished attempts. So lost executors and speculation cannot damage a store, and a write that
+stopped is simply started again.
 """
 
 import hashlib
@@ -34,7 +35,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmill.llm.arrays import bounds_of, flatten, portions, unflatten
-from salesmill.llm.corpus import ids_and_texts, in_corpus_order, working_copies
+from salesmill.llm.corpus import (
+    finished_folders,
+    ids_and_texts,
+    in_corpus_order,
+    working_copies,
+    write_finished,
+)
 from salesmill.llm.tasks import Batches, map_batches
 from salesmill.llm.tokens import ID_TYPE, share_vocabulary, tokenise, tokenise_batches
 from salesmill.sources.workspace import list_paths, qualified, write_file
@@ -64,7 +71,7 @@ class TokenStore:
         The dictionary learns from at most ``training_documents`` short documents. That sample
         affects the size of the files and nothing else.
         """
-        if list_paths(self._spark, f"{self._location}/index"):
+        if self._finished_indexes():
             raise FileExistsError(f"{self._location} already holds a token store")
         largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
         id_bytes = 2 if largest_id < 2**16 else 4
@@ -81,13 +88,14 @@ class TokenStore:
             frames = map_batches(in_corpus_order(docs), _write_frames, FRAMES, *arguments)
             index = _count_through_files(scratch.materialise(frames))
             described = {"id_bytes": F.lit(id_bytes), "dictionary_sha256": F.lit(digest)}
-            index.withColumns(described).write.parquet(f"{self._location}/index")
+            write_finished(index.withColumns(described), f"{self._location}/index")
 
     def index(self) -> DataFrame:
         """The offset index."""
-        if not list_paths(self._spark, f"{self._location}/index/_SUCCESS"):
+        folders = self._finished_indexes()
+        if not folders:
             raise FileNotFoundError(f"{self._location} holds no finished token store")
-        return self._spark.read.parquet(f"{self._location}/index")
+        return self._spark.read.parquet(folders[0])
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """``doc_id``, ``start`` and 32-bit ``ids`` of all documents, or of the ``wanted`` ids.
@@ -104,6 +112,9 @@ class TokenStore:
         schema = "doc_id long, start long, ids binary"
         return map_batches(index, _read_frames, schema, self._location)
 
+    def _finished_indexes(self) -> list[str]:
+        return finished_folders(self._spark, f"{self._location}/index")
+
 
 def _short_sample(docs: DataFrame, size: int) -> DataFrame:
     drawn = docs.sample(min(1.0, size / max(docs.count(), 1)), seed=0)

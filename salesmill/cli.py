@@ -82,7 +82,8 @@ def _refresh_retail(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load what changed in a source since its mark into a stored target."""
     rows = spark.table(args.source_table) if args.source_table else spark.read.parquet(args.source)
-    target = StoredTable(spark, args.target, [args.key])
+    bucket_by = args.key if args.mode in ("upsert", "lookback") else None
+    target = StoredTable(spark, args.target, [args.key], bucket_by)
     control = StoredMarks(StoredTable(spark, args.control), ControlColumns(*args.control_columns))
     load = IncrementalLoad(FrameTable(rows), target, control, args.name, args.key, args.stamp)
     log = StoredTable(spark, f"{target.path}_batch_log", backlog.LOG_KEYS)

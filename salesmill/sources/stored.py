@@ -10,6 +10,7 @@ A table may have one writer at a time.
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ class StoredTable(Table):
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._history())
+        return bool(self._history(last=1))
 
     def tags(self) -> set[str]:
-        """The tags of the completed writes that make up the table."""
-        return {batch.tag for batch in self._history()}
+        """The tags of the latest completed writes, up to a shelf of them."""
+        return {batch.tag for batch in self._history(last=batches.SHELF_SIZE)}
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that stood before the first write tagged ``before``.
@@ -109,11 +110,11 @@ class StoredTable(Table):
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        self._write(self._history(), rows, FULL, tag)
+        self._write(self._history(last=1), rows, FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows. Columns are matched by name, and new ones widen the table."""
-        self._write(self._history(), rows, APPEND, tag)
+        self._write(self._history(last=1), rows, APPEND, tag)
 
     def merge(
         self,
@@ -158,10 +159,10 @@ class StoredTable(Table):
         """Remove the superseded folders that this very object wrote, and return the others."""
         return [folder for folder in self.superseded_folders() if not self._own.remove(folder)]
 
-    def _history(self, tag: str | None = None) -> list[Batch]:
-        """The batches, oldest first, from the latest full write that does not carry the tag."""
+    def _history(self, tag: str | None = None, last: int | None = None) -> list[Batch]:
+        """The batches from the latest full write without the tag, or only the ``last`` few."""
         found = []
-        for batch in batches.newest_first(self.spark, self.path):
+        for batch in islice(batches.newest_first(self.spark, self.path), last):
             found.append(batch)
             if batch.is_whole and batch.tag != tag:
                 break

@@ -4,10 +4,10 @@ Candidates are texts that share the bucket of a band, but their pairs are never
 is given a *cell* of bounded size, together with the texts that it most likely resembles, and is
 compared within it. To reach candidates elsewhere, it *visits* their cells:
 
-1. One text of each bucket visits the bucket's other cells. That alone joins up a huge group of
-   near copies, at a cost in proportion to its size.
-2. Where a bucket still spans several groups, the texts outside its largest group visit its other
-   cells. After that, every candidate pair has been compared or is connected anyway.
+1. One text of each bucket, its *envoy*, visits the bucket's other cells. That alone joins up a
+   huge group of near copies, at a cost in proportion to its size.
+2. The texts that their envoy did not reach visit the bucket's other cells themselves. After that,
+   every candidate pair has been compared or is connected anyway.
 """
 
 from collections.abc import Iterator
@@ -39,6 +39,8 @@ CELL_SHINGLES = 300_000
 # What a text costs a cell apart from its shingles, which bounds the texts in a cell too.
 OVERHEAD_SHINGLES = 100
 
+Edge = tuple[int, int, bool]
+
 
 def near_copy_groups(
     docs: DataFrame, scheme: MinHash = MinHash(), cell_shingles: int = CELL_SHINGLES
@@ -93,46 +95,44 @@ def _link(
 
     Aggregates are stored before they are joined back, which lets Spark split a hot key's rows.
     """
-    members = scratch.materialise(_shared_buckets(texts, scratch))
-    cells = scratch.materialise(_cells(members, cell_shingles, scratch))
-    members = scratch.materialise(members.select("node", "bucket", "envoy").join(cells, "node"))
     key = F.struct("doc_id", "digest").alias("key")
-    wanted = texts.join(cells, "node").select(key, "node", "cell", "signature", "buckets")
+    placed = texts.join(_cells(texts, cell_shingles, scratch), "node")
+    wanted = placed.select(key, "node", "cell", "signature", "buckets", "shared")
     residents = rows.select(key, F.col("text").cast("binary")).join(wanted, "key")
     residents = scratch.materialise(residents.dropDuplicates(["key"]).drop("key"))
+    members = residents.select("node", "cell", F.inline("shared"))
+    residents = residents.drop("shared")
 
-    visits = members.select(F.col("envoy").alias("node"), "cell")
-    links = _compare(residents, visits, scheme, among_residents=True)
-    groups = connected_components(links)
+    visits = members.select(F.col("envoy").alias("node"), "cell").distinct()
+    links = scratch.materialise(_compare(residents, visits, scheme, among_residents=True))
+    visits = scratch.materialise(_remaining_visits(members, links, scratch))
+    if not visits.isEmpty():
+        links = links.union(_compare(residents, visits, scheme, among_residents=False))
+    return connected_components(links)
 
-    visits = scratch.materialise(_remaining_visits(_labelled(members, groups), scratch))
-    if visits.isEmpty():
-        return groups
-    links = _compare(residents, visits, scheme, among_residents=False)
-    return connected_components(links.union(groups))
 
+def _cells(texts: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
+    """Per text with candidates, its ``shared`` buckets with their envoys, and its ``cell``.
 
-def _shared_buckets(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets with several texts, with the bucket's ``size`` and its ``envoy``."""
+    Texts gather around a *centre*, the largest bucket of any of their candidates, so that most
+    candidate pairs lie within one cell. A crowd too large for that is sliced at random.
+    """
     members = texts.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("envoy"))
-    return members.join(scratch.materialise(sizes.where("size > 1")), "bucket")
+    members = members.join(scratch.materialise(sizes.where("size > 1")), "bucket")
+    largest = F.max(F.struct("size", "bucket")).over(Window.partitionBy("node"))
+    members = scratch.materialise(members.withColumn("largest", largest))
 
+    centres = scratch.materialise(members.groupBy("bucket").agg(F.max("largest").alias("centre")))
+    shared = F.collect_list(F.struct("bucket", "envoy")).alias("shared")
+    crowds = members.join(centres, "bucket").groupBy("node", "n_shingles")
+    crowds = scratch.materialise(crowds.agg(F.max("centre").alias("centre"), shared))
 
-def _cells(members: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
-    """Gather texts around the largest bucket of any of their candidates, and split big crowds."""
-
-    def largest(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max("centre").alias("centre"))
-
-    own = F.max(F.struct("size", "bucket")).over(Window.partitionBy("node"))
-    nearby = scratch.materialise(largest(members.withColumn("centre", own), "bucket"))
-    crowds = scratch.materialise(largest(members.join(nearby, "bucket"), "node", "n_shingles"))
     slices = F.ceil(F.sum(F.col("n_shingles") + OVERHEAD_SHINGLES) / cell_shingles).alias("slices")
     large = scratch.materialise(crowds.groupBy("centre").agg(slices).where("slices > 1"))
     part = F.pmod(F.xxhash64("node"), F.coalesce("slices", F.lit(1)))
     cell = F.xxhash64("centre", part).alias("cell")
-    return crowds.join(large, "centre", "left").select("node", cell)
+    return crowds.join(large, "centre", "left").select("node", "shared", cell)
 
 
 def _labelled(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -140,36 +140,31 @@ def _labelled(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _remaining_visits(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Visits that cover the candidate pairs which differ in both cell and component."""
-    shares = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min("cell").alias("lowest"), F.max("cell").alias("highest")
-    )
-    unsettled = shares.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("main"),
-        ((F.count("*") > 1) & (F.min("lowest") < F.max("highest"))).alias("is_unsettled"),
-    )
-    members = members.join(scratch.materialise(unsettled.where("is_unsettled")), "bucket")
-    in_main = (F.col("component") == F.col("main")).alias("in_main")
-    members = scratch.materialise(members.select("bucket", "node", "cell", in_main))
-    hosts = members.groupBy("bucket", "cell").agg(F.max("in_main").alias("holds_main"))
-    strays = members.where("NOT in_main").select("bucket", "node", F.col("cell").alias("home"))
-    # Two texts outside the main group need to meet in only one of their cells.
-    visits = strays.join(hosts, "bucket").where("cell > home OR (holds_main AND cell < home)")
+def _remaining_visits(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Visits that cover the candidate pairs across cells of which the envoy did not reach both."""
+    groups = links.where("NOT is_visit").select("a", "b").toDF("node", "group")
+    reached = links.select("a", "b", F.lit(True)).toDF("envoy", "group", "is_reached")
+    members = members.join(groups, "node").join(reached, ["envoy", "group"], "left")
+    members = scratch.materialise(members.select("bucket", "node", "cell", "is_reached"))
+    hosts = members.groupBy("bucket", "cell").agg(F.max("is_reached").alias("holds_reached"))
+    strays = members.where(F.isnull("is_reached")).withColumnRenamed("cell", "home")
+    # Two texts that were both not reached need to meet in only one of their cells.
+    visits = strays.join(hosts, "bucket").where("cell > home OR (holds_reached AND cell < home)")
     return visits.select("node", "cell").distinct()
 
 
 def _compare(
     residents: DataFrame, visits: DataFrame, scheme: MinHash, among_residents: bool
 ) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly what the confirmed links within each cell connect."""
+    """Edges from a text ``a`` to the text ``b`` that names a group to which it has a link."""
     travellers = residents.withColumnRenamed("cell", "home")
-    visitors = visits.distinct().join(travellers, "node").where("cell != home").drop("home")
+    visitors = visits.join(travellers, "node").where("cell != home").drop("home")
     hosts = residents if among_residents else residents.join(visits, "cell", "left_semi")
     rows = hosts.withColumn("is_visitor", F.lit(False))
     rows = rows.unionByName(visitors.withColumn("is_visitor", F.lit(True)))
     rows = spread(rows, "cell").sortWithinPartitions("cell", "is_visitor", "node")
-    return map_batches(rows, _compare_in_cells, "a long, b long", scheme, among_residents)
+    schema = "a long, b long, is_visit boolean"
+    return map_batches(rows, _compare_in_cells, schema, scheme, among_residents)
 
 
 def _sketch(batches: Batches, scheme: MinHash) -> Batches:
@@ -189,7 +184,7 @@ def _sketch(batches: Batches, scheme: MinHash) -> Batches:
 
 
 def _compare_in_cells(batches: Batches, scheme: MinHash, among_residents: bool) -> Batches:
-    def edges() -> Iterator[tuple[int, int]]:
+    def edges() -> Iterator[Edge]:
         parts = (batch[rows] for batch in batches for rows in by_bytes(batch["text"], 1 << 20))
         texts = (text for part in parts for text in part.to_pylist())
         for (_, is_visitor), same in groupby(texts, itemgetter("cell", "is_visitor")):
@@ -202,7 +197,7 @@ def _compare_in_cells(batches: Batches, scheme: MinHash, among_residents: bool)
 
     found = edges()
     while some := list(islice(found, 50_000)):
-        yield pa.record_batch(list(np.array(some, np.int64).T), names=["a", "b"])
+        yield pa.record_batch(list(map(pa.array, zip(*some))), names=["a", "b", "is_visit"])
 
 
 class _Cell:
@@ -214,17 +209,16 @@ class _Cell:
         self._signatures = np.array([_signature(text) for text in residents])
         self._group = np.arange(len(residents))
 
-    def link_residents(self) -> Iterator[tuple[int, int]]:
+    def link_residents(self) -> Iterator[Edge]:
         for at, text in enumerate(self._residents):
-            self._unite([at, *self._alike_groups(text, at)])
-        for at, group in enumerate(self._group.tolist()):
-            if at != group:
-                yield self._residents[at]["node"], self._residents[group]["node"]
+            if groups := self._alike_groups(text, at):
+                self._group[np.isin(self._group, [at, *groups])] = min(groups)
+        for text, group in zip(self._residents, self._group.tolist()):
+            yield text["node"], self._residents[group]["node"], False
 
-    def receive(self, visitor: dict) -> Iterator[tuple[int, int]]:
+    def receive(self, visitor: dict) -> Iterator[Edge]:
         groups = self._alike_groups(visitor, len(self._residents))
-        self._unite(groups)
-        return ((visitor["node"], self._residents[group]["node"]) for group in groups)
+        return ((visitor["node"], self._residents[group]["node"], True) for group in groups)
 
     def _alike_groups(self, text: dict, among_first: int) -> list[int]:
         banded = np.flatnonzero((self._buckets[:among_first] == text["buckets"]).any(axis=1))
@@ -242,10 +236,6 @@ class _Cell:
             text["shingles"] = self._scheme.shingles(text["text"])
         return text["shingles"]
 
-    def _unite(self, groups: list[int]) -> None:
-        if len(groups) > 1:
-            self._group[np.isin(self._group, groups)] = min(groups)
-
 
 def _signature(text: dict) -> np.ndarray:
     return np.frombuffer(text["signature"], np.uint8)

@@ -5,6 +5,7 @@ distinct chunks reach the tokenizer.
 """
 
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -27,6 +28,8 @@ REMEMBERED_BYTES = 24 << 20
 
 # Has every kind of cut. A tokenizer whose ids for it change by cutting is given whole texts.
 PROBE = "One two,  three.\n\nIt's\tfour... e.g. 5.6, (seven) \r\n É, 八。 a,b .c \u00a0 end. "
+# Latin, Greek and Cyrillic letters, none of which combines with a neighbour when normalised.
+LETTERS = "".join(chr(at) for at in range(0x530) if unicodedata.category(chr(at)) in ("Ll", "Lu"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -89,6 +92,7 @@ class ChunkEncoder:
         self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([PROBE])
         self._may_cut = encode_by_chunks(probe, self._tokenise) == self._tokenise(probe)
+        self._spelling = _spelling(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -100,11 +104,26 @@ class ChunkEncoder:
         rows[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
         new = chunks.filter(rows < 0)
         rows[rows < 0] = len(self._chunks) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._tokenise(new)])
+        ids = pa.concat_arrays([self._ids, self._tokenise_chunks(new)])
         if self._chunks.nbytes + new.nbytes <= REMEMBERED_BYTES:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
         return ids.take(rows)
 
+    def _tokenise_chunks(self, chunks: pa.Array) -> pa.Array:
+        """A plain word goes straight to the tokenizer's model, in a quarter of the time."""
+        if not self._spelling:
+            return self._tokenise(chunks)
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        is_plain = np.asarray(pc.match_substring_regex(chunks, f"^ [{letters}]+$"))
+        ids, counts, model = [], [], self._tokenizer.model
+        for word in chunks.filter(is_plain).to_pylist():
+            tokens = model.tokenize(word.translate(self._spelling))
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        plain = unflatten(np.array(ids, ID_TYPE), bounds_of(counts))
+        both = pa.concat_arrays([self._tokenise(chunks.filter(~is_plain)), plain])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _tokenise(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for rows in by_bytes(texts, CHUNK_BYTES_AT_ONCE):
@@ -115,6 +134,28 @@ class ChunkEncoder:
         return pa.concat_arrays(parts)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What normalising and pre-tokenising make of each character in a space and some letters.
+
+    It is empty unless they turn such a word into one piece, character by character.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_word_like = [not content.strip(f" {LETTERS}") for content in added]
+    if not tokenizer.pre_tokenizer or any(is_word_like) or len(pieces(" a")) != 1:
+        return {}
+    (stem,), longer = pieces(" a"), {letter: pieces(f" a{letter}") for letter in LETTERS}
+    spelling = {at: found[0][len(stem) :] for at, found in longer.items() if len(found) == 1}
+    table = str.maketrans(spelling | {" ": stem.removesuffix(spelling.get("a", ""))})
+    words = [f" {letter}{letter}" for letter in spelling] + [f" {''.join(spelling)}"]
+    is_faithful = all(pieces(word) == [word.translate(table)] for word in words)
+    return table if spelling and is_faithful else {}
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> ChunkEncoder:
     return ChunkEncoder(definition)

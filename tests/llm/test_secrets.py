@@ -44,7 +44,7 @@ def test_spans_of_random_texts_are_those_of_a_plain_search(spark, tmp_path):
 
 def test_redaction_blanks_overlapping_findings_once_and_leaves_the_rest(spark, tmp_path):
     redacted = {
-        f"﻿🎁 token={'0f' * 20}.x﻿ and {KEY}": "﻿🎁 #﻿ and #",
+        f"\ufeff🎁 token={'0f' * 20}.x\ufeff and {KEY}": "\ufeff🎁 #\ufeff and #",
         "db://someone:made-up@host": "db#host",
         f"as eyJ{'a' * 9}.eyJ{'b' * 9}.{'x' * 20}!": "as #!",
         "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END": "#",

@@ -1,6 +1,5 @@
 """Encoding by distinct chunks and by merge replay gives the ids of the libraries."""
 
-import base64
 from functools import cache
 from itertools import product
 from pathlib import Path
@@ -19,7 +18,8 @@ from tests.llm.awkward_corpus import as_documents
 from tests.llm.brute_force import packed, tiktoken_encoding, token_ids
 from tests.support import frame, tuples
 
-PARTS = [*"ab É1.,'s!\t\r\n  \x1c\x85\xa0  　́Σ🎁", "'ll", "<|endoftext|>"]
+SPACES = "   \t\r\n\x1c\x85\xa0\u1680\u2003\u3000"
+PARTS = [*"abÉ1.,'s!\u0301Σ🎁", *SPACES, "'ll", "<|endoftext|>"]
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -70,4 +70,4 @@ def test_random_texts_encode_as_tiktoken_does_and_decode_again(spark, pattern):
 def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark):
     # A deliberately corrupted text, made up for the test.
     docs, file = frame(spark, "doc_id int, text binary", [(1, b"a\xffb")]), tokenizer_file(RANKS)
-    assert tuples(bpe.decode(bpe.encode(docs, file), file), "decoded") == [("a�b".encode(),)]
+    assert tuples(bpe.round_trip(docs, file), "decoded") == [("a\ufffdb".encode(),)]

@@ -11,6 +11,7 @@ from salesmill.operators.baskets import frequent_pairs, frequent_sets
 from salesmill.operators.graphs import connected_components, page_rank
 from salesmill.plans.products.queries import product_journey_rank
 from salesmill.plans.shop.queries import clean_orders
+from salesmill.sources import workspace
 from tests.support import frame, tuples
 
 
@@ -35,6 +36,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(found.values(), key=len) == [set(ring), set(chain), set(star)]
 
 
+def test_spent_passes_are_removed_and_only_the_result_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    components = connected_components(frame(spark, "a long, b long", list(pairwise(range(8)))))
+    assert len(list(tmp_path.iterdir())) == 1 and components.count() == 8
+
+
 def test_page_rank_with_dead_ends_an_isolated_node_and_a_cycle(spark):
     nodes, moves = [1, 2, 3, 4, 5, 6], {(1, 2): 3, (2, 1): 1, (3, 1): 1, (3, 4): 5, (5, 4): 1}
     edges = frame(spark, "source int, target int, weight long", [(*k, n) for k, n in moves.items()])

@@ -27,6 +27,7 @@ from salesmill.llm.tokens import ID_TYPE, encode_by_chunks, share_vocabulary
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+DECODED = "doc_id long, ids binary, decoded binary"
 REPLAYED_BYTES = 16 << 20
 DECODED_BYTES = 4 << 20
 NOTHING = np.iinfo(np.int32).max
@@ -46,8 +47,17 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and their ``decoded`` bytes. Null ids are none; unknown ids raise."""
     ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    schema = "doc_id long, ids binary, decoded binary"
-    return map_batches(rows, _decode, schema, share_vocabulary(encoded, rank_file))
+    return map_batches(rows, _decode, DECODED, share_vocabulary(encoded, rank_file))
+
+
+def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`decode` after :func:`encode`, in one Python worker per task instead of two."""
+    ranks = share_vocabulary(docs, rank_file)
+    return map_batches(ids_and_texts(docs), _round_trip, DECODED, ranks, pattern)
+
+
+def _round_trip(batches: Batches, ranks: Broadcast, pattern: str) -> Batches:
+    return _decode(_encode(batches, ranks, pattern), ranks)
 
 
 def _encode(batches: Batches, ranks: Broadcast, pattern: str) -> Batches:

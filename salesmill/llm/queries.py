@@ -49,9 +49,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each text by byte-level BPE and decode it again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    digests = _sha256("ids"), _sha256("decoded")
-    return bpe.decode(encoded, ranks).select("doc_id", _n_tokens(), *digests)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), ranks)
+    return decoded.select("doc_id", _n_tokens(), _sha256("ids"), _sha256("decoded"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ therefore certain to share a mark, and its positions show where.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,14 +61,20 @@ class Winnowing:
         return F.transform(_starts(symbols, self.gram), gram_hash)
 
     def _select(self, hashes: Column) -> Column:
-        def rightmost_least(backwards: Column) -> Column:
-            return F.size(backwards) - F.array_position(backwards, F.array_min(backwards))
+        """The winners of ever wider windows, each from those of two narrower ones."""
 
-        def choose(start: Column) -> Column:
-            backwards = F.reverse(F.slice(hashes, start + 1, self.window))
-            return start + let(backwards, rightmost_least).cast("int")
+        def winner(left: Column, right: Column) -> Column:
+            return F.when(F.get(hashes, right) <= F.get(hashes, left), right).otherwise(left)
 
-        chosen = F.array_distinct(F.transform(_starts(hashes, self.window), choose))
+        def widened(by: int, winners: Column) -> Column:
+            return F.zip_with(winners, F.slice(winners, by + 1, F.size(winners)), winner)
+
+        winners, width = _starts(hashes, 1), 1
+        while width < self.window:
+            step = min(width, self.window - width)
+            winners, width = let(winners, partial(widened, step)), width + step
+        windows = F.greatest(F.size(hashes) - self.window + 1, F.lit(1))
+        chosen = F.array_distinct(F.slice(winners, 1, windows))
         return F.transform(
             chosen, lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("hash"))
         )

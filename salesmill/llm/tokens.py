@@ -22,9 +22,9 @@ from salesmill.llm.corpus import ids_and_texts
 from salesmill.llm.tasks import Batches, map_batches
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 CHUNK_BYTES_AT_ONCE = 4 << 10
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 12 << 20
 
 # Has every kind of cut. A tokenizer whose ids for it change by cutting is given whole texts.
 PROBE = "One two,  three.\n\nIt's\tfour... e.g. 5.6, (seven) \r\n É, 八。 a,b .c \u00a0 end. "

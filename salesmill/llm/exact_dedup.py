@@ -1,9 +1,9 @@
 """Exact deduplication that stays balanced when one text is a large share of the corpus.
 
 Copies are combined in three stages: within each input partition, within salted groups of a
-digest, and among the winners of a digest's salts. The last stage gets at most ``salts`` rows per
-text. Every stage groups by the text itself, and the digest only routes, so colliding digests
-never merge different texts. All of it is DataFrame code.
+digest, and among the winners of a digest's salts. A text leaves each partition once, and the last
+stage gets at most ``salts`` rows of it. Every stage groups by the text itself, and the digest only
+routes, so colliding digests never merge different texts. All of it is DataFrame code.
 """
 
 from collections.abc import Callable
@@ -16,6 +16,8 @@ from salesmill.operators.joins import lookup_join
 from salesmill.session import temporary_settings
 from salesmill.sources.workspace import materialise
 
+CONTENT = ["digest", "text"]
+
 Digest = Callable[[Column], Column]
 
 
@@ -33,10 +35,14 @@ def copy_groups(docs: DataFrame, salts: int = 64, digest: Digest = content_addre
     groups = groups.withColumn("text", _telling_text()).withColumnRenamed("winner", "keep_id")
     with temporary_settings(docs.sparkSession, SPARE_DISK):
         groups = materialise(groups, "copy_groups")
-        members = materialise(_with_telling_text(rows, groups), "copy_members")
-    found = lookup_join(members, groups, ["digest", "text"], ["doc_id"], "inner")
-    is_first = F.row_number().over(Window.partitionBy(*members.columns).orderBy("doc_id")) == 1
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first
+        members = _with_telling_text(rows, groups)
+        # Stored serial numbers tell repeated rows apart, both to keep one and to salt them.
+        members = members.withColumn("serial", F.monotonically_increasing_id())
+        members = materialise(members, "copy_members")
+        last = members.groupBy(*CONTENT).agg(F.max(F.struct("doc_id", "serial")).alias("last"))
+        groups = materialise(groups.join(last, CONTENT), "copy_winners")
+    found = lookup_join(members, groups, CONTENT, ["serial"], "inner")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("serial") == F.col("last.serial"))
     return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
@@ -57,16 +63,19 @@ def _digested(docs: DataFrame, digest: Digest, carried: Column | str) -> DataFra
 
 def _combine(rows: DataFrame, precedence: Column, carried: Column, salts: int) -> DataFrame:
     """Per distinct text, its ``group_size`` and what the ``winner`` by precedence carries."""
-    salt = F.pmod(F.xxhash64(precedence), F.lit(salts)).alias("salt")
-    # Spark runs this aggregation twice: within each input partition, and after the shuffle.
-    salted = rows.groupBy("digest", salt, "text").agg(
+    if salts < 1:
+        raise ValueError("salts must be positive")
+    # Spark runs this aggregation twice: within each input partition, and after the shuffle. A
+    # partition has one salt, so that all its copies of a text meet in the first run.
+    rows = rows.withColumn("salt", F.spark_partition_id() % salts)
+    salted = rows.groupBy("digest", "salt", "text").agg(
         F.max(precedence).alias("precedence"),
         F.max_by(carried, precedence).alias("winner"),
         F.count("*").alias("group_size"),
     )
     return (
         salted.repartition("digest")
-        .groupBy("digest", "text")
+        .groupBy(*CONTENT)
         .agg(
             F.max_by("winner", "precedence").alias("winner"),
             F.sum("group_size").alias("group_size"),

@@ -78,14 +78,15 @@ def near_copy_groups(
 
 def drop_near_copies(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """One row of each group of :func:`near_copy_groups`, and every row without words."""
-    kept = near_copy_groups(docs, scheme).where("kept")
-    kept = kept.select(F.struct("doc_id", "digest").alias("key"), "n_shingles").distinct()
+    kept = near_copy_groups(docs, scheme).where("kept AND n_shingles > 0")
+    kept = kept.select(F.struct("doc_id", "digest").alias("key")).distinct()
     digest = content_address(valid_text()).alias("digest")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest).alias("key")
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = docs.select(key, whole_row(docs)).join(kept, "key")
-    rows = rows.withColumn("repeat", F.row_number().over(repeats))
-    return rows.where("repeat = 1 OR n_shingles = 0").select("row.*")
+    rows = docs.select(key, whole_row(docs)).withColumn("repeat", F.row_number().over(repeats))
+    # Spark applies this filter before the shuffle too, so a repeated row leaves each task once.
+    worded = rows.where("repeat = 1").join(kept, "key").select("row.*")
+    return worded.union(docs.where(~valid_text().rlike(r"\S")))
 
 
 def _link(

@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from salesmill.llm.corpus import read_table
 from salesmill.llm.exact_dedup import copy_groups, drop_copies
 from salesmill.llm.minhash import HASHES_PER_BATCH, MinHash
-from salesmill.llm.near_dedup import near_copy_groups
+from salesmill.llm.near_dedup import drop_near_copies, near_copy_groups
+from salesmill.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.awkward_corpus import as_documents, edited, prose
 from tests.support import tuples
 
 
+def rows_shuffled(result, column: str) -> list[int]:
+    """Run a plan that is not adaptive, and count the rows of each shuffle that has the column."""
+    result.collect()
+    nodes, counts = [result._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 def test_colliding_digests_never_merge_different_texts(spark, corpus_dir):
     def weak(text):
         return F.length(text) % 3
@@ -37,6 +49,30 @@ def test_copies_are_combined_before_each_of_two_shuffles(spark, corpus_dir, caps
     assert all("Aggregate" in lines[at + 1] and "text" in lines[at + 1] for at in shuffles)
 
 
+def test_a_text_leaves_each_partition_once_and_then_each_salt_once(spark):
+    docs = spark.range(0, 3_000, numPartitions=6).selectExpr("id AS doc_id", "string(id % 5) text")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = drop_copies(docs, salts=2)
+        assert rows_shuffled(kept, "text") == [5 * 2, 5 * 6]
+    assert tuples(kept) == [(2_995 + at, str(at)) for at in range(5)]
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_and_kept_once(spark):
+    groups = copy_groups(as_documents(spark, [(None, "same")] * 900 + [(1, "other")] * 2))
+    found = groups.select("doc_id", "kept", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.doc_id for row in found if row.kept) == {None: 1, 1: 1}
+    assert max(Counter(row.task for row in found).values()) < 600 < len(found) == 902
+
+
+def test_near_deduplication_shuffles_a_repeated_row_once_from_each_task(spark):
+    texts = F.lit(["the same text", " \x0b\t", None])[F.col("id") % 3].alias("text")
+    docs = spark.range(0, 900, numPartitions=2).select((F.col("id") % 3).alias("doc_id"), texts)
+    kept = drop_near_copies(docs)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_shuffled(kept, "row") == [3 * 2]
+    assert tuples(kept) == [(0, "the same text")] + [(1, " \x0b\t")] * 300 + [(2, None)] * 300
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
 def test_pruning_misses_a_pair_at_the_threshold_as_rarely_as_promised(threshold):
     scheme, size = MinHash(threshold), HASHES_PER_BATCH

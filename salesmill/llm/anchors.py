@@ -7,7 +7,8 @@ Only segments whose anchor recurs are then sent, as text, to the shard of that a
 caller's method compares them. Hashes merely route, so collisions cannot change a result.
 
 An anchor is *crowded* when its segments are too many for one shard, as happens around boilerplate.
-They are cut again by longer grams, and in the end into single windows, which cannot crowd.
+They are cut again by longer grams, and in the end into single windows, which cannot crowd. An
+anchor is *widespread* when so many blocks hold it that even its count must not meet in one task.
 """
 
 import math
@@ -19,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ from salesmill.sources.workspace import Scratch, materialise
 SEGMENTS = "anchor long, block long, places array<long>, text binary"
 WINDOWS_AT_ONCE = 1 << 15
 CENSUS_BYTES = 16 << 20
+# An anchor is widespread if so many sampled blocks hold it. Their list takes at most 8 MB.
+WIDESPREAD_SIGHTINGS = 8
+MAX_WIDESPREAD = 1 << 20
 
 # Given texts and a window length: the units at which a window starts that also starts earlier.
 Finder = Callable[[ByteTexts, int], np.ndarray]
@@ -118,11 +123,11 @@ def _grams(length: int) -> list[int]:
 def _recurring_anchors(blocks: DataFrame, units: Units, length: int, crowd: int) -> DataFrame:
     """Per block, its ``anchors`` that the corpus has more than once, and the ``crowded`` ones.
 
-    A block reports each anchor once, so even one that all documents hold is rare in the shuffle.
+    A block reports each anchor once. Widespread anchors are taken as crowded wherever they occur,
+    so they need no total, and their reports are scattered over all buckets.
     """
     buckets = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / CENSUS_BYTES)
-    schema = "bucket long, block long, anchors array<long>, counts array<int>"
-    sightings = map_batches(blocks, _sight, schema, units, length, buckets)
+    sightings = anchor_sightings(blocks, units, length, buckets, crowd)
 
     def count(bucket: pa.Table) -> pa.Table:
         lists = bucket["anchors"].combine_chunks()
@@ -142,11 +147,38 @@ def _recurring_anchors(blocks: DataFrame, units: Units, length: int, crowd: int)
     return counted.groupBy("block").agg(*gathered)
 
 
-def _sight(batches: Batches, units: Units, length: int, buckets: int) -> Batches:
+def anchor_sightings(
+    blocks: DataFrame, units: Units, length: int, buckets: int, crowd: int
+) -> DataFrame:
+    """Per ``bucket`` of the census and ``block``, the block's ``anchors`` there with ``counts``.
+
+    A sample of the blocks shows which anchors are in about ``crowd`` blocks or more. It only
+    steers the work: an anchor that it misses is counted like any other.
+    """
+    context = blocks.sparkSession.sparkContext
+    schema = "bucket long, block long, anchors array<long>, counts array<int>"
+
+    def sight(some: DataFrame, ways: int, widespread: np.ndarray) -> DataFrame:
+        shared = context.broadcast(widespread)
+        return map_batches(some, _sight, schema, units, length, ways, crowd, shared)
+
+    sampled = blocks.where(F.xxhash64("block") % math.ceil(crowd / WIDESPREAD_SIGHTINGS) == 0)
+    seen = sight(sampled, 1, np.zeros(0, np.int64)).select(F.explode("anchors").alias("anchor"))
+    often = seen.groupBy("anchor").count().where(F.col("count") >= WIDESPREAD_SIGHTINGS)
+    widest = often.orderBy(F.desc("count")).limit(MAX_WIDESPREAD).toArrow()
+    return sight(blocks, buckets, np.sort(widest["anchor"].to_numpy()))
+
+
+def _sight(
+    batches: Batches, units: Units, length: int, buckets: int, crowd: int, widespread: Broadcast
+) -> Batches:
     for block in unpack_blocks(batches, units):
         segments = segments_of(block.texts, length, _grams(length)[0])
         anchors, counts = np.unique(segments.anchors.repeat(segments.weights), return_counts=True)
-        bucket = (mix(anchors) % buckets).astype(np.int64)
+        listed = widespread.value
+        is_widespread = listed.searchsorted(anchors) < listed.searchsorted(anchors, "right")
+        counts[is_widespread] = crowd + 1
+        bucket = (mix(anchors ^ is_widespread * block.number) % buckets).astype(np.int64)
         order = np.argsort(bucket)
         used, sizes = np.unique(bucket, return_counts=True)
         yield pa.record_batch(

@@ -68,10 +68,16 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
-# Further well-known formats: PEM private keys, JSON web tokens, and passwords within URLs.
+# Further well-known formats: PEM private keys, JSON web tokens, and passwords within URLs. A key
+# may have headers, as an encrypted one does, or stand in a string with its line breaks escaped.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[A-Za-z0-9+/=\s\\:,.()]++|-(?!-)){0,64}+"
+        r"-----END(?: [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)?",
+    ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )

@@ -54,3 +54,20 @@ def test_redaction_blanks_overlapping_findings_once_and_leaves_the_rest(spark, t
     docs = as_documents(spark, enumerate(redacted))
     found = SecretLedger(spark, str(tmp_path)).redact(docs, "#")
     assert tuples(found) == list(enumerate(redacted.values()))
+
+
+def test_private_keys_go_whole_with_headers_or_escaped_line_breaks(spark, tmp_path):
+    def armoured(label, body):
+        return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
+
+    line = "bWFkZSB1cA=="
+    keys = [
+        armoured("PRIVATE KEY", "\n".join([line] * 5_000)),
+        armoured("PRIVATE KEY", line).replace("\n", "\\n"),
+        armoured("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{line}"),
+        armoured("PGP PRIVATE KEY BLOCK", f"Version: 1.0 (made up)\n\n{line}"),
+    ]
+    public = armoured("PUBLIC KEY", line)
+    docs = as_documents(spark, enumerate(f"{key} and {key} but {public}" for key in keys))
+    found = SecretLedger(spark, str(tmp_path)).redact(docs, "#")
+    assert tuples(found, "text") == [(f"# and # but {public}",)] * len(keys)

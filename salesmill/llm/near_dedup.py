@@ -194,7 +194,7 @@ def _compare_in_cells(batches: Batches, scheme: MinHash, among_residents: bool)
                 yield from cell.link_residents() if among_residents else ()
             else:
                 for visitor in same:
-                    yield from cell.receive(visitor)
+                    yield from cell.receive(visitor, unite=not among_residents)
 
     found = edges()
     while some := list(islice(found, 50_000)):
@@ -217,8 +217,11 @@ class _Cell:
         for text, group in zip(self._residents, self._group.tolist()):
             yield text["node"], self._residents[group]["node"], False
 
-    def receive(self, visitor: dict) -> Iterator[Edge]:
+    def receive(self, visitor: dict, unite: bool) -> Iterator[Edge]:
+        """With ``unite``, groups that a visitor links become one: edges stay fewer than texts."""
         groups = self._alike_groups(visitor, len(self._residents))
+        if unite and len(groups) > 1:
+            self._group[np.isin(self._group, groups)] = min(groups)
         return ((visitor["node"], self._residents[group]["node"], True) for group in groups)
 
     def _alike_groups(self, text: dict, among_first: int) -> list[int]:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salesmill.llm import near_dedup
 from salesmill.llm.corpus import read_table
 from salesmill.llm.exact_dedup import copy_groups, drop_copies
 from salesmill.llm.minhash import HASHES_PER_BATCH, MinHash
@@ -97,6 +98,24 @@ def test_signatures_estimate_similarity_and_unlike_pairs_are_pruned():
     assert set(np.flatnonzero(exact >= 0.8)) <= survivors <= set(np.flatnonzero(exact > 0.5))
 
 
+def test_visitors_link_a_cell_with_fewer_edges_than_there_are_texts():
+    draw, scheme = Random(5), MinHash()
+    page = prose(draw, 300)
+    texts = [edited(draw, page, 1) for _ in range(100)]
+    _, signatures, buckets = scheme.sketch(pa.array(texts))
+    rows = {
+        "node": range(100),
+        "cell": [0] * 100,
+        "is_visitor": [False] * 50 + [True] * 50,
+        "text": [text.encode() for text in texts],
+        "signature": [signature.tobytes() for signature in signatures],
+        "buckets": buckets.tolist(),
+    }
+    (edges,) = near_dedup._compare_in_cells([pa.record_batch(rows)], scheme, among_residents=False)
+    assert len(edges) == 99
+    assert {*edges["a"].to_pylist(), *edges["b"].to_pylist()} == set(range(100))
+
+
 def test_no_link_is_lost_when_a_loose_crowd_spans_many_cells(spark):
     draw = Random(4)
     page, chain = prose(draw, 150), [prose(draw, 100)]

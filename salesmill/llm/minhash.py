@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from salesmill.llm.arrays import bounds_of, flatten, ranges_mask, word_ranges
 from salesmill.llm.hashing import hash_words, mix, rolling_hashes
 
 HASHES_PER_BATCH = 32
+SKETCHED_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -81,15 +82,9 @@ class MinHash:
         A signature keeps one byte of each least hash. Bytes that agree by chance make a pair look
         slightly more alike, which can only spare it from pruning.
         """
-        shingles, bounds = self._shingle_hashes(texts)
+        shingles, bounds = self.shingle_hashes(texts)
         filled = np.flatnonzero(np.diff(bounds))
         firsts = bounds[filled]
-        for first, last in zip(firsts.tolist(), bounds[filled + 1].tolist()):
-            shingles[first:last].sort()
-        is_new = np.ones(len(shingles), bool)
-        is_new[1:] = shingles[1:] != shingles[:-1]
-        is_new[firsts] = True
-
         values = (shingles >> 32).astype(np.uint32) | 1
         factors = mix(np.arange(self.hashes)).astype(np.uint32) | 1
         least = np.zeros((len(texts), self.hashes), np.uint64)
@@ -97,9 +92,19 @@ class MinHash:
         least = mix(least << 32 | np.arange(self.hashes, dtype=np.uint64))
         banded = least[:, : self.hashes - self.hashes % self.band_width]
         buckets = banded.reshape(len(texts), -1, self.band_width).sum(axis=2).view(np.int64)
-        return np.diff(bounds_of(is_new)[bounds]), least.astype(np.uint8), buckets
+        return np.diff(bounds), least.astype(np.uint8), buckets
+
+    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of each text's distinct shingles, and the texts' bounds among them."""
+        shingles, bounds = self._hashes_in_order(texts)
+        for first, last in pairwise(bounds.tolist()):
+            shingles[first:last].sort()
+        is_new = np.ones(len(shingles), bool)
+        is_new[1:] = shingles[1:] != shingles[:-1]
+        is_new[bounds[bounds < len(shingles)]] = True
+        return shingles[is_new], bounds_of(is_new)[bounds]
 
-    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _hashes_in_order(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flatten(pc.ascii_lower(texts))
         starts, ends, bounds = word_ranges(data, bounds)
         words, padding = np.diff(bounds), self.shingle_words - 1

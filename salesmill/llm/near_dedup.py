@@ -6,10 +6,11 @@ compared within it. To reach candidates elsewhere, it *visits* their cells:
 
 1. One text of each bucket, its *envoy*, visits the bucket's other cells. That alone joins up a
    huge group of near copies, at a cost in proportion to its size.
-2. The texts that their envoy did not reach visit the bucket's other cells themselves. After that,
-   every candidate pair has been compared or is connected anyway.
+2. The texts that their envoy did not reach visit other cells themselves (see ``visits``). After
+   that, every candidate pair has been compared, is connected anyway or cannot be alike.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
@@ -27,14 +28,14 @@ from salesmill.llm.corpus import (
     whole_row,
     working_copies,
 )
-from salesmill.llm.minhash import MinHash
+from salesmill.llm.minhash import SKETCHED_BYTES, MinHash
 from salesmill.llm.tasks import Batches, map_batches
+from salesmill.llm.visits import in_sittings, remaining_visits, with_component
 from salesmill.operators.graphs import connected_components
 from salesmill.operators.skew import spread
 from salesmill.sources.workspace import Scratch, materialise
 
 SKETCHES = "doc_id long, digest binary, n_shingles long, signature binary, buckets array<long>"
-SKETCHED_BYTES = 512 << 10
 CELL_SHINGLES = 300_000
 # What a text costs a cell apart from its shingles, which bounds the texts in a cell too.
 OVERHEAD_SHINGLES = 100
@@ -61,7 +62,7 @@ def near_copy_groups(
         texts = scratch.materialise(texts.withColumn("node", F.monotonically_increasing_id()))
 
         groups = _link(rows, texts, scheme, cell_shingles, scratch)
-        texts = scratch.materialise(_labelled(texts.select("node", "doc_id", "digest"), groups))
+        texts = scratch.materialise(with_component(texts["node", "doc_id", "digest"], groups))
         precedence = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "digest")
         leaders = texts.groupBy("component").agg(F.min(precedence).alias("leader"))
         led = texts.join(scratch.materialise(leaders), "component").select("digest", "leader")
@@ -105,10 +106,14 @@ def _link(
     residents = residents.drop("shared")
 
     visits = members.select(F.col("envoy").alias("node"), "cell").distinct()
-    links = scratch.materialise(_compare(residents, visits, scheme, among_residents=True))
-    visits = scratch.materialise(_remaining_visits(members, links, scratch))
+    visitors = _visitors(visits, residents)
+    links = scratch.materialise(_compare(residents, visitors, scheme, among_residents=True))
+    visits = scratch.materialise(remaining_visits(members, residents, links, scheme, scratch))
     if not visits.isEmpty():
-        links = links.union(_compare(residents, visits, scheme, among_residents=False))
+        visits = in_sittings(visits, math.ceil(cell_shingles / OVERHEAD_SHINGLES), scratch)
+        hosts = residents.join(visits.select("cell", "sitting").distinct(), "cell")
+        hosts, visitors = map(_by_sitting, (hosts, _visitors(visits, residents)))
+        links = links.union(_compare(hosts, visitors, scheme, among_residents=False))
     return connected_components(links)
 
 
@@ -136,31 +141,19 @@ def _cells(texts: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
     return crowds.join(large, "centre", "left").select("node", "shared", cell)
 
 
-def _labelled(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = nodes.join(groups, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _visitors(visits: DataFrame, residents: DataFrame) -> DataFrame:
+    travellers = residents.withColumnRenamed("cell", "home")
+    return visits.join(travellers, "node").where("cell != home").drop("home")
 
 
-def _remaining_visits(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Visits that cover the candidate pairs across cells of which the envoy did not reach both."""
-    groups = links.where("NOT is_visit").select("a", "b").toDF("node", "group")
-    reached = links.select("a", "b", F.lit(True)).toDF("envoy", "group", "is_reached")
-    members = members.join(groups, "node").join(reached, ["envoy", "group"], "left")
-    members = scratch.materialise(members.select("bucket", "node", "cell", "is_reached"))
-    hosts = members.groupBy("bucket", "cell").agg(F.max("is_reached").alias("holds_reached"))
-    strays = members.where(F.isnull("is_reached")).withColumnRenamed("cell", "home")
-    # Two texts that were both not reached need to meet in only one of their cells.
-    visits = strays.join(hosts, "bucket").where("cell > home OR (holds_reached AND cell < home)")
-    return visits.select("node", "cell").distinct()
+def _by_sitting(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("cell", F.xxhash64("cell", "sitting")).drop("sitting")
 
 
 def _compare(
-    residents: DataFrame, visits: DataFrame, scheme: MinHash, among_residents: bool
+    hosts: DataFrame, visitors: DataFrame, scheme: MinHash, among_residents: bool
 ) -> DataFrame:
     """Edges from a text ``a`` to the text ``b`` that names a group to which it has a link."""
-    travellers = residents.withColumnRenamed("cell", "home")
-    visitors = visits.join(travellers, "node").where("cell != home").drop("home")
-    hosts = residents if among_residents else residents.join(visits, "cell", "left_semi")
     rows = hosts.withColumn("is_visitor", F.lit(False))
     rows = rows.unionByName(visitors.withColumn("is_visitor", F.lit(True)))
     rows = spread(rows, "cell").sortWithinPartitions("cell", "is_visitor", "node")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -9,28 +10,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.llm import near_dedup
+from salesmill.llm import near_dedup, visits
 from salesmill.llm.corpus import read_table
 from salesmill.llm.exact_dedup import copy_groups, drop_copies
 from salesmill.llm.minhash import HASHES_PER_BATCH, MinHash
 from salesmill.llm.near_dedup import drop_near_copies, near_copy_groups
 from salesmill.session import temporary_settings
+from salesmill.sources.workspace import Scratch
 from tests.llm import brute_force
 from tests.llm.awkward_corpus import as_documents, edited, prose
+from tests.llm.shuffles import rows_shuffled
 from tests.support import tuples
 
 
-def rows_shuffled(result, column: str) -> list[int]:
-    """Run a plan that is not adaptive, and count the rows of each shuffle that has the column."""
-    result.collect()
-    nodes, counts = [result._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return counts
-
-
 def test_colliding_digests_never_merge_different_texts(spark, corpus_dir):
     def weak(text):
         return F.length(text) % 3
@@ -130,3 +122,54 @@ def test_no_link_is_lost_when_a_loose_crowd_spans_many_cells(spark):
     expected = list(brute_force.near_copies(rows))
     assert tuples(groups.drop("digest")) == expected
     assert {1, 2, 26} < set(Counter(row[2] for row in expected).values())
+
+
+def templated(name, own_words):
+    words = [*(f"menu{at}" for at in range(124)), *(f"{name}-{at}" for at in range(own_words))]
+    return " ".join(words)
+
+
+def templated_pages():
+    """Pages of 160 shingles, some also extended to 200, which is right at the threshold, or 201."""
+    extended = [templated(name, 80 + name % 2) for name in range(40)]
+    return [templated(name, 40) for name in range(300)] + extended
+
+
+def test_pages_that_only_share_a_template_cost_few_visits_and_keep_their_links(spark, monkeypatch):
+    def counted(planned, *arguments):
+        made.append(planned.count())
+        return visits.in_sittings(planned, *arguments)
+
+    made, texts = [], templated_pages()
+    monkeypatch.setattr(near_dedup, "in_sittings", counted)
+    texts += [f"{templated(f'popular{at % 2}', 40)} visit{at}" for at in range(160)]
+    rows = list(enumerate(Random(6).sample(texts, len(texts))))
+
+    groups = near_copy_groups(as_documents(spark, rows), cell_shingles=600)
+    expected = list(brute_force.near_copies(rows, percent=80))
+    assert tuples(groups.drop("digest")) == expected
+    assert Counter(Counter(row[2] for row in expected).values()) == {1: 300, 2: 20, 80: 2}
+    assert sum(made) < len(rows)
+
+
+def test_in_one_crowded_bucket_every_alike_pair_meets_and_hardly_any_other(spark):
+    texts = templated_pages() + [templated(f"short{words}", words) for words in (0, *range(20, 32))]
+    texts = Random(7).sample(texts, len(texts))
+    residents = as_documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "text")
+    members = residents.selectExpr("node", "node AS cell", "0L AS bucket", "0L AS envoy")
+    unlinked = residents.selectExpr("node AS a", "node AS b", "false AS is_visit")
+    with Scratch(spark, "visits") as scratch:
+        planned = tuples(visits.remaining_visits(members, residents, unlinked, MinHash(), scratch))
+
+    pairs = combinations(enumerate(map(brute_force.shingles, texts)), 2)
+    alike = {(a, b) for (a, one), (b, two) in pairs if 5 * len(one & two) >= 4 * len(one | two)}
+    assert len(alike) == 20 + 11 and alike <= {tuple(sorted(visit)) for visit in planned}
+    assert len(planned) < 2 * len(alike)
+
+
+def test_the_visitors_of_a_busy_cell_are_shared_between_sittings(spark):
+    planned = spark.range(1_020).selectExpr("id AS node", "id DIV 1000 AS cell")
+    with Scratch(spark, "sittings") as scratch:
+        sizes = Counter(tuples(visits.in_sittings(planned, 100, scratch), "cell", "sitting"))
+    assert sizes.pop((1, 0)) == 20
+    assert len(sizes) == 10 and sum(sizes.values()) == 1_000 and max(sizes.values()) < 150

@@ -8,6 +8,7 @@ All of it is DataFrame code.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from salesmill.llm.corpus import (
 )
 from salesmill.llm.secret_rules import RULES, SPANS, Rule, redact
 from salesmill.operators.joins import lookup_join
-from salesmill.sources.workspace import materialise
+from salesmill.sources.workspace import Scratch, materialise
 
 ENTRIES = f"blob binary, rule_version string, spans {SPANS}"
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
+# The filter of due blobs has at most so many rows of 16 bytes. It suits up to 20 million blobs.
+FILTER_WORDS = 1 << 21
 
 
 class SecretLedger:
@@ -46,23 +49,21 @@ class SecretLedger:
         return self._spark.read.schema(ENTRIES).parquet(*folders)
 
     def update(self, versions: DataFrame) -> None:
-        """Scan what is new among the ``text`` of these rows, or new among the rules."""
-        # Copies are combined before the shuffle, so a hot blob sends one row from each task.
-        blobs = versions.select(_blob(), valid_text().alias("text")).dropDuplicates(["blob"])
-        seen = self._current().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
-        results = [
-            F.when(
-                F.isnull("seen") | ~F.array_contains("seen", rule.version),
-                F.struct(
-                    F.lit(rule.version).alias("rule_version"),
-                    rule.spans(F.col("text")).alias("spans"),
-                ),
-            )
-            for rule in self._rules
-        ]
-        new = blobs.join(seen, "blob", "left")
-        new = new.select("blob", F.inline(F.array_compact(F.array(*results))))
-        write_finished(new, f"{self._location}/scan")
+        """Scan what is new among the ``text`` of these rows, or new among the rules.
+
+        What is new is worked out from the addresses alone, so known texts need not be shuffled.
+        """
+        texts = versions.select(_blob(), valid_text().alias("text"))
+        current = self._current()
+        seen = current.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+        with Scratch(self._spark, "due_blobs") as scratch:
+            if not current.isEmpty():
+                done = seen.where(F.size("seen") == len(self._rules))
+                due = texts.select("blob").distinct().join(done, "blob", "left")
+                texts = _sifted(texts, due.where(F.isnull("seen")), scratch)
+            # Copies are combined before the shuffle, so a hot blob sends one row from each task.
+            blobs = texts.dropDuplicates(["blob"]).join(seen, "blob", "left")
+            write_finished(self._new_entries(blobs), f"{self._location}/scan")
 
     def scan(self, versions: DataFrame, path: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Update the ledger, and give each row's ``path`` columns, ``blob`` and ``findings``.
@@ -97,6 +98,20 @@ class SecretLedger:
     def _current(self) -> DataFrame:
         return self.entries().where(F.col("rule_version").isin(self._versions))
 
+    def _new_entries(self, blobs: DataFrame) -> DataFrame:
+        """Apply to each blob's ``text`` the rules that are not among its ``seen`` versions."""
+        results = [
+            F.when(
+                F.isnull("seen") | ~F.array_contains("seen", rule.version),
+                F.struct(
+                    F.lit(rule.version).alias("rule_version"),
+                    rule.spans(F.col("text")).alias("spans"),
+                ),
+            )
+            for rule in self._rules
+        ]
+        return blobs.select("blob", F.inline(F.array_compact(F.array(*results))))
+
     def _findings(self) -> DataFrame:
         """A row for each blob in which the current rules found anything."""
         rule = F.array_position(F.lit(self._versions), F.col("rule_version")).cast("int")
@@ -113,3 +128,18 @@ class SecretLedger:
 
 def _blob() -> Column:
     return content_address(valid_text()).alias("blob")
+
+
+def _sifted(texts: DataFrame, due: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts of all ``due`` blobs and of some others, picked where they lie by a Bloom filter.
+
+    A blob sets four bits of one word. The fuller the filter, the more known blobs pass it, and
+    those are told from the due ones only after the shuffle.
+    """
+    hashed = F.xxhash64("blob")
+    places = [F.shiftrightunsigned(hashed, by).bitwiseAND(63) for by in (40, 46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    word, mask = F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = scratch.materialise(due.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    tested = texts.withColumn("word", word).join(F.broadcast(words), "word")
+    return tested.where(F.col("bits").bitwiseAND(mask) == mask).select(texts.columns)

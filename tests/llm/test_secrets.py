@@ -3,10 +3,16 @@
 from dataclasses import replace
 from random import Random
 
+import pytest
+
+from salesmill.llm import secret_ledger
+from salesmill.llm.corpus import write_finished
 from salesmill.llm.secret_ledger import SecretLedger
 from salesmill.llm.secret_rules import BASE_RULES
+from salesmill.session import temporary_settings
 from tests.llm.awkward_corpus import as_documents
 from tests.llm.brute_force import secret_spans
+from tests.llm.shuffles import rows_shuffled
 from tests.support import frame, tuples
 
 KEY = "AKIA" + "X" * 12
@@ -33,6 +39,25 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scan(revised, *history) == ([*hits, ("c", 4, [("access", 0, 8)])], 4 * 4)
 
 
+@pytest.mark.parametrize(("words", "texts_moved"), [(secret_ledger.FILTER_WORDS, 200), (1, 1_000)])
+def test_a_later_scan_shuffles_only_new_texts_unless_they_fill_the_filter(
+    spark, tmp_path, monkeypatch, words, texts_moved
+):
+    def watched(entries, stem):
+        # Texts travel in the buffer of the aggregate that takes a blob's first one.
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            moved.extend(rows_shuffled(entries, "first"))
+        write_finished(entries, stem)
+
+    moved, ledger = [], SecretLedger(spark, str(tmp_path), BASE_RULES[1:2])
+    versions = spark.range(1_000).selectExpr("id AS doc_id", f"concat('{KEY} ', id) AS text")
+    ledger.update(versions.where("doc_id < 800"))
+    monkeypatch.setattr(secret_ledger, "FILTER_WORDS", words)
+    monkeypatch.setattr(secret_ledger, "write_finished", watched)
+    assert tuples(ledger.scan(versions), "findings") == [([("access", 0, 16)],)] * 1_000
+    assert moved == [texts_moved] and ledger.entries().count() == 1_000
+
+
 def test_spans_of_random_texts_are_those_of_a_plain_search(spark, tmp_path):
     draw = Random(0)
     parts = ["token", "Secret", "API_key", "=", ": ", '"', "AKIA", "0123456789", "abcdef", *"🎁é \n"]

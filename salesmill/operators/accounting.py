@@ -1,8 +1,9 @@
 """Row counts and control totals, with which a job accounts for each of its stages."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
-from functools import reduce
+from functools import cache, reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class Tally(ExitStack):
     """Rows and revenue of datasets, taken as they pass on their way to a write in a ``with`` block.
 
-    A map stage that is run again after a lost executor may be counted again, so these figures are
-    for reporting. They are never too low.
+    A map task that is run again, after a lost executor or by speculation, is measured again. So a
+    checksum shows whether every partition passed exactly once. If one passed twice, or was empty,
+    the figures are taken anew in a pass of their own, and so are always exact.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__()
         self._spark = spark
-        self.observations: dict[str, Observation] = {}
+        self._readings: dict[str, Callable[[], dict]] = {}
 
     def __enter__(self) -> "Tally":
         excluded = [self._spark.conf.get(_EXCLUDED_RULES, None), _DROPS_EMPTY_STAGES]
@@ -43,12 +45,28 @@ class Tally(ExitStack):
 
     def count(self, name: str, rows: DataFrame, *further: Column) -> DataFrame:
         """The same rows, measured under this name together with any ``further`` aggregates."""
-        self.observations[name] = Observation()
-        return rows.observe(self.observations[name], *_measures(rows), *further)
+        observation, measures = Observation(), [*_measures(rows), *further]
+
+        def read() -> dict:
+            seen = dict(observation.get)
+            passes, checksum = seen.pop("_passes"), seen.pop("_checksum") or 0
+            is_exact = checksum == sum(crc32(b"%d" % partition) for partition in range(passes))
+            return seen if is_exact else rows.agg(*measures).first().asDict()
+
+        self._readings[name] = cache(read)
+        # The lower 33 bits of this id count the rows of a partition.
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        marked = rows.withColumn("_pass", F.when(is_first, F.spark_partition_id().cast("string")))
+        passes = F.count("_pass").alias("_passes"), F.sum(F.crc32("_pass")).alias("_checksum")
+        return marked.observe(observation, *measures, *passes).drop("_pass")
+
+    def names(self) -> list[str]:
+        """The names under which rows have been measured."""
+        return list(self._readings)
 
     def figures(self, name: str) -> dict:
         """What was measured under a name, once those rows have been written."""
-        return self.observations[name].get
+        return self._readings[name]()
 
 
 def account_for(datasets: Mapping[str, DataFrame], tally: Tally | None = None) -> DataFrame:
@@ -60,7 +78,7 @@ def account_for(datasets: Mapping[str, DataFrame], tally: Tally | None = None) -
         rows.agg(F.lit(name).alias("dataset"), *_measures(rows)) for name, rows in datasets.items()
     ]
     if tally:
-        found = {name: tally.figures(name) for name in tally.observations}
+        found = {name: tally.figures(name) for name in tally.names()}
         entries = [
             F.struct(F.lit(name), F.lit(seen["row_count"]), F.lit(seen["revenue"]))
             for name, seen in found.items()

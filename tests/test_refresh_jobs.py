@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from salesmill.operators.accounting import Tally
 from salesmill.plans.retail import queries as retail
 from salesmill.plans.retail import refresh as retail_job
 from salesmill.plans.shop import refresh as shop_job
@@ -122,3 +123,19 @@ def test_the_format_does_not_change_the_published_master(spark, awkward_dir, tab
     name = f"spark_catalog.{work_namespace(spark, 'shop')}.master"
     partitions = publish_by_state(read_master(spark, awkward_dir), name, table_format)
     assert_same_rows(partitions.toArrow(), sql_result("master_by_state", awkward_dir))
+
+
+@pytest.mark.parametrize("is_lost", [False, True])
+def test_a_tally_is_exact_and_costs_a_pass_only_after_a_lost_shuffle(spark, is_lost):
+    scheduler = spark._jsc.sc().dagScheduler()
+    with Tally(spark) as tally:
+        rows = tally.count("numbers", spark.range(100, numPartitions=4)).repartition(2, "id")
+        # An adaptive plan writes its shuffle as soon as it is asked for its partitions.
+        shuffle = rows._jdf.queryExecution().executedPlan().execute().dependencies().head()
+        if is_lost:
+            outputs = spark._jsc.sc().env().mapOutputTracker()
+            outputs.unregisterAllMapAndMergeOutput(shuffle.shuffleId())
+        assert len(rows.collect()) == 100
+    jobs = scheduler.numTotalJobs()
+    assert tally.figures("numbers") == {"row_count": 100, "revenue": None}
+    assert (scheduler.numTotalJobs() > jobs) == is_lost

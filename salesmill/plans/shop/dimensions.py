@@ -1,6 +1,7 @@
 """Carry new customer and product exports into a saved master, without reading the raw orders."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from salesmill.functions.columns import as_column
 from salesmill.operators.cleaning import CleaningRules
 from salesmill.operators.joins import star_join
+from salesmill.plans.shop import reports
 from salesmill.plans.shop.master import with_matching_ids
 from salesmill.plans.shop.refresh import MASTER, REPORTS, report_tables
 from salesmill.plans.shop.rules import CUSTOMERS, ORDERS, PRODUCTS
+from salesmill.session import run_together
 from salesmill.sources.catalog import NewTable, replace_tables
 from salesmill.sources.workspace import Scratch, materialise
 
@@ -26,59 +29,81 @@ def update_dimensions(
     Returns the orders whose customer or product was ``gained``, ``lost`` or ``changed``, with
     their segment and category before and after. No order is added or removed, attributes that stay
     the same keep their processing time, and if a write fails all three tables stay as they were.
+
+    Old and new attributes are compared once per customer and product, and not once per order, so
+    the master is written once and its old attributes never travel with the orders.
     """
     spark, at = raw_customers.sparkSession, datetime.now(timezone.utc)
     master = spark.table(f"{namespace}.{MASTER}")
     # In the master, each table's columns end with its processing time.
     ends = [master.columns.index(rules.stamp) + 1 for rules in (ORDERS, CUSTOMERS, PRODUCTS)]
     old_customer, old_product = master.columns[ends[0] : ends[1]], master.columns[ends[1] : ends[2]]
-    old = F.struct(*map(as_column, old_customer + old_product))
-    orders = master.withColumn("_old", old).drop(*old_customer, *old_product)
+    cleaned = CUSTOMERS.clean(raw_customers, at), PRODUCTS.clean(raw_products, at)
+    master, [(new_customers, _), (new_products, _)] = with_matching_ids(master, *cleaned)
+    orders = master.drop(*old_customer, *old_product)
 
     with Scratch(spark, "new_dimensions") as scratch:
-        customers = scratch.materialise(CUSTOMERS.clean(raw_customers, at))
-        products = scratch.materialise(PRODUCTS.clean(raw_products, at))
-        rows = star_join(*with_matching_ids(orders, customers, products))
-        rows = _compared(rows, "customer_change", CUSTOMERS, old_customer, customers.columns)
-        rows = _compared(rows, "product_change", PRODUCTS, old_product, products.columns)
-        before = {"old_segment": "_old.customer_segment", "old_category": "_old.category"}
-        rows = rows.withColumns({name: F.col(field) for name, field in before.items()})
-        rows = scratch.materialise(rows.drop("_old"))
-
-        changes = "customer_change", "product_change"
-        affected = rows.where(F.array(*changes) != F.lit([UNCHANGED] * 2)).select(
-            "order_id",
-            "net_amount",
-            *changes,
-            "old_segment",
-            F.col("customer_segment").alias("new_segment"),
-            "old_category",
-            F.col("category").alias("new_category"),
+        customers, products = run_together(
+            spark,
+            lambda: scratch.materialise(_compared(master, old_customer, new_customers, CUSTOMERS)),
+            lambda: scratch.materialise(_compared(master, old_product, new_products, PRODUCTS)),
         )
-        affected = materialise(affected, "reclassified")
-        updated = rows.drop(*changes, *before)
-        reports = report_tables(updated, namespace, DIMENSION_REPORTS)
+        affected = materialise(_reclassified(orders, customers, products), "reclassified")
+        customers, products = (rows.drop("_old", "_change") for rows in (customers, products))
+        builders = {
+            "segment_ranking": partial(reports.segment_ranking, customers=customers),
+            "product_ranking": partial(reports.product_ranking, products=products),
+        }
+        updated = star_join(orders, [(customers, CUSTOMERS.key), (products, PRODUCTS.key)])
         # The master is switched last, so a run that stops on the way still finds the old one.
-        replace_tables([*reports, NewTable(f"{namespace}.{MASTER}", updated)], table_format)
+        tables = report_tables(orders, namespace, builders)
+        replace_tables([*tables, NewTable(f"{namespace}.{MASTER}", updated)], table_format)
     return affected
 
 
-def _compared(
-    rows: DataFrame, name: str, rules: CleaningRules, old: list[str], new: list[str]
-) -> DataFrame:
-    """Add how a dimension changed. A column that one export lacks counts as null there."""
+def _compared(master: DataFrame, old: list[str], new: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The new dimension and its lost ids, with their ``_old`` attributes and their ``_change``.
+
+    A column that one export lacks counts as null there.
+    """
 
     def is_same(column: str) -> Column:
         was = F.col("_old")[column] if column in old else F.lit(None)
-        return was.eqNullSafe(as_column(column) if column in new else F.lit(None))
+        return was.eqNullSafe(as_column(column) if column in new.columns else F.lit(None))
 
+    held = master.where(F.isnotnull(rules.stamp))
+    held = held.select(rules.key, F.struct(*map(as_column, old)).alias("_old"))
     old_stamp, new_stamp = F.col("_old")[rules.stamp], F.col(rules.stamp)
-    attributes = sorted({*old, *new} - {rules.key, rules.stamp})
+    attributes = sorted({*old, *new.columns} - {rules.key, rules.stamp})
     change = (
-        F.when(old_stamp.isNull() & new_stamp.isNotNull(), "gained")
-        .when(old_stamp.isNotNull() & new_stamp.isNull(), "lost")
+        F.when(old_stamp.isNull(), "gained")
+        .when(new_stamp.isNull(), "lost")
         .when(F.array_contains(F.array(*map(is_same, attributes)), False), "changed")
         .otherwise(UNCHANGED)
     )
-    stamp = F.when(F.col(name) == UNCHANGED, old_stamp).otherwise(new_stamp)
-    return rows.withColumn(name, change).withColumn(rules.stamp, stamp)
+    stamp = F.when(F.col("_change") == UNCHANGED, old_stamp).otherwise(new_stamp)
+    both = new.join(held.dropDuplicates([rules.key]), rules.key, "full")
+    return both.withColumn("_change", change).withColumn(rules.stamp, stamp)
+
+
+def _reclassified(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    customer = customers.select(
+        CUSTOMERS.key,
+        F.col("_change").alias("customer_change"),
+        F.col("_old.customer_segment").alias("old_segment"),
+        F.col("customer_segment").alias("new_segment"),
+    )
+    product = products.select(
+        PRODUCTS.key,
+        F.col("_change").alias("product_change"),
+        F.col("_old.category").alias("old_category"),
+        F.col("category").alias("new_category"),
+    )
+    changes = ["customer_change", "product_change"]
+    labels = "old_segment", "new_segment", "old_category", "new_category"
+    return (
+        star_join(orders, [(customer, CUSTOMERS.key), (product, PRODUCTS.key)])
+        .select("order_id", "net_amount", *changes, *labels)
+        .fillna(UNCHANGED, changes)
+        .where(F.array(*changes) != F.lit([UNCHANGED] * 2))
+    )

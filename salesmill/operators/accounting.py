@@ -17,6 +17,7 @@ REVENUE_COLUMNS = ("net_amount", "total_revenue")
 # When a stage gives no rows, this rule takes it out of the plan, and its measurements with it.
 _EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
 _DROPS_EMPTY_STAGES = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+_BITMAP_BITS = 32_768
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,9 +28,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class Tally(ExitStack):
     """Rows and revenue of datasets, taken as they pass on their way to a write in a ``with`` block.
 
-    A map task that is run again, after a lost executor or by speculation, is measured again. So a
-    checksum shows whether every partition passed exactly once. If one passed twice, or was empty,
-    the figures are taken anew in a pass of their own, and so are always exact.
+    A map task that is run again, after a lost executor or by speculation, is measured again. So the
+    partitions are noted as they pass. Unless each is known to have passed only once, the figures
+    are taken anew in a job of their own, and so they are always exact.
     """
 
     def __init__(self, spark: SparkSession):
@@ -46,19 +47,24 @@ class Tally(ExitStack):
     def count(self, name: str, rows: DataFrame, *further: Column) -> DataFrame:
         """The same rows, measured under this name together with any ``further`` aggregates."""
         observation, measures = Observation(), [*_measures(rows), *further]
+        # These stay small however many partitions there are. A list of them would not.
+        passes = {
+            "_passes": F.count("_partition"),
+            "_distinct": F.bitmap_count(F.bitmap_construct_agg(F.col("_partition") % _BITMAP_BITS)),
+            "_checksum": F.sum(F.crc32(F.col("_partition").cast("string"))),
+        }
 
         def read() -> dict:
             seen = dict(observation.get)
-            passes, checksum = seen.pop("_passes"), seen.pop("_checksum") or 0
-            is_exact = checksum == sum(crc32(b"%d" % partition) for partition in range(passes))
+            is_exact = _passed_once(*map(seen.pop, passes))
             return seen if is_exact else rows.agg(*measures).first().asDict()
 
         self._readings[name] = cache(read)
         # The lower 33 bits of this id count the rows of a partition.
         is_first = F.monotonically_increasing_id() % 2**33 == 0
-        marked = rows.withColumn("_pass", F.when(is_first, F.spark_partition_id().cast("string")))
-        passes = F.count("_pass").alias("_passes"), F.sum(F.crc32("_pass")).alias("_checksum")
-        return marked.observe(observation, *measures, *passes).drop("_pass")
+        marked = rows.withColumn("_partition", F.when(is_first, F.spark_partition_id()))
+        noted = [value.alias(label) for label, value in passes.items()]
+        return marked.observe(observation, *measures, *noted).drop("_partition")
 
     def names(self) -> list[str]:
         """The names under which rows have been measured."""
@@ -69,6 +75,11 @@ class Tally(ExitStack):
         return self._readings[name]()
 
 
+def _passed_once(passes: int, distinct: int, checksum: int | None) -> bool:
+    """A bitmap tells that of few partitions, and a checksum of any number, if none is empty."""
+    return passes == distinct or checksum == sum(crc32(b"%d" % at) for at in range(passes))
+
+
 def account_for(datasets: Mapping[str, DataFrame], tally: Tally | None = None) -> DataFrame:
     """One row per dataset, given or tallied, with its ``row_count`` and ``revenue``, if it has any.
 

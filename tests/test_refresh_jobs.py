@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from salesmill.operators.accounting import Tally
+from salesmill.operators import accounting
 from salesmill.plans.retail import queries as retail
 from salesmill.plans.retail import refresh as retail_job
 from salesmill.plans.shop import refresh as shop_job
@@ -126,10 +126,14 @@ def test_the_format_does_not_change_the_published_master(spark, awkward_dir, tab
 
 
 @pytest.mark.parametrize("is_lost", [False, True])
-def test_a_tally_is_exact_and_costs_a_pass_only_after_a_lost_shuffle(spark, is_lost):
-    scheduler = spark._jsc.sc().dagScheduler()
-    with Tally(spark) as tally:
-        rows = tally.count("numbers", spark.range(100, numPartitions=4)).repartition(2, "id")
+@pytest.mark.parametrize(("kept", "bitmap_bits"), [("id >= 25", 32_768), ("id < 100", 2)])
+def test_a_tally_is_exact_and_costs_a_job_only_after_a_lost_shuffle(
+    spark, monkeypatch, kept, bitmap_bits, is_lost
+):
+    monkeypatch.setattr(accounting, "_BITMAP_BITS", bitmap_bits)
+    scheduler, numbers = spark._jsc.sc().dagScheduler(), spark.range(125, numPartitions=5)
+    with accounting.Tally(spark) as tally:
+        rows = tally.count("numbers", numbers.where(kept)).repartition(2, "id")
         # An adaptive plan writes its shuffle as soon as it is asked for its partitions.
         shuffle = rows._jdf.queryExecution().executedPlan().execute().dependencies().head()
         if is_lost:

@@ -5,10 +5,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.llm.corpus import read_table
+from salesmill.llm.corpus import finished_folders, read_table, write_finished
 from salesmill.llm.exact_dedup import drop_copies
 from salesmill.llm.near_dedup import drop_near_copies
 from salesmill.llm.quality import QualityModel, document_statistics
@@ -63,22 +65,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one reads the stored result of the last."""
+    """Apply all stages to the folder's documents. Each one reads the stored result of the last.
+
+    A result is removed once the next is written, so at most two of them take up space at a time.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    *cleaning, (final_name, final) = STAGES
+    with ExitStack() as latest:
+        for name, stage in cleaning:
+            with latest.pop_all():
+                scratch = latest.enter_context(Scratch(spark, name))
+                docs = scratch.materialise(stage(spark, docs, sf_dir))
+        return materialise(final(spark, docs, sf_dir), final_name)
+
+
+def resume(spark: SparkSession, sf_dir: str, progress: str) -> DataFrame:
+    """Like :func:`run`, but the documents after each stage stay in the folder ``progress``.
+
+    Stages that have finished there are not run again, so a job that stopped loses only the stage
+    that it was in. The folder therefore belongs to one input.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (name, final) = STAGES
-    with Scratch(spark, "stages") as scratch:
-        for _, stage in cleaning:
-            docs = scratch.materialise(stage(spark, docs, sf_dir))
-        return materialise(final(spark, docs, sf_dir), name)
+    *cleaning, (_, final) = STAGES
+    for name, stage in cleaning:
+        stem = f"{progress}/{name}"
+        if not finished_folders(spark, stem):
+            write_finished(stage(spark, docs, sf_dir), stem)
+        docs = spark.read.parquet(finished_folders(spark, stem)[0])
+    return final(spark, docs, sf_dir)
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline over a data folder and write the pieces to a new Parquet folder."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data")
     parser.add_argument("output")
-    args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+    parser.add_argument("--progress", help="keep each stage's documents here, and resume from them")
+    args = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    pieces = resume(spark, args.data, args.progress) if args.progress else run(spark, args.data)
+    pieces.write.parquet(args.output)
 
 
 if __name__ == "__main__":

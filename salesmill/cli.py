@@ -148,14 +148,15 @@ def _ingest_files(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_files(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV order files into stored orders, which start as the data folder's cleaned ones."""
-    orders = StoredTable(spark, args.target, [ORDERS.key])
+    orders = StoredTable(spark, args.target, [ORDERS.key], bucket_by=ORDERS.key)
     orders.ensure(ORDERS.clean(read_raw(spark, args.data, ORDERS.table)))
     merge_files(read_whole_files(spark, args.files), orders)
 
 
 def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet change feed into a stored copy of its source, which starts as a snapshot."""
-    target = StoredTable(spark, args.target, [args.key]).ensure(spark.read.parquet(args.snapshot))
+    target = StoredTable(spark, args.target, [args.key], bucket_by=args.key)
+    target.ensure(spark.read.parquet(args.snapshot))
     merge_changes(target, spark.read.parquet(args.changes), args.key)
 
 
@@ -189,7 +190,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _follow_orders(spark: SparkSession, args: Namespace) -> None:
     """Apply newly landed CSV order files to a stored master, and replace the shop's reports."""
     site = Deployment(spark, args.output, args.data)
-    master = site.table("sales_master", ORDERS.key)
+    master = site.table("sales_master", ORDERS.key, bucket_by=ORDERS.key)
     if not master.exists():
         master.replace(read_master(spark, args.data))
     dimensions = [rules.clean(site.fixed(rules.table)) for rules in (CUSTOMERS, PRODUCTS)]

@@ -21,7 +21,7 @@ from salesmill.operators.joins import join_with_nulls
 from salesmill.sources import batches
 from salesmill.sources.batches import APPEND, FOLD, FULL, MERGE, Batch, Shape
 from salesmill.sources.tables import Table
-from salesmill.sources.workspace import OwnFolders, work_folder
+from salesmill.sources.workspace import OwnFolders, Scratch, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -82,14 +82,7 @@ class StoredTable(Table):
         and within those only the files and pages of their range.
         """
         history, wanted = self._history(before), wanted.select(key)
-        slots, *bounds = wanted.agg(
-            F.collect_set(batches.key_slot(wanted, key)),
-            F.min(key).cast("string"),
-            F.max(key).cast("string"),
-        ).first()
-        near = F.col(key).between(*[F.lit(at).cast(wanted.schema[0].dataType) for at in bounds])
-        if history and self._shape(history[-1]).bucket_by == key and slots:
-            near &= F.expr(f"_bucket IN ({', '.join(map(str, batches.buckets_of(slots)))})")
+        near = self._near(wanted, key, history)
 
         def thin(rows: DataFrame) -> DataFrame:
             return rows.where(near).join(wanted, key, "left_semi")
@@ -127,7 +120,8 @@ class StoredTable(Table):
 
         ``removed`` and ``version`` name columns that are not part of the table. A row in which the
         first is true only clears its key. With the second, a row counts only if its version is
-        greater than any that its key was merged with before, removals included.
+        greater than any that its key was merged with before, removals included. Those versions are
+        looked up by the first key, as in :meth:`lookup`.
         """
         history = self._history()
         if not self.keys or (history and self._shape(history[-1]).keys not in ([], self.keys)):
@@ -135,9 +129,14 @@ class StoredTable(Table):
         if sum(batch.kind == MERGE for batch in history) >= self.compact_after:
             history = [self._fold(history)]
         rows = rows.withColumn(_REMOVED, F.col(removed) if removed else F.lit(False))
-        if version:
-            rows = self._only_newer(rows.withColumnRenamed(version, _VERSION), history)
-        self._write(history, rows.drop(removed) if removed else rows, MERGE, tag)
+        rows = rows.drop(removed) if removed else rows
+        rows = rows.withColumnRenamed(version, _VERSION) if version else rows
+        if version and history and _VERSION in self._shape(history[-1]).schema.names:
+            with Scratch(self.spark, "offered_rows") as scratch:
+                newer = self._only_newer(scratch.materialise(rows), history)
+                self._write(history, newer, MERGE, tag)
+        else:
+            self._write(history, rows, MERGE, tag)
 
     def compact(self, revise: Step = _unchanged) -> None:
         """Rewrite the current rows as one batch, which is then read without a join.
@@ -186,10 +185,25 @@ class StoredTable(Table):
             rows = rows.where("_since IS NULL OR _batch >= _since")
         return rows.select(*map(as_column, self._shape(newest).schema.names))
 
+    def _near(self, wanted: DataFrame, key: str, history: list[Batch]) -> Column:
+        """A test for the range and the buckets of the wanted keys, by which a scan is pruned."""
+        slots, has_null, *bounds = wanted.agg(
+            F.collect_set(batches.key_slot(wanted, key)),
+            F.bool_or(F.isnull(key)),
+            F.min(key).cast("string"),
+            F.max(key).cast("string"),
+        ).first()
+        near = F.col(key).between(*[F.lit(at).cast(wanted.schema[key].dataType) for at in bounds])
+        if has_null:
+            near |= F.isnull(key)
+        if history and self._shape(history[-1]).bucket_by == key and slots:
+            near &= F.expr(f"_bucket IN ({', '.join(map(str, batches.buckets_of(slots)))})")
+        return near
+
     def _only_newer(self, rows: DataFrame, history: list[Batch]) -> DataFrame:
-        if not history or _VERSION not in self._shape(history[-1]).schema.names:
-            return rows
-        versioned = self._scan(history, history[-1]).where(F.isnotnull(_VERSION))
+        merged = self._scan([at for at in history if at.kind in (MERGE, FOLD)], history[-1])
+        nearby = merged.where(self._near(rows, self.keys[0], history) & F.isnotnull(_VERSION))
+        versioned = join_with_nulls(nearby, rows.select(*self.keys), self.keys, "left_semi")
         held = versioned.groupBy(*self.keys).agg(F.max(_VERSION).alias("_held"))
         rows = join_with_nulls(rows, held, self.keys, "left")
         return rows.where(f"_held IS NULL OR {_VERSION} > _held").drop("_held")

@@ -91,6 +91,27 @@ class TestStoredTable:
         assert tuples(found) == [(3, "old"), (49_999, "new")]
         assert files_read(found) <= 4 and len(ledger.read().inputFiles()) == 20
 
+    def test_a_merge_reads_only_the_versions_near_its_keys(self, spark, tmp_path, monkeypatch):
+        def watched(batch, rows, shape):
+            opened.append(files_read(rows))
+            write(batch, rows, shape)
+
+        def merge(*rows):
+            offered = frame(spark, "id long, value string, version int", rows)
+            ledger.merge(offered.coalesce(1), version="version")
+
+        ledger = StoredTable(spark, str(tmp_path), ["id"], bucket_by="id")
+        ledger.replace(spark.range(20_000).withColumn("value", F.lit("first")))
+        merge(*[(at, "second", 2) for at in (None, *range(0, 20_000, 100))])
+        assert len(ledger.read().inputFiles()) == 32
+
+        opened, write = [], batches.Batch.write
+        monkeypatch.setattr(batches.Batch, "write", watched)
+        merge((None, "late", 1), (0, "late", 1), (19_900, "third", 3))
+        found = ledger.read().where("id IS NULL OR id IN (0, 19900)")
+        assert tuples(found) == [(None, "second"), (0, "second"), (19_900, "third")]
+        assert opened == [1 + 3]
+
     def test_a_write_lists_only_the_shelves_in_use_and_those_once(self, spark, table, monkeypatch):
         monkeypatch.setattr(batches, "SHELF_SIZE", 2)
         for value in "wxyz":

@@ -31,7 +31,7 @@ from salesmill.sources.stored import StoredTable
 from salesmill.sources.tables import FrameTable
 from salesmill.streaming import runner
 from salesmill.streaming.deployments import STREAM_JOBS, Deployment
-from salesmill.streaming.landing import follow_landing_folder
+from salesmill.streaming.landing import follow_landing_folder, start_master
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -183,7 +183,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         stream = runner.arrivals(spark, args.landing, schemas.BY_TABLE[job.reads])
     writer, result = job.wire(stream, Deployment(spark, args.output, args.data))
-    runner.start(spark, writer, f"{args.output}/checkpoint", args.every).awaitTermination()
+    with runner.many_small_files(spark):
+        runner.start(spark, writer, f"{args.output}/checkpoint", args.every).awaitTermination()
     print(f"{result.path} is current")
 
 
@@ -192,7 +193,7 @@ def _follow_orders(spark: SparkSession, args: Namespace) -> None:
     site = Deployment(spark, args.output, args.data)
     master = site.table("sales_master", ORDERS.key, bucket_by=ORDERS.key)
     if not master.exists():
-        master.replace(read_master(spark, args.data))
+        start_master(master, read_master(spark, args.data))
     dimensions = [rules.clean(site.fixed(rules.table)) for rules in (CUSTOMERS, PRODUCTS)]
     stores = master, site.table("quarantine"), f"{args.output}/checkpoint"
     follow_landing_folder(args.landing, *dimensions, *stores, args.namespace, args.format)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,6 +45,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def default_settings(
+    spark: SparkSession, defaults: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like :func:`temporary_settings`, but a value that the user has chosen stays."""
+    chosen = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    return temporary_settings(spark, chosen)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that the tail of one does not idle the cluster.
 

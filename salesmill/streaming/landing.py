@@ -15,6 +15,25 @@ from salesmill.sources.stored import StoredTable, no_rows
 from salesmill.sources.workspace import Scratch
 from salesmill.streaming.runner import arriving_csv_files, for_each_batch, run_available
 
+_REPORTED_COLUMNS = (
+    "customer_id",
+    "order_date",
+    "net_amount",
+    "shipping_state",
+    "customer_segment",
+    "product_name",
+    "category",
+)
+
+
+def start_master(master: StoredTable, rows: DataFrame) -> None:
+    """Start the master with these rows unless it exists.
+
+    Buckets serve to find the lines that were merged earlier. The first rows are never looked up,
+    so they are written as they lie.
+    """
+    StoredTable(master.spark, master.path).ensure(rows)
+
 
 def follow_landing_folder(
     landing: str,
@@ -52,7 +71,9 @@ def follow_landing_folder(
         run_available(spark, for_each_batch(files, apply), checkpoint)
     ensure_namespace(spark, namespace)
     builders = {**REPORTS, "state_running_revenue": _named_states_report}
-    replace_tables(report_tables(master.read(), namespace, builders), table_format)
+    with Scratch(spark, "reported_orders") as scratch:
+        current = scratch.materialise(master.read().select(*_REPORTED_COLUMNS))
+        replace_tables(report_tables(current, namespace, builders), table_format)
 
 
 def _named_states_report(master: DataFrame) -> DataFrame:

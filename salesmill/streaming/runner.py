@@ -1,12 +1,13 @@
 """Read a landing folder as a stream, and start streaming jobs."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesmill.session import temporary_settings
+from salesmill.session import default_settings, temporary_settings
 from salesmill.sources.csv_files import as_delivered_files
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as a change log.
@@ -18,25 +19,48 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+CSV_BYTES_PER_BATCH = 256 << 20
 
 
 def arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder. A backlog takes several batches."""
-    return _follow(spark, files_per_batch).schema(schema).parquet(folder)
+    return _follow(spark, maxFilesPerTrigger=files_per_batch).schema(schema).parquet(folder)
 
 
 def arriving_csv_files(
-    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The CSV files that land in a folder, as one row each in the shape of ``order_files``."""
-    return as_delivered_files(_follow(spark, files_per_batch).text(folder, wholetext=True))
+    """The CSV files that land in a folder, as one row each in the shape of ``order_files``.
+
+    Every batch has a fixed cost, so unless ``files_per_batch`` is given, a backlog is split by its
+    bytes rather than by the number of its files.
+    """
+    if files_per_batch is None:
+        reader = _follow(spark, maxBytesPerTrigger=CSV_BYTES_PER_BATCH)
+    else:
+        reader = _follow(spark, maxFilesPerTrigger=files_per_batch)
+    return as_delivered_files(reader.text(folder, wholetext=True))
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let streams list and read many files in each task, for a ``with`` block.
+
+    By default, Spark lists each file of a batch in a task of its own and reads 32 to a task. A
+    source consults the session at every batch, so the block must last as long as the stream.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return default_settings(spark, defaults)
 
 
-def _follow(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _follow(spark: SparkSession, **batch_size: int) -> DataStreamReader:
     # By default, files stamped a week before the newest one would be passed over.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(**batch_size, maxFileAge="36500d")
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
@@ -78,8 +102,9 @@ def run_available(
     spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
 ) -> None:
     """Handle everything that has arrived since the job's last run, then stop."""
-    query = start(spark, job, checkpoint, partitions=partitions)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with many_small_files(spark):
+        query = start(spark, job, checkpoint, partitions=partitions)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,3 +100,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
             assert got == wanted or (close and math.isclose(got, wanted, abs_tol=1e-9)), (
                 f"{name}: {actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"
             )
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the ``with`` block, has the number of tasks of each of its stages."""
+    context, tracker, sizes = spark._jsc.sc(), spark.sparkContext.statusTracker(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    for job in range(first, context.dagScheduler().numTotalJobs()):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        sizes += [stage.numTasks for stage in stages if stage]

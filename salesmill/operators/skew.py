@@ -5,6 +5,7 @@ holds landmarks in proportion to its rows, so they tell a join how many ways to
 They only steer the work: results never depend on them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from salesmill.sources.workspace import materialise
 SPACING_SETTING = "spark.salesmill.rowsPerLandmark"
 DEFAULT_SPACING = 20_000
 MAX_HOT_KEYS = 100_000
+TASK_ROWS_SETTING = "spark.salesmill.rowsPerTask"
+DEFAULT_TASK_ROWS = 750_000
 
 
 def salt_slices(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -42,13 +45,18 @@ def _hottest(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialise(several.orderBy(F.desc("count")).limit(MAX_HOT_KEYS), "hot_keys")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, expands_to: int = 0) -> DataFrame:
     """Partition by the keys into all of the session's shuffle partitions, however small they are.
 
     Adaptive execution merges partitions by their bytes. That misjudges rows which are about to be
     expanded many times over, and exact copies, which compress to almost nothing.
+
+    ``expands_to`` is the number of rows that they are about to become. It adds partitions until a
+    task makes about ``spark.salesmill.rowsPerTask`` of those, however large the table is.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    conf = rows.sparkSession.conf
+    needed = math.ceil(expands_to / int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(max(int(conf.get("spark.sql.shuffle.partitions")), needed), *keys)
 
 
 def _spacing(rows: DataFrame) -> int:

@@ -15,13 +15,15 @@ from salesmill.operators.baskets import pairs_within
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ordered import in_order
 from salesmill.operators.ranking import top_per_group
-from salesmill.operators.skew import spread
+from salesmill.operators.skew import fits_broadcast, spread
 from salesmill.sources.workspace import materialise
 
 # Co-occurrences pull by their excess over chance less this many of their standard errors.
 STANDARD_ERRORS = 1.25
 # Added to a product's co-occurrences, so that a few chance ones do not make a strong companion.
 SHRINKAGE = 20
+# A model of up to this many rows is always broadcast, as a shuffle would carry every vote cast.
+BROADCAST_VOTES = 500_000
 
 
 def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
@@ -39,26 +41,42 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: date, count: int =
     owned = history.where("is_offered")
     popularity = _popularity(owned)
     votes = materialise(_votes(popularity, _companions(owned, popularity)), "votes")
+    is_small = fits_broadcast(votes) or votes.count() <= BROADCAST_VOTES
+    work = _most_votes_cast(history, votes, count)
 
     # Who has k products still lacks `count` of the k + count most popular ones.
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id"))
     first_rank = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + count)
     ranks = F.sequence(first_rank, F.col("place") + count).cast("array<bigint>")
     cues = (
-        spread(history, "customer_id")
+        spread(history, "customer_id", expands_to=work if is_small else 0)
         .withColumn("place", place)
         .select("customer_id", F.posexplode(F.concat(F.array("product_id"), ranks)))
         .select("customer_id", (F.col("pos") > 0).alias("is_rank"), F.col("col").alias("cue"))
     )
+    if is_small:
+        cast = cues.join(F.broadcast(votes), ["is_rank", "cue"])
+    else:
+        cast = lookup_join(cues, votes, ["is_rank", "cue"], ["customer_id"], how="inner")
+        cast = spread(cast, "customer_id", expands_to=work)
     score = F.max("share") + F.coalesce(F.sum("pull").cast("double"), F.lit(0.0))
     candidates = (
-        lookup_join(cues, votes, ["is_rank", "cue"], ["customer_id"], how="inner")
-        .groupBy("customer_id", "product_id")
+        cast.groupBy("customer_id", "product_id")
         .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "position", "product_id", "score")
+    # Few rows are left of each scoring task, so they are gathered into fewer partitions.
+    return best.select("customer_id", "position", "product_id", "score").repartition("customer_id")
+
+
+def _most_votes_cast(history: DataFrame, votes: DataFrame, count: int) -> int:
+    """A purchase casts all votes of its product, and those of at most ``count + 1`` ranks."""
+    by_product = votes.where(~F.col("is_rank")).groupBy(F.col("cue").alias("product_id"))
+    sizes = by_product.agg(F.count("*").alias("votes"))
+    purchases = history.groupBy("product_id").count().join(sizes, "product_id", "left")
+    cast = F.col("count") * (F.coalesce("votes", F.lit(0)) + count + 1)
+    return purchases.agg(F.sum(cast)).first()[0] or 0
 
 
 def _votes(popularity: DataFrame, companions: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ import pandas as pd
 import pytest
 
 from salesmill.operators.learning import fit_logistic
-from salesmill.plans.models import queries
+from salesmill.plans.models import queries, recommendations
 from salesmill.plans.models.demand import state_revenue_forecast
 from salesmill.plans.models.recommendations import recommend
 from salesmill.plans.models.segments import impute_segments
+from salesmill.session import temporary_settings
 from salesmill.sources import schemas
 from tests import awkward_tables
-from tests.support import frame, sql_result, tuples
+from tests.support import frame, sql_result, stage_sizes, tuples
 
 JULY = queries.HELD_OUT_HALF_YEAR
 
@@ -182,6 +183,20 @@ def test_products_pull_however_many_they_are_and_however_far_apart_they_were_bou
     assert min(scores[item] for item in range(2, 31)) > max(scores[item] for item in range(31, 61))
 
 
+@pytest.mark.parametrize("broadcast_votes", [0, 1000])
+def test_scoring_tasks_follow_the_votes_cast(spark, at_scale, monkeypatch, broadcast_votes):
+    history = [(at, (at + item) % 30, date(2024, 1, 1)) for at in range(60) for item in range(5)]
+    orders = frame(spark, "customer_id long, product_id long, order_date date", history)
+    products = orders.select("product_id").distinct()
+    expected = tuples(recommend(orders, products, JULY))
+    monkeypatch.setattr(recommendations, "BROADCAST_VOTES", broadcast_votes)
+    with temporary_settings(spark, {"spark.salesmill.rowsPerTask": "100"}):
+        lists = recommend(orders, products, JULY)
+    with stage_sizes(spark) as tasks:
+        assert tuples(lists) == expected
+    assert max(tasks) > 20
+
+
 def test_recommendations_run_out_only_when_the_candidates_do(spark, at_scale, awkward_dir):
     ours, _ = checked_recommendations(spark, awkward_dir)
     assert min(map(len, ours.values())) == 0 < max(map(len, ours.values()))

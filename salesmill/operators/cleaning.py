@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.columns import as_column, first_name_where
 from salesmill.operators.ranking import first_per_key, flag_first
+from salesmill.operators.repeats import split_repeated
 
 KEPT = "kept"
 
@@ -45,12 +46,15 @@ class CleaningRules:
     normalisers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     renames: Mapping[str, str] = field(default_factory=dict)
 
-    def clean(self, raw: DataFrame, at: datetime | None = None) -> DataFrame:
-        """One valid, normalised row per key, stamped with ``at`` (by default, now)."""
+    def clean(self, raw: DataFrame, at: datetime | None = None, stored: bool = False) -> DataFrame:
+        """One valid, normalised row per key, stamped with ``at`` (by default, now).
+
+        A ``stored`` table is scanned more than once, so that only its repeats are shuffled.
+        """
         missing = [name for name in self.tested_columns() if name not in raw.columns]
         if missing:
             raise ValueError(f"{self.table} lacks the columns {missing}")
-        survivors = self.survivors(raw)
+        survivors = self.survivors(raw, stored)
         return self.normalise(survivors.where(self.is_valid(survivors)), at)
 
     def tested_columns(self) -> list[str]:
@@ -66,9 +70,13 @@ class CleaningRules:
         last = max(raw.columns.index(name) for name in (*self.tested_columns(), *wanted))
         return raw.drop(*raw.columns[last + 1 :])
 
-    def survivors(self, raw: DataFrame) -> DataFrame:
+    def survivors(self, raw: DataFrame, stored: bool = False) -> DataFrame:
         """The one raw row that stands for each non-null key."""
-        return first_per_key(raw.where(F.col(self.key).isNotNull()), [self.key])
+        keyed = raw.where(F.col(self.key).isNotNull())
+        if not stored:
+            return first_per_key(keyed, [self.key])
+        single, others = split_repeated(keyed, self.key)
+        return single.union(first_per_key(others, [self.key]))
 
     def is_complete(self, raw: DataFrame) -> Column:
         """Whether all required columns have a value. NaN counts as missing."""

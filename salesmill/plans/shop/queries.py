@@ -19,7 +19,8 @@ def ecommerce_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "shop_exports")
     paths = {rules.table: f"{folder}/{rules.table}" for rules in (ORDERS, CUSTOMERS, PRODUCTS)}
     exports = [
-        partial(write_csv, read_raw(spark, data_dir, table), path) for table, path in paths.items()
+        partial(write_csv, read_raw(spark, data_dir, table), path, "gzip")
+        for table, path in paths.items()
     ]
     run_together(spark, *exports)
     return refresh_shop(spark, *paths.values(), work_namespace(spark, "shop"))

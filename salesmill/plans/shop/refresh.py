@@ -9,17 +9,18 @@ from pyspark.sql.types import StringType
 
 from salesmill.operators.accounting import Tally, account_for
 from salesmill.operators.joins import star_join
+from salesmill.operators.skew import fits_broadcast
 from salesmill.plans.shop import reports
 from salesmill.plans.shop.master import with_matching_ids
 from salesmill.plans.shop.rules import CUSTOMERS, ORDERS, PRODUCTS
 from salesmill.plans.shop.validation import clean_customers
-from salesmill.session import run_together
+from salesmill.session import default_settings, run_together
 from salesmill.sources import schemas
 from salesmill.sources.catalog import NewTable, ensure_namespace, replace_tables
 from salesmill.sources.csv_files import read_fields
 from salesmill.sources.exports import Export
 from salesmill.sources.stored import StoredTable
-from salesmill.sources.workspace import Scratch
+from salesmill.sources.workspace import COMPACT_PARQUET, Scratch
 
 Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -27,8 +28,8 @@ MASTER = "sales_master"
 REPORTS: Reports = {
     "monthly_revenue": reports.monthly_revenue,
     "segment_ranking": reports.segment_ranking,
-    "product_ranking": reports.product_ranking,
-    "state_running_revenue": reports.state_running_revenue,
+    "product_ranking": partial(reports.product_ranking, stored=True),
+    "state_running_revenue": partial(reports.state_running_revenue, stored=True),
 }
 PARTITIONS = {"state_running_revenue": ("shipping_state",)}
 # The job computes with these, so they must be what they are declared to be, as texts must.
@@ -69,8 +70,8 @@ def refresh_shop(
     """Replace the master and the report tables in ``namespace``.
 
     Returns rows and revenue of each raw, cleaned and saved dataset. Each export is parsed once,
-    and is counted and checked in that pass. One value that does not fit its type refuses the run
-    before any table is replaced; such rows then go to a table per export in ``quarantine_dir``.
+    and is counted, checked and stored in that pass. One value that does not fit its type refuses
+    the run before any table is replaced; such rows go to a table per export in ``quarantine_dir``.
     The job keeps no state of its own, so after a stop it is simply started again.
 
     ``infer_types`` is for exports whose types are not the declared ones, such as ids with letters,
@@ -87,23 +88,26 @@ def refresh_shop(
     exports = dict(zip(paths, run_together(spark, *opening)))
     ensure_namespace(spark, namespace)
 
-    with Tally(spark) as tally, Scratch(spark, "shop_dimensions") as scratch:
+    compact = default_settings(spark, COMPACT_PARQUET)
+    with compact, Tally(spark) as tally, Scratch(spark, "parsed_exports") as scratch:
 
         def raw(table: str) -> DataFrame:
             export = exports[table]
             return tally.count(table, export.checked(), *export.faults()).drop("bad_columns")
 
-        def stored(name: str, cleaned: DataFrame) -> DataFrame:
-            return scratch.materialise(tally.count(name, cleaned))
-
         orders, customers, products = run_together(
             spark,
-            lambda: tally.count("clean_orders", ORDERS.clean(raw(ORDERS.table), at)),
-            lambda: stored(
-                "clean_customers", clean_customers(raw(CUSTOMERS.table), at, strict_dates)
+            lambda: scratch.materialise(raw(ORDERS.table)),
+            lambda: scratch.materialise(raw(CUSTOMERS.table)),
+            lambda: scratch.materialise(
+                tally.count("clean_products", PRODUCTS.clean(raw(PRODUCTS.table), at))
             ),
-            lambda: stored("clean_products", PRODUCTS.clean(raw(PRODUCTS.table), at)),
         )
+        are_few = fits_broadcast(customers)
+        orders = tally.count("clean_orders", ORDERS.clean(orders, at, stored=True))
+        customers = clean_customers(customers, at, strict_dates, stored=not are_few)
+        customers = tally.count("clean_customers", customers)
+        customers = scratch.materialise(customers) if are_few else customers
         master = star_join(*with_matching_ids(orders, customers, products))
         approve = partial(_refuse_unreadable, exports, tally, quarantine_dir)
         replace_tables([NewTable(f"{namespace}.{MASTER}", master)], table_format, approve)

@@ -4,6 +4,9 @@
 needs. Each report aggregates before it joins, so no customer or product, however many orders it
 has, weighs on one task. Windows run over report rows only: one per segment, product, or state and
 month.
+
+The size of ``stored`` orders is known, so their customers can be cut into slices of bounded size. A
+group's labels and sums are then shuffled once per slice instead of once per customer.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,9 @@ from salesmill.functions.money import orders_and_revenue, rounded_mean, summed_o
 from salesmill.functions.text import is_known
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ranking import rank_descending, running_total
+from salesmill.operators.skew import estimated_bytes
+
+BYTES_PER_SLICE = 4 << 20
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -44,7 +50,9 @@ def segment_ranking(orders: DataFrame, customers: DataFrame | None = None) -> Da
     )
 
 
-def product_totals(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def product_totals(
+    orders: DataFrame, products: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
     """Customers, orders and revenue per known product name and category; namesakes merge."""
     is_ranked = is_known("product_name")
     if products is None:
@@ -53,30 +61,46 @@ def product_totals(orders: DataFrame, products: DataFrame | None = None) -> Data
         names = products.where(is_ranked).select("product_id", "product_name", "category")
         sold = orders.select("order_id", "customer_id", "product_id", "net_amount")
         sold = lookup_join(sold, names, ["product_id"], ["order_id"], how="inner")
-    return _roll_up(_per_customer(sold, "product_name", "category"), "product_name", "category")
+    return _measures(sold, ["product_name", "category"], stored)
 
 
-def product_ranking(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def product_ranking(
+    orders: DataFrame, products: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
     """:func:`product_totals` ranked by revenue within each category."""
     return (
-        product_totals(orders, products)
+        product_totals(orders, products, stored)
         .withColumn("category_revenue_rank", rank_descending("total_revenue", ["category"]))
         .orderBy(F.desc("total_revenue"), "product_name", "category")
     )
 
 
-def state_running_revenue(orders: DataFrame) -> DataFrame:
+def state_running_revenue(orders: DataFrame, stored: bool = False) -> DataFrame:
     """Monthly figures per known shipping state, with its revenue to date across the years."""
-    shipped = orders.where(is_known("shipping_state"))
-    buyers = _per_customer(shipped, "shipping_state", *year_and_month("order_date", "order"))
+    shipped = orders.where(is_known("shipping_state")).select(
+        "customer_id", "net_amount", "shipping_state", *year_and_month("order_date", "order")
+    )
     to_date = running_total("total_revenue", ["shipping_state"], ["order_year", "order_month"])
     return (
-        _roll_up(buyers, "shipping_state", "order_year", "order_month")
+        _measures(shipped, ["shipping_state", "order_year", "order_month"], stored)
         .withColumn("revenue_by_state", to_date)
         .orderBy("order_year", "shipping_state", "order_month")
     )
 
 
+def _measures(orders: DataFrame, keys: list[str], stored: bool) -> DataFrame:
+    """The report measures per group. A customer is in one slice only, so the slices add up."""
+    if not stored:
+        return _roll_up(_per_customer(orders, *keys), *keys)
+    orders = orders.select(*keys, "customer_id", "net_amount")
+    slices = min(estimated_bytes(orders) // BYTES_PER_SLICE + 1, 2**62)
+    in_slice = F.pmod(F.xxhash64("customer_id"), F.lit(slices))
+    buyers = F.size(F.collect_set("customer_id")) + F.max(F.isnull("customer_id")).cast("int")
+    sliced = orders.groupBy(*keys, in_slice).agg(buyers.alias("buyers"), *orders_and_revenue())
+    customers = F.sum("buyers").alias("total_customers")
+    return _with_mean(sliced.groupBy(*keys).agg(customers, *summed_orders_and_revenue()))
+
+
 def _per_customer(orders: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return orders.groupBy(*keys, "customer_id").agg(*orders_and_revenue())
 

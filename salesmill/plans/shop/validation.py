@@ -29,7 +29,7 @@ def unreadable_registration_dates(raw_customers: DataFrame) -> DataFrame:
 
 
 def clean_customers(
-    raw_customers: DataFrame, at: datetime | None = None, strict: bool = False
+    raw_customers: DataFrame, at: datetime | None = None, strict: bool = False, stored: bool = False
 ) -> DataFrame:
     """The cleaned customers; if ``strict``, only when every given registration date can be read."""
     if strict:
@@ -37,4 +37,4 @@ def clean_customers(
         if examples:
             shown = ", ".join(f"{row.customer_id}: {row.raw_value!r}" for row in examples)
             raise UnreadableDatesError(f"unreadable registration dates, for example {shown}")
-    return CUSTOMERS.clean(raw_customers, at)
+    return CUSTOMERS.clean(raw_customers, at, stored)

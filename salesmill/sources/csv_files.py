@@ -78,12 +78,13 @@ def as_delivered_files(whole_texts: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files in which padding, quotes and line breaks survive.
 
-    Readers cannot split such files, so there is at least one for each core.
+    Readers cannot split such files, so there is at least one for each core. For the same reason, a
+    ``compression`` such as ``gzip`` costs them no parallelism.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores)
-    rows.write.options(**CSV_DIALECT).csv(path)
+    rows.write.options(**CSV_DIALECT).csv(path, compression=compression)

@@ -10,6 +10,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For jobs that write large tables several times over.
+COMPACT_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def unique_name(label: str) -> str:

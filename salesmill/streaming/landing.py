@@ -78,4 +78,4 @@ def follow_landing_folder(
 
 def _named_states_report(master: DataFrame) -> DataFrame:
     """An empty state cannot name a partition, so it is left out like a missing one."""
-    return reports.state_running_revenue(master.where(F.col("shipping_state") != ""))
+    return reports.state_running_revenue(master.where(F.col("shipping_state") != ""), stored=True)

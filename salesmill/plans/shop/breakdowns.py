@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from salesmill.functions.money import orders_and_revenue, summed_orders_and_revenue
 from salesmill.operators.joins import lookup_join
 from salesmill.operators.ordered import exact_quantiles
+from salesmill.operators.skew import spread
+from salesmill.sources.workspace import materialise
 
 PERCENTILES = (25, 50, 90, 99)
 
@@ -17,7 +19,8 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions that a row sums over. A customer has one
     segment, so distinct customers add up across segments. Only the other three dimensions are
-    therefore expanded per customer, 8 ways instead of 16.
+    therefore expanded per customer, 8 ways instead of 16. The customers' cells are stored and
+    counted first, so that each task expands a bounded number of them.
     """
     dimensions = ["order_year", "shipping_state", "category"]
     categories = products.select("product_id", "category")
@@ -26,9 +29,10 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .withColumn("order_year", F.year("order_date"))
         .groupBy("customer_id", *dimensions)
         .agg(*orders_and_revenue())
-        .repartition("customer_id")
-        .join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     )
+    cells = materialise(cells, "customer_cells")
+    cells = spread(cells, "customer_id", expands_to=cells.count() * 2 ** len(dimensions))
+    cells = cells.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     by_segment = (
         _with_subtotals(cells.withColumn("rolled_up", F.lit(0)), dict(zip(dimensions, (8, 4, 2))))
         .groupBy("customer_id", "rolled_up", *dimensions, "customer_segment")

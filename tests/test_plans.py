@@ -11,7 +11,7 @@ from salesmill.sources.inputs import read_raw
 from salesmill.sources.tables import FrameTable, StampRange
 from tests import awkward_tables
 from tests.awkward_tables import MARK
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, sql_result, stage_sizes
 
 QUERIES = ready_made_queries()
 
@@ -74,6 +74,15 @@ def test_a_salted_join_reads_its_hot_keys_as_stored(at_scale, plan_of):
     assert "TakeOrdered" not in plan_of("sales_master")
 
 
+def test_the_cube_takes_as_many_tasks_as_its_expanded_cells_need(spark, awkward_dir):
+    expected = sql_result("revenue_cube", awkward_dir)
+    cells = sum(row["total_customers"] for row in expected.to_pylist() if row["rolled_up"] == 0)
+    settings = {"spark.salesmill.rowsPerTask": str(cells * 8 // 40)}
+    with temporary_settings(spark, settings), stage_sizes(spark) as tasks:
+        assert_same_rows(QUERIES["revenue_cube"](spark, awkward_dir).toArrow(), expected)
+    assert max(tasks) >= 40
+
+
 @pytest.mark.parametrize(
     "name",
     [

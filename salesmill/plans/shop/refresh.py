@@ -71,7 +71,7 @@ def refresh_shop(
 
     Returns rows and revenue of each raw, cleaned and saved dataset. Each export is parsed once,
     and is counted, checked and stored in that pass. One value that does not fit its type refuses
-    the run before any table is replaced; such rows go to a table per export in ``quarantine_dir``.
+    the run before the master is built; such rows go to a table per export in ``quarantine_dir``.
     The job keeps no state of its own, so after a stop it is simply started again.
 
     ``infer_types`` is for exports whose types are not the declared ones, such as ids with letters,
@@ -103,14 +103,14 @@ def refresh_shop(
                 tally.count("clean_products", PRODUCTS.clean(raw(PRODUCTS.table), at))
             ),
         )
+        _refuse_unreadable(exports, tally, quarantine_dir)
         are_few = fits_broadcast(customers)
         orders = tally.count("clean_orders", ORDERS.clean(orders, at, stored=True))
         customers = clean_customers(customers, at, strict_dates, stored=not are_few)
         customers = tally.count("clean_customers", customers)
         customers = scratch.materialise(customers) if are_few else customers
         master = star_join(*with_matching_ids(orders, customers, products))
-        approve = partial(_refuse_unreadable, exports, tally, quarantine_dir)
-        replace_tables([NewTable(f"{namespace}.{MASTER}", master)], table_format, approve)
+        replace_tables([NewTable(f"{namespace}.{MASTER}", master)], table_format)
 
     master = spark.table(f"{namespace}.{MASTER}")
     replace_tables(report_tables(master, namespace, report_builders), table_format)

@@ -15,6 +15,7 @@ from salesmill.sources import schemas
 from salesmill.sources.catalog import work_namespace
 from salesmill.sources.inputs import read_raw
 from salesmill.sources.stored import StoredTable
+from salesmill.sources.workspace import list_paths
 from tests.support import assert_same_rows, sql_result, tuples
 
 
@@ -69,6 +70,14 @@ def test_unreadable_ids_refuse_the_run_and_leave_the_tables_whole(spark, shop_ex
     assert tuples(refused, "order_id", "bad_columns") == [(f"ORD{n}", "order_id") for n in (0, 1)]
 
 
+def test_no_master_is_written_for_a_refused_delivery(spark, shop_exports):
+    namespace, paths = work_namespace(spark, "shop"), shop_exports("North")
+    Path(paths[0]).write_text(Path(paths[0]).read_text().replace("2024-01-31", "31/01/2024"))
+    with pytest.raises(shop_job.UnreadableExportsError, match="order_date"):
+        shop_job.refresh_shop(spark, *paths, namespace)
+    assert list_paths(spark, f"{spark.catalog.getDatabase(namespace).locationUri}/*") == []
+
+
 def test_each_export_is_parsed_once_and_reports_need_no_join(
     spark, at_scale, shop_exports, monkeypatch
 ):

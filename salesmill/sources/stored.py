@@ -3,7 +3,8 @@
 Plain Parquet has no ``MERGE`` and cannot be overwritten by a query that reads it. So every write
 goes to a new numbered subfolder and counts only once it is complete. A stopped job therefore
 leaves the table as it was, and a merge writes the changed rows rather than the table. Reading is
-one scan of the batches plus one join that hides replaced rows.
+a scan of the batches plus a join that hides replaced rows. Where the merged keys are too many to
+broadcast, only the keys that were written more than once take part in that join.
 
 A table may have one writer at a time.
 """
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from salesmill.functions.columns import as_column
 from salesmill.operators.joins import join_with_nulls
+from salesmill.operators.repeats import split_repeated
+from salesmill.operators.skew import fits_broadcast
 from salesmill.sources import batches
 from salesmill.sources.batches import APPEND, FOLD, FULL, MERGE, Batch, Shape
 from salesmill.sources.tables import Table
@@ -179,10 +182,13 @@ class StoredTable(Table):
         rows, merges = thin(self._scan(live, newest)), [at for at in live if at.kind == MERGE]
         if merges:
             keys = self._shape(newest).keys
-            merged = thin(self._scan(merges, newest))
-            claims = merged.groupBy(*keys).agg(F.max("_batch").alias("_since"))
-            rows = join_with_nulls(rows, claims, keys, "left")
-            rows = rows.where("_since IS NULL OR _batch >= _since")
+            merged = thin(self._scan(merges, newest)).select(*keys, "_batch")
+            if thin is not _unchanged or len(keys) > 1 or fits_broadcast(merged):
+                rows = _not_replaced(rows, merged, keys)
+            else:
+                single, others = split_repeated(rows, keys[0])
+                merged = others.where(F.col("_batch").isin([at.number for at in merges]))
+                rows = single.unionByName(_not_replaced(others, merged, keys))
         return rows.select(*map(as_column, self._shape(newest).schema.names))
 
     def _near(self, wanted: DataFrame, key: str, history: list[Batch]) -> Column:
@@ -245,6 +251,12 @@ class StoredTable(Table):
         return batch
 
 
+def _not_replaced(rows: DataFrame, merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    claims = merged.groupBy(*keys).agg(F.max("_batch").alias("_since"))
+    rows = join_with_nulls(rows, claims, keys, "left")
+    return rows.where("_since IS NULL OR _batch >= _since").drop("_since")
+
+
 def _is_removal(rows: DataFrame) -> Column:
     return F.col(_REMOVED).eqNullSafe(True) if _REMOVED in rows.columns else F.lit(False)
 

@@ -50,7 +50,8 @@ def _order_files(files: DataFrame, site: Deployment) -> Wired:
 
 def _sales_master(raw_orders: DataFrame, site: Deployment) -> Wired:
     master = site.table("sales_master", "order_id")
-    customers, products = (rules.clean(site.fixed(rules.table)) for rules in (CUSTOMERS, PRODUCTS))
+    customers = CUSTOMERS.clean(site.fixed(CUSTOMERS.table), stored=True)
+    products = PRODUCTS.clean(site.fixed(PRODUCTS.table))
     return orders.maintain_master(raw_orders, customers, products, master), master
 
 

@@ -17,8 +17,9 @@ from salesmill.plans.retail.rules import SALES
 from salesmill.plans.shop.master import build_master
 from salesmill.plans.shop.reports import monthly_report
 from salesmill.plans.shop.rules import ORDERS
+from salesmill.session import default_settings
 from salesmill.sources.stored import StoredTable, no_rows
-from salesmill.sources.workspace import Scratch, materialise
+from salesmill.sources.workspace import COMPACT_PARQUET, Scratch, materialise
 from salesmill.streaming.runner import for_each_batch
 from salesmill.streaming.state import LiveTotals, survivors_so_far
 
@@ -60,6 +61,7 @@ def maintain_master(
 
     A later repeat that sorts first replaces the stored order, or removes it if it is invalid.
     """
+    spark = master.spark
     customers, products = materialise(customers, "customers"), materialise(products, "products")
 
     def enriched(survivors: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def maintain_master(
 
     def update(survivors: DataFrame, _: str) -> None:
         # The joins look for hot keys in the batch, which must not run the stream's state twice.
-        with Scratch(master.spark, "batch") as scratch:
+        with default_settings(spark, COMPACT_PARQUET), Scratch(spark, "batch") as scratch:
             master.merge(enriched(scratch.materialise(survivors)), removed="is_invalid")
 
     master.ensure(enriched(no_rows(raw_orders)).drop("is_invalid"))

@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 _STAMPED_NAME = r"([0-9]{8}T[0-9]{6}\.[0-9]{6})_(-?[0-9]+)\.csv\z"
 NAME_STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
+ROWS_PER_FILE = 250_000
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -81,10 +82,12 @@ def as_delivered_files(whole_texts: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files in which padding, quotes and line breaks survive.
 
-    Readers cannot split such files, so there is at least one for each core. For the same reason, a
-    ``compression`` such as ``gzip`` costs them no parallelism.
+    Readers cannot split such files, so none has more than ``ROWS_PER_FILE`` rows, and rows that
+    would leave half of the cores idle are dealt out to all. For the same reason, a ``compression``
+    such as ``gzip`` costs readers no parallelism.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
+    if rows.rdd.getNumPartitions() * 2 <= cores:
         rows = rows.repartition(cores)
-    rows.write.options(**CSV_DIALECT).csv(path, compression=compression)
+    writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, compression=compression)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmill.session import temporary_settings
-from salesmill.sources import batches, catalog, workspace
+from salesmill.sources import batches, catalog, csv_files, workspace
 from salesmill.sources.csv_files import read_csv, read_fields, read_whole_files, write_csv
 from salesmill.sources.exports import Export
 from salesmill.sources.stored import StoredTable
@@ -193,6 +193,16 @@ class TestCsv:
         read_back = read_csv(spark, f"{tmp_path}/out", rows.schema)
         assert tuples(read_back) == [*enumerate([*texts, None])]
 
+    @pytest.mark.parametrize("compression", [None, "gzip"])
+    def test_files_do_not_grow_with_the_table(self, spark, tmp_path, monkeypatch, compression):
+        monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+        count = 30 * spark.sparkContext.defaultParallelism
+        rows = pairs(spark, *[(key, "two\nlines") for key in range(count)])
+        write_csv(rows, f"{tmp_path}/out", compression)
+        assert tuples(read_csv(spark, f"{tmp_path}/out", rows.schema)) == tuples(rows)
+        files = read_fields(spark, f"{tmp_path}/out").groupBy("_metadata.file_name").count()
+        assert max(tuples(files, "count")) == (10,)
+
     def test_columns_are_found_by_name_and_further_ones_kept(self, spark, tmp_path):
         path = tmp_path / "in.csv"
         path.write_text("VALUE,extra,Key\na,007,1\nb,,\n")

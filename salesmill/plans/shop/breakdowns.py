@@ -31,8 +31,13 @@ def revenue_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .agg(*orders_and_revenue())
     )
     cells = materialise(cells, "customer_cells")
-    cells = spread(cells, "customer_id", expands_to=cells.count() * 2 ** len(dimensions))
-    cells = cells.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
+    expanded = cells.count() * 2 ** len(dimensions)
+    # Both sides are spread, or the join would take over the partitioning of cleaned customers.
+    cells, segments = (
+        spread(side, "customer_id", expands_to=expanded)
+        for side in (cells, customers.select("customer_id", "customer_segment"))
+    )
+    cells = cells.join(segments, "customer_id", "left")
     by_segment = (
         _with_subtotals(cells.withColumn("rolled_up", F.lit(0)), dict(zip(dimensions, (8, 4, 2))))
         .groupBy("customer_id", "rolled_up", *dimensions, "customer_segment")

@@ -83,6 +83,10 @@ def test_the_cube_takes_as_many_tasks_as_its_expanded_cells_need(spark, awkward_
     assert max(tasks) >= 40
 
 
+def test_the_cube_keeps_its_tasks_when_customers_are_not_broadcast(spark, at_scale, awkward_dir):
+    test_the_cube_takes_as_many_tasks_as_its_expanded_cells_need(spark, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
